@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.schemas import APP_CLOSE, APP_OPEN, PURCHASE
@@ -24,6 +24,12 @@ ID_SOURCES = {
     "purchaseId": IdSource(PURCHASE, "purchase_id"),
 }
 
+_JSON_OPTIONS = {
+    "allowUnquotedControlChars": "true",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_broken",
+}
+
 
 def is_type(*event_types: str) -> Column:
     """Whether ``eventType`` is exactly one of ``event_types``."""
@@ -43,7 +49,8 @@ def repaired(attributes: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text parses as a JSON object; false for null."""
-    return F.json_object_keys(text).isNotNull()
+    # Doubled braces never do, and ruling them out first spares the parser an exception on nearly every row.
+    return F.when(F.ltrim(text).startswith("{{"), False).otherwise(F.json_object_keys(text).isNotNull())
 
 
 def repaired_if_needed(attributes: str) -> Column:
@@ -51,9 +58,17 @@ def repaired_if_needed(attributes: str) -> Column:
     return F.when(is_json_object(attributes), F.col(attributes)).otherwise(repaired(attributes))
 
 
-def extracted_ids(json_text: Column | str) -> dict[str, Column]:
-    """The three id columns. Each is null on other event types, without its key, or in broken JSON."""
-    return {
-        name: F.when(is_type(source.event_type), F.get_json_object(json_text, f"$.{source.key}"))
+def with_ids(events: DataFrame, json_text: Column | str) -> DataFrame:
+    """Add the three id columns. Each is null on other event types, without its key, or in broken JSON.
+
+    A string gives its unescaped text and any other value its compact JSON. The text is parsed once for all
+    three ids, which is several times faster than a path lookup for each.
+    """
+    fields = [source.key for source in ID_SOURCES.values()] + [_JSON_OPTIONS["columnNameOfCorruptRecord"]]
+    parsed = F.from_json(json_text, ", ".join(f"{name} string" for name in fields), _JSON_OPTIONS)
+    intact = F.isnull("_parsed._broken")
+    ids = {
+        name: F.when(is_type(source.event_type) & intact, F.col(f"_parsed.{source.key}"))
         for name, source in ID_SOURCES.items()
     }
+    return events.withColumn("_parsed", parsed).withColumns(ids).drop("_parsed")

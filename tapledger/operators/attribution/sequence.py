@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import extracted_ids, is_boundary, is_type, repaired_if_needed
+from tapledger.functions.attributes import is_boundary, is_type, repaired_if_needed, with_ids
 from tapledger.functions.ordering import EVENT_TIES, nulls_last
 from tapledger.operators.events.prepare import attribution_events, collapse_simultaneous_events
 from tapledger.plans.scans import LastSeen, RunningCount, RunningSum, Scan, Total, by_key
@@ -51,8 +51,7 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
     timed = conform(events, EVENTS).where(
         is_type(APP_OPEN, PURCHASE, APP_CLOSE) & F.col("eventTime").isNotNull()
     )
-    with_ids = timed.withColumns(extracted_ids(repaired_if_needed("attributes")))
-    return by_key(with_ids, "userId", credit, sized_by=events)
+    return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit, sized_by=events)
 
 
 def _depth_change() -> Column:

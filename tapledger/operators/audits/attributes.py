@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import ID_SOURCES, extracted_ids, is_json_object, is_type, repaired
+from tapledger.functions.attributes import ID_SOURCES, is_json_object, is_type, repaired, with_ids
 from tapledger.functions.times import utc_date
 from tapledger.schemas import APP_OPEN, PURCHASE
 
@@ -20,8 +20,7 @@ def attribute_quality(events: DataFrame) -> DataFrame:
     ``missing_id`` and ``ok``.
     """
     text = repaired("attributes")
-    ids = extracted_ids(text)
-    lacks_id = reduce(or_, (is_type(ID_SOURCES[name].event_type) & ids[name].isNull() for name in ids))
+    lacks_id = reduce(or_, (is_type(source.event_type) & F.isnull(name) for name, source in ID_SOURCES.items()))
     verdict = (
         F.when(F.col("attributes").isNull() | (F.trim("attributes") == ""), "absent")
         .when(is_json_object("attributes"), "single_braces")
@@ -31,7 +30,7 @@ def attribute_quality(events: DataFrame) -> DataFrame:
     )
     of_day_and_type = F.sum("eventCount").over(Window.partitionBy("receivedDate", "eventType"))
     return (
-        events.where(is_type(APP_OPEN, PURCHASE))
+        with_ids(events.where(is_type(APP_OPEN, PURCHASE)), text)
         .groupBy(utc_date("receivedAt").alias("receivedDate"), "eventType", verdict.alias("verdict"))
         .agg(F.count("*").alias("eventCount"))
         .withColumn("eventShare", F.col("eventCount") / of_day_and_type)

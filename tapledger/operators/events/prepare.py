@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import extracted_ids, is_type, repaired
+from tapledger.functions.attributes import is_type, repaired, with_ids
 from tapledger.functions.ordering import EVENT_TIES, first_per_group, nulls_last
 from tapledger.schemas import APP_CLOSE, APP_OPEN, BARE_CLICKS, EVENTS, PURCHASE, conform
 
@@ -17,7 +17,7 @@ def repair_attributes(events: DataFrame) -> DataFrame:
 
 def extract_attributes(events: DataFrame) -> DataFrame:
     """Add ``campaignId`` and ``channelId`` from the JSON of opens, and ``purchaseId`` from purchases."""
-    return events.withColumns(extracted_ids("attributes"))
+    return with_ids(events, "attributes")
 
 
 def prepare_clicks(events: DataFrame, *, repair: bool = True, keep_extra: bool = False) -> DataFrame:

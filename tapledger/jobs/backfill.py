@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tapledger.functions.filters import is_one_of
 from tapledger.functions.money import confirmed_amount, revenue_or_zero
 from tapledger.functions.times import utc_date
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import PROJECTION, conform, layout
-from tapledger.sources.parquet import empty_table, in_partitions, read_table, replace_partitions
+from tapledger.sources.parquet import empty_table, read_table, replace_partitions
 
 _DATED_PROJECTION = layout(PROJECTION, purchaseDate=DateType())
 
@@ -41,7 +42,7 @@ class DailyProjection:
         days = materialize(_compare_days(self.rows(), final))
         changed = dict(days.where("rewritten").select("purchaseDate", "hasRows").collect())
         if any(changed.values()):
-            replace_partitions(final.where(in_partitions("purchaseDate", changed)), self._path, "purchaseDate")
+            replace_partitions(final.where(is_one_of("purchaseDate", changed)), self._path, "purchaseDate")
         for day in (day for day, has_rows in changed.items() if not has_rows):
             nothing = empty_table(self._spark, PROJECTION)
             nothing.write.mode("overwrite").parquet(f"{self._path}/purchaseDate={day}")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, TimestampType
 from tapledger.functions.attributes import is_boundary
 from tapledger.operators.attribution.interval import purchases_in_frames
 from tapledger.operators.events.prepare import attribution_events, prepare_clicks
+from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_CLOSE, BARE_CLICKS, CREDIT, PROJECTION, PURCHASES, conform, layout
 from tapledger.sources.change_log import WEIGHT, ChangeLog, expand, inserted, net, withdrawn
@@ -89,7 +90,7 @@ def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
     touched = new_events.groupBy("userId").agg(F.when(all_timed, F.min("eventTime")).alias("since"))
     instants = (
         history.where(is_boundary())
-        .join(touched.where(F.col("since").isNotNull()).hint("rebalance"), "userId")
+        .join(skew_safe(touched.where(F.col("since").isNotNull())), "userId")
         .where(F.col("eventTime").isNull() | (F.col("eventTime") < F.col("since")))
         .groupBy("userId", "eventTime")
         .agg(F.sum(WEIGHT).alias("boundaries"))

@@ -91,7 +91,10 @@ def run_marketing_report(
     if form not in REPORT_FORMS:
         raise ValueError(f"unknown report form {form!r}; choose from {', '.join(REPORT_FORMS)}")
     reports = REPORT_FORMS[form]
-    _check_outputs(spark, [clickstream_path, purchases_path], [campaigns_path, channels_path], save_mode)
+    outputs = [campaigns_path, channels_path]
+    for path in outputs:
+        check_target(spark, path, save_mode)
+    _check_apart(spark, [clickstream_path, purchases_path], [*outputs, load_path] if load_path else outputs)
 
     clicks, purchases = _load_inputs(spark, clickstream_path, purchases_path, load_path, same_header)
     projection = materialize(reports.project(purchases, attribute(clicks)))
@@ -103,11 +106,9 @@ def run_marketing_report(
     )
 
 
-def _check_outputs(spark: SparkSession, inputs: list[str], outputs: list[str], save_mode: str) -> None:
-    """Refuse outputs that the save mode rules out, or whose writing would destroy another of the paths."""
-    for path in outputs:
-        check_target(spark, path, save_mode)
-    folders = [(path in outputs, filesystem.qualified(spark, path) + "/") for path in inputs + outputs]
+def _check_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
+    """Refuse outputs whose writing would destroy or pollute another of the paths."""
+    folders = [(path in outputs, filesystem.qualified(spark, path).rstrip("/") + "/") for path in inputs + outputs]
     for (outer_is_output, outer), (inner_is_output, inner) in permutations(folders, 2):
         if (outer_is_output or inner_is_output) and inner.startswith(outer):
             raise ValueError(f"an output folder must not overlap another path, but {outer} holds {inner}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,17 @@ from tapledger.operators.reports.combined import CAMPAIGN_REPORT, CHANNEL_REPORT
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import layout
 from tapledger.sources import filesystem
-from tapledger.sources.parquet import in_partitions, read_table, replace_partitions
+from tapledger.sources.parquet import read_folders
 
 _REPORTS = {"top_campaigns": (top_campaigns, CAMPAIGN_REPORT), "top_channels": (top_channels, CHANNEL_REPORT)}
+_MARKERS = "_complete"
 
 
 class ReportArchive:
-    """Two report folders below ``path`` to which runs append, each in its own ``runId`` partition.
+    """Two Parquet report folders below ``path`` to which runs append, each in a subfolder of its own.
 
-    A run is marked complete only after both writes. Submitting an incomplete run again replaces its own
-    partitions, both from the same input, so nothing is lost or doubled and other runs stay untouched.
+    A run is marked complete only after both writes. Submitting an incomplete run again replaces its two
+    subfolders, both from the same input, so nothing is lost or doubled and other runs stay untouched.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: str | Policy = "interval") -> None:
@@ -34,33 +35,33 @@ class ReportArchive:
         self._path = path
         self._attribute = attribution_policy(policy)
 
-    def complete_runs(self) -> list[str]:
-        """The runs that have both reports."""
-        markers = filesystem.list_names(self._spark, f"{self._path}/_complete")
-        return [unquote(name.removeprefix("runId=")) for name in markers]
+    def is_complete(self, run_id: str) -> bool:
+        """Whether the run has both its reports."""
+        return filesystem.exists(self._spark, self._location(_MARKERS, run_id))
 
-    def submit(self, run_id: str, events: DataFrame, purchases: DataFrame) -> None:
-        """Append both reports under ``run_id``, unless that run is complete already."""
-        for _ in self.steps(run_id, events, purchases):
-            pass
+    def submit(self, run_id: str, events: DataFrame, purchases: DataFrame) -> list[str]:
+        """Append both reports under ``run_id`` unless that run is complete; returns the reports written."""
+        return list(self.steps(run_id, events, purchases))
 
     def steps(self, run_id: str, events: DataFrame, purchases: DataFrame) -> Iterator[str]:
         """Do what ``submit`` does one write at a time, yielding the name of each report once it is written."""
-        if not run_id:
-            raise ValueError("a run needs a non-empty id")
-        if run_id in self.complete_runs():
+        if self.is_complete(run_id):
             return
         projection = materialize(folded_projection(purchases, self._attribute(prepare_clicks(events))))
         for name, (report, _) in _REPORTS.items():
             labelled = report(projection).withColumn("runId", F.lit(run_id))
-            replace_partitions(labelled, f"{self._path}/{name}", "runId")
+            labelled.write.mode("overwrite").parquet(self._location(name, run_id))
             yield name
-        filesystem.touch(self._spark, f"{self._path}/_complete/runId={quote(run_id, safe='')}")
+        filesystem.touch(self._spark, self._location(_MARKERS, run_id))
 
     def reports(self) -> DataFrame:
         """Both reports of every complete run."""
+        runs = filesystem.list_names(self._spark, f"{self._path}/{_MARKERS}")
         campaigns, channels = (
-            read_table(self._spark, f"{self._path}/{name}", layout(schema, runId=StringType()))
-            for name, (_, schema) in _REPORTS.items()
+            read_folders(self._spark, [f"{self._path}/{name}/{run}" for run in runs], layout(rows, runId=StringType()))
+            for name, (_, rows) in _REPORTS.items()
         )
-        return stack_reports(campaigns, channels, "runId").where(in_partitions("runId", self.complete_runs()))
+        return stack_reports(campaigns, channels, "runId")
+
+    def _location(self, folder: str, run_id: str) -> str:
+        return f"{self._path}/{folder}/run={quote(run_id, safe='')}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import is_type
 from tapledger.functions.hashing import uniform
 from tapledger.operators.events.prepare import prepare_clicks
+from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import PURCHASE
 from tapledger.sources.parquet import store
@@ -41,7 +42,7 @@ def write_user_sample(
 def sample_sizes(sample: Sample) -> DataFrame:
     """Each chosen user's number of events and of ledger rows; a shared order counts for each reporter."""
     copies = sample.purchases.groupBy("purchaseId").agg(F.count("*").alias("copies"))
-    ledger = _reported_orders(sample.events).join(copies.hint("rebalance"), "purchaseId")
+    ledger = _reported_orders(sample.events).join(skew_safe(copies), "purchaseId")
     return (
         stack(events=sample.events.select("userId"), ledger=ledger)
         .groupBy("userId")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
 from tapledger.functions.times import micros, micros_between
+from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_OPEN
 
@@ -40,7 +41,7 @@ def campaign_recommendations(clicks: DataFrame, cutoff: datetime, choices: int =
         F.log(population / F.count("*")).alias("rarity"), (F.sum("interest") / population).alias("overall")
     )
     users = materialize(
-        opened.join(campaigns.hint("rebalance"), "campaignId")
+        opened.join(skew_safe(campaigns), "campaignId")
         .groupBy("userId")
         .agg(
             F.max_by("campaignId", F.struct(F.col("opens") * F.col("rarity"), "campaignId")).alias("group"),
@@ -79,6 +80,6 @@ def _best_unopened(candidates: DataFrame, opened: DataFrame, users: DataFrame, c
         .where(F.col("opens").isNull())
         .withColumn("choiceNo", _place_by_votes("userId"))
         .where(F.col("choiceNo") <= choices)
-        .join(voters.hint("rebalance"), "group")
+        .join(skew_safe(voters), "group")
         .select("userId", "choiceNo", "campaignId", (F.col("votes") / F.col("voters")).alias("score"))
     )

@@ -50,7 +50,7 @@ def _mark_open_frames(events: DataFrame, scan: Scan) -> DataFrame:
     )
     marked = scan(
         events,
-        interleaved_order(),
+        [*interleaved_order(), "purchaseId"],
         num=RunningCount(is_boundary()),
         boundaries=Total(is_boundary().cast("int")),
         latest=LastSeen(F.when(is_boundary(), opening)),

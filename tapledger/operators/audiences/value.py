@@ -63,7 +63,7 @@ def _score_floors(buyers: DataFrame, measures: dict[str, Column]) -> DataFrame:
     values = buyers.unpivot([], [value.alias(name) for name, value in measures.items()], "measure", "value")
     score = 1 + F.floor((F.col("reached") - F.col("count")) * TOP_SCORE / F.col("total"))
     return (
-        by_key(values, "measure", cumulate)
+        by_key(values, "measure", cumulate, time=None)
         .where(score > 1)
         .groupBy("measure", score.alias("score"))
         .agg(F.min("value").alias("floor"))

@@ -50,7 +50,7 @@ def arrival_order_audit(events: DataFrame) -> DataFrame:
     delay = micros_between("eventTime", "receivedAt")
     overtaken = F.col("userId").isNotNull() & (F.col("latest") > F.col("eventTime"))
     return (
-        by_key(events.select("userId", "eventTime", "receivedAt"), "userId", track_latest)
+        by_key(events.select("userId", "eventTime", "receivedAt"), "userId", track_latest, time="receivedAt")
         .groupBy(utc_date("receivedAt").alias("receivedDate"))
         .agg(
             F.count("*").alias("eventCount"),

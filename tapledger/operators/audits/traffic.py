@@ -51,21 +51,21 @@ def automated_users(
     Each event adds 1 to its user's burst and takes it away one span later. A running sum over those
     changes is linear in the events, where a sliding frame would recount a robot's whole burst at every row.
     """
-    moment = F.unix_micros("eventTime")
+    expiry = F.timestamp_micros(F.unix_micros("eventTime") + micros(span))
     changes = F.array(
-        F.struct(moment.alias("moment"), F.lit(1).alias("change")),
-        F.struct((moment + micros(span)).alias("moment"), F.lit(-1).alias("change")),
+        F.struct("eventTime", F.lit(1).alias("change")),
+        F.struct(expiry.alias("eventTime"), F.lit(-1).alias("change")),
     )
 
     def measure(rows: DataFrame, scan: Scan) -> DataFrame:
         signed = rows.distinct().select("userId", is_type(PURCHASE).alias("isPurchase"), F.inline(changes))
         return (
-            scan(signed, ["moment", "change"], burst=RunningSum(F.col("change")))
+            scan(signed, ["eventTime", "change"], burst=RunningSum(F.col("change")))
             .where(F.col("change") > 0)
             .groupBy("userId")
             .agg(
                 F.max("burst").alias("peakBurst"),
-                F.timestamp_micros(F.min_by("moment", F.struct(-F.col("burst"), "moment"))).alias("peakTime"),
+                F.min_by("eventTime", F.struct(-F.col("burst"), "eventTime")).alias("peakTime"),
                 F.count("*").alias("eventCount"),
                 F.count_if("isPurchase").alias("purchaseEvents"),
             )

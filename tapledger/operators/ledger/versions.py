@@ -73,11 +73,12 @@ def purchase_history(purchases: DataFrame, updates: DataFrame) -> DataFrame:
     state = F.struct(*VALUE_COLUMNS, "isDeleted")
     oldest_first = [F.isnotnull("updateId"), "updatedAt", "updateId"]
 
-    def number_changes(versions: DataFrame, scan: Scan) -> DataFrame:
-        changes = scan(versions, oldest_first, before=Previous(state)).where(~state.eqNullSafe(F.col("before")))
+    def number_changes(entries: DataFrame, scan: Scan) -> DataFrame:
+        changes = scan(entries, oldest_first, before=Previous(state)).where(~state.eqNullSafe(F.col("before")))
         return scan(changes, oldest_first, versionNo=RunningCount(), validTo=Following(F.col("updatedAt")))
 
-    return by_key(all_versions(purchases, updates), "purchaseId", number_changes, sized_by=updates).select(
+    versions = all_versions(purchases, updates)
+    return by_key(versions, "purchaseId", number_changes, time=None, sized_by=updates).select(
         "purchaseId",
         F.col("versionNo").cast("int"),
         *VALUE_COLUMNS,

@@ -18,12 +18,12 @@ from tapledger.schemas import APP_OPEN
 BOUNDARY_COLUMNS = ("userId", "eventId", "eventTime", "eventType", "campaignId", "channelId")
 
 
-def boundary_order() -> list[Column]:
+def boundary_order() -> list[Column | str]:
     """The order in which a user's boundaries are numbered; those without a time come first."""
-    return [F.asc_nulls_first("eventTime"), *nulls_last(*BOUNDARY_TIES)]
+    return ["eventTime", *nulls_last(*BOUNDARY_TIES)]
 
 
-def interleaved_order() -> list[Column]:
+def interleaved_order() -> list[Column | str]:
     """``boundary_order`` with other rows mixed in, each ahead of the boundaries of its instant."""
     time, *ties = boundary_order()
     return [time, is_boundary().asc_nulls_first(), *ties]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import find_hot_keys, with_group_values
+from tapledger.plans.hot_keys import with_group_values
 from tapledger.plans.lineage import materialize
 
 
@@ -42,8 +42,7 @@ def _star_step(neighbours: DataFrame, *, large: bool) -> tuple[DataFrame, int]:
 
     Returns the new links, each from a larger to a smaller node, and the number that moved.
     """
-    hubs = find_hot_keys(neighbours, "node")
-    known = with_group_values(neighbours, "node", hubs, least=F.min(F.least("node", "other")))
+    known = with_group_values(neighbours, "node", least=F.min(F.least("node", "other")))
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     if large:
         known, moves, source = known.where(other > node), least != node, other

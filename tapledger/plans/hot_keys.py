@@ -2,6 +2,9 @@
 
 A shared account or a robot can hold a third of a clickstream. Which keys count as hot decides only how
 the work is spread; results are the same whatever the choice.
+
+By default a key is hot if it has more than ``MIN_HOT_ROWS`` rows and would by itself fill two shuffle
+partitions or a fifth of the table. The setting ``HOT_KEY_ROWS`` replaces that rule by a number of rows.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.filters import is_one_of
+
 HOT_KEY_ROWS = "spark.tapledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+MIN_HOT_ROWS = 100_000
 MAX_LISTED_KEYS = 10_000
 
 # A key on the limit is expected this often in the sample, which measures it to about a tenth.
@@ -21,45 +26,79 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A filter for the rows of hot keys. If ``listed``, it matches at most ``MAX_LISTED_KEYS`` keys."""
+    """The hot keys of a table."""
 
     matches: Column
-    listed: bool
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    """A filter for their rows."""
 
+    listed: bool
+    """Whether there are at most ``MAX_LISTED_KEYS`` of them. If not, every key is treated as hot."""
+
+    divisible: bool
+    """Whether the proposed ``part`` cuts each of them into pieces that are not hot themselves."""
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows that one task may always be given."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(MIN_HOT_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, key: str, part: Column | None = None) -> HotKeys | None:
+    """The hot values of ``key``, estimated from a sample of only the columns named; ``None`` without any."""
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min_hot_rows(spark))
+    largest = (
+        rows.select(key, (F.lit(0) if part is None else part).alias("part"))
+        .sample(fraction=fraction, seed=0)
+        .groupBy(key, "part")
+        .count()
+        .rollup(key)
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("partRows"), F.grouping_id().alias("isTotal"))
+        .orderBy(F.desc("isTotal"), F.desc("rows"))
+        .take(MAX_LISTED_KEYS + 2)
+    )
+    if not largest:
+        return None
+    total, *sizes = largest
+    limit = max(min_hot_rows(spark) * fraction, total.rows * _min_hot_share(spark))
+    hot = [size for size in sizes if size.rows > limit]
+    if not hot:
+        return None
+    if len(hot) > MAX_LISTED_KEYS:
+        return HotKeys(F.lit(True), listed=False, divisible=False)
+    divisible = all(size.partRows <= limit for size in hot)
+    return HotKeys(is_one_of(key, [size[key] for size in hot]), listed=True, divisible=divisible)
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
-    """The hot values of ``key``, estimated from a sample of that one column; ``None`` if there are none.
 
-    If there are too many to list, every key is treated as hot.
-    """
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    values = [row[key] for row in sizes.where(F.col("count") > limit * fraction).take(MAX_LISTED_KEYS + 1)]
-    if not values:
-        return None
-    if len(values) > MAX_LISTED_KEYS:
-        return HotKeys(F.lit(True), listed=False)
-    named = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
-    return HotKeys(named | F.col(key).isNull() if None in values else named, listed=True)
+def _min_hot_share(spark: SparkSession) -> float:
+    if spark.conf.get(HOT_KEY_ROWS, None):
+        return 0.0
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(0.2, 2 / int(partitions or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_group_values(rows: DataFrame, key: str, hot: HotKeys | None, **aggregates: Column) -> DataFrame:
+def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Add to each row some aggregates over all rows with its non-null ``key``.
 
     Ordinary keys use a window. The rows of hot keys stay where they are: they are aggregated map-side
     and the one row per listed key is broadcast back. Beyond the list's bound, Spark chooses the join.
+    ``rows`` is read more than once and should be materialized.
     """
     group = Window.partitionBy(key)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    hot = find_hot_keys(rows, key)
     if hot is None:
         return rows.withColumns(windowed)
     heavy = rows.where(hot.matches)
     values = heavy.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    joined = heavy.join(F.broadcast(values) if hot.listed else values.hint("rebalance"), key)
+    joined = heavy.join(F.broadcast(values) if hot.listed else skew_safe(values), key)
     return rows.where(~hot.matches).withColumns(windowed).unionByName(joined)
+
+
+def skew_safe(aggregated: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped by a key for a join on that key with skewed rows.
+
+    Spark's adaptive execution splits a skewed join partition only if both sides come straight from a
+    shuffle. Left alone, the join would reuse the grouping's partitioning and so could not be split.
+    """
+    return aggregated.hint("rebalance")

@@ -5,8 +5,12 @@ does that well until one user holds a third of the table. An operator therefore
 in terms of a ``scan`` function, and ``by_key`` runs it in two ways:
 
 * Ordinary keys are shuffled once by key, and ``scan`` is a plain window.
-* Hot keys are cut into contiguous slices by a range shuffle. ``scan`` is a window over each slice plus
-  what the slice inherits from its neighbours, which is worked out from one summary row per slice.
+* Hot keys are cut into contiguous slices. ``scan`` is a window over each slice plus what the slice
+  inherits from its neighbours, which is worked out from one summary row per slice.
+
+A slice is normally one minute of a key's rows. Where even that is too much, as with a stuck clock or a
+flood of copies, or where the order is not by time, slices come from a range shuffle, which costs more but
+divides any rows evenly.
 
 Example::
 
@@ -21,17 +25,22 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import find_hot_keys, hot_key_rows
+from tapledger.functions.times import period_number
+from tapledger.plans.hot_keys import find_hot_keys, min_hot_rows
 from tapledger.plans.lineage import materialize
 
 Order = Sequence[Column | str]
 
+SLICE_PERIOD = timedelta(minutes=1)
+
+_KEY = "_key"
 _SOURCE = "_source"
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -57,7 +66,11 @@ class Running(ABC):
 
     @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
-        """The result from the rows of one window partition alone."""
+        """The result where a window partition holds all rows of the key."""
+
+    def partial(self, rows: WindowSpec) -> Column:
+        """What a row learns from its own slice."""
+        return self.within(rows)
 
     @abstractmethod
     def summary(self) -> Column:
@@ -68,8 +81,8 @@ class Running(ABC):
         """What a slice takes from the summaries of its key's other slices."""
 
     @abstractmethod
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        """The result from the rows of a slice and what it inherited, which may be null."""
+    def combined(self, own: Column, inherited: Column) -> Column:
+        """The result from a row's ``partial`` value and what its slice inherited, which may be null."""
 
 
 class RunningSum(Running):
@@ -84,8 +97,8 @@ class RunningSum(Running):
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(_before(slices))
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return self.within(rows) + F.zeroifnull(inherited)
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return own + F.zeroifnull(inherited)
 
 
 class RunningCount(RunningSum):
@@ -107,8 +120,8 @@ class Total(Running):
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(_whole(slices))
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(inherited, self.within(rows))
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return inherited
 
 
 class RunningMax(Running):
@@ -123,8 +136,8 @@ class RunningMax(Running):
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.max(summary).over(_before(slices))
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return F.greatest(self.within(rows), inherited)
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return F.greatest(own, inherited)
 
 
 class LastSeen(Running):
@@ -139,8 +152,8 @@ class LastSeen(Running):
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(_before(slices))
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(self.within(rows), inherited)
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return F.coalesce(own, inherited)
 
 
 class Previous(Running):
@@ -149,14 +162,17 @@ class Previous(Running):
     def within(self, rows: WindowSpec) -> Column:
         return F.lag(self.value).over(rows)
 
+    def partial(self, rows: WindowSpec) -> Column:
+        return F.lag(F.struct(self.value.alias("value"))).over(rows)
+
     def summary(self) -> Column:
         return F.max_by(self.value, _POSITION)
 
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lag(summary).over(slices)
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return F.when(F.lag(_POSITION).over(rows).isNull(), inherited).otherwise(self.within(rows))
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return F.when(own.isNull(), inherited).otherwise(own["value"])
 
 
 class Following(Running):
@@ -165,14 +181,17 @@ class Following(Running):
     def within(self, rows: WindowSpec) -> Column:
         return F.lead(self.value).over(rows)
 
+    def partial(self, rows: WindowSpec) -> Column:
+        return F.lead(F.struct(self.value.alias("value"))).over(rows)
+
     def summary(self) -> Column:
         return F.min_by(self.value, _POSITION)
 
     def inherited(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lead(summary).over(slices)
 
-    def combined(self, inherited: Column, rows: WindowSpec) -> Column:
-        return F.when(F.lead(_POSITION).over(rows).isNull(), inherited).otherwise(self.within(rows))
+    def combined(self, own: Column, inherited: Column) -> Column:
+        return F.when(own.isNull(), inherited).otherwise(own["value"])
 
 
 class Scan(Protocol):
@@ -186,27 +205,32 @@ def by_key(
     key: str,
     walk: Callable[[DataFrame, Scan], DataFrame],
     *,
+    time: str | None = "eventTime",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``walk``, which treats each value of ``key`` on its own, to ordinary and to hot keys.
 
     Null is a key like any other. Besides ``scan``, the walk may use any grouping that includes the key:
-    for ordinary keys that needs no further shuffle, and for hot keys it is aggregated map-side.
+    for ordinary keys that needs no further shuffle, and for hot keys it is aggregated map-side. Scans whose
+    order starts with the column name ``time`` can be sliced by the minute.
+
     Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, key)
+    hot = find_hot_keys(rows if sized_by is None else sized_by, key, _period(time) if time else None)
     ordinary = rows if hot is None else rows.where(~hot.matches)
     result = walk(ordinary.repartition(key), partial(_scan_whole, [key]))
     if hot is None:
         return result
-    return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, [key])))
+    in_slices = partial(_scan_sliced, [key], time if hot.divisible else None)
+    return result.unionByName(walk(rows.where(hot.matches), in_slices))
 
 
 def scan_table(rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
     """Add running columns over a whole table, in slices unless it is counted and found small."""
     stored = materialize(rows)
-    scan = _scan_whole if stored.count() <= hot_key_rows(rows.sparkSession) else _scan_sliced
-    return scan([], stored, order, **columns)
+    if stored.count() <= min_hot_rows(rows.sparkSession):
+        return _scan_whole([], stored, order, **columns)
+    return _scan_sliced([], None, stored, order, **columns)
 
 
 def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
@@ -214,46 +238,45 @@ def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Ru
     return rows.withColumns({name: running.within(window) for name, running in columns.items()})
 
 
-def _scan_sliced(keys: list[str], rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
-    sliced = _cut_into_slices(keys, rows, order)
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *(running.summary().alias(name) for name, running in columns.items())
+def _scan_sliced(keys: list[str], time: str | None, rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
+    # Wrapped in a struct, a null key equals itself in a plain equi-join.
+    keyed = rows.withColumn(_KEY, F.struct(*keys))
+    by_time = isinstance(order[0], str) and order[0] == time
+    labelled = keyed.withColumn(_SLICE, _period(time)) if by_time else _range_slices(keys, keyed, order)
+    # With every column in the order, the summaries and the rows need the same columns and share one shuffle.
+    order = [*order, *rows.columns]
+    sliced = labelled.repartition(_SLICE, _KEY).sortWithinPartitions(_SLICE, _KEY, *order)
+
+    summaries = (
+        sliced.withColumn(_POSITION, F.monotonically_increasing_id())
+        .groupBy(_SLICE, _KEY)
+        .agg(*(running.summary().alias(name) for name, running in columns.items()))
     )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    slices = Window.partitionBy(_KEY).orderBy(_SLICE)
     inheritance = summaries.select(
-        F.struct(*keys, _SLICE).alias("_heir"),
-        F.count("*").over(_whole(slices)).alias("_slices"),
-        *(running.inherited(F.col(name), slices).alias(f"_{name}") for name, running in columns.items()),
+        _SLICE, _KEY, *(running.inherited(F.col(name), slices).alias(f"_{name}") for name, running in columns.items())
     )
-    # Only the first and the last key of a range partition can continue in another one, so this holds
-    # at most two rows per shuffle partition.
-    crossing = F.broadcast(inheritance.where(F.col("_slices") > 1))
-    same_slice = [F.col(name).eqNullSafe(F.col("_heir")[name]) for name in (*keys, _SLICE)]
-    window = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
+    in_slice = Window.partitionBy(_SLICE, _KEY).orderBy(*order)
     return (
-        sliced.repartition(_SLICE, *keys)
-        .sortWithinPartitions(_SLICE, *keys, _POSITION)
-        .join(crossing, same_slice, "left")
+        sliced.withColumns({name: running.partial(in_slice) for name, running in columns.items()})
+        .join(inheritance, [_SLICE, _KEY], "left")
         .select(
             *rows.columns,
-            *(running.combined(F.col(f"_{name}"), window).alias(name) for name, running in columns.items()),
+            *(running.combined(F.col(name), F.col(f"_{name}")).alias(name) for name, running in columns.items()),
         )
     )
 
 
-def _cut_into_slices(keys: list[str], rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its range partition and its position there.
+def _period(time: str) -> Column:
+    """Rows without a time sort first, and so get a period before all others."""
+    return F.coalesce(period_number(time, SLICE_PERIOD), F.lit(-(2**62)))
+
+
+def _range_slices(keys: list[str], rows: DataFrame, order: Order) -> DataFrame:
+    """Label each row with its range partition.
 
     The source partition is the last sort key, so that even a flood of identical rows is split. The labels
     are stored because a second evaluation would sample other range bounds.
     """
-    return materialize(
-        rows.withColumn(_SOURCE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _SOURCE)
-        .sortWithinPartitions(*keys, *order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias(_SLICE),
-            F.monotonically_increasing_id().alias(_POSITION),
-        )
-    )
+    ranged = rows.withColumn(_SOURCE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SOURCE)
+    return materialize(ranged.drop(_SOURCE).withColumn(_SLICE, F.spark_partition_id()))

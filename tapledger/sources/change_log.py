@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tapledger.schemas import layout
 from tapledger.sources import filesystem
-from tapledger.sources.parquet import empty_table, store
+from tapledger.sources.parquet import read_folders, store
 
 WEIGHT = "weight"
 SNAPSHOT_EVERY = 64
@@ -81,9 +81,7 @@ class ChangeLog:
         start = max((place for place, label in enumerate(finished) if label.endswith(_SNAPSHOT)), default=0)
         written = set(filesystem.list_names(self._spark, f"{self._path}/{table}"))
         folders = [self._folder(table, label) for label in finished[start:] if f"batch={label}" in written]
-        if not folders:
-            return empty_table(self._spark, self._tables[table])
-        return self._spark.read.schema(self._tables[table]).parquet(*folders)
+        return read_folders(self._spark, folders, self._tables[table])
 
     def rows(self, table: str) -> DataFrame:
         """The current rows of ``table``, repeats included."""

@@ -89,13 +89,8 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def accepted_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records without a bad value, typed."""
-    return records.where(first_fault(feed).isNull()).select(*typed_fields(feed))
-
-
 def rejected_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The other records, still as text, with their first ``badColumn`` and its ``badValue``."""
+    """The records with a bad value, still as text, with their first ``badColumn`` and its ``badValue``."""
     faulty = records.withColumn("fault", first_fault(feed)).where(F.col("fault").isNotNull())
     return faulty.select(*records.columns, "fault.*")
 

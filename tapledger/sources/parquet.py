@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapledger.functions.filters import is_one_of
 from tapledger.sources import filesystem
 
 
@@ -18,9 +19,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with its columns in the order of ``schema``; empty if not yet written."""
-    if not filesystem.exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_folders(spark, [path] if filesystem.exists(spark, path) else [], schema).select(*schema.names)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows in ``folders``, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -34,12 +38,6 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
-def in_partitions(column: str, values: Collection) -> Column:
-    """A filter that prunes a table to the given partitions, the null partition included."""
-    named = F.col(column).isin([value for value in values if value is not None])
-    return named | F.col(column).isNull() if None in values else named
-
-
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that ``rows`` has rows for, and leave the files of all others alone.
 
@@ -61,5 +59,5 @@ def merge_partitions(
     """
     touched = partition_values(changes, column)
     if touched:
-        stored = read_table(changes.sparkSession, path, changes.schema).where(in_partitions(column, touched))
+        stored = read_table(changes.sparkSession, path, changes.schema).where(is_one_of(column, touched))
         replace_partitions(reduce(stored.unionByName(changes)), path, column)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from tapledger.functions.attributes import is_boundary
-from tapledger.operators.attribution.interval import purchases_in_frames
-from tapledger.operators.events.prepare import attribution_events, prepare_clicks
+from tapledger.operators.attribution.interval import interval_events, purchases_in_frames
+from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_CLOSE, BARE_CLICKS, CREDIT, PROJECTION, PURCHASES, conform, layout
@@ -51,10 +51,7 @@ def write_projection_changes(
     log: ChangeLog, batch: int | str, events: DataFrame, purchases: DataFrame
 ) -> DataFrame:
     """Write one batch to the ``PROJECTION_TABLES`` of ``log``, and return its changes to the projection."""
-    relevant = attribution_events(prepare_clicks(events)).where(
-        F.col("userId").isNotNull() & (is_boundary() | F.col("eventTime").isNotNull())
-    )
-    new_events = log.write(batch, "events", inserted(relevant))
+    new_events = log.write(batch, "events", inserted(interval_events(prepare_clicks(events))))
     new_ledger = log.write(batch, "ledger", inserted(conform(purchases, PURCHASES)))
     new_credits = log.write(batch, "attributions", _attribution_changes(log, new_events))
     whole_ledger = log.changes("ledger").unionByName(new_ledger)
@@ -75,7 +72,9 @@ def _attribution_changes(log: ChangeLog, new_events: DataFrame) -> DataFrame:
     # time, which sorts first, stands in for an odd number of them.
     stand_ins = anchors.where("oddBefore").select("userId", F.lit(APP_CLOSE).alias("eventType"))
     recent = expand(from_anchor(history, "eventTime").unionByName(new_events))
-    now = purchases_in_frames(materialize(recent.unionByName(stand_ins, allowMissingColumns=True)))
+    now = purchases_in_frames(
+        recent.unionByName(stand_ins, allowMissingColumns=True), sized_by=history.unionByName(new_events)
+    )
     before = from_anchor(log.changes("attributions"), "startTime")
     return net(inserted(now.drop("eventTime").dropna(subset="purchaseId")).unionByName(withdrawn(before)))
 
@@ -84,10 +83,11 @@ def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
     """Each touched user's ``anchor``, the time of their last stored boundary before all of their new events.
 
     Frames that start before the anchor end by it and cannot change. A null anchor means the whole history,
-    as after a boundary without a time. ``oddBefore`` tells whether an odd number of boundaries precede it.
+    which an odd number of boundaries without a time renumbers. ``oddBefore`` tells whether an odd number of
+    boundaries precede the anchor.
     """
-    all_timed = F.count("eventTime") == F.count("*")
-    touched = new_events.groupBy("userId").agg(F.when(all_timed, F.min("eventTime")).alias("since"))
+    keeps_parity = F.count_if(F.isnull("eventTime")) % 2 == 0
+    touched = new_events.groupBy("userId").agg(F.when(keeps_parity, F.min("eventTime")).alias("since"))
     instants = (
         history.where(is_boundary())
         .join(skew_safe(touched.where(F.col("since").isNotNull())), "userId")

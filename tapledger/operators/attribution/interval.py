@@ -19,20 +19,22 @@ def attribute_by_interval(clicks: DataFrame) -> DataFrame:
     Returns ``userId``, ``eventTime`` and ``purchaseId`` of the event, and ``sessionId``, ``campaignId``
     and ``channelId`` of the frame. A frame without a user, an id, a start or an end contains nothing.
     """
-    return purchases_in_frames(clicks).drop("startTime")
+    return purchases_in_frames(clicks, sized_by=clicks).drop("startTime")
 
 
-def purchases_in_frames(clicks: DataFrame) -> DataFrame:
-    """``attribute_by_interval`` with each frame's ``startTime``.
+def interval_events(clicks: DataFrame) -> DataFrame:
+    """The events that can affect the policy. A boundary without a time does, by shifting the numbering."""
+    return attribution_events(clicks).where(F.isnotnull("userId") & (is_boundary() | F.isnotnull("eventTime")))
+
+
+def purchases_in_frames(clicks: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """``attribute_by_interval`` with each frame's ``startTime``. Hot users are looked up in ``sized_by``.
 
     A range join would compare each of a user's purchases with each of their frames. Frames never overlap,
     though, they only touch. So a purchase lies in the one frame that is open as its instant begins, which
     a scan finds, and in the frames that start at that very instant, which an equi-join finds.
     """
-    events = attribution_events(clicks).where(
-        F.col("userId").isNotNull() & (is_boundary() | F.col("eventTime").isNotNull())
-    )
-    marked = materialize(by_key(events, "userId", _mark_open_frames, sized_by=clicks))
+    marked = materialize(by_key(interval_events(clicks), "userId", _mark_open_frames, sized_by=sized_by))
     purchases = marked.where("isPurchase")
     starting = marked.where(~F.col("isPurchase")).select("userId", "eventTime", "frame")
     already_open = purchases.where(F.col("frame").isNotNull())
@@ -50,7 +52,7 @@ def _mark_open_frames(events: DataFrame, scan: Scan) -> DataFrame:
     )
     marked = scan(
         events,
-        [*interleaved_order(), "purchaseId"],
+        interleaved_order(),
         num=RunningCount(is_boundary()),
         boundaries=Total(is_boundary().cast("int")),
         latest=LastSeen(F.when(is_boundary(), opening)),

@@ -20,6 +20,9 @@ HOT_KEY_ROWS = "spark.tapledger.hotKeyRows"
 MIN_HOT_ROWS = 100_000
 MAX_LISTED_KEYS = 10_000
 
+# Searching an input of this size for hot keys would take longer than giving all of it to one task.
+SMALL_INPUT_BYTES = 3 * 2**20
+
 # A key on the limit is expected this often in the sample, which measures it to about a tenth.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
@@ -44,37 +47,45 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: str, part: Column | None = None) -> HotKeys | None:
-    """The hot values of ``key``, estimated from a sample of only the columns named; ``None`` without any."""
+    """The hot values of ``key``, estimated from a sample of that one column; ``None`` if there are none."""
     spark = rows.sparkSession
+    is_fixed = spark.conf.get(HOT_KEY_ROWS, None) is not None
+    if not is_fixed and _input_bytes(rows) <= SMALL_INPUT_BYTES:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min_hot_rows(spark))
-    largest = (
-        rows.select(key, (F.lit(0) if part is None else part).alias("part"))
+    sizes = (
+        rows.select(key)
         .sample(fraction=fraction, seed=0)
-        .groupBy(key, "part")
-        .count()
         .rollup(key)
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("partRows"), F.grouping_id().alias("isTotal"))
+        .agg(F.count("*").alias("rows"), F.grouping_id().alias("isTotal"))
         .orderBy(F.desc("isTotal"), F.desc("rows"))
         .take(MAX_LISTED_KEYS + 2)
     )
-    if not largest:
-        return None
-    total, *sizes = largest
-    limit = max(min_hot_rows(spark) * fraction, total.rows * _min_hot_share(spark))
-    hot = [size for size in sizes if size.rows > limit]
-    if not hot:
+    limit = min_hot_rows(spark) * fraction
+    if sizes and not is_fixed:
+        limit = max(limit, sizes[0].rows * min(0.2, 2 / _shuffle_partitions(spark)))
+    values = [size[key] for size in sizes[1:] if size.rows > limit]
+    if not values:
         return None
-    if len(hot) > MAX_LISTED_KEYS:
+    if len(values) > MAX_LISTED_KEYS:
         return HotKeys(F.lit(True), listed=False, divisible=False)
-    divisible = all(size.partRows <= limit for size in hot)
-    return HotKeys(is_one_of(key, [size[key] for size in hot]), listed=True, divisible=divisible)
+    matches = is_one_of(key, values)
+    if part is None:
+        return HotKeys(matches, listed=True, divisible=False)
+    parts = rows.where(matches).select(key, part.alias("part")).sample(fraction=fraction, seed=0)
+    crowded = parts.groupBy(key, "part").count().where(F.col("count") > limit)
+    return HotKeys(matches, listed=True, divisible=crowded.isEmpty())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
 
 
-def _min_hot_share(spark: SparkSession) -> float:
-    if spark.conf.get(HOT_KEY_ROWS, None):
-        return 0.0
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return min(0.2, 2 / int(partitions or spark.conf.get("spark.sql.shuffle.partitions")))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,10 +108,9 @@ def run_marketing_report(
 
 def _check_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
     """Refuse outputs whose writing would destroy or pollute another of the paths."""
-    folders = [(path in outputs, filesystem.qualified(spark, path).rstrip("/") + "/") for path in inputs + outputs]
-    for (outer_is_output, outer), (inner_is_output, inner) in permutations(folders, 2):
-        if (outer_is_output or inner_is_output) and inner.startswith(outer):
-            raise ValueError(f"an output folder must not overlap another path, but {outer} holds {inner}")
+    for output, other in (*combinations(outputs, 2), *product(outputs, inputs)):
+        if filesystem.holds(spark, output, other) or filesystem.holds(spark, other, output):
+            raise ValueError(f"the output folder {output} overlaps {other}")
 
 
 def _load_inputs(

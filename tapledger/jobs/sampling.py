@@ -35,7 +35,8 @@ def write_user_sample(
         raise ValueError(f"the share must lie between 0 and 1, not {share}")
     is_chosen = F.col("userId").isNotNull() & (uniform(seed, "userId") < share)
     chosen = store(events.where(is_chosen), f"{path}/clickstream.parquet")
-    named = purchases.join(_reported_orders(chosen), "purchaseId", "left_semi")
+    orders = _reported_orders(chosen).select("purchaseId").distinct()
+    named = purchases.join(skew_safe(orders), "purchaseId", "left_semi")
     return Sample(chosen, store(named, f"{path}/purchases.parquet"))
 
 

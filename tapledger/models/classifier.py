@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.plans.lineage import materialize
+
 HASHED_FEATURES = 2**12
 
 # The precision of the normal prior on each coefficient. Unlike a fixed penalty per example, it shrinks
@@ -23,20 +25,25 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -
 
     Text is hashed, so no vocabulary is built, and unseen or null values can be scored. One featureless
     example of each class is added, which keeps the fit defined with few, one-sided or no examples.
-    ``examples`` is read twice and should be materialized.
+    Examples that agree to one decimal enter as one weighted row, so the iterations run over a table that
+    grows far more slowly than the data; numeric features should be on a logarithmic scale.
     """
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     smoothing = examples.sparkSession.range(2, numPartitions=1).toDF("label")
-    labelled = examples.select(*features, F.col(label).cast("bigint").alias("label"))
-    training = labelled.unionByName(smoothing, allowMissingColumns=True)
+    kinds = dict(examples.dtypes)
+    coarse = [F.round(name, 1).alias(name) if kinds[name] == "double" else name for name in features]
+    labelled = examples.select(*coarse, F.col(label).cast("bigint").alias("label"))
+    smoothed = labelled.unionByName(smoothing, allowMissingColumns=True)
+    training = materialize(smoothed.groupBy(*features, "label").count())
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / training.count(),
+        regParam=PRIOR_PRECISION / training.agg(F.sum("count")).first()[0],
+        weightCol="count",
         standardization=False,
         maxIter=40,
         tol=1e-4,
         probabilityCol="chances",
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(training.hint("rebalance")))])
+    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
 
 
 def predict(model: PipelineModel, examples: DataFrame, *keep: str) -> DataFrame:

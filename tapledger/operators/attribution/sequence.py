@@ -15,7 +15,7 @@ scans around one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_boundary, is_type, repaired_if_needed, with_ids
@@ -54,32 +54,36 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
     return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit, sized_by=events)
 
 
-def _depth_change() -> Column:
-    return F.when(is_type(APP_OPEN), 1).when(is_type(APP_CLOSE), -1).otherwise(0)
-
-
 def stretch_levels(events: DataFrame, scan: Scan) -> DataFrame:
-    """One row per user, ``stretch`` and ``depth`` of timed opens, closes and purchases.
+    """One row per user, ``stretch`` and ``depth`` at which timed events begin a session or make a purchase.
 
     ``holder`` is the event whose session a purchase at that level would join, if there is one.
-    ``purchase`` is the purchase that ends the stretch, if it lies at that level.
+    ``purchase`` is the purchase that ends the stretch, if it lies at that level. ``lastStretch`` and
+    ``lastDepth`` tell where the user's history ends.
     """
+    is_purchase = is_type(PURCHASE).cast("int")
+    depth_change = F.when(is_type(APP_OPEN), 1).when(is_type(APP_CLOSE), -1).otherwise(0)
     placed = scan(
         events.where(is_boundary() | F.col("purchaseId").isNotNull()),
         ["eventTime", *nulls_last(*EVENT_TIES)],
         step=RunningCount(),
-        purchases=RunningCount(is_type(PURCHASE)),
-        depth=RunningSum(_depth_change()),
+        purchases=RunningSum(is_purchase),
+        depth=RunningSum(depth_change),
+        lastStretch=Total(is_purchase),
+        lastDepth=Total(depth_change),
     )
-    stretch = F.col("purchases") - is_type(PURCHASE).cast("int")
+    stretch = F.col("purchases") - is_purchase
     placeholder = is_type(APP_CLOSE) & (stretch == 0) & (F.col("depth") % 2 != 0)
     # Later opens outrank earlier ones, any open outranks a placeholder, and earlier placeholders win.
     claim = F.when(is_type(APP_OPEN), F.col("step")).when(placeholder, -F.col("step"))
     purchase = F.when(is_type(PURCHASE), F.struct("eventId", "eventTime", "purchaseId"))
-    return placed.groupBy("userId", stretch.alias("stretch"), "depth").agg(
-        F.max_by(F.struct("eventId", "eventTime", "campaignId", "channelId"), claim).alias("holder"),
-        F.any_value(purchase, True).alias("purchase"),
-        F.sum(_depth_change()).alias("depthChange"),
+    return (
+        placed.where(~is_type(APP_CLOSE) | placeholder)
+        .groupBy("userId", stretch.alias("stretch"), "depth", "lastStretch", "lastDepth")
+        .agg(
+            F.max_by(F.struct("eventId", "eventTime", "campaignId", "channelId"), claim).alias("holder"),
+            F.any_value(purchase, True).alias("purchase"),
+        )
     )
 
 
@@ -94,25 +98,19 @@ def credit_purchases(levels: DataFrame, scan: Scan) -> DataFrame:
         F.col("holder.campaignId").alias("campaignId"),
         F.col("holder.channelId").alias("channelId"),
     )
-    credited = scan(
-        levels.where(F.col("purchase").isNotNull()),
-        ["stretch"],
-        session=LastSeen(F.when(held | (F.col("stretch") == 0), session)),
-    )
+    # The first test follows from the second, but Spark can apply it before aggregating the levels, which
+    # spares it all users who never buy.
+    bought = (F.col("stretch") < F.col("lastStretch")) & F.col("purchase").isNotNull()
+    own_session = F.when(held | (F.col("stretch") == 0), session)
+    credited = scan(levels.where(bought), ["stretch"], session=LastSeen(own_session))
     return credited.select("userId", "purchase.eventTime", "purchase.purchaseId", "session.*")
 
 
-def unpaid_sessions(levels: DataFrame, scan: Scan) -> DataFrame:
+def unpaid_sessions(levels: DataFrame) -> DataFrame:
     """From ``stretch_levels``, the sessions begun since each user's last purchase that no close has cancelled."""
-    ended = scan(
-        levels,
-        ["stretch"],
-        lastStretch=Total(F.col("purchase").isNotNull().cast("int")),
-        lastDepth=Total(F.col("depthChange")),
-    )
     standing = (F.col("stretch") == F.col("lastStretch")) & (F.col("depth") <= F.col("lastDepth"))
     return (
-        ended.where(standing & F.col("holder").isNotNull())
+        levels.where(standing & F.col("holder").isNotNull())
         .select("userId", "holder.*")
         .withColumnRenamed("eventId", "sessionId")
     )

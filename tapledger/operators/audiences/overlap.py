@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
+from tapledger.plans.hot_keys import spread
 from tapledger.schemas import APP_OPEN
 
 # How many campaigns of one basket are paired off in one piece of work.
@@ -27,11 +28,11 @@ def co_occurrences(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("offset", F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(_STRIPE))))
         .select("users", F.slice("basket", F.col("offset"), F.size("basket")).alias("tail"))
-        .repartition("tail")
     )
     partners = F.slice("tail", F.col("place") + 1, F.size("tail"))
     return (
-        stripes.select("*", F.posexplode(F.slice("tail", 1, _STRIPE)).alias("place", "campaignA"))
+        spread(stripes, "tail")
+        .select("*", F.posexplode(F.slice("tail", 1, _STRIPE)).alias("place", "campaignA"))
         .select("users", "campaignA", F.explode(partners).alias("campaignB"))
         .groupBy("campaignA", "campaignB")
         .agg(F.sum("users").alias("sharedUsers"))

@@ -11,6 +11,7 @@ One matrix of expected visits, the inverse of ``I - steps``, therefore serves al
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,11 +80,9 @@ def _losses_by_inversion(chain: DataFrame) -> DataFrame:
         chances[index[origin], index[target]] = chance
     visits = np.linalg.inv(np.eye(len(states)) - chances)
     start, won = index[_START], index[_WON]
-    effects = []
-    if chances[:, won].any():
-        lost = visits[start] / visits.diagonal() * visits[:, won]
-        effects = list(zip(states, (lost / visits[start, won]).clip(0, 1).tolist()))
-    return chain.sparkSession.createDataFrame(effects, "state string, removalEffect double")
+    lost = visits[start] / visits.diagonal() * visits[:, won]
+    effects = (lost / visits[start, won]).clip(0, 1) if chances[:, won].any() else pa.nulls(len(states), pa.float64())
+    return chain.sparkSession.createDataFrame(pa.table({"state": states, "removalEffect": effects}))
 
 
 def _losses_by_doubling(chain: DataFrame) -> DataFrame:

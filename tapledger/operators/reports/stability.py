@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.hashing import poisson_of, uniform
 from tapledger.operators.reports.campaigns import TOP_RATE, confirmed_totals, revenue_rate
+from tapledger.plans.hot_keys import spread
 
 _OBSERVED = 0
 
@@ -21,7 +22,7 @@ def top_campaigns_stability(projection: DataFrame, replicates: int = 256, seed:
     resampled = F.col("replicate") != _OBSERVED
     weight = F.when(resampled, poisson_of(F.col("draw"))).otherwise(1)
     totals = (
-        confirmed_totals(projection, "campaignId", "purchaseId")
+        spread(confirmed_totals(projection, "campaignId", "purchaseId"), "purchaseId")
         .withColumn("replicate", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(replicates))))
         .withColumn("draw", uniform(seed, "purchaseId", "replicate"))
         .groupBy("campaignId", "replicate")

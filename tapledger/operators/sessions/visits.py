@@ -57,7 +57,7 @@ def event_transitions(events: DataFrame) -> DataFrame:
     def pair_with_next(rows: DataFrame, scan: Scan) -> DataFrame:
         return scan(
             rows.distinct(),
-            nulls_last("eventTime", "eventId", "eventType"),
+            ["eventTime", *nulls_last("eventId", "eventType")],
             toType=Following(F.col("eventType")),
             nextTime=Following(F.col("eventTime")),
         )

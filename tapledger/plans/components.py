@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
         .distinct()
     )
-    settled = False
-    while not settled:
-        links, raised = _star_step(_both_ways(links), large=True)
-        links, lowered = _star_step(links, large=False)
-        settled = raised + lowered == 0
+    # Once neither kind of step moves a link, every component is a star around its least node.
+    large, idle_steps = True, 0
+    while idle_steps < 2:
+        links, moved = _star_step(_both_ways(links) if large else links, large=large)
+        large, idle_steps = not large, 0 if moved else idle_steps + 1
     return _both_ways(links).select("node", F.least("node", "other").alias("component")).distinct()
 
 

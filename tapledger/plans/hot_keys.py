@@ -106,6 +106,14 @@ def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFr
     return rows.where(~hot.matches).withColumns(windowed).unionByName(joined)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply over all shuffle partitions.
+
+    Adaptive execution would merge the partitions by their small size before the multiplication.
+    """
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+
+
 def skew_safe(aggregated: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped by a key for a join on that key with skewed rows.
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapledger.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -16,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        if not (current and filesystem.holds(spark, configured, current)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tapledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapledger-"))
     return context.getCheckpointDir()
 
 

@@ -7,10 +7,11 @@ the values and a bad value costs one record rather than the job.
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,8 @@ def read_records(spark: SparkSession, path: str, feed: Feed, *, same_header: boo
     if same_header:
         layouts = [(spark.read.options(**_FILE_OPTIONS).csv(path).columns, [path])]
     else:
-        layouts = _files_by_header(spark, path, feed)
+        headers = _files_by_header(spark, path, feed)
+        layouts = [(next(csv.reader([header])), paths) for header, paths in headers.items()]
     parts = []
     for names, paths in layouts:
         require_columns(names, feed.schema.names, paths[0])
@@ -133,10 +135,14 @@ def _records(fields: DataFrame, feed: Feed) -> DataFrame:
     return fields.where(~is_header).select(F.col("_metadata.file_name").alias("fileName"), *names)
 
 
-def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with the paths to read under it: no more than Spark's own listing of the files."""
+def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> dict[str, list[str]]:
+    """Each distinct header line with the paths to read under it.
+
+    Files are named one by one only if headers differ, in a list no longer than Spark's own listing of them.
+    """
     line = F.col("value")
-    names_a_column = reduce(or_, (F.lower(line).contains(name.lower()) for name in feed.schema.names))
+    first, *_, last = (name.lower() for name in feed.schema.names)
+    names_a_column = F.lower(line).contains(first) | F.lower(line).contains(last)
     # One task reads a file's first block, in order, so the least id there marks the file's first line.
     # Blanking the lines that cannot be a header lets them all collapse into one row map-side.
     headers = (
@@ -152,8 +158,10 @@ def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> list[tuple[l
         .groupBy("file")
         .agg(F.min_by("header", "place").alias("header"))
     )
-    found = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return [
-        (next(csv.reader([header])), [path] if len(found) == 1 else [literal_path(file) for file in files])
-        for header, files in found
-    ]
+    distinct = headers.select("header").distinct().take(2)
+    if len(distinct) < 2:
+        return {row.header: [path] for row in distinct}
+    files = defaultdict(list)
+    for file, header in headers.collect():
+        files[header].append(literal_path(file))
+    return files

@@ -23,10 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, so that two spellings of one place compare equal."""
+def holds(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    return _as_folder_uri(spark, path).startswith(_as_folder_uri(spark, folder))
+
+
+def _as_folder_uri(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toString().rstrip("/") + "/"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -14,6 +14,7 @@ from tapledger.operators.ledger.versions import corrections, daily_totals, newes
 from tapledger.operators.reports.campaigns import top_campaigns
 from tapledger.operators.reports.channels import rank_channels, winning_channels
 from tapledger.operators.reports.combined import BOTH_REPORTS, stack_reports
+from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import layout
@@ -104,7 +105,8 @@ class LiveLedgerTotals(StreamJob):
     def _correct(self, updates: DataFrame, batch: int) -> None:
         """Move the totals first, while the ledger still has the old values; the merge can be repeated."""
         if not self._log.is_finished(batch):
-            old = materialize(self.ledger.versions().join(updates, "purchaseId", "left_semi"))
+            named = skew_safe(updates.select("purchaseId").distinct())
+            old = materialize(self.ledger.versions().join(named, "purchaseId", "left_semi"))
             new = newest_versions(old.unionByName(corrections(updates)))
             changes = inserted(new).unionByName(withdrawn(inserted(old))).where(~F.col("isDeleted"))
             totals = _added_up(self._log.rows("totals"), daily_totals(changes, WEIGHT), "purchaseDate")

@@ -55,7 +55,9 @@ class _SettledEventsJob(TimelyEventsJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         clicks = prepare_clicks(timely_rows(events, "eventTime", is_type(*self.event_types)))
-        held_back = clicks.groupBy(*BARE_CLICKS.names).agg(F.count("*").alias(WEIGHT))
+        # Copies are counted per source partition, so that a flood of them is never expanded by one task.
+        sourced = clicks.select(*BARE_CLICKS.names, F.spark_partition_id().alias("source"))
+        held_back = sourced.groupBy(*sourced.columns).agg(F.count("*").alias(WEIGHT)).drop("source")
         return held_back.writeStream.outputMode("append").foreachBatch(self._process)
 
     def _process(self, counted: DataFrame, batch: int) -> None:
@@ -122,4 +124,4 @@ def _as_events(carried: DataFrame) -> DataFrame:
 
 def _paid_and_unpaid(events: DataFrame, scan: Scan) -> DataFrame:
     levels = materialize(stretch_levels(events, scan))
-    return credit_purchases(levels, scan).unionByName(unpaid_sessions(levels, scan), allowMissingColumns=True)
+    return credit_purchases(levels, scan).unionByName(unpaid_sessions(levels), allowMissingColumns=True)

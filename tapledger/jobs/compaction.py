@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
+from tapledger.functions.filters import is_one_of
 from tapledger.functions.times import utc_date
 from tapledger.schemas import DELIVERED_EVENTS, EVENTS, conform, layout
-from tapledger.sources.parquet import merge_partitions, read_table
+from tapledger.sources.parquet import read_table, replace_partitions
 
 STORED_EVENTS = layout(EVENTS, firstReceived=TimestampType(), lastReceived=TimestampType(), eventDate=DateType())
 
@@ -32,7 +33,9 @@ class EventTable:
             F.col("receivedAt").alias("lastReceived"),
             utc_date("eventTime").alias("eventDate"),
         )
-        merge_partitions(arrivals, self._path, "eventDate", _one_row_per_event)
+        days = [row.eventDate for row in arrivals.select("eventDate").distinct().collect()]
+        stored = self.events().where(is_one_of("eventDate", days))
+        replace_partitions(_one_row_per_event(stored.unionByName(arrivals)), self._path, "eventDate")
 
     def events(self) -> DataFrame:
         """The stored events, each with the first and the last time that it was received."""

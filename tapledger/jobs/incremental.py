@@ -17,7 +17,7 @@ from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_CLOSE, BARE_CLICKS, CREDIT, PROJECTION, PURCHASES, conform, layout
-from tapledger.sources.change_log import WEIGHT, ChangeLog, expand, inserted, net, withdrawn
+from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, expand, inserted, net, withdrawn
 
 PROJECTION_TABLES = {
     "events": BARE_CLICKS,
@@ -33,30 +33,28 @@ class IncrementalProjection:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._log = ChangeLog(spark, path, PROJECTION_TABLES)
 
-    def apply(self, batch: int | str, events: DataFrame, purchases: DataFrame) -> None:
+    def apply(self, batch_id: int | str, events: DataFrame, purchases: DataFrame) -> None:
         """Take in a batch of raw events and ledger rows, unless a batch of that id is finished already.
 
         After a stop, apply the same batch again; until then readers see the projection as it was before.
         """
-        if not self._log.is_finished(batch):
-            write_projection_changes(self._log, batch, events, purchases)
-            self._log.finish(batch)
+        if not self._log.is_finished(batch_id):
+            with self._log.batch(batch_id) as batch:
+                write_projection_changes(self._log, batch, events, purchases)
 
     def projection(self) -> DataFrame:
         """The projection of all rows in finished batches."""
         return self._log.rows("projection")
 
 
-def write_projection_changes(
-    log: ChangeLog, batch: int | str, events: DataFrame, purchases: DataFrame
-) -> DataFrame:
+def write_projection_changes(log: ChangeLog, batch: Batch, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """Write one batch to the ``PROJECTION_TABLES`` of ``log``, and return its changes to the projection."""
-    new_events = log.write(batch, "events", inserted(interval_events(prepare_clicks(events))))
-    new_ledger = log.write(batch, "ledger", inserted(conform(purchases, PURCHASES)))
-    new_credits = log.write(batch, "attributions", _attribution_changes(log, new_events))
+    new_events = batch.write("events", inserted(interval_events(prepare_clicks(events))))
+    new_ledger = batch.write("ledger", inserted(conform(purchases, PURCHASES)))
+    new_credits = batch.write("attributions", _attribution_changes(log, new_events))
     whole_ledger = log.changes("ledger").unionByName(new_ledger)
     changes = _joined(whole_ledger, new_credits).unionByName(_joined(new_ledger, log.changes("attributions")))
-    return log.write(batch, "projection", net(changes))
+    return batch.write("projection", net(changes))
 
 
 def _attribution_changes(log: ChangeLog, new_events: DataFrame) -> DataFrame:

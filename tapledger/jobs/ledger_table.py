@@ -3,47 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tapledger.operators.ledger.versions import corrections, live_purchases, newest_versions, starting_rows
-from tapledger.schemas import PURCHASE_UPDATES, layout
-from tapledger.sources.parquet import merge_partitions, read_table
+from tapledger.plans.lineage import materialize
+from tapledger.schemas import PURCHASE_UPDATES
+from tapledger.sources.change_log import Batch, ChangeLog
 
-# Part of the stored layout: changing it means loading the ledger anew. It limits what a small batch
-# rewrites, not the parallelism, since a large bucket is split over many files.
-BUCKETS = 16
-
-_STORED_VERSIONS = layout(PURCHASE_UPDATES, bucket=IntegerType())
+LEDGER_TABLES = {"versions": PURCHASE_UPDATES}
 
 
 class LedgerTable:
-    """A Parquet table of each id's newest version, partitioned by a hash of the id.
+    """Each id's newest version, as a change log below ``path``; a merge writes only the ids that it changes.
 
     A deletion stays as a hidden row, so that an older update arriving later cannot bring the purchase back.
     Merges therefore give the same table in any order and however often they are repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        self._log = ChangeLog(spark, path, LEDGER_TABLES)
 
     def load(self, purchases: DataFrame) -> None:
         """Store the starting row of each id in a delivered ledger. It never displaces a correction."""
-        self._merge(starting_rows(purchases))
+        with self._log.batch() as batch:
+            write_ledger_changes(self._log, batch, starting_rows(purchases))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of corrections, rewriting only the buckets of the ids that it names."""
-        self._merge(corrections(updates))
+        """Apply a batch of corrections, all of it or, after a stop, none."""
+        with self._log.batch() as batch:
+            write_ledger_changes(self._log, batch, corrections(updates))
 
-    def versions(self) -> DataFrame:
-        """The newest version of every id, deletions included."""
-        return read_table(self._spark, self._path, _STORED_VERSIONS).drop("bucket")
+    def compact(self) -> None:
+        """Rewrite the ledger as one folder with one row per id, as also happens by itself now and then."""
+        self._log.snapshot()
 
     def purchases(self) -> DataFrame:
         """The current purchases, each with the id of the update that set it, if any."""
-        return live_purchases(self.versions())
+        return live_purchases(self._log.rows("versions"))
+
 
-    def _merge(self, versions: DataFrame) -> None:
-        bucketed = versions.withColumn("bucket", F.pmod(F.xxhash64("purchaseId"), F.lit(BUCKETS)).cast("int"))
-        merge_partitions(bucketed, self._path, "bucket", newest_versions)
+def write_ledger_changes(log: ChangeLog, batch: Batch, versions: DataFrame) -> DataFrame:
+    """Merge versions into the ``LEDGER_TABLES`` of ``log``, and return the changes that this makes."""
+    stored = materialize(log.rows("versions", keys=versions.select("purchaseId")))
+    return batch.replace("versions", stored, newest_versions(stored.unionByName(versions)))

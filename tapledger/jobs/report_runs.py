@@ -56,7 +56,7 @@ class ReportArchive:
 
     def reports(self) -> DataFrame:
         """Both reports of every complete run."""
-        runs = filesystem.list_names(self._spark, f"{self._path}/{_MARKERS}")
+        runs = filesystem.matching_names(self._spark, f"{self._path}/{_MARKERS}")
         campaigns, channels = (
             read_folders(self._spark, [f"{self._path}/{name}/{run}" for run in runs], layout(rows, runId=StringType()))
             for name, (_, rows) in _REPORTS.items()

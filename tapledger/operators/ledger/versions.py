@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.money import confirmed_amount
 from tapledger.functions.ordering import first_per_group
-from tapledger.functions.times import utc_date
 from tapledger.plans.scans import Following, Previous, RunningCount, Scan, by_key
 from tapledger.schemas import DELIVERED_PURCHASES, PURCHASE_UPDATES, PURCHASES, conform
 
@@ -55,16 +53,6 @@ def live_purchases(newest: DataFrame) -> DataFrame:
     return newest.where(~F.col("isDeleted")).select(*PURCHASES.names, "updateId")
 
 
-def daily_totals(ledger: DataFrame, weight: str | None = None) -> DataFrame:
-    """Orders, confirmed orders and exact confirmed amount per UTC day, each row counting ``weight`` times."""
-    times = F.col(weight) if weight else F.lit(1)
-    return ledger.groupBy(utc_date("purchaseTime").alias("purchaseDate")).agg(
-        F.sum(times).alias("orderCount"),
-        F.sum(F.when(F.col("isConfirmed"), times).otherwise(0)).alias("confirmedCount"),
-        F.sum(confirmed_amount() * times).alias("amount"),
-    )
-
-
 def purchase_history(purchases: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each purchase with the period in which it held, deletions included.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.hashing import poisson_of, uniform
+from tapledger.functions.ordering import ordered_list
 from tapledger.operators.reports.campaigns import TOP_RATE, confirmed_totals, revenue_rate
 from tapledger.plans.hot_keys import spread
 
@@ -32,6 +33,16 @@ def top_campaigns_stability(projection: DataFrame, replicates: int = 256, seed:
     revenue = F.col("amount").cast("double")
     return totals.groupBy("campaignId").agg(
         F.max(F.when(~resampled, revenue)).alias("revenue"),
-        F.round(F.stddev(F.when(resampled, revenue)), 9).alias("standardError"),
+        _standard_deviation(ordered_list(F.when(resampled, revenue), by="replicate")).alias("standardError"),
         (F.count_if(resampled & F.col("inTopTen")) / replicates).alias("topTenShare"),
     )
+
+
+def _standard_deviation(values: Column) -> Column:
+    """Summing in the order of the list makes the result repeatable to the last digit, unlike ``stddev``."""
+
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) ** 2)
+        return F.sqrt(squares / (F.size(values) - 1))
+
+    return F.aggregate(values, F.lit(0.0), lambda mean, value: mean + value / F.size(values), around)

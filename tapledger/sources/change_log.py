@@ -1,16 +1,21 @@
 """Parquet tables that change batch by batch, where a batch counts only once all its writes are done.
 
-A batch adds one folder to each table it changes, holding rows with a signed ``weight``: how many copies it
-inserts or, if negative, withdraws. So a batch writes as much as it changes, whatever the size of the table,
-and never touches a file that readers use. One writer at a time is assumed.
+A batch adds one new folder to each table that it changes, holding rows with a signed ``weight``: how many
+copies it inserts or, if negative, withdraws. So a batch writes as much as it changes, whatever the size of
+the table, and no file is ever rewritten or removed. One writer at a time is assumed.
 
-    path/TABLE/batch=ID/     the changes of one batch
-    path/_finished/N-ID      the marker that makes it the N-th finished batch
+    path/TABLE/ATTEMPT/                     the changes that one attempt at a batch made
+    path/_finished/GENERATION+ATTEMPT+ID    the marker by which that attempt became batch ID
+
+A generation begins with a snapshot of the net tables, and reads use the newest generation only. The folders
+of older generations and of stopped attempts can be expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +29,8 @@ from tapledger.sources.parquet import read_folders, store
 WEIGHT = "weight"
 SNAPSHOT_EVERY = 64
 
-# A quoted batch id never holds this character, so snapshots cannot collide with a caller's batches.
-_SNAPSHOT = "+"
+# Quoting never leaves an "@" in a batch id, so no caller's batch can pass for a snapshot.
+_SNAPSHOT = "@snapshot"
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -60,73 +65,80 @@ class ChangeLog:
     """The tables below ``path``, named and laid out as in ``tables``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: Mapping[str, StructType],
-        snapshot_every: int = SNAPSHOT_EVERY,
+        self, spark: SparkSession, path: str, tables: Mapping[str, StructType], snapshot_every: int = SNAPSHOT_EVERY
     ) -> None:
         self._spark = spark
         self._path = path
         self._tables = {name: layout(schema, weight=LongType()) for name, schema in tables.items()}
         self._snapshot_every = snapshot_every
 
-    def is_finished(self, batch: int | str) -> bool:
-        """Whether ``batch`` has been applied in full, and so must not be applied again."""
-        return _label(batch) in self._finished()
-
     def changes(self, table: str) -> DataFrame:
         """The changes that finished batches made to ``table``. Filter them before taking the ``net``."""
-        finished = self._finished()
-        start = max((place for place, label in enumerate(finished) if label.endswith(_SNAPSHOT)), default=0)
-        written = set(filesystem.list_names(self._spark, f"{self._path}/{table}"))
-        folders = [self._folder(table, label) for label in finished[start:] if f"batch={label}" in written]
-        return read_folders(self._spark, folders, self._tables[table])
-
-    def rows(self, table: str) -> DataFrame:
-        """The current rows of ``table``, repeats included."""
-        return expand(net(self.changes(table)))
-
-    def write(self, batch: int | str, table: str, changes: DataFrame) -> DataFrame:
-        """Store and return an unfinished batch's changes, in place of any that a stopped attempt left."""
-        if self.is_finished(batch):
-            raise ValueError(f"batch {batch!r} is finished and cannot be changed")
-        return self._store(_label(batch), table, changes)
-
-    def replace(self, batch: int | str, table: str, rows: DataFrame) -> DataFrame:
-        """Write the changes that make a small ``table`` hold exactly ``rows``, and return those rows."""
-        stored = self.changes(table)
-        changes = self.write(batch, table, net(inserted(rows).unionByName(withdrawn(stored))))
-        return expand(net(stored.unionByName(changes)))
-
-    def finish(self, batch: int | str) -> None:
-        """Make all of a batch's changes visible at once.
-
-        Every so often this also writes a snapshot of the net tables, from which later reads start. Folders
-        of earlier batches are then unused and may be expired by the storage's retention rules.
+        attempts = [marker.split("+")[1] for marker in self._markers(generation=self._generation())]
+        folder = f"{self._path}/{table}"
+        written = filesystem.matching_names(self._spark, folder, "{" + ",".join(attempts) + "}")
+        return read_folders(self._spark, [f"{folder}/{attempt}" for attempt in written], self._tables[table])
+
+    def rows(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of ``table``; with ``keys``, only those that equal one of its rows in its columns."""
+        changes = self.changes(table)
+        if keys is not None:
+            wanted = keys.distinct().select(F.struct(*keys.columns).alias("wanted"))
+            changes = changes.join(wanted, F.struct(*keys.columns) == F.col("wanted"), "left_semi")
+        return expand(net(changes))
+
+    def is_finished(self, batch_id: int | str) -> bool:
+        """Whether a batch has been applied in full, and so must not be applied again."""
+        return bool(self._markers(label=_label(batch_id)))
+
+    @contextmanager
+    def batch(self, batch_id: int | str | None = None) -> Iterator[Batch]:
+        """A batch whose writes all become visible when the ``with`` block ends without an error.
+
+        Leave out the id only where applying the same input twice does no harm.
         """
-        if self._mark(_label(batch)) % self._snapshot_every == 0:
-            snapshot = _label(batch) + _SNAPSHOT
-            for table in self._tables:
-                self._store(snapshot, table, net(self.changes(table)))
-            self._mark(snapshot)
+        if batch_id is not None and self.is_finished(batch_id):
+            raise ValueError(f"batch {batch_id!r} is finished already")
+        batch = Batch(self._path, self._tables)
+        yield batch
+        generation = self._generation()
+        self._finish(batch, generation, batch.attempt if batch_id is None else _label(batch_id))
+        if len(self._markers(generation=generation)) >= self._snapshot_every:
+            self.snapshot()
+
+    def snapshot(self) -> None:
+        """Begin a new generation in which each table is one folder with one row per distinct current row."""
+        batch = Batch(self._path, self._tables)
+        for table in self._tables:
+            batch.write(table, net(self.changes(table)))
+        self._finish(batch, self._generation() + 1, _SNAPSHOT)
+
+    def _markers(self, generation: int | str = "*", label: str = "*") -> list[str]:
+        return filesystem.matching_names(self._spark, f"{self._path}/_finished", f"{generation}+*+{label}")
 
-    def _finished(self) -> list[str]:
-        return [name.split("-", 1)[1] for name in filesystem.list_names(self._spark, f"{self._path}/_finished")]
+    def _generation(self) -> int:
+        return len(self._markers(label=_SNAPSHOT))
 
-    def _mark(self, label: str) -> int:
-        finished = self._finished()
-        if label in finished:
-            raise ValueError(f"batch {label!r} is finished already")
-        filesystem.touch(self._spark, f"{self._path}/_finished/{len(finished) + 1:012d}-{label}")
-        return len(finished) + 1
+    def _finish(self, batch: Batch, generation: int, label: str) -> None:
+        filesystem.touch(self._spark, f"{self._path}/_finished/{generation}+{batch.attempt}+{label}")
+
+
+class Batch:
+    """One attempt at changing the tables of a ``ChangeLog``. It may write each table once."""
+
+    def __init__(self, path: str, tables: Mapping[str, StructType]) -> None:
+        self.attempt = uuid.uuid4().hex
+        self._path = path
+        self._tables = tables
 
-    def _folder(self, table: str, label: str) -> str:
-        return f"{self._path}/{table}/batch={label}"
+    def write(self, table: str, changes: DataFrame) -> DataFrame:
+        """Store weighted changes and return them as stored."""
+        return store(changes.select(*self._tables[table].names), f"{self._path}/{table}/{self.attempt}")
 
-    def _store(self, label: str, table: str, changes: DataFrame) -> DataFrame:
-        return store(changes.select(*self._tables[table].names), self._folder(table, label), "overwrite")
+    def replace(self, table: str, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store and return the changes that put the rows ``new`` in place of the current rows ``old``."""
+        return self.write(table, net(inserted(new).unionByName(withdrawn(inserted(old)))))
 
 
-def _label(batch: int | str) -> str:
-    return quote(str(batch), safe="")
+def _label(batch_id: int | str) -> str:
+    return quote(str(batch_id), safe="")

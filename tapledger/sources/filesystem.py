@@ -33,12 +33,13 @@ def _as_folder_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/") + "/"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
+def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in ``folder`` that match a glob pattern; none if the folder does not exist."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matches)
 
 
 def touch(spark: SparkSession, path: str) -> None:

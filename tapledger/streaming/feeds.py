@@ -54,9 +54,9 @@ def is_timely(time: str) -> Column:
     return F.col(time).isNotNull() & (F.abs(micros_between(time, "receivedAt")) <= micros(TIMELY_WITHIN))
 
 
-def is_end_marker() -> Column:
+def is_end_marker(arrival: str = "receivedAt") -> Column:
     """Whether a row is the marker that ``DeliveryFolder.close`` sends."""
-    return F.col("receivedAt").eqNullSafe(END_OF_FEED)
+    return F.col(arrival).eqNullSafe(END_OF_FEED)
 
 
 def timely_rows(stream: DataFrame, time: str, wanted: Column | None = None) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
-from tapledger.functions.money import AMOUNT, amount, revenue_or_zero
+from tapledger.functions.money import AMOUNT, amount, confirmed_amount, revenue_or_zero
+from tapledger.functions.times import utc_date
 from tapledger.jobs.incremental import PROJECTION_TABLES, write_projection_changes
-from tapledger.jobs.ledger_table import LedgerTable
-from tapledger.operators.ledger.versions import corrections, daily_totals, newest_versions
+from tapledger.jobs.ledger_table import LEDGER_TABLES, write_ledger_changes
+from tapledger.operators.ledger.versions import corrections, live_purchases, starting_rows
 from tapledger.operators.reports.campaigns import top_campaigns
 from tapledger.operators.reports.channels import rank_channels, winning_channels
 from tapledger.operators.reports.combined import BOTH_REPORTS, stack_reports
-from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import layout
-from tapledger.sources.change_log import WEIGHT, ChangeLog, inserted, withdrawn
+from tapledger.sources.change_log import WEIGHT, ChangeLog
 from tapledger.streaming.feeds import is_end_marker
 from tapledger.streaming.job import StreamJob
 
@@ -57,20 +57,27 @@ class LiveMarketingReports(StreamJob):
     def result(self) -> DataFrame:
         return self._log.rows("reports")
 
-    def _refresh(self, rows: DataFrame, batch: int) -> None:
-        if self._log.is_finished(batch):
+    def _refresh(self, rows: DataFrame, batch_id: int) -> None:
+        if self._log.is_finished(batch_id):
             return
         events, purchases = (rows.where(F.col(SOURCE) == name) for name in ("events", "purchases"))
-        changes = write_projection_changes(self._log, batch, events, purchases)
-        group = ("campaignId", "channelId", "isConfirmed")
-        increments = changes.groupBy(*group).agg(
-            F.sum(WEIGHT).alias("purchaseRows"),
-            F.sum(F.when(amount().isNotNull(), F.col(WEIGHT))).alias("costRows"),
-            F.sum(amount() * F.col(WEIGHT)).alias("amount"),
-        )
-        totals = _added_up(self._log.rows("totals"), increments, *group).where(F.col("purchaseRows") > 0)
-        self._log.replace(batch, "reports", _both_reports(self._log.replace(batch, "totals", totals)))
-        self._log.finish(batch)
+        with self._log.batch(batch_id) as batch:
+            changes = write_projection_changes(self._log, batch, events, purchases)
+            before = self._log.rows("totals")
+            totals = materialize(_channel_totals(before, changes))
+            batch.replace("totals", before, totals)
+            batch.replace("reports", self.result(), _both_reports(totals))
+
+
+def _channel_totals(before: DataFrame, projection_changes: DataFrame) -> DataFrame:
+    group = ("campaignId", "channelId", "isConfirmed")
+    increments = projection_changes.select(
+        *group,
+        F.col(WEIGHT).alias("purchaseRows"),
+        F.when(amount().isNotNull(), F.col(WEIGHT)).alias("costRows"),
+        (amount() * F.col(WEIGHT)).alias("amount"),
+    )
+    return _added_up(before, increments, *group).where(F.col("purchaseRows") > 0)
 
 
 def _both_reports(totals: DataFrame) -> DataFrame:
@@ -85,31 +92,36 @@ class LiveLedgerTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.ledger = LedgerTable(spark, f"{path}/ledger")
-        self._log = ChangeLog(spark, path, {"totals": _DAILY_TOTALS})
+        self._log = ChangeLog(spark, path, {**LEDGER_TABLES, "totals": _DAILY_TOTALS})
 
     def load(self, purchases: DataFrame) -> None:
-        """Store the starting ledger and its totals. Call it before the first start; later calls do nothing."""
-        if not self._log.is_finished("load"):
-            self.ledger.load(purchases)
-            self._log.replace("load", "totals", daily_totals(self.ledger.purchases()))
-            self._log.finish("load")
+        """Store the starting rows of a delivered ledger, while the stream is not running."""
+        self._merge(starting_rows(purchases))
 
     def writers(self, updates: DataFrame) -> dict[str, DataStreamWriter]:
-        identified = updates.where(F.col("updateId").isNotNull())
-        return {"main": identified.writeStream.foreachBatch(self._correct)}
+        versions = corrections(updates.where(~is_end_marker("updatedAt")))
+        return {"main": versions.writeStream.foreachBatch(lambda rows, _batch_id: self._merge(rows))}
 
     def result(self) -> DataFrame:
         return self._log.rows("totals").withColumn("revenue", revenue_or_zero("amount")).drop("amount")
 
-    def _correct(self, updates: DataFrame, batch: int) -> None:
-        """Move the totals first, while the ledger still has the old values; the merge can be repeated."""
-        if not self._log.is_finished(batch):
-            named = skew_safe(updates.select("purchaseId").distinct())
-            old = materialize(self.ledger.versions().join(named, "purchaseId", "left_semi"))
-            new = newest_versions(old.unionByName(corrections(updates)))
-            changes = inserted(new).unionByName(withdrawn(inserted(old))).where(~F.col("isDeleted"))
-            totals = _added_up(self._log.rows("totals"), daily_totals(changes, WEIGHT), "purchaseDate")
-            self._log.replace(batch, "totals", totals.where(F.col("orderCount") > 0))
-            self._log.finish(batch)
-        self.ledger.merge(updates)
+    def purchases(self) -> DataFrame:
+        """The stored ledger that the totals describe."""
+        return live_purchases(self._log.rows("versions"))
+
+    def _merge(self, versions: DataFrame) -> None:
+        """The totals move by what the ledger changes, so a batch that is replayed moves nothing."""
+        with self._log.batch() as batch:
+            changes = write_ledger_changes(self._log, batch, versions)
+            before = self._log.rows("totals")
+            batch.replace("totals", before, _daily_totals(before, changes))
+
+
+def _daily_totals(before: DataFrame, ledger_changes: DataFrame) -> DataFrame:
+    increments = ledger_changes.where(~F.col("isDeleted")).select(
+        utc_date("purchaseTime").alias("purchaseDate"),
+        F.col(WEIGHT).alias("orderCount"),
+        F.when(F.col("isConfirmed"), F.col(WEIGHT)).otherwise(0).alias("confirmedCount"),
+        (confirmed_amount() * F.col(WEIGHT)).alias("amount"),
+    )
+    return _added_up(before, increments, "purchaseDate").where(F.col("orderCount") > 0)

@@ -28,7 +28,7 @@ from tapledger.operators.sessions.frames import BOUNDARY_COLUMNS, frames_of, ses
 from tapledger.plans.lineage import materialize
 from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_CLOSE, APP_OPEN, BARE_CLICKS, CREDIT, PURCHASE, layout
-from tapledger.sources.change_log import WEIGHT, ChangeLog, expand, inserted, net, withdrawn
+from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, expand, inserted, withdrawn
 from tapledger.streaming.feeds import timely_rows
 from tapledger.streaming.job import TimelyEventsJob
 
@@ -40,17 +40,17 @@ _NUMBERED_BOUNDARIES = layout(StructType([BARE_CLICKS[name] for name in BOUNDARY
 
 
 class _SettledEventsJob(TimelyEventsJob):
-    """Feeds settled events of ``event_types``, with their users' rows of the table ``carry``, to ``advance``."""
+    """Feeds settled events of ``event_types``, with their users' rows of the table ``carry``, to ``_advance``."""
 
     event_types: ClassVar[tuple[str, ...]]
     tables: ClassVar[Mapping[str, StructType]]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.log = ChangeLog(spark, path, self.tables)
+        self._log = ChangeLog(spark, path, self.tables)
 
     @abstractmethod
-    def advance(self, batch: int, clicks: DataFrame, carried: DataFrame) -> DataFrame:
+    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
         """Write a batch's results to the log, and return what its users carry over from now on."""
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
@@ -60,17 +60,14 @@ class _SettledEventsJob(TimelyEventsJob):
         held_back = sourced.groupBy(*sourced.columns).agg(F.count("*").alias(WEIGHT)).drop("source")
         return held_back.writeStream.outputMode("append").foreachBatch(self._process)
 
-    def _process(self, counted: DataFrame, batch: int) -> None:
+    def _process(self, counted: DataFrame, batch_id: int) -> None:
         # The state store commits only if its output is read in full, so this comes before any early return.
         settled = materialize(counted)
-        if settled.isEmpty() or self.log.is_finished(batch):
+        if settled.isEmpty() or self._log.is_finished(batch_id):
             return
-        users = settled.select(F.col("userId").alias("activeUser")).distinct()
-        is_active = F.col("userId").eqNullSafe(F.col("activeUser"))
-        carried = materialize(net(self.log.changes("carry").join(users, is_active, "left_semi")))
-        carry = self.advance(batch, expand(settled), carried.drop(WEIGHT))
-        self.log.write(batch, "carry", net(inserted(carry).unionByName(withdrawn(carried))))
-        self.log.finish(batch)
+        carried = materialize(self._log.rows("carry", keys=settled.select("userId")))
+        with self._log.batch(batch_id) as batch:
+            batch.replace("carry", carried, self._advance(batch, expand(settled), carried))
 
 
 class LiveSessionFrames(_SettledEventsJob):
@@ -82,15 +79,15 @@ class LiveSessionFrames(_SettledEventsJob):
     event_types = (APP_OPEN, APP_CLOSE)
     tables = {"sessions": FRAMES, "carry": _NUMBERED_BOUNDARIES}
 
-    def advance(self, batch: int, clicks: DataFrame, carried: DataFrame) -> DataFrame:
+    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
         continued = clicks.unionByName(carried, allowMissingColumns=True)
         numbered = materialize(session_boundaries(continued, counts_as=F.coalesce("num", F.lit(1))))
         were_open = frames_of(carried.withColumn("nextTime", F.lit(None).cast("timestamp")))
-        self.log.write(batch, "sessions", inserted(frames_of(numbered)).union(withdrawn(inserted(were_open))))
+        batch.write("sessions", inserted(frames_of(numbered)).union(withdrawn(inserted(were_open))))
         return numbered.where(F.col("nextType").isNull()).select(*_NUMBERED_BOUNDARIES.names)
 
     def result(self) -> DataFrame:
-        return self.log.rows("sessions")
+        return self._log.rows("sessions")
 
 
 class LiveSequenceAttribution(_SettledEventsJob):
@@ -103,17 +100,16 @@ class LiveSequenceAttribution(_SettledEventsJob):
     event_types = (APP_OPEN, PURCHASE, APP_CLOSE)
     tables = {"attributions": ATTRIBUTIONS, "carry": ATTRIBUTIONS}
 
-    def advance(self, batch: int, clicks: DataFrame, carried: DataFrame) -> DataFrame:
+    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
         is_paid = F.col("purchaseId").isNotNull()
         events = collapse_simultaneous_events(clicks).unionByName(_as_events(carried))
         sessions = materialize(by_key(events, "userId", _paid_and_unpaid))
-        credited = inserted(sessions.where(is_paid)).unionByName(withdrawn(inserted(carried.where(is_paid))))
-        self.log.write(batch, "attributions", net(credited))
+        batch.replace("attributions", carried.where(is_paid), sessions.where(is_paid))
         last_paid = first_per_group(sessions.where(is_paid), ["userId"], [F.desc("eventTime")])
         return last_paid.unionByName(sessions.where(~is_paid))
 
     def result(self) -> DataFrame:
-        return self.log.rows("attributions")
+        return self._log.rows("attributions")
 
 
 def _as_events(carried: DataFrame) -> DataFrame:

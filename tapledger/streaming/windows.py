@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from tapledger.functions.attributes import is_type
-from tapledger.functions.times import utc_week
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.operators.sessions.visits import VISIT_GAP
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_OPEN, PURCHASE, VIEW_PRODUCT_DETAILS, layout
 from tapledger.session import session_setting
-from tapledger.sources.parquet import merge_partitions
+from tapledger.sources.change_log import ChangeLog
 from tapledger.streaming.feeds import timely_rows
 from tapledger.streaming.job import StreamJob
 
@@ -35,6 +34,10 @@ _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 class CampaignTraffic(StreamJob):
     """Timely opens per campaign in one-hour windows that start every half hour, open windows included."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._log = ChangeLog(spark, path, {"windows": WINDOW_COUNTS})
+
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (
             prepare_clicks(timely_rows(events, "eventTime", is_type(APP_OPEN)))
@@ -46,18 +49,15 @@ class CampaignTraffic(StreamJob):
         return {"main": counts.writeStream.outputMode("update").foreachBatch(self._upsert)}
 
     def result(self) -> DataFrame:
-        return self._read("windows", layout(WINDOW_COUNTS, week=DateType())).drop("week")
-
-    def _upsert(self, counts: DataFrame, _batch: int) -> None:
-        changed = materialize(counts.withColumn("week", utc_week("windowStart")))
-        merge_partitions(changed, f"{self.path}/windows", "week", _highest_counts)
-
-
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    """Counts only grow, so the highest is the newest, and a batch that is replayed changes nothing."""
-    return counts.groupBy("week", "windowStart", "windowEnd", "campaignId").agg(
-        F.max("openCount").alias("openCount")
-    )
+        return self._log.rows("windows")
+
+    def _upsert(self, counts: DataFrame, _batch_id: int) -> None:
+        """Counts replace the stored ones rather than add to them, so a batch that is replayed changes nothing."""
+        changed = materialize(counts)
+        if not changed.isEmpty():
+            stored = self._log.rows("windows", keys=changed.select("windowStart", "campaignId"))
+            with self._log.batch() as batch:
+                batch.replace("windows", stored, changed)
 
 
 class AbandonedVisits(StreamJob):

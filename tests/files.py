@@ -18,3 +18,8 @@ def snapshot(folder: Path) -> dict[Path, int]:
     files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
     assert files, f"{folder} holds no files"
     return files
+
+
+def crash(*_arguments: object) -> None:
+    """Stands in for a file operation at which the process dies."""
+    raise RuntimeError("a made-up crash")

@@ -14,11 +14,12 @@ from tapledger.jobs.incremental import IncrementalProjection
 from tapledger.jobs.ledger_table import LedgerTable
 from tapledger.jobs.report_runs import ReportArchive
 from tapledger.schemas import PROJECTION, PURCHASE_UPDATES
+from tapledger.sources import filesystem
 from tapledger.sources.change_log import WEIGHT, ChangeLog, expand, inserted, withdrawn
 from tapledger.sources.replay import delivery_ranges
 from tapledger.sources.tables import read_clickstream, read_purchases
 from tests.compare import assert_rows
-from tests.files import snapshot
+from tests.files import crash, snapshot
 from tests.stories import START, at, event, events_table, ledger_table, story, table
 
 
@@ -26,21 +27,23 @@ def test_a_change_log_shows_only_finished_batches_also_across_snapshots(spark, t
     def reopened() -> ChangeLog:
         return ChangeLog(spark, str(tmp_path), {"numbers": spark.range(0).schema}, snapshot_every=2)
 
-    log = reopened()
-    log.write("day 1/2", "numbers", inserted(spark.range(100, 103)))
-    assert_rows(log.rows("numbers"), [])
+    with pytest.raises(RuntimeError), reopened().batch("day 1/2") as batch:
+        batch.write("numbers", inserted(spark.range(100, 103)))
+        crash()
+    assert_rows(reopened().rows("numbers"), [])
     batches = {
         "day 1/2": inserted(spark.range(3)),
-        "b": withdrawn(inserted(spark.range(1))),
+        "*": withdrawn(inserted(spark.range(1))),
         7: inserted(spark.range(2, 4)),
     }
-    for batch, changes in batches.items():
-        log.write(batch, "numbers", changes)
-        log.finish(batch)
+    for batch_id, changes in batches.items():
+        with reopened().batch(batch_id) as batch:
+            batch.write("numbers", changes)
     assert_rows(reopened().rows("numbers"), [(1,), (2,), (2,), (3,)])
+    assert_rows(reopened().rows("numbers", keys=spark.range(2, 3)), [(2,), (2,)])
     assert_rows(reopened().changes("numbers"), [(1, 1), (2, 2), (3, 1)])
-    with pytest.raises(ValueError, match="finished"):
-        reopened().write("day 1/2", "numbers", inserted(spark.range(1)))
+    with pytest.raises(ValueError, match="finished"), reopened().batch("day 1/2"):
+        pass
 
 
 def test_a_weight_beyond_one_block_is_expanded_in_full(spark):
@@ -63,8 +66,8 @@ def test_a_stopped_batch_is_invisible_and_a_late_boundary_withdraws_rows(spark,
     stored, no_ledger = IncrementalProjection(spark, str(tmp_path)), ledger_table(spark)
     opened, bought, closed = story("O1 P2 C3")
     stored.apply("a", events_table(spark, [opened, bought]), ledger_table(spark, P2=5.0))
-    with monkeypatch.context() as stopped:
-        stopped.setattr(ChangeLog, "finish", lambda self, batch: None)
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(filesystem, "touch", crash)
         stored.apply("b", events_table(spark, [closed]), no_ledger)
     assert stored.projection().isEmpty()
 

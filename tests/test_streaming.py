@@ -10,9 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tapledger import attribute_by_sequence, prepare_clicks
-from tapledger.jobs.ledger_table import LedgerTable
 from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, PURCHASE_UPDATES
-from tapledger.sources.change_log import ChangeLog
+from tapledger.sources import filesystem
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, stream_records
 from tapledger.streaming.feeds import DeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
@@ -22,7 +21,7 @@ from tapledger.streaming.reports import LiveLedgerTotals, LiveMarketingReports
 from tapledger.streaming.sessions import LiveSequenceAttribution, LiveSessionFrames
 from tapledger.streaming.windows import AbandonedVisits, CampaignTraffic
 from tests.compare import assert_rows
-from tests.files import write_files
+from tests.files import crash, write_files
 from tests.stories import START, at, event, events_table, ledger_table, story, table
 
 
@@ -49,8 +48,10 @@ def state_rows(job) -> int:
     return job.spark.read.format("statestore").load(f"{job.path}/checkpoints/main").count()
 
 
-def crash(*_arguments):
-    raise RuntimeError("a made-up crash")
+def touch_and_crash(spark, path: str, touch=filesystem.touch) -> None:
+    """Dies when a batch is stored but Spark has not yet recorded it, so that Spark replays the batch."""
+    touch(spark, path)
+    crash()
 
 
 def test_csv_files_are_taken_once_and_their_bad_records_kept_aside(spark, tmp_path):
@@ -102,14 +103,15 @@ def test_an_event_is_reported_unmatched_only_once_no_match_can_arrive(live):
     assert_rows(job.result().select("purchaseId", "isMatched"), [("P1", True), ("P2", False), ("P3", True)])
 
 
-def test_a_session_is_carried_across_batches_and_a_crash(live, monkeypatch):
+@pytest.mark.parametrize(("failing", "end_seen"), [(crash, None), (touch_and_crash, at(days=4, hours=1))])
+def test_a_session_is_carried_across_batches_and_a_crash(live, monkeypatch, failing, end_seen):
     job, deliver = live(LiveSessionFrames)
     deliver([event("ann", "O1", START), event("ann", "O3", at(days=5))])
     assert_rows(job.result().select("sessionId", "endTime"), [("1", None)])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
-        broken.setattr(ChangeLog, "finish", crash)
+        broken.setattr(filesystem, "touch", failing)
         deliver([event("ann", "C2", at(days=4, hours=1), at(days=5)), event("bo", "C9", at(days=9))])
-    assert_rows(job.result().select("sessionId", "endTime"), [("1", None)])
+    assert_rows(job.result().where("num = 1").select("endTime"), [(end_seen,)])
     deliver()
     assert_rows(job.result().select("num", "endTime"), [(1, at(days=4, hours=1)), (3, None)])
 
@@ -133,12 +135,12 @@ def test_a_late_boundary_takes_a_campaign_out_of_both_reports(live):
     )
 
 
-def test_ledger_totals_survive_a_crash_between_the_totals_and_the_ledger(spark, live, monkeypatch):
+def test_ledger_totals_count_a_replayed_batch_once(spark, live, monkeypatch):
     job, deliver = live(LiveLedgerTotals, PURCHASE_UPDATES)
     job.load(ledger_table(spark, a=1.0, b=2.0))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
-        broken.setattr(LedgerTable, "merge", crash)
+        broken.setattr(filesystem, "touch", touch_and_crash)
         deliver([("a", at(days=1), 10.0, True, False, at(days=9), 2)])
     deliver([("a", START, 99.0, True, False, at(days=8), 1), ("b", None, None, None, True, at(days=9), 3)])
     assert_rows(job.result(), [(at(days=1).date(), 1, 1, 10.0)])
-    assert_rows(job.ledger.purchases().select("purchaseId", "updateId"), [("a", 2)])
+    assert_rows(job.purchases().select("purchaseId", "updateId"), [("a", 2)])

@@ -26,8 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--policy", choices=POLICIES, default="interval", help="how purchases are credited to sessions")
     option("--report-form", dest="form", choices=REPORT_FORMS, default="dataframe")
     option("--max-rate", type=int, default=TOP_RATE, help="worst rank in the campaign report")
-    option("--load-path", help="new folder for the typed and the rejected records of both feeds")
-    option("--same-header", action="store_true", help="all files of a feed share one header; saves a pass")
+    option("--load-path", help="new folder for the parsed input and the rejected records")
+    option("--same-header", action="store_true", help="all files of a feed have one header, so look at only one")
     options = parser.parse_args(arguments)
     run_marketing_report(build_session(), **vars(options))
 

@@ -41,6 +41,11 @@ def is_boundary() -> Column:
     return is_type(APP_OPEN, APP_CLOSE)
 
 
+def is_attribution_event() -> Column:
+    """Whether the event is a boundary or a purchase, the only kinds that attribution looks at."""
+    return is_type(APP_OPEN, PURCHASE, APP_CLOSE)
+
+
 def repaired(attributes: Column | str) -> Column:
     """The text without its outer spaces and then without its first and last character."""
     text = F.trim(attributes)

@@ -7,14 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.sources.csv_feeds import (
-    Feed,
-    first_fault,
-    read_records,
-    rejected_records,
-    split_lines,
-    typed_fields,
-)
+from tapledger.sources.csv_feeds import Feed, accepted_records, read_records, rejected_records, sort_out, split_lines
 from tapledger.sources.parquet import read_table, store
 
 
@@ -27,32 +20,14 @@ class LoadedFeed(NamedTuple):
 
 def load_feed(spark: SparkSession, source: str, feed: Feed, target: str) -> LoadedFeed:
     """Load the CSV file or folder ``source`` into the new folder ``target``."""
-    return load_records(read_records(spark, source, feed), feed, target)
+    return store_outcomes(sort_out(read_records(spark, source, feed), feed), target)
 
 
-def load_records(records: DataFrame, feed: Feed, target: str) -> LoadedFeed:
-    """Write text records to ``target/outcome=accepted`` and ``target/outcome=rejected`` in one pass."""
-    sorted_out = sort_out(records, feed)
+def store_outcomes(sorted_out: DataFrame, target: str) -> LoadedFeed:
+    """Write records to ``target/outcome=accepted`` and ``target/outcome=rejected``, parsing each file once."""
     sorted_out.write.partitionBy("outcome").parquet(target)
-    return split_outcomes(read_table(records.sparkSession, target, sorted_out.schema))
-
-
-def sort_out(records: DataFrame, feed: Feed) -> DataFrame:
-    """The typed fields of each record, its ``outcome``, and its ``rejection`` if it has one."""
-    rejected = F.col("fault").isNotNull()
-    return records.withColumn("fault", first_fault(feed)).select(
-        *typed_fields(feed),
-        F.when(rejected, F.struct(*records.columns, "fault.badColumn", "fault.badValue")).alias("rejection"),
-        F.when(rejected, "rejected").otherwise("accepted").alias("outcome"),
-    )
-
-
-def split_outcomes(sorted_out: DataFrame) -> LoadedFeed:
-    """The two tables within the stored result of ``sort_out``."""
-    return LoadedFeed(
-        accepted=sorted_out.where(F.col("outcome") == "accepted").drop("outcome", "rejection"),
-        rejected=sorted_out.where(F.col("outcome") == "rejected").select("rejection.*"),
-    )
+    stored = read_table(sorted_out.sparkSession, target, sorted_out.schema)
+    return LoadedFeed(accepted_records(stored), rejected_records(stored))
 
 
 def quarantine_lines(lines: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
@@ -60,7 +35,7 @@ def quarantine_lines(lines: DataFrame, feed: Feed, quarantine: str) -> DataFrame
 
     Each keeps its file name and line number, so that the sender can find and fix it.
     """
-    rejected = rejected_records(split_lines(lines, feed), feed).select(
+    rejected = rejected_records(sort_out(split_lines(lines, feed), feed)).select(
         F.lit(feed.name).alias("feed"), *lines.columns, "badColumn", "badValue"
     )
     return store(rejected, f"{quarantine}/{feed.name}")

@@ -8,8 +8,10 @@ from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapledger.jobs.csv_load import load_records
+from tapledger.functions.attributes import is_attribution_event
+from tapledger.jobs.csv_load import store_outcomes
 from tapledger.operators.attribution.projection import (
     Policy,
     attribution_policy,
@@ -22,7 +24,7 @@ from tapledger.operators.reports.channels import top_channels
 from tapledger.operators.reports.statements import top_campaigns_sql, top_channels_sql
 from tapledger.plans.lineage import materialize, work_folder
 from tapledger.sources import filesystem
-from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, PURCHASES_FEED, read_records
+from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, PURCHASES_FEED, read_records, sort_out
 from tapledger.sources.csv_reports import check_target, read_report, write_report
 
 
@@ -116,9 +118,15 @@ def _check_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) ->
 def _load_inputs(
     spark: SparkSession, clickstream_path: str, purchases_path: str, load_path: str | None, same_header: bool
 ) -> tuple[DataFrame, DataFrame]:
-    event_records = read_records(spark, clickstream_path, CLICKSTREAM_FEED, same_header=same_header)
-    ledger_records = read_records(spark, purchases_path, PURCHASES_FEED, same_header=same_header)
+    """Parse both feeds once and store what attribution needs of them, along with the rejected records."""
+    events, ledger = (
+        sort_out(read_records(spark, path, feed, same_header=same_header), feed)
+        for path, feed in ((clickstream_path, CLICKSTREAM_FEED), (purchases_path, PURCHASES_FEED))
+    )
+    needed = events.where(is_attribution_event() | F.isnotnull("rejection"))
+    clicks = prepare_clicks(needed, keep_extra=True).drop("attributes")
     target = load_path or work_folder(spark, "loaded-feeds")
-    events = load_records(event_records, CLICKSTREAM_FEED, f"{target}/{CLICKSTREAM_FEED.name}")
-    purchases = load_records(ledger_records, PURCHASES_FEED, f"{target}/{PURCHASES_FEED.name}")
-    return prepare_clicks(events.accepted), purchases.accepted
+    return (
+        store_outcomes(clicks, f"{target}/{CLICKSTREAM_FEED.name}").accepted,
+        store_outcomes(ledger, f"{target}/{PURCHASES_FEED.name}").accepted,
+    )

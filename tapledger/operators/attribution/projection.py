@@ -39,30 +39,44 @@ def purchase_projection(
     return ledger.join(attributions.select("purchaseId", *CREDIT.names), "purchaseId")
 
 
-def folded_projection(purchases: DataFrame, attributions: DataFrame, *, by_day: bool = False) -> DataFrame:
+def folded_projection(purchases: DataFrame, attributions: DataFrame, *keep: str) -> DataFrame:
     """The projection for reports that only count and sum, without its multiplication of repeats.
 
-    The ledger is first folded to one row per ``purchaseId`` and ``isConfirmed`` (and ``purchaseDate``, if
-    ``by_day``), standing for ``purchaseRows`` rows worth ``amount``. A replayed id then costs the sum of
-    its copies on the two sides rather than their product. All attribution columns are kept.
+    There is one row per ``purchaseId``, ``isConfirmed``, ``campaignId`` and ``channelId``. It stands for
+    ``purchaseRows`` rows of the projection, which are worth ``amount`` and of which ``sessionRows`` have a
+    session. Both sides are folded map-side before they meet, so a replayed id costs the sum of its copies
+    rather than their product. ``keep`` names further columns to tell apart: ``purchaseDate``, the UTC day of
+    billing, or any of the attributions'.
     """
-    day = [utc_date("purchaseTime").alias("purchaseDate")] if by_day else []
+    day = [utc_date("purchaseTime").alias("purchaseDate")] if "purchaseDate" in keep else []
     ledger = (
         conform(purchases, PURCHASES)
         .groupBy("purchaseId", "isConfirmed", *day)
-        .agg(F.count("*").alias("purchaseRows"), F.sum(amount()).alias("amount"))
+        .agg(F.count("*").alias("copies"), F.sum(amount()).alias("amount"))
     )
-    return ledger.join(attributions, "purchaseId")
+    details = [name for name in keep if name != "purchaseDate"]
+    credited = attributions.groupBy("purchaseId", "campaignId", "channelId", *details).agg(
+        F.count("*").alias("credits"), F.count("sessionId").alias("sessions")
+    )
+    weights = {
+        "purchaseRows": F.col("copies") * F.col("credits"),
+        "sessionRows": F.col("copies") * F.col("sessions"),
+        "amount": F.col("amount") * F.col("credits"),
+    }
+    return ledger.join(credited, "purchaseId").withColumns(weights).drop("copies", "credits", "sessions")
 
 
 def weighted(projection: DataFrame) -> DataFrame:
     """Give a plain projection the columns of a folded one, so that reports accept both."""
-    if "billingCost" not in projection.columns:
+    if "purchaseRows" in projection.columns:
         return projection
-    weights = {"purchaseRows": F.lit(1).cast("bigint"), "amount": amount()}
-    if "purchaseTime" in projection.columns:
-        weights["purchaseDate"] = utc_date("purchaseTime")
-    return projection.withColumns(weights)
+    derived = {
+        "sessionId": F.isnotnull("sessionId").cast("bigint").alias("sessionRows"),
+        "billingCost": amount().alias("amount"),
+        "purchaseTime": utc_date("purchaseTime").alias("purchaseDate"),
+    }
+    present = (column for source, column in derived.items() if source in projection.columns)
+    return projection.drop("purchaseDate").select("*", F.lit(1).cast("bigint").alias("purchaseRows"), *present)
 
 
 def confirmed_purchases(projection: DataFrame) -> DataFrame:

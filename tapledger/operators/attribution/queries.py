@@ -32,10 +32,10 @@ def purchase_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.purchase_projection(purchases, attribute_by_interval(spark, data_dir))
 
 
-def folded_projection(spark: SparkSession, data_dir: str, *, by_day: bool = False) -> DataFrame:
-    """``purchase_projection`` in the compact form that reports start from."""
+def folded_projection(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """``purchase_projection`` in the compact form that reports start from, telling ``keep`` apart."""
     purchases = read_purchases(spark, data_dir)
-    return projection.folded_projection(purchases, attribute_by_interval(spark, data_dir), by_day=by_day)
+    return projection.folded_projection(purchases, attribute_by_interval(spark, data_dir), *keep)
 
 
 def confirmed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

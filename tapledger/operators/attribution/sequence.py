@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_boundary, is_type, repaired_if_needed, with_ids
+from tapledger.functions.attributes import is_attribution_event, is_boundary, is_type, repaired_if_needed, with_ids
 from tapledger.functions.ordering import EVENT_TIES, nulls_last
 from tapledger.operators.events.prepare import attribution_events, collapse_simultaneous_events
 from tapledger.plans.scans import LastSeen, RunningCount, RunningSum, Scan, Total, by_key
@@ -48,9 +48,7 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
     def credit(clicks: DataFrame, scan: Scan) -> DataFrame:
         return credit_purchases(stretch_levels(clicks.distinct().drop("attributes"), scan), scan)
 
-    timed = conform(events, EVENTS).where(
-        is_type(APP_OPEN, PURCHASE, APP_CLOSE) & F.col("eventTime").isNotNull()
-    )
+    timed = conform(events, EVENTS).where(is_attribution_event() & F.col("eventTime").isNotNull())
     return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit, sized_by=events)
 
 

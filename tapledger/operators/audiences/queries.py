@@ -19,12 +19,13 @@ def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's worth by all that its first-time users spend, whichever campaign closes the sale."""
-    return acquisition.acquisition_value(prepare_clicks(spark, data_dir), folded_projection(spark, data_dir))
+    projection = folded_projection(spark, data_dir, *value.BUYER_COLUMNS)
+    return acquisition.acquisition_value(prepare_clicks(spark, data_dir), projection)
 
 
 def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend, for targeting."""
-    return value.user_value_scores(folded_projection(spark, data_dir))
+    return value.user_value_scores(folded_projection(spark, data_dir, *value.BUYER_COLUMNS))
 
 
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from tapledger.plans.scans import RunningSum, Scan, Total, by_key
 
 TOP_SCORE = 5
 
+# What a folded projection must keep of the attributions for the functions here.
+BUYER_COLUMNS = ("userId", "eventTime")
 
-def buyer_totals(projection: DataFrame) -> DataFrame:
-    """Each buyer's last confirmed purchase event, distinct orders and exact amount.
 
-    The projection must carry the attributions' ``userId`` and ``eventTime``, as a folded one does.
-    """
+def buyer_totals(projection: DataFrame) -> DataFrame:
+    """Each buyer's last confirmed purchase event, distinct orders and exact amount."""
     return (
         confirmed_purchases(weighted(projection))
         .groupBy("userId")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_type, repaired, with_ids
+from tapledger.functions.attributes import is_attribution_event, repaired, with_ids
 from tapledger.functions.ordering import EVENT_TIES, first_per_group, nulls_last
-from tapledger.schemas import APP_CLOSE, APP_OPEN, BARE_CLICKS, EVENTS, PURCHASE, conform
+from tapledger.schemas import BARE_CLICKS, EVENTS, conform
 
 
 def repair_attributes(events: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def prepare_clicks(events: DataFrame, *, repair: bool = True, keep_extra: bool =
 
 
 def attribution_events(clicks: DataFrame) -> DataFrame:
-    """The opens, purchases and closes, which are all that attribution looks at, without attribute text."""
-    return clicks.where(is_type(APP_OPEN, PURCHASE, APP_CLOSE)).select(*BARE_CLICKS.names)
+    """The opens, purchases and closes, without their attribute text."""
+    return clicks.where(is_attribution_event()).select(*BARE_CLICKS.names)
 
 
 def collapse_simultaneous_events(clicks: DataFrame) -> DataFrame:

@@ -17,33 +17,24 @@ def _place_by(count: str) -> Column:
     return F.row_number().over(most_first)
 
 
-def _rows_with_session() -> Column:
-    return F.sum(F.when(F.col("sessionId").isNotNull(), F.col("purchaseRows")).otherwise(0))
-
-
 def channel_engagement(projection: DataFrame) -> DataFrame:
     """Each campaign's channels, placed 1, 2, 3 by ``uniqSessionCount``.
 
     Despite its established name, that column counts the projection rows that have a session, so a session
     with two purchases counts twice. ``top_channels_by_sessions`` counts distinct sessions.
     """
-    counts = weighted(projection).groupBy("campaignId", "channelId")
-    return rank_channels(counts.agg(_rows_with_session().alias("uniqSessionCount")))
-
-
-def rank_channels(counts: DataFrame) -> DataFrame:
-    """Add ``channelRate`` to one row per campaign and channel with its ``uniqSessionCount``."""
-    return counts.withColumn("channelRate", _place_by("uniqSessionCount"))
-
-
-def winning_channels(engagement: DataFrame) -> DataFrame:
-    """The channel report from ranked channels."""
-    return engagement.where(F.col("channelRate") == 1).select("channelId", "campaignId", "channelRate")
+    return (
+        weighted(projection)
+        .groupBy("campaignId", "channelId")
+        .agg(F.sum("sessionRows").alias("uniqSessionCount"))
+        .withColumn("channelRate", _place_by("uniqSessionCount"))
+    )
 
 
 def top_channels(projection: DataFrame) -> DataFrame:
     """Exactly one row per campaign, naming the channel with the most attributed purchase rows."""
-    return winning_channels(channel_engagement(projection))
+    winners = channel_engagement(projection).where(F.col("channelRate") == 1)
+    return winners.select("channelId", "campaignId", "channelRate")
 
 
 def top_channels_by_sessions(projection: DataFrame) -> DataFrame:
@@ -51,7 +42,7 @@ def top_channels_by_sessions(projection: DataFrame) -> DataFrame:
     return (
         weighted(projection)
         .groupBy("campaignId", "channelId")
-        .agg(F.count_distinct("sessionId").alias("sessionCount"), _rows_with_session().alias("rowCount"))
+        .agg(F.count_distinct("sessionId").alias("sessionCount"), F.sum("sessionRows").alias("rowCount"))
         .withColumns({"place": _place_by("sessionCount"), "winnerChanged": _place_by("rowCount") > 1})
         .where(F.col("place") == 1)
         .select("campaignId", "channelId", "sessionCount", "winnerChanged")

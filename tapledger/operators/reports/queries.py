@@ -32,12 +32,12 @@ def campaign_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's confirmed revenue per day, over the trailing week and to date."""
-    return campaigns.daily_campaign_revenue(folded_projection(spark, data_dir, by_day=True))
+    return campaigns.daily_campaign_revenue(folded_projection(spark, data_dir, "purchaseDate"))
 
 
 def weekly_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's top ten campaigns and where they stood a week earlier."""
-    return campaigns.weekly_top_campaigns(folded_projection(spark, data_dir, by_day=True))
+    return campaigns.weekly_top_campaigns(folded_projection(spark, data_dir, "purchaseDate"))
 
 
 def top_campaigns_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_channels_by_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's top channel by distinct buying sessions, flagged where rows pick another winner."""
-    return channels.top_channels_by_sessions(folded_projection(spark, data_dir))
+    return channels.top_channels_by_sessions(folded_projection(spark, data_dir, "sessionId"))
 
 
 def campaign_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ MIN_HOT_ROWS = 100_000
 MAX_LISTED_KEYS = 10_000
 
 # Searching an input of this size for hot keys would take longer than giving all of it to one task.
-SMALL_INPUT_BYTES = 3 * 2**20
+SMALL_INPUT_BYTES = 2 * 2**20
 
 # A key on the limit is expected this often in the sample, which measures it to about a tenth.
 _SAMPLED_ROWS_AT_LIMIT = 100

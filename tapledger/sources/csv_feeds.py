@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tapledger.schemas import EVENTS, PURCHASES, require_columns
-from tapledger.sources.filesystem import literal_path
+from tapledger.sources import filesystem
 from tapledger.sources.parquet import empty_table
 
 # Commas separate fields, a quote inside a quoted field is doubled, and a backslash is an ordinary
@@ -32,6 +33,8 @@ VALUE_PATTERNS = {
     "boolean": r"(?i:true|false)",
 }
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
 _FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
 
 
@@ -55,17 +58,13 @@ PURCHASES_FEED = Feed("purchases", PURCHASES)
 def read_records(spark: SparkSession, path: str, feed: Feed, *, same_header: bool = False) -> DataFrame:
     """The records of a CSV file or folder as text columns, with the ``fileName`` of each.
 
-    Each file's columns are bound by the names in its own header, and a missing path or column raises at
-    once. That takes a pass over the lines, without parsing them. With ``same_header`` the pass is saved:
-    one file gives the header, and a file that departs from it fails when it is read.
+    Each file's columns are bound by the names in its own header, and a missing path or column raises at once.
+    With ``same_header`` only one header is looked at beforehand, which saves time over millions of files;
+    a file that departs from it then fails when it is read.
     """
-    if same_header:
-        layouts = [(spark.read.options(**_FILE_OPTIONS).csv(path).columns, [path])]
-    else:
-        headers = _files_by_header(spark, path, feed)
-        layouts = [(next(csv.reader([header])), paths) for header, paths in headers.items()]
     parts = []
-    for names, paths in layouts:
+    for header, paths in _paths_by_header(spark, path, same_header).items():
+        names = next(csv.reader([header]))
         require_columns(names, feed.schema.names, paths[0])
         parts.append(_records(spark.read.options(**_FILE_OPTIONS).csv(paths, _text_layout(names)), feed))
     if not parts:
@@ -91,28 +90,35 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records with a bad value, still as text, with their first ``badColumn`` and its ``badValue``."""
-    faulty = records.withColumn("fault", first_fault(feed)).where(F.col("fault").isNotNull())
-    return faulty.select(*records.columns, "fault.*")
-
-
-def typed_fields(feed: Feed) -> list[Column]:
-    """Each text field as its declared type; null where it breaks the type's rule."""
-    return [_typed(field).alias(field.name) for field in feed.schema]
-
+def sort_out(records: DataFrame, feed: Feed) -> DataFrame:
+    """The typed fields of each text record and its ``outcome``, ``ACCEPTED`` or ``REJECTED``.
 
-def first_fault(feed: Feed) -> Column:
-    """A struct of ``badColumn`` and ``badValue`` for a record's first bad field; null for a good record."""
-    faults = [
+    A rejected record also has a ``rejection``: its columns as they came, its first ``badColumn`` and that
+    column's ``badValue``. An empty field is null and never a reason for rejection.
+    """
+    faults = (
         F.when(
-            F.col(field.name).isNotNull() & _typed(field).isNull(),
-            F.struct(F.lit(field.name).alias("badColumn"), F.col(field.name).alias("badValue")),
+            F.isnotnull(field.name) & F.isnull(f"typed.{field.name}"),
+            F.struct(*records.columns, F.lit(field.name).alias("badColumn"), F.col(field.name).alias("badValue")),
         )
         for field in feed.schema
         if field.dataType != StringType()
-    ]
-    return F.coalesce(*faults)
+    )
+    return (
+        records.withColumn("typed", F.struct(*(_typed(field).alias(field.name) for field in feed.schema)))
+        .select("typed.*", F.coalesce(*faults).alias("rejection"))
+        .withColumn("outcome", F.when(F.isnull("rejection"), ACCEPTED).otherwise(REJECTED))
+    )
+
+
+def accepted_records(sorted_out: DataFrame) -> DataFrame:
+    """The typed records in the result of ``sort_out``."""
+    return sorted_out.where(F.col("outcome") == ACCEPTED).drop("outcome", "rejection")
+
+
+def rejected_records(sorted_out: DataFrame) -> DataFrame:
+    """The rejections in the result of ``sort_out``."""
+    return sorted_out.where(F.col("outcome") == REJECTED).select("rejection.*")
 
 
 def _typed(field: StructField) -> Column:
@@ -135,33 +141,14 @@ def _records(fields: DataFrame, feed: Feed) -> DataFrame:
     return fields.where(~is_header).select(F.col("_metadata.file_name").alias("fileName"), *names)
 
 
-def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> dict[str, list[str]]:
-    """Each distinct header line with the paths to read under it.
-
-    Files are named one by one only if headers differ, in a list no longer than Spark's own listing of them.
-    """
-    line = F.col("value")
-    first, *_, last = (name.lower() for name in feed.schema.names)
-    names_a_column = F.lower(line).contains(first) | F.lower(line).contains(last)
-    # One task reads a file's first block, in order, so the least id there marks the file's first line.
-    # Blanking the lines that cannot be a header lets them all collapse into one row map-side.
-    headers = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.when(names_a_column, line).otherwise("").alias("header"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-        .groupBy("file", "header")
-        .agg(F.min("place").alias("place"))
-        .groupBy("file")
-        .agg(F.min_by("header", "place").alias("header"))
-    )
-    distinct = headers.select("header").distinct().take(2)
-    if len(distinct) < 2:
-        return {row.header: [path] for row in distinct}
-    files = defaultdict(list)
-    for file, header in headers.collect():
-        files[header].append(literal_path(file))
-    return files
+def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
+    """Each distinct header line with the paths to read under it. Only the start of each file is read."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if same_header:
+        return {row.value: [path] for row in lines.where(F.trim("value") != "").take(1)}
+    files = [unquote(uri) for uri in lines.inputFiles()]
+    paths = defaultdict(list)
+    for file, header in zip(files, filesystem.first_lines(spark, files)):
+        if header is not None:
+            paths[header].append(filesystem.escape_glob(file))
+    return dict.fromkeys(paths, [path]) if len(paths) == 1 else paths

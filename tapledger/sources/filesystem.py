@@ -6,15 +6,24 @@ Nothing here removes anything.
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_READS = 32
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +57,25 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI, as Spark reports it, in the form that a reader takes for exactly that file."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
+    """The first line that is not blank of each text file, compressed or not; ``None`` if there is none."""
+    settings, jvm = _hadoop_settings(spark), spark._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    to_path = jvm.org.apache.hadoop.fs.Path
+    decoded, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+
+    def first_line(file: str) -> str | None:
+        location = to_path(file)
+        codec = codecs.getCodec(location)
+        with closing(location.getFileSystem(settings).open(location)) as stream:
+            reader = buffered(decoded(stream if codec is None else codec.createInputStream(stream), "UTF-8"))
+            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
+            return next(filter(str.strip, lines), None)
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(first_line, files))
+
+
+def escape_glob(path: str) -> str:
+    """``path`` in the form in which a reader takes it literally rather than as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
-from tapledger.jobs.csv_load import sort_out, split_outcomes
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.schemas import CLICKS, EVENTS, layout
-from tapledger.sources.csv_feeds import CLICKSTREAM_FEED
+from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, accepted_records, rejected_records, sort_out
 from tapledger.streaming.feeds import timely_rows
 from tapledger.streaming.job import StreamJob, TimelyEventsJob
 
@@ -29,18 +29,35 @@ class CsvIngest(StreamJob):
         return {"main": self._append_to("clicks", clicks).partitionBy("outcome")}
 
     def result(self) -> DataFrame:
-        return split_outcomes(self._read("clicks", _INGESTED)).accepted
+        return accepted_records(self._read("clicks", _INGESTED))
 
     def rejected(self) -> DataFrame:
         """The records with a bad value, as text, with their file and fault."""
-        return split_outcomes(self._read("clicks", _INGESTED)).rejected
+        return rejected_records(self._read("clicks", _INGESTED))
 
 
 class EventDeduplication(TimelyEventsJob):
-    """Appends each timely event once, and forgets it as soon as no timely copy can follow."""
+    """Appends each timely event once, as it arrives, and forgets it as soon as no timely copy can follow.
+
+    ``dropDuplicates`` would shuffle every copy of an event to one task. An aggregate that remembers the batch
+    in which each event first came does the same job, and merges a flood of copies map-side.
+    """
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return self._append_to("events", timely_rows(events, "eventTime").select(*EVENTS.names).dropDuplicates())
+        # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+        this_batch = F.current_timestamp()
+        new_events = (
+            timely_rows(events, "eventTime")
+            .withColumn("batchTime", this_batch)
+            .groupBy(*EVENTS.names)
+            .agg(F.min("batchTime").alias("firstBatch"))
+            .where(F.col("firstBatch") == this_batch)
+            .drop("firstBatch")
+        )
+        return new_events.writeStream.outputMode("update").foreachBatch(self._append)
 
     def result(self) -> DataFrame:
         return self._read("events", EVENTS)
+
+    def _append(self, events: DataFrame, batch_id: int) -> None:
+        events.write.mode("overwrite").parquet(f"{self.path}/events/batch={batch_id}")

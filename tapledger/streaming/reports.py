@@ -13,7 +13,7 @@ from tapledger.jobs.incremental import PROJECTION_TABLES, write_projection_chang
 from tapledger.jobs.ledger_table import LEDGER_TABLES, write_ledger_changes
 from tapledger.operators.ledger.versions import corrections, live_purchases, starting_rows
 from tapledger.operators.reports.campaigns import top_campaigns
-from tapledger.operators.reports.channels import rank_channels, winning_channels
+from tapledger.operators.reports.channels import top_channels
 from tapledger.operators.reports.combined import BOTH_REPORTS, stack_reports
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
@@ -83,8 +83,7 @@ def _channel_totals(before: DataFrame, projection_changes: DataFrame) -> DataFra
 def _both_reports(totals: DataFrame) -> DataFrame:
     # Once all costs are withdrawn their sum is 0, but the revenue of no costs is null.
     priced = totals.withColumn("amount", F.when(F.col("costRows") > 0, F.col("amount")))
-    engagement = totals.groupBy("campaignId", "channelId").agg(F.sum("purchaseRows").alias("uniqSessionCount"))
-    return stack_reports(top_campaigns(priced), winning_channels(rank_channels(engagement)))
+    return stack_reports(top_campaigns(priced), top_channels(totals.withColumn("sessionRows", F.col("purchaseRows"))))
 
 
 class LiveLedgerTotals(StreamJob):

@@ -11,7 +11,7 @@ from tapledger.operators.attribution import queries as attribution
 from tapledger.operators.attribution.projection import folded_projection
 from tapledger.operators.reports import campaigns, channels
 from tapledger.operators.reports.statements import job_stages, run_sql, top_campaigns_sql, top_channels_sql
-from tapledger.schemas import PROJECTION
+from tapledger.schemas import CREDIT, PROJECTION
 from tests.compare import assert_rows, rows_of
 from tests.stories import START, events_table, ledger_table, story, table
 
@@ -77,7 +77,7 @@ def test_distinct_sessions_can_pick_another_winner(spark):
 
 def test_reports_agree_on_plain_and_folded_projections(spark, messy_data):
     plain = attribution.purchase_projection(spark, messy_data)
-    folded = attribution.folded_projection(spark, messy_data, by_day=True)
+    folded = attribution.folded_projection(spark, messy_data, "purchaseDate")
     for report in (campaigns.daily_campaign_revenue, channels.campaign_channel_totals, channels.channel_engagement):
         assert_rows(report(plain), report(folded))
 
@@ -85,7 +85,8 @@ def test_reports_agree_on_plain_and_folded_projections(spark, messy_data):
 def test_an_id_replayed_on_both_sides_is_counted_without_being_multiplied_out(spark):
     copies = spark.range(200_000).withColumn("purchaseId", F.lit("p"))
     ledger = copies.withColumns({"purchaseTime": F.lit(START), "billingCost": F.lit(0.5), "isConfirmed": F.lit(True)})
-    report = campaigns.top_campaigns(folded_projection(ledger, copies.withColumn("campaignId", F.lit("c"))))
+    attributions = copies.withColumns({name: F.lit("c") for name in CREDIT.names})
+    report = campaigns.top_campaigns(folded_projection(ledger, attributions))
     assert_rows(report, [("c", 0.5 * 200_000**2, 1)])
 
 

@@ -77,3 +77,14 @@ def with_ids(events: DataFrame, json_text: Column | str) -> DataFrame:
         for name, source in ID_SOURCES.items()
     }
     return events.withColumn("_parsed", parsed).withColumns(ids).drop("_parsed")
+
+
+def having_id(clicks: DataFrame, *names: str) -> DataFrame:
+    """The clicks that have any of the named ids.
+
+    Spark would push a plain filter below the parse and so parse each text again for it. A generator that
+    yields one row or none stays where it is.
+    """
+    has_id = F.coalesce(*names).isNotNull()
+    typed = clicks.where(is_type(*(ID_SOURCES[name].event_type for name in names)))
+    return typed.withColumn("_kept", F.explode(F.when(has_id, F.array(has_id)))).drop("_kept")

@@ -1,13 +1,20 @@
-"""Filters that treat null as a value."""
+"""Filters about nulls."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def not_null(*columns: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this is pushed down into a Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def is_one_of(column: str, values: Collection) -> Column:
     """Like ``isin``, but ``None`` matches null and the result is never null, so it can be negated."""
     named = F.col(column).isNotNull() & F.col(column).isin([value for value in values if value is not None])

@@ -24,7 +24,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def period_number(time: Column | str, period: timedelta) -> Column:
-    """How many whole periods lie between the epoch and ``time``."""
+    """How many whole periods lie between the epoch and ``time``. A period is a whole number of seconds."""
     return F.floor(F.unix_seconds(time) / period.total_seconds())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from tapledger.functions.attributes import is_boundary
+from tapledger.functions.filters import not_null
 from tapledger.operators.attribution.interval import interval_events, purchases_in_frames
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.plans.hot_keys import skew_safe
@@ -74,7 +75,7 @@ def _attribution_changes(log: ChangeLog, new_events: DataFrame) -> DataFrame:
         recent.unionByName(stand_ins, allowMissingColumns=True), sized_by=history.unionByName(new_events)
     )
     before = from_anchor(log.changes("attributions"), "startTime")
-    return net(inserted(now.drop("eventTime").dropna(subset="purchaseId")).unionByName(withdrawn(before)))
+    return net(inserted(now.drop("eventTime").where(not_null("purchaseId"))).unionByName(withdrawn(before)))
 
 
 def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
     touched = new_events.groupBy("userId").agg(F.when(keeps_parity, F.min("eventTime")).alias("since"))
     instants = (
         history.where(is_boundary())
-        .join(skew_safe(touched.where(F.col("since").isNotNull())), "userId")
+        .join(skew_safe(touched.where(not_null("since"))), "userId")
         .where(F.col("eventTime").isNull() | (F.col("eventTime") < F.col("since")))
         .groupBy("userId", "eventTime")
         .agg(F.sum(WEIGHT).alias("boundaries"))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
+from tapledger.functions.filters import not_null
 from tapledger.models.classifier import predict, train_classifier
 from tapledger.operators.events.prepare import attribution_events
 from tapledger.operators.sessions.activity import session_activity
 from tapledger.plans.lineage import materialize
-from tapledger.plans.scans import RunningCount, Scan, by_key
+from tapledger.plans.running import RunningCount
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_OPEN, PURCHASE
 
 FEATURES = ("campaignId", "channelId", "hasBought", "logBuyingRate", "logPurchases", "logFruitlessOpens")
@@ -29,7 +31,8 @@ def session_examples(clicks: DataFrame) -> DataFrame:
         "channelId",
         (F.col("purchaseCount") > 0).alias("converted"),
     )
-    history = clicks.where(is_type(APP_OPEN, PURCHASE)).select("userId", "eventTime", "eventType").dropna()
+    counted_events = clicks.where(is_type(APP_OPEN, PURCHASE) & not_null("userId", "eventTime"))
+    history = counted_events.select("userId", "eventTime", "eventType")
 
     def count_earlier(rows: DataFrame, scan: Scan) -> DataFrame:
         # A session has no event type, so it sorts ahead of the events of its own instant.
@@ -43,7 +46,7 @@ def session_examples(clicks: DataFrame) -> DataFrame:
 
     timeline = sessions.unionByName(history, allowMissingColumns=True)
     opens, purchases = F.col("opens"), F.col("purchases")
-    return by_key(timeline, "userId", count_earlier, sized_by=clicks).select(
+    return by_key(timeline, "userId", count_earlier, sized_by=history).select(
         "userId",
         "num",
         F.col("eventTime").alias("startTime"),

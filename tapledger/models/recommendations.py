@@ -15,11 +15,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_type
+from tapledger.functions.attributes import having_id
+from tapledger.functions.filters import not_null
 from tapledger.functions.times import micros, micros_between
 from tapledger.plans.hot_keys import skew_safe
 from tapledger.plans.lineage import materialize
-from tapledger.schemas import APP_OPEN
 
 INTEREST_HALF_LIFE = timedelta(days=7)
 
@@ -31,8 +31,8 @@ def campaign_recommendations(clicks: DataFrame, cutoff: datetime, choices: int =
     """For each user with an open before ``cutoff``, the best campaigns that they had not opened by then."""
     fading = F.pow(0.5, micros_between(F.max("eventTime"), F.lit(cutoff)) / micros(INTEREST_HALF_LIFE))
     opened = materialize(
-        clicks.where(is_type(APP_OPEN) & (F.col("eventTime") < cutoff))
-        .dropna(subset=["userId", "campaignId"])
+        having_id(clicks, "campaignId")
+        .where(not_null("userId") & (F.col("eventTime") < cutoff))
         .groupBy("userId", "campaignId")
         .agg(F.count("*").alias("opens"), fading.alias("interest"))
     )

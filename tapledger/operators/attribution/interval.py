@@ -9,7 +9,8 @@ from tapledger.functions.attributes import is_boundary, is_type
 from tapledger.operators.events.prepare import attribution_events
 from tapledger.operators.sessions.frames import interleaved_order
 from tapledger.plans.lineage import materialize
-from tapledger.plans.scans import LastSeen, RunningCount, Scan, Total, by_key
+from tapledger.plans.running import LastSeen, RunningCount, Total
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_OPEN, PURCHASE
 
 

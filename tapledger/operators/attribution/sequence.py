@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_attribution_event, is_boundary, is_type, repaired_if_needed, with_ids
 from tapledger.functions.ordering import EVENT_TIES, nulls_last
-from tapledger.operators.events.prepare import attribution_events, collapse_simultaneous_events
-from tapledger.plans.scans import LastSeen, RunningCount, RunningSum, Scan, Total, by_key
+from tapledger.operators.events.prepare import collapse_simultaneous_events, timed_events
+from tapledger.plans.running import LastSeen, RunningCount, RunningSum, Total
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_CLOSE, APP_OPEN, EVENTS, PURCHASE, conform
 
 
@@ -31,11 +32,12 @@ def attribute_by_sequence(clicks: DataFrame) -> DataFrame:
     Returns ``userId``, ``eventTime`` and ``purchaseId`` of the event, and the ``sessionId``, ``campaignId``
     and ``channelId`` that it is credited to. A null user is one user.
     """
+    return by_key(timed_events(clicks), "userId", walk_sequence)
 
-    def credit(events: DataFrame, scan: Scan) -> DataFrame:
-        return credit_purchases(stretch_levels(collapse_simultaneous_events(events), scan), scan)
 
-    return by_key(attribution_events(clicks), "userId", credit, sized_by=clicks)
+def walk_sequence(events: DataFrame, scan: Scan) -> DataFrame:
+    """``attribute_by_sequence`` as a walk for ``by_key``, to which a caller can add further per-user steps."""
+    return credit_purchases(stretch_levels(collapse_simultaneous_events(events), scan), scan)
 
 
 def attribute_without_losses(events: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
         return credit_purchases(stretch_levels(clicks.distinct().drop("attributes"), scan), scan)
 
     timed = conform(events, EVENTS).where(is_attribution_event() & F.col("eventTime").isNotNull())
-    return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit, sized_by=events)
+    return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit)
 
 
 def stretch_levels(events: DataFrame, scan: Scan) -> DataFrame:

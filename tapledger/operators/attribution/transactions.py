@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.ordering import ordered_list
-from tapledger.operators.attribution.sequence import credit_purchases, stretch_levels
-from tapledger.operators.events.prepare import attribution_events, collapse_simultaneous_events
-from tapledger.plans.scans import RunningCount, Scan, by_key
+from tapledger.operators.attribution.sequence import walk_sequence
+from tapledger.operators.events.prepare import timed_events
+from tapledger.plans.running import RunningCount
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import CREDIT
 
 PAGE_SIZE = 10_000
@@ -22,13 +23,12 @@ def transaction_pages(clicks: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     """
 
     def paginate(events: DataFrame, scan: Scan) -> DataFrame:
-        credited = credit_purchases(stretch_levels(collapse_simultaneous_events(events), scan), scan)
-        numbered = scan(credited, [F.desc("eventTime")], place=RunningCount())
+        numbered = scan(walk_sequence(events, scan), [F.desc("eventTime")], place=RunningCount())
         page = F.floor((F.col("place") - 1) / page_size).alias("page")
         transactions = ordered_list(F.struct("purchaseId", *CREDIT.names), by="place")
         return numbered.groupBy("userId", page).agg(transactions.alias("transactions"))
 
-    return by_key(attribution_events(clicks), "userId", paginate, sized_by=clicks)
+    return by_key(timed_events(clicks), "userId", paginate)
 
 
 def user_transactions(clicks: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def user_transactions(clicks: DataFrame) -> DataFrame:
     The pages are built and sorted in parallel and only joined end to end here. The result still has to
     hold a user's list in one row; where that is too much, use ``transaction_pages``.
     """
-    users = attribution_events(clicks).where(F.col("eventTime").isNotNull()).select("userId").distinct()
+    users = timed_events(clicks).select("userId").distinct()
     return (
         transaction_pages(clicks)
         .unionByName(users, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
+from tapledger.functions.filters import not_null
 from tapledger.functions.money import revenue_or_zero
 from tapledger.functions.ordering import OPEN_TIES, sortable
 from tapledger.functions.times import utc_week
@@ -14,7 +15,7 @@ from tapledger.schemas import APP_OPEN
 
 
 def _timed_opens(clicks: DataFrame) -> DataFrame:
-    return clicks.where(is_type(APP_OPEN)).dropna(subset=["userId", "eventTime"])
+    return clicks.where(is_type(APP_OPEN)).where(not_null("userId", "eventTime"))
 
 
 def _first_open() -> Column:

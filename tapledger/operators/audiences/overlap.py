@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_type
+from tapledger.functions.attributes import having_id
+from tapledger.functions.filters import not_null
 from tapledger.plans.hot_keys import spread
-from tapledger.schemas import APP_OPEN
 
 # How many campaigns of one basket are paired off in one piece of work.
 _STRIPE = 64
@@ -59,4 +59,4 @@ def audience_overlap(members: DataFrame) -> DataFrame:
 
 def campaign_audience_overlap(clicks: DataFrame) -> DataFrame:
     """``audience_overlap`` of the users who ever opened the app through each campaign."""
-    return audience_overlap(clicks.where(is_type(APP_OPEN)).select("userId", "campaignId").dropna())
+    return audience_overlap(having_id(clicks, "campaignId").where(not_null("userId")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
+from tapledger.functions.filters import not_null
 from tapledger.functions.times import utc_date
 from tapledger.schemas import APP_OPEN
 
@@ -28,7 +29,7 @@ def approx_campaign_reach(clicks: DataFrame) -> DataFrame:
     grains = {"campaign": F.col("campaignId"), "channel": F.col("channelId"), "total": F.lit(None)}
     groups = F.create_map(*(part for grain, group in grains.items() for part in (F.lit(grain), group)))
     return (
-        clicks.where(is_type(APP_OPEN) & F.col("userId").isNotNull())
+        clicks.where(is_type(APP_OPEN) & not_null("userId"))
         .groupBy("campaignId", "channelId")
         .agg(F.count("*").alias("opens"), _user_sketch().alias("users"))
         .select(F.explode(groups).alias("grain", "groupId"), "opens", "users")
@@ -40,7 +41,7 @@ def approx_campaign_reach(clicks: DataFrame) -> DataFrame:
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One small row per UTC day, to be stored: its number of events and a sketch of its ``users``."""
     return (
-        events.dropna(subset=["userId", "eventTime"])
+        events.where(not_null("userId", "eventTime"))
         .groupBy(utc_date("eventTime").alias("eventDate"))
         .agg(F.count("*").alias("eventCount"), _user_sketch().alias("users"))
     )
@@ -63,5 +64,5 @@ def rolling_active_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28))
             F.sum(F.when(age == 0, F.col("eventCount"))).alias("eventCount"),
             *(users_within(days).alias(f"users{days}d") for days in spans),
         )
-        .where(F.col("eventCount").isNotNull())
+        .where(not_null("eventCount"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tapledger.functions.money import AMOUNT
 from tapledger.operators.attribution.projection import confirmed_purchases, weighted
 from tapledger.plans.lineage import materialize
-from tapledger.plans.scans import RunningSum, Scan, Total, by_key
+from tapledger.plans.running import RunningSum, Total
+from tapledger.plans.scans import Scan, by_key
 
 TOP_SCORE = 5
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
 from tapledger.functions.times import micros, micros_between, seconds_between, utc_date
-from tapledger.plans.scans import RunningMax, Scan, by_key
+from tapledger.plans.running import RunningMax
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_CLOSE, APP_OPEN, EVENTS
 
 LATE_AFTER = timedelta(hours=24)

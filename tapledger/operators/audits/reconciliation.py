@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.functions.attributes import having_id
+from tapledger.functions.filters import not_null
 from tapledger.functions.money import confirmed_amount, revenue_difference, revenue_or_zero
 from tapledger.functions.ordering import first_per_group, nulls_last
 from tapledger.functions.times import seconds_between
@@ -32,11 +34,10 @@ def purchase_reconciliation(clicks: DataFrame, purchases: DataFrame, attribution
     )
     return (
         stack(
-            ledger=purchases.select("purchaseId", "purchaseTime"),
-            clicks=clicks.select("purchaseId", "eventTime"),
-            attributions=attributions.select("purchaseId"),
+            ledger=purchases.where(not_null("purchaseId")).select("purchaseId", "purchaseTime"),
+            clicks=having_id(clicks, "purchaseId").select("purchaseId", "eventTime"),
+            attributions=attributions.where(not_null("purchaseId")).select("purchaseId"),
         )
-        .where(F.col("purchaseId").isNotNull())
         .groupBy("purchaseId")
         .agg(
             _rows_from("ledger").alias("ledgerRows"),
@@ -82,7 +83,7 @@ def policy_disagreements(by_interval: DataFrame, by_sequence: DataFrame) -> Data
     from_sequence = F.col(SOURCE) == "sequence"
     return (
         stack(interval=by_interval, sequence=by_sequence)
-        .where(F.col("purchaseId").isNotNull())
+        .where(not_null("purchaseId"))
         .groupBy("userId", "eventTime", "purchaseId")
         .agg(
             disagreement.alias("disagreement"),
@@ -90,5 +91,5 @@ def policy_disagreements(by_interval: DataFrame, by_sequence: DataFrame) -> Data
             F.max(F.when(from_sequence, F.col("sessionId"))).alias("sequenceSessionId"),
             F.max(F.when(from_sequence, F.col("campaignId"))).alias("sequenceCampaignId"),
         )
-        .where(F.col("disagreement").isNotNull())
+        .where(not_null("disagreement"))
     )

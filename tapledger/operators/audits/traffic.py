@@ -8,9 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_type
-from tapledger.functions.times import micros, utc_date
-from tapledger.plans.scans import RunningSum, Scan, by_key
+from tapledger.functions.attributes import having_id, is_type
+from tapledger.functions.filters import not_null
+from tapledger.functions.times import micros, period_number, utc_date
+from tapledger.plans.hot_keys import skew_safe
+from tapledger.plans.running import RunningSum
+from tapledger.plans.scans import Scan, by_key
 from tapledger.plans.stacking import stack
 from tapledger.schemas import APP_OPEN, EVENTS, PURCHASE, SEARCH_PRODUCT, VIEW_PRODUCT_DETAILS
 
@@ -21,7 +24,7 @@ ANOMALY_DEVIATIONS = 3
 
 def workload_profile(clicks: DataFrame) -> DataFrame:
     """One row with the figures that cluster sizing rests on, over the events that have a user."""
-    known = clicks.where(F.col("userId").isNotNull())
+    known = clicks.where(not_null("userId"))
     users = known.groupBy("userId").agg(
         F.count("*").alias("events"),
         F.count_if(is_type(APP_OPEN)).alias("opens"),
@@ -50,6 +53,8 @@ def automated_users(
 
     Each event adds 1 to its user's burst and takes it away one span later. A running sum over those
     changes is linear in the events, where a sliding frame would recount a robot's whole burst at every row.
+    A burst lies across at most two fixed periods of that length, so only users with half of it in one such
+    period need measuring.
     """
     expiry = F.timestamp_micros(F.unix_micros("eventTime") + micros(span))
     changes = F.array(
@@ -71,8 +76,11 @@ def automated_users(
             )
         )
 
-    timed = events.select(*EVENTS.names).dropna(subset=["userId", "eventTime"])
-    return by_key(timed, "userId", measure, sized_by=events).where(F.col("peakBurst") >= min_burst)
+    timed = events.select(*EVENTS.names).where(not_null("userId", "eventTime"))
+    periods = timed.groupBy("userId", period_number("eventTime", span)).count()
+    suspects = periods.where(F.col("count") * 2 >= min_burst).select("userId").distinct()
+    suspected = timed.join(skew_safe(suspects), "userId", "left_semi")
+    return by_key(suspected, "userId", measure, sized_by=timed).where(F.col("peakBurst") >= min_burst)
 
 
 def approx_heavy_users(events: DataFrame, share: float = 1 / 500) -> DataFrame:
@@ -83,7 +91,7 @@ def approx_heavy_users(events: DataFrame, share: float = 1 / 500) -> DataFrame:
     """
     candidates, capacity = math.ceil(2 / share), math.ceil(28 / share)
     return (
-        events.where(F.col("userId").isNotNull())
+        events.where(not_null("userId"))
         .agg(
             F.call_function("approx_top_k", F.col("userId"), F.lit(candidates), F.lit(capacity)).alias("top"),
             F.count("*").alias("totalEvents"),
@@ -109,8 +117,8 @@ def campaign_traffic_anomalies(clicks: DataFrame) -> DataFrame:
     excess = opens * BASELINE_DAYS - total
     spread = squares * BASELINE_DAYS - total * total
     return (
-        clicks.where(is_type(APP_OPEN))
-        .dropna(subset=["campaignId", "eventTime"])
+        having_id(clicks, "campaignId")
+        .where(not_null("eventTime"))
         .groupBy("campaignId", utc_date("eventTime").alias("eventDate"))
         .agg(F.count("*").alias("openCount"))
         .withColumns(

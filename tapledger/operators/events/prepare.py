@@ -35,7 +35,11 @@ def attribution_events(clicks: DataFrame) -> DataFrame:
     return clicks.where(is_attribution_event()).select(*BARE_CLICKS.names)
 
 
+def timed_events(clicks: DataFrame) -> DataFrame:
+    """The ``attribution_events`` that have a time."""
+    return attribution_events(clicks).where(F.col("eventTime").isNotNull())
+
+
 def collapse_simultaneous_events(clicks: DataFrame) -> DataFrame:
     """Keep one timed open, purchase or close per user and instant: the first by id, type and contents."""
-    timed = attribution_events(clicks).where(F.col("eventTime").isNotNull())
-    return first_per_group(timed, ["userId", "eventTime"], nulls_last(*EVENT_TIES))
+    return first_per_group(timed_events(clicks), ["userId", "eventTime"], nulls_last(*EVENT_TIES))

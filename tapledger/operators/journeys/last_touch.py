@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import is_type
 from tapledger.functions.ordering import OPEN_TIES
 from tapledger.functions.times import micros, micros_between
-from tapledger.plans.scans import LastSeen, Scan, by_key
+from tapledger.plans.running import LastSeen
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_OPEN, BARE_CLICKS, PURCHASE
 
 

@@ -9,17 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.attributes import is_type
+from tapledger.functions.attributes import having_id, is_type
+from tapledger.functions.filters import not_null
 from tapledger.functions.ordering import nulls_last, ordered_list
-from tapledger.plans.scans import Following, Previous, RunningCount, Scan, by_key
-from tapledger.schemas import APP_OPEN, CLICKS, PURCHASE
+from tapledger.plans.running import Following, Previous, RunningCount
+from tapledger.plans.scans import Scan, by_key
+from tapledger.schemas import CLICKS, PURCHASE
 
 PATH_SEPARATOR = " > "
 
 
 def is_touch() -> Column:
     """Whether a journey step is a touch rather than a conversion."""
-    return F.col("channelId").isNotNull()
+    return not_null("channelId")
 
 
 def journey_steps(clicks: DataFrame) -> DataFrame:
@@ -41,13 +43,9 @@ def journey_steps(clicks: DataFrame) -> DataFrame:
             nextPurchase=Following(F.col("purchaseId")),
         )
 
-    events = (
-        clicks.select(*CLICKS.names)
-        .where(is_type(APP_OPEN, PURCHASE) & (is_touch() | F.col("purchaseId").isNotNull()))
-        .dropna(subset=["userId", "eventTime"])
-    )
+    timed = clicks.select(*CLICKS.names).where(not_null("userId", "eventTime"))
     return (
-        by_key(events, "userId", number, sized_by=clicks)
+        by_key(having_id(timed, "channelId", "purchaseId"), "userId", number, sized_by=timed)
         .withColumn("journeyNo", (F.col("conversions") + is_touch().cast("int")).cast("int"))
         .drop("conversions", "eventId", "eventType")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.ordering import first_per_group
-from tapledger.plans.scans import Following, Previous, RunningCount, Scan, by_key
+from tapledger.plans.running import Following, Previous, RunningCount
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import DELIVERED_PURCHASES, PURCHASE_UPDATES, PURCHASES, conform
 
 VALUE_COLUMNS = ("purchaseTime", "billingCost", "isConfirmed")

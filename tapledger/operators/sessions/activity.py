@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_boundary, is_type
+from tapledger.functions.filters import not_null
 from tapledger.functions.times import seconds_between
 from tapledger.operators.sessions.frames import BOUNDARY_COLUMNS, interleaved_order, starts_frame
-from tapledger.plans.scans import LastSeen, RunningCount, Scan, by_key
+from tapledger.plans.running import LastSeen, RunningCount
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import PURCHASE, SEARCH_PRODUCT, VIEW_PRODUCT_DETAILS
 
 ACTION_COUNTS = {"searchCount": SEARCH_PRODUCT, "viewCount": VIEW_PRODUCT_DETAILS, "purchaseCount": PURCHASE}
@@ -22,9 +24,9 @@ def session_activity(clicks: DataFrame) -> DataFrame:
     ``ACTION_COUNTS`` there are ``firstPurchase``, ``lastPurchase`` and ``firstSearchedView``, the time of
     the first product view at or after the session's first search.
     """
-    known = clicks.where(F.col("userId").isNotNull())
+    known = clicks.where(not_null("userId"))
     actions = (
-        known.where(is_type(*ACTION_COUNTS.values()) & F.col("eventTime").isNotNull())
+        known.where(is_type(*ACTION_COUNTS.values()) & not_null("eventTime"))
         .groupBy("userId", "eventTime")
         .agg(*(F.count_if(is_type(kind)).alias(name) for name, kind in ACTION_COUNTS.items()))
     )
@@ -65,7 +67,7 @@ def _summarize_frames(timeline: DataFrame, scan: Scan) -> DataFrame:
             F.max(purchase_time).alias("lastPurchase"),
         )
         .select("*", "opening.*", F.col("frame").cast("int").alias("num"))
-        .dropna(subset=["sessionId", "startTime", "endTime"])
+        .where(not_null("sessionId", "startTime", "endTime"))
         .select(*SESSION_COLUMNS, *ACTION_COUNTS, "firstSearchedView", "firstPurchase", "lastPurchase")
     )
 
@@ -98,7 +100,7 @@ def time_to_purchase(activity: DataFrame) -> DataFrame:
     the number of sessions.
     """
     histogram = (
-        activity.where(F.col("firstPurchase").isNotNull())
+        activity.where(not_null("firstPurchase"))
         .groupBy("channelId", seconds_between("startTime", "firstPurchase").alias("wait"))
         .agg(F.count("*").alias("sessions"))
     )
@@ -122,7 +124,7 @@ def approx_session_length_quantiles(frames: DataFrame, accuracy: int = 10_000) -
     """Per campaign, the median and tail of complete sessions' lengths, to ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx(seconds_between("startTime", "endTime"), [0.5, 0.9, 0.99], accuracy)
     return (
-        frames.dropna(subset=["userId", "sessionId", "startTime", "endTime"])
+        frames.where(not_null("userId", "sessionId", "startTime", "endTime"))
         .groupBy("campaignId")
         .agg(
             F.count("*").alias("sessionCount"),

@@ -7,8 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.functions.filters import not_null
 from tapledger.functions.times import period_start
-from tapledger.plans.scans import RunningSum, scan_table
+from tapledger.plans.running import RunningSum
+from tapledger.plans.scans import scan_table
 
 
 def concurrent_sessions(frames: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def concurrent_sessions(frames: DataFrame) -> DataFrame:
         F.struct(F.col("endTime").alias("instant"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
     )
     instants = (
-        frames.dropna(subset=["userId", "startTime", "endTime"])
+        frames.where(not_null("userId", "startTime", "endTime"))
         .select(F.inline(edges))
         .groupBy("instant")
         .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))

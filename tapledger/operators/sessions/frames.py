@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_boundary, is_type
 from tapledger.functions.ordering import BOUNDARY_TIES, nulls_last
-from tapledger.plans.scans import Following, RunningSum, Scan, by_key
+from tapledger.plans.running import Following, RunningSum
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_OPEN
 
 BOUNDARY_COLUMNS = ("userId", "eventId", "eventTime", "eventType", "campaignId", "channelId")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
+from tapledger.functions.filters import not_null
 from tapledger.functions.ordering import OPEN_TIES, nulls_last, sortable
 from tapledger.functions.times import micros, micros_between, period_number
-from tapledger.plans.scans import Following, Scan, by_key
+from tapledger.plans.running import Following
+from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_OPEN, PURCHASE
 
 VISIT_GAP = timedelta(minutes=30)
@@ -24,7 +26,7 @@ def inactivity_sessions(clicks: DataFrame, gap: timedelta = VISIT_GAP) -> DataFr
     chains the periods sees at most one row for each of them.
     """
     periods = (
-        clicks.dropna(subset=["userId", "eventTime"])
+        clicks.where(not_null("userId", "eventTime"))
         .groupBy("userId", period_number("eventTime", gap))
         .agg(
             F.min("eventTime").alias("startTime"),
@@ -62,13 +64,12 @@ def event_transitions(events: DataFrame) -> DataFrame:
             nextTime=Following(F.col("eventTime")),
         )
 
-    complete = events.select("userId", "eventId", "eventTime", "eventType").dropna(
-        subset=["userId", "eventTime", "eventType"]
-    )
+    required = ("userId", "eventTime", "eventType")
+    complete = events.where(not_null(*required)).select(*required, "eventId")
     leaving = F.sum("transitionCount").over(Window.partitionBy("fromType"))
     return (
-        by_key(complete, "userId", pair_with_next, sized_by=events)
-        .where(F.col("toType").isNotNull())
+        by_key(complete, "userId", pair_with_next)
+        .where(not_null("toType"))
         .groupBy(F.col("eventType").alias("fromType"), "toType")
         .agg(
             F.count("*").alias("transitionCount"),

@@ -29,16 +29,14 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table."""
+    """A filter for the rows of the keys with more than ``limit`` rows.
 
-    matches: Column
-    """A filter for their rows."""
+    Beyond ``MAX_LISTED_KEYS`` such keys they are not ``listed``, and all rows match.
+    """
 
+    matches: Column
     listed: bool
-    """Whether there are at most ``MAX_LISTED_KEYS`` of them. If not, every key is treated as hot."""
-
-    divisible: bool
-    """Whether the proposed ``part`` cuts each of them into pieces that are not hot themselves."""
+    limit: float
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -46,35 +44,32 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(MIN_HOT_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, key: str, part: Column | None = None) -> HotKeys | None:
-    """The hot values of ``key``, estimated from a sample of that one column; ``None`` if there are none."""
+def find_hot_keys(rows: DataFrame, key: str, limit: float | None = None) -> HotKeys | None:
+    """The values of ``key`` with more than ``limit`` rows, by default the hot ones; ``None`` if there are none.
+
+    Sizes are estimated from a sample of that one column.
+    """
     spark = rows.sparkSession
-    is_fixed = spark.conf.get(HOT_KEY_ROWS, None) is not None
-    if not is_fixed and _input_bytes(rows) <= SMALL_INPUT_BYTES:
+    is_relative = limit is None and spark.conf.get(HOT_KEY_ROWS, None) is None
+    if is_relative and _input_bytes(rows) <= SMALL_INPUT_BYTES:
         return None
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min_hot_rows(spark))
-    sizes = (
+    limit = limit or min_hot_rows(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    total_and_largest = (
         rows.select(key)
         .sample(fraction=fraction, seed=0)
         .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping_id().alias("isTotal"))
+        .agg((F.count("*") / fraction).alias("rows"), F.grouping_id().alias("isTotal"))
         .orderBy(F.desc("isTotal"), F.desc("rows"))
         .take(MAX_LISTED_KEYS + 2)
     )
-    limit = min_hot_rows(spark) * fraction
-    if sizes and not is_fixed:
-        limit = max(limit, sizes[0].rows * min(0.2, 2 / _shuffle_partitions(spark)))
-    values = [size[key] for size in sizes[1:] if size.rows > limit]
+    if total_and_largest and is_relative:
+        limit = max(limit, total_and_largest[0].rows * min(0.2, 2 / _shuffle_partitions(spark)))
+    values = [size[key] for size in total_and_largest[1:] if size.rows > limit]
     if not values:
         return None
-    if len(values) > MAX_LISTED_KEYS:
-        return HotKeys(F.lit(True), listed=False, divisible=False)
-    matches = is_one_of(key, values)
-    if part is None:
-        return HotKeys(matches, listed=True, divisible=False)
-    parts = rows.where(matches).select(key, part.alias("part")).sample(fraction=fraction, seed=0)
-    crowded = parts.groupBy(key, "part").count().where(F.col("count") > limit)
-    return HotKeys(matches, listed=True, divisible=crowded.isEmpty())
+    listed = len(values) <= MAX_LISTED_KEYS
+    return HotKeys(is_one_of(key, values) if listed else F.lit(True), listed, limit)
 
 
 def _input_bytes(rows: DataFrame) -> int:

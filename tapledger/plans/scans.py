@@ -8,10 +8,6 @@ in terms of a ``scan`` function, and ``by_key`` runs it in two ways:
 * Hot keys are cut into contiguous slices. ``scan`` is a window over each slice plus what the slice
   inherits from its neighbours, which is worked out from one summary row per slice.
 
-A slice is normally one minute of a key's rows. Where even that is too much, as with a stuck clock or a
-flood of copies, or where the order is not by time, slices come from a range shuffle, which costs more but
-divides any rows evenly.
-
 Example::
 
     def number(events, scan):
@@ -22,176 +18,19 @@ Example::
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.times import period_number
 from tapledger.plans.hot_keys import find_hot_keys, min_hot_rows
 from tapledger.plans.lineage import materialize
-
-Order = Sequence[Column | str]
-
-SLICE_PERIOD = timedelta(minutes=1)
+from tapledger.plans.running import POSITION, Running
+from tapledger.plans.slices import SLICE, Order, Slicer
 
 _KEY = "_key"
-_SOURCE = "_source"
-_SLICE = "_slice"
-_POSITION = "_position"
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-@dataclass(frozen=True, eq=False)
-class Running(ABC):
-    """A value that each row takes from the ordered rows of its key."""
-
-    value: Column
-
-    @abstractmethod
-    def within(self, rows: WindowSpec) -> Column:
-        """The result where a window partition holds all rows of the key."""
-
-    def partial(self, rows: WindowSpec) -> Column:
-        """What a row learns from its own slice."""
-        return self.within(rows)
-
-    @abstractmethod
-    def summary(self) -> Column:
-        """An aggregate of one slice that holds all that the other slices need to know."""
-
-    @abstractmethod
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        """What a slice takes from the summaries of its key's other slices."""
-
-    @abstractmethod
-    def combined(self, own: Column, inherited: Column) -> Column:
-        """The result from a row's ``partial`` value and what its slice inherited, which may be null."""
-
-
-class RunningSum(Running):
-    """The sum of a non-null ``value`` up to and including the row."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(_so_far(rows))
-
-    def summary(self) -> Column:
-        return F.sum(self.value)
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_before(slices))
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return own + F.zeroifnull(inherited)
-
-
-class RunningCount(RunningSum):
-    """How many rows up to and including this one meet ``condition``; without one, the row's number."""
-
-    def __init__(self, condition: Column | None = None) -> None:
-        super().__init__(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
-
-
-class Total(Running):
-    """The sum of ``value`` over all rows of the key."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(_whole(rows))
-
-    def summary(self) -> Column:
-        return F.sum(self.value)
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_whole(slices))
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return inherited
-
-
-class RunningMax(Running):
-    """The greatest ``value`` up to and including the row."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.max(self.value).over(_so_far(rows))
-
-    def summary(self) -> Column:
-        return F.max(self.value)
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.max(summary).over(_before(slices))
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return F.greatest(own, inherited)
-
-
-class LastSeen(Running):
-    """The latest non-null ``value`` up to and including the row."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(_so_far(rows))
-
-    def summary(self) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.last(summary, ignorenulls=True).over(_before(slices))
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return F.coalesce(own, inherited)
-
-
-class Previous(Running):
-    """``value`` in the row before; null in a key's first row."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.lag(self.value).over(rows)
-
-    def partial(self, rows: WindowSpec) -> Column:
-        return F.lag(F.struct(self.value.alias("value"))).over(rows)
-
-    def summary(self) -> Column:
-        return F.max_by(self.value, _POSITION)
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lag(summary).over(slices)
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return F.when(own.isNull(), inherited).otherwise(own["value"])
-
-
-class Following(Running):
-    """``value`` in the row after; null in a key's last row."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.lead(self.value).over(rows)
-
-    def partial(self, rows: WindowSpec) -> Column:
-        return F.lead(F.struct(self.value.alias("value"))).over(rows)
-
-    def summary(self) -> Column:
-        return F.min_by(self.value, _POSITION)
-
-    def inherited(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lead(summary).over(slices)
-
-    def combined(self, own: Column, inherited: Column) -> Column:
-        return F.when(own.isNull(), inherited).otherwise(own["value"])
 
 
 class Scan(Protocol):
@@ -216,13 +55,14 @@ def by_key(
 
     Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, key, _period(time) if time else None)
+    sized = rows if sized_by is None else sized_by
+    hot = find_hot_keys(sized, key)
     ordinary = rows if hot is None else rows.where(~hot.matches)
     result = walk(ordinary.repartition(key), partial(_scan_whole, [key]))
     if hot is None:
         return result
-    in_slices = partial(_scan_sliced, [key], time if hot.divisible else None)
-    return result.unionByName(walk(rows.where(hot.matches), in_slices))
+    slicer = Slicer.by_time(key, time, sized.where(hot.matches), hot.limit) if time else Slicer([key])
+    return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, slicer)))
 
 
 def scan_table(rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
@@ -230,7 +70,7 @@ def scan_table(rows: DataFrame, order: Order, /, **columns: Running) -> DataFram
     stored = materialize(rows)
     if stored.count() <= min_hot_rows(rows.sparkSession):
         return _scan_whole([], stored, order, **columns)
-    return _scan_sliced([], None, stored, order, **columns)
+    return _scan_sliced(Slicer([]), stored, order, **columns)
 
 
 def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
@@ -238,45 +78,28 @@ def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Ru
     return rows.withColumns({name: running.within(window) for name, running in columns.items()})
 
 
-def _scan_sliced(keys: list[str], time: str | None, rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
+def _scan_sliced(slicer: Slicer, rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
     # Wrapped in a struct, a null key equals itself in a plain equi-join.
-    keyed = rows.withColumn(_KEY, F.struct(*keys))
-    by_time = isinstance(order[0], str) and order[0] == time
-    labelled = keyed.withColumn(_SLICE, _period(time)) if by_time else _range_slices(keys, keyed, order)
+    labelled = slicer.label(rows, order).withColumn(_KEY, F.struct(*slicer.keys))
     # With every column in the order, the summaries and the rows need the same columns and share one shuffle.
     order = [*order, *rows.columns]
-    sliced = labelled.repartition(_SLICE, _KEY).sortWithinPartitions(_SLICE, _KEY, *order)
+    sliced = labelled.repartition(SLICE, _KEY).sortWithinPartitions(SLICE, _KEY, *order)
 
     summaries = (
-        sliced.withColumn(_POSITION, F.monotonically_increasing_id())
-        .groupBy(_SLICE, _KEY)
+        sliced.withColumn(POSITION, F.monotonically_increasing_id())
+        .groupBy(SLICE, _KEY)
         .agg(*(running.summary().alias(name) for name, running in columns.items()))
     )
-    slices = Window.partitionBy(_KEY).orderBy(_SLICE)
+    slices = Window.partitionBy(_KEY).orderBy(SLICE)
     inheritance = summaries.select(
-        _SLICE, _KEY, *(running.inherited(F.col(name), slices).alias(f"_{name}") for name, running in columns.items())
+        SLICE, _KEY, *(running.inherited(F.col(name), slices).alias(f"_{name}") for name, running in columns.items())
     )
-    in_slice = Window.partitionBy(_SLICE, _KEY).orderBy(*order)
+    own_slice = Window.partitionBy(SLICE, _KEY).orderBy(*order)
     return (
-        sliced.withColumns({name: running.partial(in_slice) for name, running in columns.items()})
-        .join(inheritance, [_SLICE, _KEY], "left")
+        sliced.withColumns({name: running.in_slice(own_slice) for name, running in columns.items()})
+        .join(inheritance, [SLICE, _KEY], "left")
         .select(
             *rows.columns,
             *(running.combined(F.col(name), F.col(f"_{name}")).alias(name) for name, running in columns.items()),
         )
     )
-
-
-def _period(time: str) -> Column:
-    """Rows without a time sort first, and so get a period before all others."""
-    return F.coalesce(period_number(time, SLICE_PERIOD), F.lit(-(2**62)))
-
-
-def _range_slices(keys: list[str], rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its range partition.
-
-    The source partition is the last sort key, so that even a flood of identical rows is split. The labels
-    are stored because a second evaluation would sample other range bounds.
-    """
-    ranged = rows.withColumn(_SOURCE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SOURCE)
-    return materialize(ranged.drop(_SOURCE).withColumn(_SLICE, F.spark_partition_id()))

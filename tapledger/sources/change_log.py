@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tapledger.schemas import layout
+from tapledger.schemas import conform, layout
 from tapledger.sources import filesystem
 from tapledger.sources.parquet import read_folders, store
 
@@ -133,7 +133,7 @@ class Batch:
 
     def write(self, table: str, changes: DataFrame) -> DataFrame:
         """Store weighted changes and return them as stored."""
-        return store(changes.select(*self._tables[table].names), f"{self._path}/{table}/{self.attempt}")
+        return store(conform(changes, self._tables[table]), f"{self._path}/{table}/{self.attempt}")
 
     def replace(self, table: str, old: DataFrame, new: DataFrame) -> DataFrame:
         """Store and return the changes that put the rows ``new`` in place of the current rows ``old``."""

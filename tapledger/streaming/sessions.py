@@ -50,8 +50,8 @@ class _SettledEventsJob(TimelyEventsJob):
         self._log = ChangeLog(spark, path, self.tables)
 
     @abstractmethod
-    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
-        """Write a batch's results to the log, and return what its users carry over from now on."""
+    def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
+        """Write the results of events weighted by their copies, and return what their users carry over next."""
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         clicks = prepare_clicks(timely_rows(events, "eventTime", is_type(*self.event_types)))
@@ -67,7 +67,7 @@ class _SettledEventsJob(TimelyEventsJob):
             return
         carried = materialize(self._log.rows("carry", keys=settled.select("userId")))
         with self._log.batch(batch_id) as batch:
-            batch.replace("carry", carried, self._advance(batch, expand(settled), carried))
+            batch.replace("carry", carried, self._advance(batch, settled, carried))
 
 
 class LiveSessionFrames(_SettledEventsJob):
@@ -79,8 +79,8 @@ class LiveSessionFrames(_SettledEventsJob):
     event_types = (APP_OPEN, APP_CLOSE)
     tables = {"sessions": FRAMES, "carry": _NUMBERED_BOUNDARIES}
 
-    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
-        continued = clicks.unionByName(carried, allowMissingColumns=True)
+    def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
+        continued = expand(settled).unionByName(carried, allowMissingColumns=True)
         numbered = materialize(session_boundaries(continued, counts_as=F.coalesce("num", F.lit(1))))
         were_open = frames_of(carried.withColumn("nextTime", F.lit(None).cast("timestamp")))
         batch.write("sessions", inserted(frames_of(numbered)).union(withdrawn(inserted(were_open))))
@@ -100,9 +100,9 @@ class LiveSequenceAttribution(_SettledEventsJob):
     event_types = (APP_OPEN, PURCHASE, APP_CLOSE)
     tables = {"attributions": ATTRIBUTIONS, "carry": ATTRIBUTIONS}
 
-    def _advance(self, batch: Batch, clicks: DataFrame, carried: DataFrame) -> DataFrame:
+    def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
         is_paid = F.col("purchaseId").isNotNull()
-        events = collapse_simultaneous_events(clicks).unionByName(_as_events(carried))
+        events = settled.drop(WEIGHT).unionByName(_as_events(carried))
         sessions = materialize(by_key(events, "userId", _paid_and_unpaid))
         batch.replace("attributions", carried.where(is_paid), sessions.where(is_paid))
         last_paid = first_per_group(sessions.where(is_paid), ["userId"], [F.desc("eventTime")])
@@ -113,11 +113,14 @@ class LiveSequenceAttribution(_SettledEventsJob):
 
 
 def _as_events(carried: DataFrame) -> DataFrame:
-    """The shortest history that leads to the carried sessions: an open each, and a purchase if it is paid."""
-    kinds = F.when(F.col("purchaseId").isNull(), F.lit([APP_OPEN])).otherwise(F.lit([APP_OPEN, PURCHASE]))
-    return carried.withColumnRenamed("sessionId", "eventId").withColumn("eventType", F.explode(kinds))
+    """The shortest history that leads to the carried sessions: an open each, just before its purchase if paid."""
+    is_paid = F.col("purchaseId").isNotNull()
+    kinds = F.when(is_paid, F.lit([APP_OPEN, PURCHASE])).otherwise(F.lit([APP_OPEN]))
+    time = F.timestamp_micros(F.unix_micros("eventTime") - (is_paid & is_type(APP_OPEN)).cast("int"))
+    events = carried.withColumnRenamed("sessionId", "eventId").withColumn("eventType", F.explode(kinds))
+    return events.withColumn("eventTime", time)
 
 
 def _paid_and_unpaid(events: DataFrame, scan: Scan) -> DataFrame:
-    levels = materialize(stretch_levels(events, scan))
+    levels = materialize(stretch_levels(collapse_simultaneous_events(events), scan))
     return credit_purchases(levels, scan).unionByName(unpaid_sessions(levels), allowMissingColumns=True)

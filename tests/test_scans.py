@@ -9,22 +9,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tapledger.functions.times import period_number
 from tapledger.plans import hot_keys
 from tapledger.plans.components import connected_components
 from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys, with_group_values
-from tapledger.plans.scans import (
-    SLICE_PERIOD,
-    Following,
-    LastSeen,
-    Previous,
-    RunningCount,
-    RunningMax,
-    RunningSum,
-    Total,
-    by_key,
-    scan_table,
-)
+from tapledger.plans.running import Following, LastSeen, Previous, RunningCount, RunningMax, RunningSum, Total
+from tapledger.plans.scans import by_key, scan_table
+from tapledger.plans.slices import Slicer
 from tapledger.session import session_setting
 from tapledger.sources.tables import read_clickstream
 from tests.compare import assert_rows, rows_of
@@ -86,11 +76,20 @@ def test_a_whole_table_is_scanned_in_order(spark, slicing):
     assert_rows(scanned, [(number, sum(range(number, 200))) for number in range(200)])
 
 
-def test_the_slicing_settings_reach_each_kind_of_scan(spark, messy_data, slicing):
-    minute = period_number("eventTime", SLICE_PERIOD)
-    for rows, key in ((read_clickstream(spark, messy_data), "userId"), (table(spark, LAYOUT, made_up_rows()), "key")):
-        hot = find_hot_keys(rows, key, minute)
-        assert (hot and hot.divisible) == {"whole": None, "by_minute": True, "by_range": False}[slicing]
+def test_the_slicing_settings_reach_each_kind_of_slice(spark, messy_data, slicing):
+    def kinds_of_slice(rows, key) -> set[str]:
+        hot = find_hot_keys(rows, key)
+        if hot is None:
+            return set()
+        hot_rows = rows.where(hot.matches)
+        crowded = Slicer.by_time(key, "eventTime", hot_rows, hot.limit).crowded
+        kind = F.when(crowded.matches if crowded else F.lit(False), "range").otherwise("minute")
+        return {found for found, in rows_of(Slicer([key], "eventTime").label(hot_rows, ["eventTime"]).select(kind))}
+
+    in_made_up_rows = kinds_of_slice(table(spark, LAYOUT, made_up_rows()), "key")
+    in_messy_tables = kinds_of_slice(read_clickstream(spark, messy_data), "userId")
+    assert in_made_up_rows == {"whole": set(), "by_minute": {"minute"}, "by_range": {"range"}}[slicing]
+    assert in_messy_tables == (set() if slicing == "whole" else {"minute", "range"})
 
 
 @pytest.mark.parametrize("seconds_apart", [1, 0], ids=["steady", "identical"])

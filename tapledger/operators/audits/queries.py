@@ -55,6 +55,12 @@ def policy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.policy_disagreements(attribute_by_interval(clicks), attribute_by_sequence(clicks))
 
 
+def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how much of the confirmed revenue each policy manages to credit to a campaign."""
+    clicks, purchases = prepare_clicks(spark, data_dir), read_purchases(spark, data_dir)
+    return reconciliation.attribution_coverage(purchases, attribute_by_interval(clicks), attribute_by_sequence(clicks))
+
+
 def workload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, sessions, actions, buyers and skew: what is needed to size a cluster for the job."""
     return traffic.workload_profile(prepare_clicks(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import having_id
 from tapledger.functions.filters import not_null
-from tapledger.functions.money import confirmed_amount, revenue_difference, revenue_or_zero
+from tapledger.functions.money import amount, confirmed_amount, revenue_difference, revenue_or_zero
 from tapledger.functions.ordering import first_per_group, nulls_last
-from tapledger.functions.times import seconds_between
+from tapledger.functions.times import seconds_between, utc_date
 from tapledger.operators.attribution.projection import folded_projection
 from tapledger.operators.ledger.versions import starting_rows
 from tapledger.plans.stacking import SOURCE, stack
@@ -93,3 +93,35 @@ def policy_disagreements(by_interval: DataFrame, by_sequence: DataFrame) -> Data
         )
         .where(not_null("disagreement"))
     )
+
+
+def attribution_coverage(purchases: DataFrame, by_interval: DataFrame, by_sequence: DataFrame) -> DataFrame:
+    """Per UTC day of billing, the confirmed revenue and how much of it each policy credits to a campaign.
+
+    Each order counts once, with its last received ledger row. The rest is what the campaign report leaves out
+    or files under the null campaign. Orders without a time form one row with a null date.
+    """
+    ledger = starting_rows(purchases).where(F.col("isConfirmed"))
+    orders = (
+        stack(
+            ledger=ledger.select("purchaseId", "purchaseTime", amount().alias("amount")),
+            interval=by_interval.where(not_null("campaignId")).select("purchaseId"),
+            sequence=by_sequence.where(not_null("campaignId")).select("purchaseId"),
+        )
+        .groupBy("purchaseId")
+        .agg(
+            utc_date(F.max("purchaseTime")).alias("purchaseDate"),
+            F.max("amount").alias("amount"),
+            *((_rows_from(source) > 0).alias(source) for source in ("ledger", "interval", "sequence")),
+        )
+    )
+    return (
+        orders.where(F.col("ledger"))
+        .groupBy("purchaseDate")
+        .agg(
+            F.count("*").alias("orderCount"),
+            revenue_or_zero(F.sum("amount")).alias("revenue"),
+            revenue_or_zero(F.sum(F.when(F.col("interval"), F.col("amount")))).alias("intervalRevenue"),
+            revenue_or_zero(F.sum(F.when(F.col("sequence"), F.col("amount")))).alias("sequenceRevenue"),
+        )
+    )

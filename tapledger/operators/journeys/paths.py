@@ -6,7 +6,7 @@ a journey, and touches that no conversion follows form one last, unconverted jou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import having_id, is_type
@@ -78,3 +78,27 @@ def conversion_paths(steps: DataFrame) -> DataFrame:
         F.avg("converted").alias("conversionRate"),
         F.avg("touches").alias("meanTouches"),
     )
+
+
+def channel_assists(steps: DataFrame) -> DataFrame:
+    """For each channel, the converted journeys that it began, assisted with any touch but the last, and closed.
+
+    ``assistRatio``, assisted over closed, is high for channels that last-touch attribution undervalues, and
+    null for those that never close.
+    """
+    roles = (
+        steps.where(is_touch())
+        .groupBy("userId", "journeyNo", "channelId")
+        .agg(
+            F.bool_or(F.isnull("previousChannel")).alias("began"),
+            F.bool_or(not_null("nextChannel")).alias("assisted"),
+            F.bool_or(not_null("nextPurchase")).alias("closed"),
+        )
+    )
+    return (
+        roles.withColumn("converted", F.bool_or("closed").over(Window.partitionBy("userId", "journeyNo")))
+        .where(F.col("converted"))
+        .groupBy("channelId")
+        .agg(*(F.count_if(role).alias(role) for role in ("began", "assisted", "closed")))
+        .withColumn("assistRatio", F.try_divide("assisted", "closed"))
+    )

@@ -29,6 +29,11 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.conversion_paths(journey_steps(spark, data_dir))
 
 
+def channel_assists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each channel tends to begin, assist or close the journeys that end in a purchase."""
+    return paths.channel_assists(journey_steps(spark, data_dir))
+
+
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign and channel under first-touch, last-touch, linear and time-decay credit."""
     return multi_touch.multi_touch_attribution(journey_steps(spark, data_dir), read_purchases(spark, data_dir))

@@ -37,4 +37,6 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read twice or iterated on."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the identity of its columns, which Spark cannot always tell apart in a join with
+    # their origin. Naming them anew avoids that.
+    return rows.checkpoint().toDF(*rows.columns)

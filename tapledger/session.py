@@ -27,14 +27,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting a value for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings for which the session has no value, for the length of a ``with`` block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        if before is None:
+        for key in unset:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)

@@ -13,7 +13,8 @@ from tapledger.sources import filesystem
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,9 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapledger.schemas import DELIVERED_EVENTS
+from tapledger.session import default_settings
 from tapledger.sources.parquet import read_table
 from tapledger.streaming.feeds import is_timely
 
+# Used for the queries of a job wherever the session has no value of its own.
+STREAM_SETTINGS = {
+    # Two days of events are too many for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Visits are merged map-side, so that a shared account's events never meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 class StreamJob(ABC):
     """One or more streaming queries with their tables and checkpoints below ``path``.
@@ -35,7 +47,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start all queries or none. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         queries = []
-        with ExitStack() as on_failure:
+        with default_settings(self.spark, STREAM_SETTINGS), ExitStack() as on_failure:
             for name, writer in self.writers(*streams).items():
                 timed = writer.trigger(**trigger) if trigger else writer
                 queries.append(timed.start(checkpointLocation=f"{self.path}/checkpoints/{name}"))

@@ -10,17 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapledger.plans.hot_keys import HOT_KEY_ROWS
-from tapledger.session import build_session, session_setting
+from tapledger.session import build_session
 from tests.messy import write_messy_tables
-
-# Settings under which no made-up account is hot, the shared one is, and even a single minute of it is.
-# In the last case small range partitions stay apart, as large ones would.
-SLICING_SETTINGS = {
-    "whole": {},
-    "by_minute": {HOT_KEY_ROWS: "70"},
-    "by_range": {HOT_KEY_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-}
+from tests.settings import SLICING_SETTINGS, session_setting
 
 
 @pytest.fixture(scope="session")

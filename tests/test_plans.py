@@ -15,7 +15,7 @@ from tapledger.operators.reports import queries as reports
 from tapledger.operators.sessions import queries as sessions
 from tapledger.plans.hot_keys import HOT_KEY_ROWS
 from tapledger.plans.lineage import CHECKPOINT_DIR, materialize, shared_folder, work_folder
-from tapledger.session import session_setting
+from tests.settings import session_setting
 
 
 @pytest.fixture
@@ -84,6 +84,12 @@ def test_checkpoints_and_work_folders_follow_the_session_setting(spark, tmp_path
     assert Path(work_folder(session, "trial").removeprefix("file:")).is_relative_to(tmp_path)
 
 
+def test_a_checkpoint_can_be_joined_with_its_origin(spark):
+    origin = spark.range(3).selectExpr("id + 1 AS number")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert origin.join(materialize(origin.groupBy("number").count()), "number").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -15,9 +15,9 @@ from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys, with_group_val
 from tapledger.plans.running import Following, LastSeen, Previous, RunningCount, RunningMax, RunningSum, Total
 from tapledger.plans.scans import by_key, scan_table
 from tapledger.plans.slices import Slicer
-from tapledger.session import session_setting
 from tapledger.sources.tables import read_clickstream
 from tests.compare import assert_rows, rows_of
+from tests.settings import session_setting
 from tests.stories import at, table
 
 LAYOUT = "key string, eventTime timestamp, id int, amount int, note string"

@@ -15,8 +15,7 @@ from tapledger.functions.attributes import is_boundary
 from tapledger.functions.filters import not_null
 from tapledger.operators.attribution.interval import interval_events, purchases_in_frames
 from tapledger.operators.events.prepare import prepare_clicks
-from tapledger.plans.hot_keys import skew_safe
-from tapledger.plans.lineage import materialize
+from tapledger.plans.joins import Lookup
 from tapledger.schemas import APP_CLOSE, BARE_CLICKS, CREDIT, PROJECTION, PURCHASES, conform, layout
 from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, expand, inserted, net, withdrawn
 
@@ -61,15 +60,15 @@ def write_projection_changes(log: ChangeLog, batch: Batch, events: DataFrame, pu
 def _attribution_changes(log: ChangeLog, new_events: DataFrame) -> DataFrame:
     """What the frames from each touched user's anchor onward hold now, less what they held before."""
     history = log.changes("events")
-    anchors = materialize(_anchors(history, new_events))
+    anchors = Lookup(_anchors(history, new_events), "userId")
 
     def from_anchor(changes: DataFrame, time: str) -> DataFrame:
         reworked = F.col("anchor").isNull() | (F.col(time) >= F.col("anchor"))
-        return changes.join(anchors, "userId").where(reworked).select(*changes.columns)
+        return anchors.join(changes).where(reworked).select(*changes.columns)
 
     # Boundaries before the anchor matter only through their number being odd or even. One close without a
     # time, which sorts first, stands in for an odd number of them.
-    stand_ins = anchors.where("oddBefore").select("userId", F.lit(APP_CLOSE).alias("eventType"))
+    stand_ins = anchors.table.where("oddBefore").select("userId", F.lit(APP_CLOSE).alias("eventType"))
     recent = expand(from_anchor(history, "eventTime").unionByName(new_events))
     now = purchases_in_frames(
         recent.unionByName(stand_ins, allowMissingColumns=True), sized_by=history.unionByName(new_events)
@@ -86,17 +85,17 @@ def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
     boundaries precede the anchor.
     """
     keeps_parity = F.count_if(F.isnull("eventTime")) % 2 == 0
-    touched = new_events.groupBy("userId").agg(F.when(keeps_parity, F.min("eventTime")).alias("since"))
+    since = F.when(keeps_parity, F.min("eventTime")).alias("since")
+    touched = Lookup(new_events.groupBy("userId").agg(since), "userId")
     instants = (
-        history.where(is_boundary())
-        .join(skew_safe(touched.where(not_null("since"))), "userId")
-        .where(F.col("eventTime").isNull() | (F.col("eventTime") < F.col("since")))
+        touched.join(history.where(is_boundary()))
+        .where(not_null("since") & (F.isnull("eventTime") | (F.col("eventTime") < F.col("since"))))
         .groupBy("userId", "eventTime")
         .agg(F.sum(WEIGHT).alias("boundaries"))
     )
     before_anchor = F.sum("boundaries") - F.max_by("boundaries", "eventTime")
     return (
-        instants.unionByName(touched.select("userId"), allowMissingColumns=True)
+        instants.unionByName(touched.table.select("userId"), allowMissingColumns=True)
         .groupBy("userId")
         .agg(F.max("eventTime").alias("anchor"), (before_anchor % 2 == 1).alias("oddBefore"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import is_type
 from tapledger.functions.hashing import uniform
 from tapledger.operators.events.prepare import prepare_clicks
-from tapledger.plans.hot_keys import skew_safe
+from tapledger.plans.joins import spread_join
+from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import PURCHASE
 from tapledger.sources.parquet import store
@@ -36,14 +37,14 @@ def write_user_sample(
     is_chosen = F.col("userId").isNotNull() & (uniform(seed, "userId") < share)
     chosen = store(events.where(is_chosen), f"{path}/clickstream.parquet")
     orders = _reported_orders(chosen).select("purchaseId").distinct()
-    named = purchases.join(skew_safe(orders), "purchaseId", "left_semi")
+    named = spread_join(purchases, orders, "purchaseId", "left_semi")
     return Sample(chosen, store(named, f"{path}/purchases.parquet"))
 
 
 def sample_sizes(sample: Sample) -> DataFrame:
     """Each chosen user's number of events and of ledger rows; a shared order counts for each reporter."""
     copies = sample.purchases.groupBy("purchaseId").agg(F.count("*").alias("copies"))
-    ledger = _reported_orders(sample.events).join(skew_safe(copies), "purchaseId")
+    ledger = spread_join(materialize(_reported_orders(sample.events)), copies, "purchaseId")
     return (
         stack(events=sample.events.select("userId"), ledger=ledger)
         .groupBy("userId")

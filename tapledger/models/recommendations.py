@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import having_id
 from tapledger.functions.filters import not_null
 from tapledger.functions.times import micros, micros_between
-from tapledger.plans.hot_keys import skew_safe
+from tapledger.plans.joins import Lookup
 from tapledger.plans.lineage import materialize
 
 INTEREST_HALF_LIFE = timedelta(days=7)
@@ -37,11 +37,10 @@ def campaign_recommendations(clicks: DataFrame, cutoff: datetime, choices: int =
         .agg(F.count("*").alias("opens"), fading.alias("interest"))
     )
     population = opened.select("userId").distinct().count()
-    campaigns = opened.groupBy("campaignId").agg(
-        F.log(population / F.count("*")).alias("rarity"), (F.sum("interest") / population).alias("overall")
-    )
+    rarity, overall = F.log(population / F.count("*")), F.sum("interest") / population
+    campaigns = Lookup(opened.groupBy("campaignId").agg(rarity.alias("rarity"), overall.alias("overall")), "campaignId")
     users = materialize(
-        opened.join(skew_safe(campaigns), "campaignId")
+        campaigns.join(opened)
         .groupBy("userId")
         .agg(
             F.max_by("campaignId", F.struct(F.col("opens") * F.col("rarity"), "campaignId")).alias("group"),
@@ -49,7 +48,7 @@ def campaign_recommendations(clicks: DataFrame, cutoff: datetime, choices: int =
         )
     )
     slots = users.select("userId", "group", F.explode(F.sequence(F.lit(1), F.col("known") + choices)).alias("place"))
-    return _best_unopened(_candidates(slots, opened, users, campaigns), opened, users, choices)
+    return _best_unopened(_candidates(slots, opened, users, campaigns.table), opened, users, choices)
 
 
 def _place_by_votes(*group: str) -> Column:
@@ -71,8 +70,7 @@ def _candidates(slots: DataFrame, opened: DataFrame, users: DataFrame, campaigns
 
 
 def _best_unopened(candidates: DataFrame, opened: DataFrame, users: DataFrame, choices: int) -> DataFrame:
-    voters = users.groupBy("group").agg((F.count("*") + PRIOR_PEERS).alias("voters"))
-    return (
+    best = (
         candidates.unionByName(opened.select("userId", "campaignId", "opens"), allowMissingColumns=True)
         .repartition("userId")
         .groupBy("userId", "campaignId")
@@ -80,6 +78,7 @@ def _best_unopened(candidates: DataFrame, opened: DataFrame, users: DataFrame, c
         .where(F.col("opens").isNull())
         .withColumn("choiceNo", _place_by_votes("userId"))
         .where(F.col("choiceNo") <= choices)
-        .join(skew_safe(voters), "group")
-        .select("userId", "choiceNo", "campaignId", (F.col("votes") / F.col("voters")).alias("score"))
     )
+    voters = Lookup(users.groupBy("group").agg((F.count("*") + PRIOR_PEERS).alias("voters")), "group")
+    score = F.col("votes") / F.col("voters")
+    return voters.join(best).select("userId", "choiceNo", "campaignId", score.alias("score"))

@@ -11,6 +11,7 @@ from tapledger.functions.money import amount
 from tapledger.functions.times import utc_date
 from tapledger.operators.attribution.interval import attribute_by_interval
 from tapledger.operators.attribution.sequence import attribute_by_sequence
+from tapledger.plans.joins import spread_join
 from tapledger.schemas import CREDIT, PURCHASES, conform
 
 Policy = Callable[[DataFrame], DataFrame]
@@ -63,7 +64,13 @@ def folded_projection(purchases: DataFrame, attributions: DataFrame, *keep: str)
         "sessionRows": F.col("copies") * F.col("sessions"),
         "amount": F.col("amount") * F.col("credits"),
     }
-    return ledger.join(credited, "purchaseId").withColumns(weights).drop("copies", "credits", "sessions")
+    # Folding bounds an id's rows by the campaigns and channels, unless users or sessions are told apart.
+    pairs = (
+        spread_join(credited, ledger, "purchaseId", sized_by=attributions)
+        if details
+        else credited.join(ledger, "purchaseId")
+    )
+    return pairs.withColumns(weights).drop("copies", "credits", "sessions")
 
 
 def weighted(projection: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import having_id, is_type
 from tapledger.functions.filters import not_null
 from tapledger.functions.times import micros, period_number, utc_date
-from tapledger.plans.hot_keys import skew_safe
+from tapledger.plans.joins import Lookup
 from tapledger.plans.running import RunningSum
 from tapledger.plans.scans import Scan, by_key
 from tapledger.plans.stacking import stack
@@ -79,7 +79,7 @@ def automated_users(
     timed = events.select(*EVENTS.names).where(not_null("userId", "eventTime"))
     periods = timed.groupBy("userId", period_number("eventTime", span)).count()
     suspects = periods.where(F.col("count") * 2 >= min_burst).select("userId").distinct()
-    suspected = timed.join(skew_safe(suspects), "userId", "left_semi")
+    suspected = Lookup(suspects, "userId").join(timed, "left_semi")
     return by_key(suspected, "userId", measure, sized_by=timed).where(F.col("peakBurst") >= min_burst)
 
 

@@ -1 +1 @@
-"""Plan shapes that keep work spread over a cluster: hot keys, ordered scans, lineage cuts and graphs."""
+"""Plan shapes that keep work spread over a cluster: hot keys, ordered scans, joins, lineage cuts and graphs."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import with_group_values
+from tapledger.plans.joins import with_group_values
 from tapledger.plans.lineage import materialize
 
 

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and group-wide values that do not depend on one task.
+"""Finding the keys that are too large for one task.
 
 A shared account or a robot can hold a third of a clickstream. Which keys count as hot decides only how
 the work is spread; results are the same whatever the choice.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.filters import is_one_of
@@ -83,36 +83,9 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Add to each row some aggregates over all rows with its non-null ``key``.
-
-    Ordinary keys use a window. The rows of hot keys stay where they are: they are aggregated map-side
-    and the one row per listed key is broadcast back. Beyond the list's bound, Spark chooses the join.
-    ``rows`` is read more than once and should be materialized.
-    """
-    group = Window.partitionBy(key)
-    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    hot = find_hot_keys(rows, key)
-    if hot is None:
-        return rows.withColumns(windowed)
-    heavy = rows.where(hot.matches)
-    values = heavy.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    joined = heavy.join(F.broadcast(values) if hot.listed else skew_safe(values), key)
-    return rows.where(~hot.matches).withColumns(windowed).unionByName(joined)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions.
 
     Adaptive execution would merge the partitions by their small size before the multiplication.
     """
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
-
-
-def skew_safe(aggregated: DataFrame) -> DataFrame:
-    """Prepare a table that was just grouped by a key for a join on that key with skewed rows.
-
-    Spark's adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle. Left alone, the join would reuse the grouping's partitioning and so could not be split.
-    """
-    return aggregated.hint("rebalance")

@@ -9,9 +9,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tapledger.plans import hot_keys
+from tapledger.plans import hot_keys, joins
 from tapledger.plans.components import connected_components
-from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys, with_group_values
+from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys
+from tapledger.plans.joins import Lookup, with_group_values
 from tapledger.plans.running import Following, LastSeen, Previous, RunningCount, RunningMax, RunningSum, Total
 from tapledger.plans.scans import by_key, scan_table
 from tapledger.plans.slices import Slicer
@@ -126,6 +127,20 @@ def test_group_values_reach_every_row_also_beyond_the_list_of_hot_keys(spark, mo
         assert_rows(with_group_values(keyed, "key", size=F.count("*")), [(*row, row[0]) for row in rows])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [10**9, 0])
+def test_a_lookup_of_any_size_leaves_a_hot_key_spread_out(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    rows = spark.range(900, numPartitions=6).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    names = spark.range(0, 900, 2).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    with (
+        session_setting(spark, HOT_KEY_ROWS, "100"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        joined = Lookup(names, "key").join(rows, "left")
+        assert_rows(joined, rows.join(names, "key", "left"))
+        assert len({task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0}) == 6
+
+
 def test_components_match_a_merge_of_sets(spark):
     draw = random.Random(3)
     chain = draw.sample(range(100), 100)

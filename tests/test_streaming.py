@@ -15,6 +15,7 @@ from tapledger.sources import filesystem
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, stream_records
 from tapledger.streaming.feeds import DeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
+from tapledger.streaming.job import STREAM_SETTINGS
 from tapledger.streaming.matching import PurchaseMatching
 from tapledger.streaming.queries import replay
 from tapledger.streaming.reports import LiveLedgerTotals, LiveMarketingReports
@@ -72,6 +73,7 @@ def test_deduplication_remembers_events_for_as_long_as_a_timely_copy_can_come(li
     assert_rows(job.result().select("eventId"), [("1",), ("2",), ("3",), ("5",)])
     assert_rows(job.untimely().select("eventId"), [("1",), ("4",)])
     assert state_rows(job) == 1
+    assert all(job.spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
 def test_window_counts_are_current_at_once_and_old_windows_are_forgotten(live):

@@ -16,7 +16,7 @@ AMOUNT = DecimalType(38, 6)
 
 def amount(cost: str = "billingCost") -> Column:
     """The cost rounded half up to six decimals. Null, NaN and infinite costs give null."""
-    return F.when(F.abs(cost) < float("inf"), F.col(cost).cast(AMOUNT.simpleString()))
+    return F.when(F.abs(cost) < float("inf"), F.col(cost).cast(AMOUNT))
 
 
 def confirmed_amount() -> Column:

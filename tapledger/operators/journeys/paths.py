@@ -46,18 +46,19 @@ def journey_steps(clicks: DataFrame) -> DataFrame:
     timed = clicks.select(*CLICKS.names).where(not_null("userId", "eventTime"))
     return (
         by_key(having_id(timed, "channelId", "purchaseId"), "userId", number, sized_by=timed)
-        .withColumn("journeyNo", (F.col("conversions") + is_touch().cast("int")).cast("int"))
+        .withColumn("journeyNo", F.col("conversions") + is_touch().cast("int"))
         .drop("conversions", "eventId", "eventType")
     )
 
 
 def purchase_journeys(steps: DataFrame) -> DataFrame:
     """One row per journey, with its purchase if any, its end and its channels in order."""
-    return steps.groupBy("userId", "journeyNo").agg(
+    journeys = steps.groupBy("userId", "journeyNo").agg(
         F.max("purchaseId").alias("purchaseId"),
         F.max("eventTime").alias("endTime"),
         ordered_list(F.col("channelId"), by="step").alias("channels"),
     )
+    return journeys.withColumn("journeyNo", F.col("journeyNo").cast("int"))
 
 
 def conversion_paths(steps: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.hashing import poisson_of, uniform
+from tapledger.functions.money import AMOUNT
 from tapledger.functions.ordering import ordered_list
 from tapledger.operators.reports.campaigns import TOP_RATE, confirmed_totals, revenue_rate
 from tapledger.plans.hot_keys import spread
@@ -22,27 +23,33 @@ def top_campaigns_stability(projection: DataFrame, replicates: int = 256, seed:
     """
     resampled = F.col("replicate") != _OBSERVED
     weight = F.when(resampled, poisson_of(F.col("draw"))).otherwise(1)
+    # Whole units and millionths add up exactly as plain numbers, and far faster than wide decimals do.
+    units = F.floor("amount")
+    orders = confirmed_totals(projection, "campaignId", "purchaseId").withColumns(
+        {"units": units.cast("double"), "millionths": ((F.col("amount") - units) * 10**6).cast("bigint")}
+    )
+    total = F.sum(F.col("units") * weight).cast(AMOUNT) + F.sum(F.col("millionths") * weight).cast(AMOUNT) / 10**6
     totals = (
-        spread(confirmed_totals(projection, "campaignId", "purchaseId"), "purchaseId")
+        spread(orders, "purchaseId")
         .withColumn("replicate", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(replicates))))
         .withColumn("draw", uniform(seed, "purchaseId", "replicate"))
         .groupBy("campaignId", "replicate")
-        .agg(F.zeroifnull(F.sum(F.col("amount") * weight)).alias("amount"))
+        .agg(F.zeroifnull(total).alias("amount"))
         .withColumn("inTopTen", revenue_rate("replicate") <= TOP_RATE)
     )
     revenue = F.col("amount").cast("double")
     return totals.groupBy("campaignId").agg(
         F.max(F.when(~resampled, revenue)).alias("revenue"),
-        _standard_deviation(ordered_list(F.when(resampled, revenue), by="replicate")).alias("standardError"),
+        _standard_deviation(ordered_list(F.when(resampled, revenue), by="replicate"), replicates).alias("standardError"),
         (F.count_if(resampled & F.col("inTopTen")) / replicates).alias("topTenShare"),
     )
 
 
-def _standard_deviation(values: Column) -> Column:
+def _standard_deviation(values: Column, count: int) -> Column:
     """Summing in the order of the list makes the result repeatable to the last digit, unlike ``stddev``."""
 
     def around(mean: Column) -> Column:
         squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) ** 2)
-        return F.sqrt(squares / (F.size(values) - 1))
+        return F.sqrt(squares / (count - 1))
 
-    return F.aggregate(values, F.lit(0.0), lambda mean, value: mean + value / F.size(values), around)
+    return F.aggregate(values, F.lit(0.0), lambda mean, value: mean + value / count, around)

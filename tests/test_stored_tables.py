@@ -106,6 +106,7 @@ def test_an_older_update_never_undoes_a_newer_one_or_a_deletion(spark, tmp_path)
     ledger = LedgerTable(spark, str(tmp_path / "ledger"))
     newer = updates((5, "gone", None, 2), (6, "repriced", 6.0, 1), (7, "restored", 7.0, 2), (8, "unknown", None, 1))
     ledger.merge(newer)
+    ledger.compact()
     ledger.load(ledger_table(spark, gone=1.0, repriced=1.0, restored=1.0, kept=1.0))
     ledger.merge(updates((9, "gone", 9.0, 1), (2, "repriced", 2.0, 1), (3, "restored", None, 1)))
     ledger.merge(newer)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -12,13 +14,20 @@ from tapledger.functions.times import utc_date
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import PROJECTION, conform, layout
-from tapledger.sources.parquet import empty_table, read_table, replace_partitions
+from tapledger.sources import filesystem
+from tapledger.sources.parquet import read_table, replace_partitions
 
 _DATED_PROJECTION = layout(PROJECTION, purchaseDate=DateType())
 
+WITHDRAWN = "_WITHDRAWN"
+
 
 class DailyProjection:
-    """A Parquet table of the projection rows that have a ``purchaseTime``, partitioned by its UTC day."""
+    """A Parquet table of the projection rows that have a ``purchaseTime``, partitioned by its UTC day.
+
+    A day that loses all its rows is not deleted. Its folder gets a ``WITHDRAWN`` marker, which takes it out of
+    the table until the day is written again. Read the table through ``rows``, which honours the markers.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -29,8 +38,10 @@ class DailyProjection:
         replace_partitions(_dated(projection), self._path, "purchaseDate")
 
     def rows(self) -> DataFrame:
-        """The stored rows."""
-        return read_table(self._spark, self._path, _DATED_PROJECTION)
+        """The stored rows of all days that are not withdrawn."""
+        folders = filesystem.folders_with(self._spark, self._path, WITHDRAWN)
+        withdrawn = [date.fromisoformat(name.removeprefix("purchaseDate=")) for name in folders]
+        return read_table(self._spark, self._path, _DATED_PROJECTION).where(~is_one_of("purchaseDate", withdrawn))
 
     def backfill(self, projection: DataFrame) -> DataFrame:
         """Make the table equal to ``projection``, leaving the files of days that already agree untouched.
@@ -43,9 +54,9 @@ class DailyProjection:
         changed = dict(days.where("rewritten").select("purchaseDate", "hasRows").collect())
         if any(changed.values()):
             replace_partitions(final.where(is_one_of("purchaseDate", changed)), self._path, "purchaseDate")
-        for day in (day for day, has_rows in changed.items() if not has_rows):
-            nothing = empty_table(self._spark, PROJECTION)
-            nothing.write.mode("overwrite").parquet(f"{self._path}/purchaseDate={day}")
+        for day, has_rows in changed.items():
+            if not has_rows:
+                filesystem.touch(self._spark, f"{self._path}/purchaseDate={day}/{WITHDRAWN}")
         return (
             stack(compared=days, stored=self.rows())
             .groupBy("purchaseDate")

@@ -1,4 +1,4 @@
-"""Whether a session will hold a purchase, judged at the moment it opens."""
+"""Whether a session will hold a purchase, predicted at the moment it opens."""
 
 from __future__ import annotations
 

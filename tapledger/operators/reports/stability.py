@@ -38,9 +38,10 @@ def top_campaigns_stability(projection: DataFrame, replicates: int = 256, seed:
         .withColumn("inTopTen", revenue_rate("replicate") <= TOP_RATE)
     )
     revenue = F.col("amount").cast("double")
+    resampled_revenues = ordered_list(F.when(resampled, revenue), by="replicate")
     return totals.groupBy("campaignId").agg(
         F.max(F.when(~resampled, revenue)).alias("revenue"),
-        _standard_deviation(ordered_list(F.when(resampled, revenue), by="replicate"), replicates).alias("standardError"),
+        _standard_deviation(resampled_revenues, replicates).alias("standardError"),
         (F.count_if(resampled & F.col("inTopTen")) / replicates).alias("topTenShare"),
     )
 

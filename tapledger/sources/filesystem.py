@@ -51,6 +51,12 @@ def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list
     return sorted(status.getPath().getName() for status in matches)
 
 
+def folders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """The names of the subfolders of ``folder`` that hold a file called ``marker``."""
+    system, pattern = _resolve(spark, f"{escape_glob(folder)}/*/{marker}")
+    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its parent folders, unless it is there already."""
     system, location = _resolve(spark, path)

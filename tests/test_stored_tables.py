@@ -116,7 +116,7 @@ def test_an_older_update_never_undoes_a_newer_one_or_a_deletion(spark, tmp_path)
     )
 
 
-def test_a_backfill_replaces_changed_days_clears_emptied_ones_and_spares_the_rest(spark, tmp_path):
+def test_a_backfill_replaces_changed_days_withdraws_emptied_ones_and_spares_the_rest(spark, tmp_path):
     def projection(*days):
         return table(spark, PROJECTION, [("p", at(days=day), 2.0, True, None, None, None) for day in days])
 
@@ -132,7 +132,9 @@ def test_a_backfill_replaces_changed_days_clears_emptied_ones_and_spares_the_res
             (date(2025, 3, 6), 0, 1, True, 2.0),
         ],
     )
-    assert_rows(spark.read.parquet(str(tmp_path / "daily")).drop("purchaseDate"), projection(0, 1, 1, 3))
+    assert_rows(DailyProjection(spark, str(tmp_path / "daily")).rows().drop("purchaseDate"), projection(0, 1, 1, 3))
+    daily.backfill(projection(0, 2, 2))
+    assert_rows(daily.rows().drop("purchaseDate"), projection(0, 2, 2))
     assert snapshot(tmp_path / "daily" / "purchaseDate=2025-03-03") == unchanged
 
 

@@ -59,6 +59,5 @@ def predict_churn(events: DataFrame, cutoff: datetime, model_path: str) -> DataF
     """Train on the horizon that ends at ``cutoff``, save the model, and score the users active by then."""
     earlier = cutoff - timedelta(days=HORIZON_DAYS)
     examples = materialize(churn_examples(events, earlier, cutoff))
-    model = train_classifier(examples.where(F.col("asOf") == earlier), FEATURES, "churned")
-    model.save(model_path)
+    model = train_classifier(examples.where(F.col("asOf") == earlier), FEATURES, "churned", model_path)
     return predict(model, examples.where(F.col("asOf") == cutoff), "userId", "churned")

@@ -20,8 +20,8 @@ HASHED_FEATURES = 2**12
 PRIOR_PRECISION = 10.0
 
 
-def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit the chance of the boolean ``label`` from numeric and text ``features``.
+def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> PipelineModel:
+    """Fit the chance of the boolean ``label`` from numeric and text ``features``, and save it to ``path``.
 
     Text is hashed, so no vocabulary is built, and unseen or null values can be scored. One featureless
     example of each class is added, which keeps the fit defined with few, one-sided or no examples.
@@ -43,7 +43,9 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -
         tol=1e-4,
         probabilityCol="chances",
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
+    PipelineModel([hasher, regression.fit(hasher.transform(training))]).save(path)
+    # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
+    return PipelineModel.load(path)
 
 
 def predict(model: PipelineModel, examples: DataFrame, *keep: str) -> DataFrame:

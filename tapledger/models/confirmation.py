@@ -42,6 +42,5 @@ def predict_confirmations(clicks: DataFrame, purchases: DataFrame, cutoff: datet
     """Train on the flagged purchases billed before ``cutoff``, save the model, and score all later ones."""
     examples = materialize(purchase_examples(clicks, purchases))
     settled = examples.where((F.col("purchaseTime") < cutoff) & F.col("isConfirmed").isNotNull())
-    model = train_classifier(settled, FEATURES, "isConfirmed")
-    model.save(model_path)
+    model = train_classifier(settled, FEATURES, "isConfirmed", model_path)
     return predict(model, examples.where(F.col("purchaseTime") >= cutoff), "purchaseId", "isConfirmed")

@@ -64,6 +64,5 @@ def session_examples(clicks: DataFrame) -> DataFrame:
 def predict_conversions(clicks: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Train on the sessions ended before ``cutoff``, save the model, and score those that start from then."""
     examples = materialize(session_examples(clicks))
-    model = train_classifier(examples.where(F.col("endTime") < cutoff), FEATURES, "converted")
-    model.save(model_path)
+    model = train_classifier(examples.where(F.col("endTime") < cutoff), FEATURES, "converted", model_path)
     return predict(model, examples.where(F.col("startTime") >= cutoff), "userId", "num", "converted")

@@ -6,7 +6,7 @@ of edges never grows, and a chain takes a logarithmic number of passes rather th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.plans.joins import with_group_values
@@ -37,10 +37,10 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
 
 
-def _star_step(neighbours: DataFrame, *, large: bool) -> tuple[DataFrame, int]:
+def _star_step(neighbours: DataFrame, *, large: bool) -> tuple[DataFrame, bool]:
     """Hand each node's larger (or smaller) neighbours over to the least node that it knows of.
 
-    Returns the new links, each from a larger to a smaller node, and the number that moved.
+    Returns the new links, each from a larger to a smaller node, and whether any moved.
     """
     known = with_group_values(neighbours, "node", least=F.min(F.least("node", "other")))
     node, other, least = F.col("node"), F.col("other"), F.col("least")
@@ -49,7 +49,6 @@ def _star_step(neighbours: DataFrame, *, large: bool) -> tuple[DataFrame, int]:
     else:
         moves = other != least
         source = F.when(moves, other).otherwise(node)
-    progress = Observation()
-    relinked = known.observe(progress, F.count_if(moves).alias("moved"))
-    links = materialize(relinked.select(source.alias("node"), least.alias("other")).distinct())
-    return links, progress.get.get("moved", 0)
+    relinked = known.select(source.alias("node"), least.alias("other"), moves.alias("moved"))
+    links = materialize(relinked.groupBy("node", "other").agg(F.bool_or("moved").alias("moved")))
+    return links.drop("moved"), bool(links.agg(F.bool_or("moved")).first()[0])

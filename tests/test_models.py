@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tapledger import prepare_clicks
@@ -85,6 +86,11 @@ def test_a_churn_model_saved_without_the_future_gives_the_same_scores(spark, sma
     assert_rows(rescored, queries.churn_model(spark, small_data))
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, small_data):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows_of(queries.churn_model(spark, small_data)) and rows_of(queries.user_segments(spark, small_data))
+
+
 def test_segments_are_tight_and_their_saved_centres_assign_alike(spark, medium_data, tmp_path):
     events = read_clickstream(spark, medium_data)
     segmented = user_segments(events, str(tmp_path / "model"))

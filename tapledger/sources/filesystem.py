@@ -38,8 +38,13 @@ def holds(spark: SparkSession, folder: str, path: str) -> bool:
 
 
 def _as_folder_uri(spark: SparkSession, path: str) -> str:
+    return qualified(spark, path).rstrip("/") + "/"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same on every machine."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString().rstrip("/") + "/"
+    return system.makeQualified(location).toString()
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -17,8 +17,12 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np
     states, length = emissions.shape
     steps = max(1, math.isqrt(length // 4))
     blocks = -(-length // steps)
+    # With each state's transitions scaled to sum to one, padding the last block changes no message.
+    totals = np.ones(emissions.shape)
+    totals[:, :-1] = transitions.sum(axis=1, keepdims=True)
+    transitions = transitions / transitions.sum(axis=1, keepdims=True)
     padded = np.ones((states, blocks * steps))
-    padded[:, :length] = emissions
+    padded[:, :length] = emissions * totals
     local = np.ascontiguousarray(padded.reshape(states, blocks, steps).transpose(2, 0, 1))
 
     # By last state, first state and block.
@@ -29,7 +33,8 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np
 
     forward = _sweep(local, transfer.transpose(2, 0, 1), transitions.T)
     backward = _sweep(local[::-1, :, ::-1], transfer.transpose(2, 1, 0)[::-1], transitions)[::-1, :, ::-1]
-    return tuple(messages.transpose(1, 2, 0).reshape(states, -1)[:, :length] for messages in (forward, backward))
+    forward, backward = (part.transpose(1, 2, 0).reshape(states, -1)[:, :length] for part in (forward, backward))
+    return forward, backward * totals
 
 
 def _sweep(local: np.ndarray, transfers: np.ndarray, step: np.ndarray) -> np.ndarray:

@@ -19,8 +19,8 @@ from tapledger.llm.page_tree import MARKUP_FEATURES, PRIOR_WEIGHTS, PageTree
 
 # Log potentials by the state of the parent and that of the child, before any page has been seen.
 _PRIOR_PAIRS = ((0.0, -1.0), (-1.5, 0.0))
-_PRIOR_STRENGTH = 1.0
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.3
+_STEPS = 40
 
 
 class _Forest:
@@ -73,7 +73,7 @@ class ContentModel:
 
 
 def fit_content_model(
-    pages: DataFrame, *, labels: str | None = None, sample_pages: int = 500, steps: int = 30
+    pages: DataFrame, *, labels: str | None = None, sample_pages: int = 500, prior_strength: float = 1.0
 ) -> ContentModel:
     """Learn from the ``html`` of a sample of at most ``sample_pages`` pages, with a Gaussian prior on the weights.
 
@@ -95,11 +95,11 @@ def fit_content_model(
     views = forest.features, forest.features * [name not in MARKUP_FEATURES for name in PRIOR_WEIGHTS]
     parameters, centres = (model.weights, model.pairs), (prior.weights, prior.pairs)
     squares = [np.ones_like(values) for values in parameters]
-    for features in views * steps:
+    for features in views * _STEPS:
         chances, expected = forest.sum_product(features @ model.weights, model.pairs)
         gradients = (truth - chances) @ features, observed.reshape(2, 2) - expected
         for values, centre, square, gradient in zip(parameters, centres, squares, gradients):
-            ascent = gradient / len(examples) - _PRIOR_STRENGTH * (values - centre)
+            ascent = gradient / len(examples) - prior_strength * (values - centre)
             square += ascent**2
             values += _LEARNING_RATE * ascent / np.sqrt(square)
     return model

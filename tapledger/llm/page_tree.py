@@ -133,13 +133,13 @@ class PageTree(HTMLParser):
 
     def features(self) -> list[tuple[bool, ...]]:
         """The features of each node, in the order of ``PRIOR_WEIGHTS``."""
-        has_article = any(node.text and node.is_article and not node.is_furniture for node in self.nodes)
-        core, in_core = self._core(has_article), [False] * (len(self.nodes) + 1)
+        is_marked = any(node.text and node.is_article and not node.is_furniture for node in self.nodes)
+        core = self._core(is_marked)
+        in_core, in_article = self._within(core), self._within(self._article(core) if is_marked else None)
         rows = []
         for number, node in enumerate(self.nodes):
-            in_core[number] = number == core or in_core[node.parent]
             is_text = bool(node.text)
-            marks = node.is_furniture, node.is_article, has_article and not node.is_article
+            marks = node.is_furniture, in_article[number], is_marked and not in_article[number]
             tags = is_text and node.tag in _PROSE, is_text and node.tag == "h1"
             sizes = is_text and node.chars < _SHORT_CHARS, is_text and node.chars > _LONG_CHARS
             is_links = is_text and 5 * node.link_chars > 4 * node.chars
@@ -160,12 +160,26 @@ class PageTree(HTMLParser):
             node.is_furniture = parent.is_furniture or (node.is_furniture and not is_wrapper)
             node.is_article |= parent.is_article
 
-    def _core(self, has_article: bool) -> int:
+    def _core(self, is_marked: bool) -> int:
         """The container with the most plain text, counting that of its child containers at two thirds."""
         container, mass = [0] * len(self.nodes), [0] * len(self.nodes)
         for number, node in enumerate(self.nodes[1:], 1):
             container[number] = home = container[node.parent] if node.text or node.tag in _PROSE else number
-            if node.text and not node.is_furniture and node.is_article == has_article:
+            if node.text and not node.is_furniture and node.is_article == is_marked:
                 mass[home] += 3 * (node.chars - node.link_chars)
                 mass[container[self.nodes[home].parent]] += 2 * (node.chars - node.link_chars) if home else 0
         return mass.index(max(mass))
+
+    def _article(self, core: int) -> int:
+        """Of the marked elements around the core, the nearest ``article``, else the nearest with a headline."""
+        around = [core]
+        while self.nodes[parent := max(self.nodes[around[-1]].parent, 0)].is_article:
+            around.append(parent)
+        tagged = [number for number in around if self.nodes[number].tag == "article"]
+        return (tagged or [number for number in around if self.nodes[number].holds_headline] or around[-1:])[0]
+
+    def _within(self, top: int | None) -> list[bool]:
+        inside = [False] * (len(self.nodes) + 1)
+        for number, node in enumerate(self.nodes):
+            inside[number] = number == top or inside[node.parent]
+        return inside

@@ -34,6 +34,31 @@ UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn
 
 QUERY_ID_STEP = 50
 
+# What the site policy alone says about each page, in DuckDB's SQL.
+SITE_RULE_VERDICTS_SQL = f"""
+WITH policy(site, prefix, verdict) AS (VALUES {", ".join(map(str, SITE_RULES))}),
+parsed AS (
+    SELECT page_id,
+           translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           part.path AS path
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages)
+)
+SELECT page_id, host, path, site || prefix AS rule, verdict
+FROM parsed LEFT JOIN policy ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+# The record that each page is archived as, in DuckDB's SQL.
+PAYLOAD_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+), linked AS (
+    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS other
+    FROM payloads
+)
+SELECT * EXCLUDE other, if(other IS NULL, 'response', 'revisit') AS record_type, other AS refers_to FROM linked
+"""
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of each stretch within it, learned from those that are not held out."""

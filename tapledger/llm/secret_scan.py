@@ -43,10 +43,10 @@ BASE_RULES = (
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
-    SecretRule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("github_token", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bauthorization: *bearer +([\w.~+/-]{16,}=*)", 1),
+    SecretRule("bearer", r"(?i)authorization: *bearer +([\w.~+/-]{16,}=*)", 1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1),
 )
 

@@ -13,17 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapledger.llm.frames import bind
 from tapledger.llm.piece_model import PieceModel
 
 # Spelling a character by its bytes is worse than any piece that covers it.
 _FALLBACK_SCORE = -1_000.0
 
+# The sign bits of the two halves of a pair's number.
+_SIGNS = -(2**63) + 2**31
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of the best path to distinct rows with a non-empty ``word`` in the model's spelling.
+    """Replace each non-empty ``word``, in the model's spelling, by the ``code`` of its best path: its ids as bytes.
 
-    Rows that are partitioned by any of their columns are not shuffled again.
+    The other columns must tell the rows apart. Rows that are partitioned by one of them are not shuffled again.
     """
+    keys = [name for name in words.columns if name != "word"]
     word, start, end = F.col("word"), F.col("start"), F.col("end")
     # The model's vocabulary bounds the broadcast.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
@@ -32,57 +37,46 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring(word, start + 1, end - start))
         .join(pieces, "piece", "left")
-        .where(F.col("id").isNotNull() | (end - start == 1))
-    )
-    ids = F.when(F.col("id").isNull(), _byte_ids(F.col("piece"), model)).otherwise(F.array("id"))
-    edge = F.struct(
-        end,
-        start,
-        F.coalesce("score", F.lit(_FALLBACK_SCORE)).alias("score"),
-        (start + F.col("cut")).alias("seam"),
-        "rank",
-        "heads",
-        "tails",
-        ids.alias("ids"),
+        .where(F.col("score").isNotNull() | (end - start == 1))
+        .withColumn("code", F.coalesce("code", _byte_codes(F.col("piece"), model)))
+        .fillna({"score": _FALLBACK_SCORE})
     )
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model.longest).alias("ids"))
+    edge = F.struct(end, start, "score", "tail", "head", "low", "high", "code")
+    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return lattices.select(*keys, _viterbi(F.col("edges"), model.longest).alias("code"))
 
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    def byte_id(place: Column) -> Column:
-        return F.conv(F.substring(F.hex(character), 2 * place - 1, 2), 16, 10).cast("int") + model.first_byte_id
-
-    return F.transform(F.sequence(F.lit(1), F.octet_length(character)), byte_id)
+def _byte_codes(character: Column, model: PieceModel) -> Column:
+    """The ids of the up to four UTF-8 bytes of a character."""
+    values = (F.conv(F.substring(F.hex(character), place, 2), 16, 10).cast("int") for place in (1, 3, 5, 7))
+    ids = (F.lpad(F.hex(value + model.first_byte_id), 2 * model.id_type.itemsize, "0") for value in values)
+    return F.unhex(F.concat_ws("", *ids))
 
 
 def _viterbi(edges: Column, longest: int) -> Column:
     """Fold edges that are sorted by end and start. The state holds the best paths to the latest positions."""
 
-    def path(end: Column, score: Column, last_edge: Column, ids: Column) -> Column:
-        return F.array(F.struct(end.alias("end"), score.alias("score"), last_edge.alias("edge"), ids.alias("ids")))
+    def path(**fields: Column) -> Column:
+        return F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    def relax(best: Column, number: Column) -> Column:
-        edge, newest = edges[number], best[0]
+    def relax(best: Column, numbered: Column) -> Column:
+        edge, number, newest = numbered["edge"], numbered["number"], best[0]
         before = best[newest["end"] - edge["start"]]
         score = before["score"] + edge["score"]
         is_reached = newest["end"] == edge["end"]
 
-        def merges_first(rival: Column) -> Column:
-            """Whether ``rival`` joins the two sides of the border in time. Of equal ranks, the leftmost wins."""
-            return (
-                rival["seam"].eqNullSafe(edge["start"])
-                & (rival["rank"] <= F.get(edge["heads"], rival["end"] - rival["seam"] - 1))
-                & (rival["rank"] < F.get(edges[before["edge"]]["tails"], rival["seam"] - rival["start"] - 1))
-            )
-
-        # Every edge that crosses the border and ends within this edge is sorted between the two.
-        rivals = F.slice(edges, before["edge"] + 2, number - before["edge"] - 1)
-        is_dropped = (is_reached & (newest["score"] >= score)) | ((edge["start"] > 0) & F.exists(rivals, merges_first))
-        extended = path(edge["end"], score, number, F.concat(before["ids"], edge["ids"]))
-        earlier = F.slice(best, is_reached.cast("int") + 1, longest)
+        def is_forbidden(pair: Column) -> Column:
+            # Every edge that crosses the border and ends within this edge is sorted between the two pieces.
+            rivals = F.slice(edges, before["number"] + 2, number - before["number"] - 1)
+            return F.exists(rivals, lambda by: (pair - by["low"]).bitwiseOR(by["high"] - pair).bitwiseAND(_SIGNS) == 0)
+
+        is_dropped = (is_reached & (newest["score"] >= score)) | bind(before["tail"] + edge["head"], is_forbidden)
+        code = F.concat(before["code"], edge["code"])
+        extended = path(end=edge["end"], score=score, number=number, tail=edge["tail"], code=code)
+        is_trimmed = is_reached | (F.size(best) > 2 * longest)
+        earlier = F.when(is_trimmed, F.slice(best, is_reached.cast("int") + 1, longest)).otherwise(best)
         return F.when(is_dropped, best).otherwise(F.concat(extended, earlier))
 
-    origin = path(F.lit(0), F.lit(0.0), F.lit(-1), F.array())
-    typed = origin.cast("array<struct<end: int, score: double, edge: int, ids: array<int>>>")
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), typed, relax, lambda best: best[0]["ids"])
+    origin = path(end=F.lit(0), score=F.lit(0.0), number=F.lit(-1), tail=F.lit(None).cast("long"), code=F.lit(b""))
+    numbered = F.transform(edges, lambda edge, number: F.struct(edge.alias("edge"), number.alias("number")))
+    return F.aggregate(numbered, origin, relax, lambda best: best[0]["code"])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import struct
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -26,18 +28,10 @@ _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_SURFACE = " \u2047 "
 
-_NEVER, _FOREVER = -1, 2**31 - 1
 _PAIR_BITS = 22
 _TABLE = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "score": pa.float64(),
-        "rank": pa.int32(),
-        "cut": pa.int32(),
-        "heads": pa.list_(pa.int32()),
-        "tails": pa.list_(pa.int32()),
-    }
+    {"piece": pa.string(), "code": pa.binary(), "score": pa.float64()}
+    | dict.fromkeys(("tail", "head", "low", "high"), pa.int64())
 )
 
 
@@ -58,6 +52,7 @@ class PieceModel:
             raise ValueError(f"{path} is not lossless: it normalizes text or has no byte fallback")
         self._ids = {piece: number for number, piece in enumerate(self._pieces) if self._kinds[number] == _NORMAL}
         self.size = len(entries)
+        self.id_type = np.dtype(">u2" if self.size <= 2**16 else ">u4")
         self.longest = max(map(len, self._ids))
         self.first_byte_id = self._kinds.index(_BYTE)
         self.prefix = " " if normalizer.get(_DUMMY_PREFIX, True) else ""
@@ -71,30 +66,34 @@ class PieceModel:
         return [_surface(piece, kind) for piece, kind in zip(self._pieces, self._kinds)]
 
     def table(self) -> pa.Table:
-        """One row for each piece that an encoding can hold.
+        """One row for each piece that an encoding can hold, with its id as bytes in ``code``.
 
-        A unigram piece has only its log probability as ``score``. A BPE piece arises in just one way: from its
-        first ``cut`` characters and the rest, at time ``rank``. ``heads[n - 1]`` and ``tails[n - 1]`` tell
-        until when its first and last ``n`` characters stand as a piece of their own on that way.
+        A unigram piece has its log probability as ``score``. A BPE piece has none, but forbids the pairs of
+        neighbours across whose border it would arise first. A pair is numbered by the ``tail`` of its left piece
+        plus the ``head`` of its right one, and is forbidden if each half lies between those of ``low`` and ``high``.
         """
         if self._algorithm == _UNIGRAM:
-            rows = [{"piece": piece, "id": n, "score": self._scores[n]} for piece, n in self._ids.items()]
-            return pa.Table.from_pylist(rows, _TABLE)
+            return self._as_table({piece: (self._scores[n], 0, 0, 1, 0) for piece, n in self._ids.items()})
         merges = {piece: steps for piece in self._ids if len(steps := self._merges(piece)) == len(piece) - 1}
         times = {piece: self._time(piece, steps) for piece, steps in merges.items()}
-        ranks = {time: rank for rank, time in enumerate(sorted(set(times.values())))}
-        rows = []
-        for piece, steps in merges.items():
-            heads, tails = ([_NEVER] * (len(piece) - 1) + [_FOREVER] for _ in range(2))
-            for start, seam, end in steps:
-                rank = ranks[times[piece[start:end]]]
-                if start == 0:
-                    heads[seam - 1] = rank
-                if end == len(piece):
-                    tails[end - seam - 1] = rank
-            cut = steps[-1][1] if steps else None
-            rows.append(dict(zip(_TABLE.names, (piece, self._ids[piece], 0.0, ranks[times[piece]], cut, heads, tails))))
-        return pa.Table.from_pylist(rows, _TABLE)
+        # Wherever a piece arises, it does so from the same two parts.
+        lefts = {piece: piece[: steps[-1][1]] for piece, steps in merges.items() if steps}
+        rights = {piece: piece[len(left) :] for piece, left in lefts.items()}
+        heads, tails = _Lineages(lefts, times), _Lineages(rights, times)
+        rows = {}
+        for piece, time in times.items():
+            low, high = 1, 0
+            if piece in lefts:
+                # Both parts must still be free when the piece is due. Of merges due at once, the leftmost wins.
+                left, right = lefts[piece], rights[piece]
+                low = tails.first[left] << 32 | heads.first[right]
+                high = tails.last(left, operator.gt, time) << 32 | heads.last(right, operator.ge, time)
+            rows[piece] = 0.0, tails.first[piece] << 32, heads.first[piece], low, high
+        return self._as_table(rows)
+
+    def _as_table(self, rows: dict[str, tuple]) -> pa.Table:
+        codes = [self._ids[piece].to_bytes(self.id_type.itemsize) for piece in rows]
+        return pa.table([list(rows), codes, *zip(*rows.values())], schema=_TABLE)
 
     def _merges(self, piece: str) -> list[tuple[int, int, int]]:
         """The start, seam and end of each merge that BPE makes among the characters of a piece."""
@@ -114,6 +113,29 @@ class PieceModel:
         return tuple(reversed(waits))
 
 
+class _Lineages:
+    """Numbers pieces so that each is followed by all that grow out of it on one side, the latest to do so first."""
+
+    def __init__(self, parts: dict[str, str], times: dict[str, tuple]) -> None:
+        self._times, self._grown = times, defaultdict(list)
+        self.first, self._last = {}, {}
+        for piece in sorted(parts, key=times.get, reverse=True):
+            self._grown[parts[piece]].append(piece)
+        for character in sorted({*times, *self._grown} - parts.keys()):
+            self._number(character)
+
+    def last(self, part: str, is_later: Callable[[tuple, tuple], bool], time: tuple) -> int:
+        """The last number of the pieces in which ``part`` is used up only later than ``time``."""
+        later = (self._last[piece] for piece in reversed(self._grown[part]) if is_later(self._times[piece], time))
+        return next(later, self.first[part])
+
+    def _number(self, piece: str) -> None:
+        self.first[piece] = len(self.first)
+        for grown in self._grown[piece]:
+            self._number(grown)
+        self._last[piece] = len(self.first) - 1
+
+
 class WordSplitter:
     """Cuts texts between characters that stand side by side in no piece, so each word encodes on its own."""
 

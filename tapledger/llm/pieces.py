@@ -7,7 +7,7 @@ beyond that limit reach their texts through a join; being rare, none of them is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,38 +30,46 @@ Lexicon = tuple[np.ndarray, np.ndarray, np.ndarray]
 _ENTRY_BYTES = 12
 _WORDS_PER_TALLY = 2**19
 
-# The edges of a word arise side by side, so grouping them needs neither a hash table nor another sort.
-_GROUP_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+# With millions of small groups, Spark's hash aggregation of lists falls back to sorting anyway, only more slowly.
+_GROUP_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add ``piece_ids``, the encoding of the whole ``text``, to each row with a ``doc_id`` and a ``text``.
 
     The ids are those of the model's own encoder, except around the forced cuts in runs of more than
-    ``MAX_WORD_CHARS`` letters. Of paths with equal scores, that with the longer last piece wins. A null text
-    gives null and an empty text no ids. Every row stays, whether its id is repeated or null, and a column named
-    ``piece_ids`` is replaced. ``broadcast_bytes`` decides only how words reach their texts.
+    ``MAX_WORD_CHARS`` letters. Of paths with equal scores, that with the longer last piece wins. The ids are
+    decoded again at once, and ``round_trip`` tells whether that restores the text.
+
+    A null text gives null ids and an empty text none. Every row stays, whether its id is repeated or null, and
+    columns with the two names are replaced. ``broadcast_bytes`` decides only how words reach their texts.
     """
-    splitter, text = model.splitter(), F.col("text").cast("string")
+    splitter, id_type, text = model.splitter(), model.id_type, F.col("text").cast("string")
     lexicon = _build_lexicon(docs.select(text), model, splitter)
-    id_type, id_bytes = ("array<smallint>", 2) if model.size <= 2**15 else ("array<int>", 4)
-    least_count = _least_count_within(lexicon, _ENTRY_BYTES + id_bytes * F.size("ids"), broadcast_bytes)
+    least_count = _least_count_within(lexicon, _ENTRY_BYTES + F.length("code"), broadcast_bytes)
     is_frequent = F.col("count") >= least_count
-    entries = lexicon.where(is_frequent).select("key", F.col("ids").cast(id_type)).toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(_pack(entries["key"], entries["ids"]))
+    entries = lexicon.where(is_frequent).select("key", "code")
+    frequent = docs.sparkSession.sparkContext.broadcast(_pack(*entries.toArrow().columns, id_type))
 
     rare = private_name("rare")
     if least_count > 1:
         docs = _with_rare_words(docs, lexicon.where(~is_frequent), splitter, frequent, rare)
     else:
-        docs = docs.withColumn(rare, F.lit(None).cast("array<struct<key: bigint, ids: array<int>>>"))
+        docs = docs.withColumn(rare, F.lit(None).cast("array<struct<key: bigint, code: binary>>"))
+
+    decode = _decoder(model)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, rare_words: pa.Array) -> pa.Array:
-        chunks = text_chunks(texts)
-        return pa.concat_arrays([_splice(chunk, splitter, frequent.value, rare_words[rows]) for rows, chunk in chunks])
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rare_words in batches:
+            for rows, chunk in text_chunks(texts):
+                joined = _pack(*rare_words[rows].flatten().flatten(), id_type)
+                ids = _splice(chunk, splitter, [frequent.value, joined])
+                restored = [before == after for before, after in zip(chunk, decode(ids))]
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts[rows].is_null())
+                yield pa.StructArray.from_arrays([ids, restored], ["piece_ids", "round_trip"])
 
-    return with_fields(docs, F.struct(F.when(text.isNotNull(), encode(text, rare)).alias("piece_ids"))).drop(rare)
+    return with_fields(docs, encode(text, rare)).drop(rare)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -71,6 +79,17 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     as a space. Null ids give null. Control ids, null elements and ids outside the model spell nothing, and bytes
     that are not UTF-8 become U+FFFD.
     """
+    spell = _decoder(model)
+
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(spell(lists[run]), pa.string()) for run in chunk_ranges(_lengths(lists))])
+
+    ids = F.col("piece_ids").cast("array<int>")
+    return rows.withColumn("decoded", F.when(ids.isNotNull(), decode(ids)))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], list[str]]:
     surfaces, size, prefix = pa.array([*model.surfaces(), b""], pa.binary()), model.size, model.prefix
 
     def spell(lists: pa.Array) -> list[str]:
@@ -79,21 +98,16 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
         joined = pc.binary_join(list_array(parts, running_sums(_lengths(lists))), b"")
         return [text.decode("utf-8", "replace").removeprefix(prefix) for text in joined.to_pylist()]
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(spell(lists[run]), pa.string()) for run in chunk_ranges(_lengths(lists))])
-
-    ids = F.col("piece_ids").cast("array<int>")
-    return rows.withColumn("decoded", F.when(ids.isNotNull(), decode(ids)))
+    return spell
 
 
 def _build_lexicon(texts: DataFrame, model: PieceModel, splitter: WordSplitter) -> DataFrame:
-    """The ``key``, ``count`` and ``ids`` of every distinct word."""
+    """The ``key``, ``count`` and ``code`` of every distinct word."""
     tallies = texts.mapInArrow(lambda batches: _tally(batches, splitter), "key bigint, word string, count bigint")
     # Partitioning by hand keeps Spark from merging partitions that are small only until the lattice multiplies them.
     words = spread(tallies, "key").groupBy("key", "word").agg(F.sum("count").alias("count"))
-    with default_settings(texts.sparkSession, _GROUP_IN_ORDER):
-        return stored(segment_words(words.sortWithinPartitions(*words.columns), model).drop("word"), "lexicon")
+    with default_settings(texts.sparkSession, _GROUP_BY_SORTING):
+        return stored(segment_words(words, model), "lexicon")
 
 
 def _tally(batches: Iterator[pa.RecordBatch], splitter: WordSplitter) -> Iterator[pa.RecordBatch]:
@@ -147,31 +161,33 @@ def _with_rare_words(
     row = private_name("row")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     wanted = keyed.select(row, F.explode(over_texts(missing, "keys array<bigint>")["keys"]).alias("key"))
-    found = wanted.join(rare, "key").groupBy(row).agg(F.collect_set(F.struct("key", "ids")).alias(name))
+    found = wanted.join(rare, "key").groupBy(row).agg(F.collect_set(F.struct("key", "code")).alias(name))
     return keyed.join(found, row, "left").drop(row)
 
 
-def _splice(texts: list[str], splitter: WordSplitter, frequent: Lexicon, rare_words: pa.Array) -> pa.Array:
+def _splice(texts: list[str], splitter: WordSplitter, lexicons: list[Lexicon]) -> pa.Array:
     """Each text's ids, put together from those of its words."""
     _, _, keys, bounds = splitter.split(texts)
     distinct, kinds = np.unique(keys, return_inverse=True)
     starts, lengths, ids = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64), np.empty(0, np.int32)
-    for known, id_bounds, known_ids in (frequent, _pack(*rare_words.flatten().flatten())):
+    for known, id_bounds, known_ids in lexicons:
         places = find(known, distinct)
         listed, places = places >= 0, places[places >= 0]
         lengths[listed] = id_bounds[places + 1] - id_bounds[places]
         starts[listed] = len(ids) + running_sums(lengths[listed])[:-1]
-        ids = np.r_[ids, known_ids[ranges(id_bounds[places], lengths[listed])]]
+        ids = np.r_[ids, known_ids[ranges(id_bounds[places], lengths[listed])].astype(np.int32)]
     if not lengths.all():
         raise RuntimeError("a word is missing from the lexicon: the texts changed between two reads")
     return list_array(ids[ranges(starts[kinds], lengths[kinds])], running_sums(lengths[kinds])[bounds])
 
 
-def _pack(keys: pa.Array | pa.ChunkedArray, ids: pa.Array | pa.ChunkedArray) -> Lexicon:
+def _pack(keys: pa.Array | pa.ChunkedArray, codes: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> Lexicon:
     keys = keys.to_numpy()
     order = np.argsort(keys)
-    ids = ids.take(order)
-    return keys[order], running_sums(_lengths(ids)).astype(np.int32), pc.list_flatten(ids).to_numpy()
+    codes = pa.chunked_array(codes).take(order).combine_chunks()
+    bounds = running_sums(pc.binary_length(codes).to_numpy() // id_type.itemsize).astype(np.int32)
+    joined = pc.binary_join(list_array(codes, [0, len(codes)]), b"")[0]
+    return keys[order], bounds, np.frombuffer(joined.as_buffer(), id_type)
 
 
 def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

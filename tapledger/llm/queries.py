@@ -11,7 +11,7 @@ from tapledger.llm.hamming_search import nearest_codes, sign_code
 from tapledger.llm.language import fit_language_model, identify_languages
 from tapledger.llm.main_text import extract_main_text, fit_content_model
 from tapledger.llm.near_duplicates import near_duplicate_classes
-from tapledger.llm.pieces import decode_pieces, encode_pieces
+from tapledger.llm.pieces import encode_pieces
 from tapledger.llm.secret_scan import BASE_RULES, scan_secrets
 from tapledger.llm.tables import TOXIC_SCORE, corpus_toxicity_model, default_piece_model, is_held_out, read_corpus_table
 from tapledger.llm.toxicity import score_toxicity
@@ -69,10 +69,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
-    model = default_piece_model()
-    coded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
-    restored = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    return coded.select("doc_id", F.array_size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", restored)
+    coded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), default_piece_model())
+    return coded.select("doc_id", F.array_size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_ids_equal_those_of_the_models_own_encoder(spark, model, own_encoder, br
     assert len(coded) == len(rows)
     for row in coded:
         assert row.piece_ids == (None if row.text is None else own_encoder.encode(row.text))
-        assert row.decoded == row.text
+        assert row.decoded == row.text and row.round_trip
 
 
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
@@ -78,6 +78,12 @@ def test_very_long_texts_and_words_come_back_whole(spark, model):
     assert all(row.decoded == row.text for row in decode_pieces(encode_pieces(docs, model), model).collect())
 
 
+def test_the_models_own_sign_for_a_space_is_reported_as_not_restored(spark, tmp_path):
+    small = PieceModel(unigram_model_file(tmp_path / "small.model", {"a": -1, "▁": -1}))
+    row = decode_pieces(encode_pieces(table(spark, [(1, "a▁a")]), small), small).first()
+    assert (row.decoded, row.round_trip) == ("a a", False)
+
+
 def test_decoding_odd_ids(spark, model, own_encoder):
     word = own_encoder.encode("word")
     lists = [None, [], [1, *word, None, -5, 10**6, 2], [own_encoder.piece_to_id("<0xFF>")]]

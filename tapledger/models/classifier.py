@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.plans.lineage import materialize
 
-HASHED_FEATURES = 2**12
+MAX_CATEGORIES = 100_000
 
 # The precision of the normal prior on each coefficient. Unlike a fixed penalty per example, it shrinks
 # rare campaigns towards the average and fades as the data grows.
 PRIOR_PRECISION = 10.0
 
 
-def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> PipelineModel:
+def train_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, path: str, max_categories: int = MAX_CATEGORIES
+) -> PipelineModel:
     """Fit the chance of the boolean ``label`` from numeric and text ``features``, and save it to ``path``.
 
-    Text is hashed, so no vocabulary is built, and unseen or null values can be scored. One featureless
+    All examples enter with their own values, a null number counting 0. Each of a text feature's ``max_categories``
+    most frequent values has its own coefficient; null, unseen and rarer values share one more. One featureless
     example of each class is added, which keeps the fit defined with few, one-sided or no examples.
-    Examples that agree to one decimal enter as one weighted row, so the iterations run over a table that
-    grows far more slowly than the data; numeric features should be on a logarithmic scale.
     """
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     smoothing = examples.sparkSession.range(2, numPartitions=1).toDF("label")
-    kinds = dict(examples.dtypes)
-    coarse = [F.round(name, 1).alias(name) if kinds[name] == "double" else name for name in features]
-    labelled = examples.select(*coarse, F.col(label).cast("bigint").alias("label"))
+    labelled = examples.select(*features, F.col(label).cast("bigint").alias("label"))
     smoothed = labelled.unionByName(smoothing, allowMissingColumns=True)
     training = materialize(smoothed.groupBy(*features, "label").count())
     regression = LogisticRegression(
@@ -43,11 +41,26 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str, p
         tol=1e-4,
         probabilityCol="chances",
     )
-    PipelineModel([hasher, regression.fit(hasher.transform(training))]).save(path)
+    Pipeline(stages=[*_encoders(training, features, max_categories), regression]).fit(training).save(path)
     # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
     return PipelineModel.load(path)
 
 
+def _encoders(training: DataFrame, features: Sequence[str], max_categories: int) -> list:
+    """The stages that turn ``features`` into one vector."""
+    texts = [name for name in features if dict(training.dtypes)[name] == "string"]
+    numbers = [f", zeroifnull({name}) AS {name}Encoded" for name in features if name not in texts]
+    stages = [SQLTransformer(statement=f"SELECT *{''.join(numbers)} FROM __THIS__")]
+    if texts:
+        counts = (training.dropna(subset=name).groupBy(name).agg(F.sum("count").alias("count")) for name in texts)
+        ranked = (values.orderBy(F.desc("count"), name).take(max_categories) for name, values in zip(texts, counts))
+        vocabularies = [[value for value, _ in values] or [""] for values in ranked]
+        indexes = [f"{name}Index" for name in texts]
+        stages.append(StringIndexerModel.from_arrays_of_labels(vocabularies, texts, indexes, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=indexes, outputCols=[f"{name}Encoded" for name in texts], dropLast=False))
+    return [*stages, VectorAssembler(inputCols=[f"{name}Encoded" for name in features], outputCol="features")]
+
+
 def predict(model: PipelineModel, examples: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of each example and the ``probability`` that its label is true."""
     return model.transform(examples).select(*keep, vector_to_array("chances")[1].alias("probability"))

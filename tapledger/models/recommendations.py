@@ -65,8 +65,11 @@ def _candidates(slots: DataFrame, opened: DataFrame, users: DataFrame, campaigns
         .join(prior, "campaignId")
         .select("group", "campaignId", (F.col("peerVotes") + F.col("votes")).alias("votes"))
     )
-    from_peers = slots.join(by_group.withColumn("place", _place_by_votes("group")), ["group", "place"])
-    return from_peers.unionByName(slots.join(prior.withColumn("place", _place_by_votes()), "place"))
+    # All users want the first few places, so neither ranking may be joined by a plain shuffle on the place.
+    seat = F.concat_ws(" ", "place", "group")
+    seats = by_group.withColumn("place", _place_by_votes("group")).select(seat.alias("seat"), "campaignId", "votes")
+    from_peers = Lookup(seats, "seat").join(slots.withColumn("seat", seat)).drop("seat")
+    return from_peers.unionByName(Lookup(prior.withColumn("place", _place_by_votes()), "place").join(slots))
 
 
 def _best_unopened(candidates: DataFrame, opened: DataFrame, users: DataFrame, choices: int) -> DataFrame:

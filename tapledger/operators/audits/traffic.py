@@ -21,6 +21,9 @@ BASELINE_DAYS = 14
 MIN_ACTIVE_BASELINE_DAYS = 7
 ANOMALY_DEVIATIONS = 3
 
+# How many sketches are left after each level of merging.
+_SKETCH_GROUPS = (2**15, 2**10, 2**5, 1)
+
 
 def workload_profile(clicks: DataFrame) -> DataFrame:
     """One row with the figures that cluster sizing rests on, over the events that have a user."""
@@ -88,17 +91,22 @@ def approx_heavy_users(events: DataFrame, share: float = 1 / 500) -> DataFrame:
 
     One pass with a frequent-items sketch, whose counts are off by at most 3.5 / capacity of all events.
     The capacity keeps that under an eighth of the share, and the cut lies midway between the two limits.
+    The sketches of the input partitions are merged in levels, so that no task receives more than a few dozen.
     """
     candidates, capacity = math.ceil(2 / share), math.ceil(28 / share)
-    return (
+    sketches = (
         events.where(not_null("userId"))
-        .agg(
-            F.call_function("approx_top_k", F.col("userId"), F.lit(candidates), F.lit(capacity)).alias("top"),
-            F.count("*").alias("totalEvents"),
-        )
-        .select(F.inline("top").alias("userId", "estimatedEvents"), "totalEvents")
-        .where(F.col("estimatedEvents") >= F.col("totalEvents") * (0.75 * share))
+        .withColumn("group", F.spark_partition_id())
+        .groupBy(F.col("group") % _SKETCH_GROUPS[0])
+        .agg(F.call_function("approx_top_k_accumulate", F.col("userId"), F.lit(capacity)), F.count("*"))
+        .toDF("group", "sketch", "totalEvents")
     )
+    for groups in _SKETCH_GROUPS[1:]:
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(capacity)), F.sum("totalEvents")
+        sketches = sketches.groupBy(F.col("group") % groups).agg(*merged).toDF(*sketches.columns)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
+    heaviest = sketches.select(F.inline(top).alias("userId", "estimatedEvents"), "totalEvents")
+    return heaviest.where(F.col("estimatedEvents") >= F.col("totalEvents") * (0.75 * share))
 
 
 def campaign_traffic_anomalies(clicks: DataFrame) -> DataFrame:

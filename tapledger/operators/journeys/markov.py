@@ -10,8 +10,6 @@ One matrix of expected visits, the inverse of ``I - steps``, therefore serves al
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,26 +17,22 @@ from tapledger.operators.journeys.paths import is_touch
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import stack
 
-MAX_DENSE_STATES = 1_000
-
 # Channel states get a prefix, so that no channel's name can pass for one of the other states.
 _START, _WON, _LOST, _CHANNEL = "start", "won", "lost", "channel:"
 
 _NEGLIGIBLE_CHANCE = 1e-15
 
 
-def markov_channel_attribution(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def markov_channel_attribution(steps: DataFrame) -> DataFrame:
     """Each channel's touches, the share of conversions lost without it, and its share of all such effects.
 
-    Spark reduces the journeys to one count per pair of states. A chain of up to ``max_dense_states`` states
-    is then inverted directly, and a larger one is solved by joins. Both shares are null if nothing converts.
+    The journeys are reduced to one count per pair of states, and the chain is solved by joins. Both shares are
+    null if nothing converts.
     """
     chain = materialize(_transitions(steps))
-    states = chain.select("origin").distinct().count()
-    losses = _losses_by_inversion(chain) if states <= max_dense_states else _losses_by_doubling(chain)
     channels = stack(
         touches=chain.select(F.col("origin").alias("state"), "moves"),
-        effects=losses,
+        effects=_removal_effects(chain),
     ).where(F.col("state").startswith(_CHANNEL))
     return (
         channels.groupBy(F.substr("state", F.lit(len(_CHANNEL) + 1)).alias("channelId"))
@@ -71,26 +65,12 @@ def _transitions(steps: DataFrame) -> DataFrame:
     )
 
 
-def _losses_by_inversion(chain: DataFrame) -> DataFrame:
-    cells = chain.select("origin", "target", "chance").collect()
-    states = sorted({cell.origin for cell in cells} | {_START, _WON, _LOST})
-    index = {name: place for place, name in enumerate(states)}
-    chances = np.zeros((len(states), len(states)))
-    for origin, target, chance in cells:
-        chances[index[origin], index[target]] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-    start, won = index[_START], index[_WON]
-    lost = visits[start] / visits.diagonal() * visits[:, won]
-    effects = (lost / visits[start, won]).clip(0, 1) if chances[:, won].any() else pa.nulls(len(states), pa.float64())
-    return chain.sparkSession.createDataFrame(pa.table({"state": states, "removalEffect": effects}))
-
-
-def _losses_by_doubling(chain: DataFrame) -> DataFrame:
+def _removal_effects(chain: DataFrame) -> DataFrame:
     """Add up the powers of the step matrix, doubling the walk length covered with each pass."""
-    power = arrivals = chain.select("origin", "target", "chance")
-    while not power.where(F.col("chance") > _NEGLIGIBLE_CHANCE).isEmpty():
-        arrivals = _summed(arrivals.unionByName(_product_terms(power, arrivals)))
-        power = _summed(_product_terms(power, power))
+    # "chance" is that of all walks up to the length covered, and "longest" that of the walks of just that length.
+    arrivals = chain.select("origin", "target", "chance", F.col("chance").alias("longest"))
+    while not arrivals.where(F.col("longest") > _NEGLIGIBLE_CHANCE).isEmpty():
+        arrivals = _doubled(arrivals)
 
     origin, target = F.col("origin"), F.col("target")
     winning = arrivals.where((origin == _START) & (target == _WON)).agg(F.sum("chance")).first()[0]
@@ -103,10 +83,11 @@ def _losses_by_doubling(chain: DataFrame) -> DataFrame:
     return terms.groupBy("state").agg((lost / F.lit(winning)).alias("removalEffect"))
 
 
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return pairs.select("origin", "target", (F.col("first") * F.col("second")).alias("chance"))
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("origin", "target").agg(F.sum("chance").alias("chance")))
+def _doubled(arrivals: DataFrame) -> DataFrame:
+    """Add the walks that consist of a longest one followed by any other."""
+    measures = ("chance", "longest")
+    leads = arrivals.where(F.col("longest") > 0).drop("chance").toDF("origin", "via", "lead")
+    pairs = leads.join(arrivals.withColumnRenamed("origin", "via"), "via")
+    longer = pairs.select("origin", "target", *((F.col("lead") * F.col(name)).alias(name) for name in measures))
+    totals = (F.sum(name).alias(name) for name in measures)
+    return materialize(arrivals.unionByName(longer).groupBy("origin", "target").agg(*totals))

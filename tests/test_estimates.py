@@ -144,12 +144,8 @@ def chance_of_winning(moves: Counter, removed: tuple | None = None) -> float:
     return won
 
 
-@pytest.mark.parametrize(
-    ("data_dir", "max_dense_states"),
-    [("messy_data", 1000), ("messy_data", 0), ("small_data", 1000)],
-    indirect=["data_dir"],
-)
-def test_removal_effects_match_removing_each_channel_in_turn(spark, data_dir, max_dense_states):
+@pytest.mark.parametrize("data_dir", ["messy_data", "small_data"], indirect=True)
+def test_removal_effects_match_removing_each_channel_in_turn(spark, data_dir):
     moves, touches = Counter(), Counter()
     for journey in defined_rows("purchase_journeys", data_dir):
         if journey["channels"]:
@@ -158,15 +154,14 @@ def test_removal_effects_match_removing_each_channel_in_turn(spark, data_dir, ma
             touches.update(journey["channels"])
     effects = {channel: 1 - chance_of_winning(moves, (channel,)) / chance_of_winning(moves) for channel in touches}
     assert_rows(
-        markov_channel_attribution(journeys.journey_steps(spark, data_dir), max_dense_states),
+        markov_channel_attribution(journeys.journey_steps(spark, data_dir)),
         [(channel, touches[channel], effect, effect / sum(effects.values())) for channel, effect in effects.items()],
     )
 
 
-@pytest.mark.parametrize("max_dense_states", [1000, 0])
-def test_removal_effects_are_null_when_nothing_converts(spark, max_dense_states):
+def test_removal_effects_are_null_when_nothing_converts(spark):
     steps = journey_steps(prepare_clicks(events_table(spark, story("P0 O1"))))
-    assert_rows(markov_channel_attribution(steps, max_dense_states), [("channel O1", 1, None, None)])
+    assert_rows(markov_channel_attribution(steps), [("channel O1", 1, None, None)])
 
 
 def test_overlap_counts_a_basket_of_several_stripes_once_per_pair(spark):

@@ -9,7 +9,7 @@ from tapledger.jobs.marketing_report import REPORT_FORMS, run_marketing_report
 from tapledger.operators.attribution.projection import POLICIES
 from tapledger.operators.reports.campaigns import TOP_RATE
 from tapledger.session import build_session
-from tapledger.sources.csv_reports import SAVE_MODES
+from tapledger.sources.csv_reports import QUOTINGS, SAVE_MODES
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,6 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--output-top-campaign-path", dest="campaigns_path", required=True, help="campaign report folder")
     option("--output-top-channel-path", dest="channels_path", required=True, help="channel report folder")
     option("--output-save-mode", dest="save_mode", type=str.lower, choices=SAVE_MODES, default="overwrite")
+    option("--quoting", choices=QUOTINGS, default="backslash", help="how a quote within an id is written")
     option("--policy", choices=POLICIES, default="interval", help="how purchases are credited to sessions")
     option("--report-form", dest="form", choices=REPORT_FORMS, default="dataframe")
     option("--max-rate", type=int, default=TOP_RATE, help="worst rank in the campaign report")

@@ -1,22 +1,36 @@
 """Exact money arithmetic.
 
 Costs arrive as doubles, and a sum of doubles depends on the order of its terms, which would split ties
-in a ranking at random. Costs are therefore summed as decimals ("amounts") and turn into doubles
-("revenue") only on the way out.
+in a ranking at random. Costs are therefore summed as "amounts" and turn into doubles ("revenue") only on
+the way out.
+
+An amount is a struct. Its ``exact`` part is a decimal. A cost of ``VAST_COST`` or more, which only a faulty
+feed sends, could overflow that decimal, and is added up in the double ``vast`` instead. An amount with neither
+part, like a null one, stands for no cost at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.window import WindowSpec
 
-AMOUNT = DecimalType(38, 6)
+from tapledger.schemas import layout
+
+EXACT = DecimalType(38, 6)
+AMOUNT = layout(exact=EXACT, vast=DoubleType())
+VAST_COST = 1e18
 
 
 def amount(cost: str = "billingCost") -> Column:
-    """The cost rounded half up to six decimals. Null, NaN and infinite costs give null."""
-    return F.when(F.abs(cost) < float("inf"), F.col(cost).cast(AMOUNT))
+    """The cost rounded half up to six decimals. Null, NaN and infinite costs count as none."""
+    size = F.abs(cost)
+    exact = F.when(size < VAST_COST, F.col(cost).cast(EXACT))
+    vast = F.when((size >= VAST_COST) & (size < float("inf")), F.col(cost))
+    return F.struct(exact.alias("exact"), vast.alias("vast"))
 
 
 def confirmed_amount() -> Column:
@@ -24,11 +38,41 @@ def confirmed_amount() -> Column:
     return F.when(F.col("isConfirmed"), amount())
 
 
-def revenue_or_zero(total: Column | str) -> Column:
-    """A total of amounts as a double, 0 if there was nothing to add up."""
-    return F.zeroifnull(total).cast("double")
+def total(amounts: Column | str = "amount", over: WindowSpec | None = None) -> Column:
+    """The sum of amounts in a group, or ``over`` a window."""
+    return _each_part(amounts, lambda part: F.sum(part) if over is None else F.sum(part).over(over))
+
+
+def times(value: Column | str, count: Column) -> Column:
+    """An amount taken a whole number of times."""
+    return _each_part(value, lambda part: part * count)
+
+
+def revenue(value: Column | str = "amount") -> Column:
+    """An amount as a double; null if it stands for no cost."""
+    exact, vast = _parts(value)
+    return F.coalesce(exact.cast("double") + F.zeroifnull(vast), vast)
+
+
+def revenue_or_zero(value: Column | str = "amount") -> Column:
+    """An amount as a double, 0 if there was nothing to add up."""
+    return F.zeroifnull(revenue(value))
 
 
 def revenue_difference(minuend: Column | str, subtrahend: Column | str) -> Column:
-    """The exact difference of two totals as a double, a null counting 0."""
-    return (F.zeroifnull(minuend) - F.zeroifnull(subtrahend)).cast("double")
+    """The exact difference of two amounts as a double, no cost counting 0."""
+    exact, vast = (F.zeroifnull(a) - F.zeroifnull(b) for a, b in zip(_parts(minuend), _parts(subtrahend)))
+    return exact.cast("double") + vast
+
+
+def size_order(value: Column | str = "amount") -> tuple[Column, Column]:
+    """Sort keys for amounts. The second tells apart those that round to one double."""
+    return revenue(value), F.zeroifnull(_parts(value)[0])
+
+
+def _parts(value: Column | str) -> list[Column]:
+    return [(F.col(value) if isinstance(value, str) else value)[name] for name in AMOUNT.names]
+
+
+def _each_part(value: Column | str, change: Callable[[Column], Column]) -> Column:
+    return F.struct(*(change(part).alias(name) for name, part in zip(AMOUNT.names, _parts(value))))

@@ -2,61 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tapledger.functions.filters import is_one_of
-from tapledger.functions.money import confirmed_amount, revenue_or_zero
+from tapledger.functions.money import confirmed_amount, revenue_or_zero, total
 from tapledger.functions.times import utc_date
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import PROJECTION, conform, layout
-from tapledger.sources import filesystem
-from tapledger.sources.parquet import read_table, replace_partitions
+from tapledger.sources.daily_table import DailyTable
 
 _DATED_PROJECTION = layout(PROJECTION, purchaseDate=DateType())
 
-WITHDRAWN = "_WITHDRAWN"
-
 
 class DailyProjection:
-    """A Parquet table of the projection rows that have a ``purchaseTime``, partitioned by its UTC day.
-
-    A day that loses all its rows is not deleted. Its folder gets a ``WITHDRAWN`` marker, which takes it out of
-    the table until the day is written again. Read the table through ``rows``, which honours the markers.
-    """
+    """A stored table of the projection rows that have a ``purchaseTime``, laid out by its UTC day."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        self.table = DailyTable(spark, path, _DATED_PROJECTION, "purchaseDate")
 
     def publish(self, projection: DataFrame) -> None:
         """Write the days that ``projection`` covers."""
-        replace_partitions(_dated(projection), self._path, "purchaseDate")
+        self.table.replace(_dated(projection))
 
     def rows(self) -> DataFrame:
-        """The stored rows of all days that are not withdrawn."""
-        folders = filesystem.folders_with(self._spark, self._path, WITHDRAWN)
-        withdrawn = [date.fromisoformat(name.removeprefix("purchaseDate=")) for name in folders]
-        return read_table(self._spark, self._path, _DATED_PROJECTION).where(~is_one_of("purchaseDate", withdrawn))
+        """The stored rows."""
+        return self.table.rows()
 
     def backfill(self, projection: DataFrame) -> DataFrame:
         """Make the table equal to ``projection``, leaving the files of days that already agree untouched.
 
-        Returns one row per day of either version: its rows before and after, whether it was rewritten, and
-        its confirmed revenue as now stored.
+        Changed days are replaced and emptied ones removed in one step. Returns one row per day of either version:
+        its rows before and after, whether it was rewritten, and its confirmed revenue as now stored.
         """
         final = materialize(_dated(projection))
         days = materialize(_compare_days(self.rows(), final))
-        changed = dict(days.where("rewritten").select("purchaseDate", "hasRows").collect())
-        if any(changed.values()):
-            replace_partitions(final.where(is_one_of("purchaseDate", changed)), self._path, "purchaseDate")
-        for day, has_rows in changed.items():
-            if not has_rows:
-                filesystem.touch(self._spark, f"{self._path}/purchaseDate={day}/{WITHDRAWN}")
+        if changed := self.table.days_of(days.where("rewritten")):
+            self.table.replace(final.where(F.col("purchaseDate").cast("string").isin(changed)), changed)
         return (
             stack(compared=days, stored=self.rows())
             .groupBy("purchaseDate")
@@ -64,7 +47,7 @@ class DailyProjection:
                 F.max("publishedRows").alias("publishedRows"),
                 F.count_if(F.col(SOURCE) == "stored").alias("finalRows"),
                 F.max("rewritten").alias("rewritten"),
-                revenue_or_zero(F.sum(confirmed_amount())).alias("finalRevenue"),
+                revenue_or_zero(total(confirmed_amount())).alias("finalRevenue"),
             )
         )
 
@@ -83,7 +66,6 @@ def _compare_days(published: DataFrame, final: DataFrame) -> DataFrame:
         .groupBy("purchaseDate")
         .agg(
             F.sum("published").alias("publishedRows"),
-            F.bool_or(F.col("final") > 0).alias("hasRows"),
             F.bool_or(F.col("published") != F.col("final")).alias("rewritten"),
         )
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from tapledger.functions.filters import is_one_of
 from tapledger.functions.times import utc_date
 from tapledger.schemas import DELIVERED_EVENTS, EVENTS, conform, layout
-from tapledger.sources.parquet import read_table, replace_partitions
+from tapledger.sources.daily_table import DailyTable
 
 STORED_EVENTS = layout(EVENTS, firstReceived=TimestampType(), lastReceived=TimestampType(), eventDate=DateType())
 
@@ -18,14 +17,13 @@ class EventTable:
     """A Parquet table partitioned by ``eventDate`` that holds each distinct event once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        self.table = DailyTable(spark, path, STORED_EVENTS, "eventDate")
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge delivered events into the days they belong to; merging them again changes nothing.
 
         Only those days are read and rewritten, and each comes out as a few well-sized files, so small files
-        never pile up.
+        never pile up. A merge that stops at any point leaves the table as it was.
         """
         arrivals = conform(delivery, DELIVERED_EVENTS).select(
             *EVENTS.names,
@@ -33,13 +31,12 @@ class EventTable:
             F.col("receivedAt").alias("lastReceived"),
             utc_date("eventTime").alias("eventDate"),
         )
-        days = [row.eventDate for row in arrivals.select("eventDate").distinct().collect()]
-        stored = self.events().where(is_one_of("eventDate", days))
-        replace_partitions(_one_row_per_event(stored.unionByName(arrivals)), self._path, "eventDate")
+        stored = self.table.rows(self.table.days_of(arrivals))
+        self.table.replace(_one_row_per_event(stored.unionByName(arrivals)))
 
     def events(self) -> DataFrame:
         """The stored events, each with the first and the last time that it was received."""
-        return read_table(self._spark, self._path, STORED_EVENTS)
+        return self.table.rows()
 
 
 def _one_row_per_event(arrivals: DataFrame) -> DataFrame:

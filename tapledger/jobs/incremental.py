@@ -1,29 +1,32 @@
 """The purchase projection under the interval policy, kept current over many small batches.
 
 No row is too late. A late boundary can renumber all of a user's later frames, so a batch reworks each user
-whom it touches, but only from the last boundary before that user's earliest new event. A shared account
-that is in every batch thus has its recent past reworked and not its whole history.
+whom it touches, but only from the last boundary before that user's earliest new event. For events that arrive
+in order, all that this takes is kept in the small table ``tails``. Only for a user with a late event is the
+history read, and then only that user's partition of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import StringType
 
 from tapledger.functions.attributes import is_boundary
 from tapledger.functions.filters import not_null
-from tapledger.operators.attribution.interval import interval_events, purchases_in_frames
+from tapledger.operators.attribution.interval import attribute_by_interval, interval_events
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.plans.joins import Lookup
+from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_CLOSE, BARE_CLICKS, CREDIT, PROJECTION, PURCHASES, conform, layout
-from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, expand, inserted, net, withdrawn
+from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, Table, expand, inserted, net, withdrawn
 
 PROJECTION_TABLES = {
-    "events": BARE_CLICKS,
-    "ledger": PURCHASES,
-    "attributions": layout(CREDIT, userId=StringType(), startTime=TimestampType(), purchaseId=StringType()),
-    "projection": PROJECTION,
+    "events": Table(BARE_CLICKS, "userId"),
+    "tails": Table(BARE_CLICKS, "userId"),
+    "ledger": Table(PURCHASES, "purchaseId"),
+    "attributions": Table(layout(CREDIT, purchaseId=StringType()), "purchaseId"),
+    "projection": Table(PROJECTION),
 }
 
 
@@ -42,6 +45,10 @@ class IncrementalProjection:
             with self._log.batch(batch_id) as batch:
                 write_projection_changes(self._log, batch, events, purchases)
 
+    def compact(self) -> None:
+        """Merge the small files that batches have left. Run this between batches now and then."""
+        self._log.snapshot()
+
     def projection(self) -> DataFrame:
         """The projection of all rows in finished batches."""
         return self._log.rows("projection")
@@ -51,56 +58,51 @@ def write_projection_changes(log: ChangeLog, batch: Batch, events: DataFrame, pu
     """Write one batch to the ``PROJECTION_TABLES`` of ``log``, and return its changes to the projection."""
     new_events = batch.write("events", inserted(interval_events(prepare_clicks(events))))
     new_ledger = batch.write("ledger", inserted(conform(purchases, PURCHASES)))
-    new_credits = batch.write("attributions", _attribution_changes(log, new_events))
-    whole_ledger = log.changes("ledger").unionByName(new_ledger)
-    changes = _joined(whole_ledger, new_credits).unionByName(_joined(new_ledger, log.changes("attributions")))
-    return batch.write("projection", net(changes))
-
-
-def _attribution_changes(log: ChangeLog, new_events: DataFrame) -> DataFrame:
-    """What the frames from each touched user's anchor onward hold now, less what they held before."""
-    history = log.changes("events")
-    anchors = Lookup(_anchors(history, new_events), "userId")
-
-    def from_anchor(changes: DataFrame, time: str) -> DataFrame:
-        reworked = F.col("anchor").isNull() | (F.col(time) >= F.col("anchor"))
-        return anchors.join(changes).where(reworked).select(*changes.columns)
-
-    # Boundaries before the anchor matter only through their number being odd or even. One close without a
-    # time, which sorts first, stands in for an odd number of them.
-    stand_ins = anchors.table.where("oddBefore").select("userId", F.lit(APP_CLOSE).alias("eventType"))
-    recent = expand(from_anchor(history, "eventTime").unionByName(new_events))
-    now = purchases_in_frames(
-        recent.unionByName(stand_ins, allowMissingColumns=True), sized_by=history.unionByName(new_events)
-    )
-    before = from_anchor(log.changes("attributions"), "startTime")
-    return net(inserted(now.drop("eventTime").where(not_null("purchaseId"))).unionByName(withdrawn(before)))
-
-
-def _anchors(history: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Each touched user's ``anchor``, the time of their last stored boundary before all of their new events.
-
-    Frames that start before the anchor end by it and cannot change. A null anchor means the whole history,
-    which an odd number of boundaries without a time renumbers. ``oddBefore`` tells whether an odd number of
-    boundaries precede the anchor.
-    """
+    new_credits = batch.write("attributions", _rework_users(log, batch, new_events))
+    ledger = log.changes("ledger", new_credits.select("purchaseId")).unionByName(new_ledger)
+    old_credits = log.changes("attributions", new_ledger.select("purchaseId"))
+    return batch.write("projection", net(_joined(ledger, new_credits).unionByName(_joined(new_ledger, old_credits))))
+
+
+def _rework_users(log: ChangeLog, batch: Batch, new_events: DataFrame) -> DataFrame:
+    """Store the touched users' new tails, and return how their attributions change."""
+    # An odd number of boundaries without a time renumbers the whole history, which a null stands for.
     keeps_parity = F.count_if(F.isnull("eventTime")) % 2 == 0
-    since = F.when(keeps_parity, F.min("eventTime")).alias("since")
-    touched = Lookup(new_events.groupBy("userId").agg(since), "userId")
-    instants = (
-        touched.join(history.where(is_boundary()))
-        .where(not_null("since") & (F.isnull("eventTime") | (F.col("eventTime") < F.col("since"))))
-        .groupBy("userId", "eventTime")
-        .agg(F.sum(WEIGHT).alias("boundaries"))
-    )
-    before_anchor = F.sum("boundaries") - F.max_by("boundaries", "eventTime")
-    return (
-        instants.unionByName(touched.table.select("userId"), allowMissingColumns=True)
-        .groupBy("userId")
-        .agg(F.max("eventTime").alias("anchor"), (before_anchor % 2 == 1).alias("oddBefore"))
-    )
+    touched = new_events.groupBy("userId").agg(F.when(keeps_parity, F.min("eventTime")).alias("since"))
+    tails = materialize(net(log.changes("tails", new_events.select("userId"))))
+    reached = tails.groupBy("userId").agg(F.max(F.when(is_boundary(), F.col("eventTime"))).alias("reached"))
+    is_late = not_null("reached") & (F.isnull("since") | (F.col("since") <= F.col("reached")))
+    late = Lookup(touched.join(reached, "userId").where(is_late).drop("reached"), "userId")
+
+    before = tails
+    if not late.is_empty:
+        history = materialize(late.join(log.changes("events", late.table.select("userId"))))
+        is_earlier = not_null("since") & (F.isnull("eventTime") | (F.col("eventTime") < F.col("since")))
+        before = materialize(tails.join(late.table, "userId", "anti").unionByName(_shortened(history, is_earlier)))
+    after = before.unionByName(new_events)
+    batch.write("tails", net(_shortened(after, F.lit(True)).unionByName(withdrawn(tails))))
+    return net(_credits(after).unionByName(withdrawn(_credits(before))))
+
+
+def _shortened(history: DataFrame, is_settled: Column) -> DataFrame:
+    """Each user's events from the instant of their last settled boundary on, numbered as in the whole history.
+
+    Frames that start earlier end by then and cannot change. Their boundaries matter only through their number
+    being odd or even, so one close without a time, which sorts first, stands in for an odd number of them.
+    """
+    instants = history.where(is_boundary() & is_settled).groupBy("userId", "eventTime").agg(F.sum(WEIGHT).alias("n"))
+    is_odd = (F.sum("n") - F.max_by("n", "eventTime")) % 2 == 1
+    anchors = Lookup(instants.groupBy("userId").agg(F.max("eventTime").alias("anchor"), is_odd.alias("odd")), "userId")
+    recent = anchors.join(history, "left").where(F.isnull("anchor") | (F.col("eventTime") >= F.col("anchor")))
+    stand_ins = inserted(anchors.table.where("odd").select("userId", F.lit(APP_CLOSE).alias("eventType")))
+    return recent.select(*BARE_CLICKS.names, WEIGHT).unionByName(stand_ins, allowMissingColumns=True)
+
+
+def _credits(events: DataFrame) -> DataFrame:
+    attributions = attribute_by_interval(expand(events)).where(not_null("purchaseId"))
+    return inserted(attributions.select(*CREDIT.names, "purchaseId"))
 
 
 def _joined(ledger: DataFrame, credits: DataFrame) -> DataFrame:
-    pairs = ledger.withColumnRenamed(WEIGHT, "copies").join(credits, "purchaseId")
+    pairs = net(ledger).withColumnRenamed(WEIGHT, "copies").join(net(credits), "purchaseId")
     return pairs.select(*PROJECTION.names, (F.col("copies") * F.col(WEIGHT)).alias(WEIGHT))

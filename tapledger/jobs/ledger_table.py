@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapledger.operators.ledger.versions import corrections, live_purchases, newest_versions, starting_rows
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import PURCHASE_UPDATES
-from tapledger.sources.change_log import Batch, ChangeLog
+from tapledger.sources.change_log import Batch, ChangeLog, Table
 
-LEDGER_TABLES = {"versions": PURCHASE_UPDATES}
+LEDGER_TABLES = {"versions": Table(PURCHASE_UPDATES, "purchaseId")}
 
 
 class LedgerTable:
@@ -33,7 +33,7 @@ class LedgerTable:
             write_ledger_changes(self._log, batch, corrections(updates))
 
     def compact(self) -> None:
-        """Rewrite the ledger as one folder with one row per id, as also happens by itself now and then."""
+        """Merge the small files that batches have left. Run this between merges now and then."""
         self._log.snapshot()
 
     def purchases(self) -> DataFrame:

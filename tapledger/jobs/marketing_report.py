@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -23,25 +21,13 @@ from tapledger.operators.reports.campaigns import TOP_RATE, top_campaigns
 from tapledger.operators.reports.channels import top_channels
 from tapledger.operators.reports.statements import top_campaigns_sql, top_channels_sql
 from tapledger.plans.lineage import materialize, work_folder
+from tapledger.schemas import CREDIT, quoted
 from tapledger.sources import filesystem
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, PURCHASES_FEED, read_records, sort_out
 from tapledger.sources.csv_reports import check_target, read_report, write_report
 
-
-@dataclass(frozen=True)
-class ReportForm:
-    """One way to compute both reports, and the kind of projection that it starts from."""
-
-    project: Callable[[DataFrame, DataFrame], DataFrame]
-    campaigns: Callable[[DataFrame, int], DataFrame]
-    channels: Callable[[DataFrame], DataFrame]
-
-
-# The forms give the same values; the SQL one puts the rank in the first column.
-REPORT_FORMS = {
-    "dataframe": ReportForm(folded_projection, top_campaigns, top_channels),
-    "sql": ReportForm(purchase_projection, top_campaigns_sql, top_channels_sql),
-}
+# The campaign and the channel report in each form. Both give the same values; the SQL one puts the rank first.
+REPORT_FORMS = {"dataframe": (top_campaigns, top_channels), "sql": (top_campaigns_sql, top_channels_sql)}
 
 
 class Reports(NamedTuple):
@@ -59,15 +45,18 @@ def build_projection(
     *,
     load_path: str | None = None,
     same_header: bool = False,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """The purchase projection of two CSV files or folders under an attribution policy.
 
     Each feed is parsed once, into a folder below the new ``load_path`` (by default a work folder on shared
-    storage), where its rejected records stay for inspection. ``same_header`` is as in ``read_records``.
+    storage), where its rejected records stay for inspection. ``same_header`` is as in ``read_records``. With
+    ``keep_extra``, whatever further columns the ledger files have are carried along as text, in header order.
     """
     attribute = attribution_policy(policy)
-    clicks, purchases = _load_inputs(spark, clickstream_path, purchases_path, load_path, same_header)
-    return purchase_projection(purchases, attribute(clicks))
+    clicks, purchases = _load_inputs(spark, clickstream_path, purchases_path, load_path, same_header, keep_extra)
+    projection = purchase_projection(purchases, attribute(clicks), keep_extra=keep_extra)
+    return projection.select(*map(quoted, purchases.columns), *CREDIT.names)
 
 
 def run_marketing_report(
@@ -81,31 +70,30 @@ def run_marketing_report(
     policy: str | Policy = "interval",
     form: str = "dataframe",
     max_rate: int = TOP_RATE,
+    quoting: str = "backslash",
     load_path: str | None = None,
     same_header: bool = False,
 ) -> Reports:
     """Write the top campaigns and each campaign's top channel as CSV folders, from one projection.
 
     All arguments, input paths and headers are checked before anything is written. Inputs are loaded as in
-    ``build_projection``.
+    ``build_projection``. ``quoting`` says how a quote within an id is written: after a backslash, or ``doubled``.
     """
     attribute = attribution_policy(policy)
     if form not in REPORT_FORMS:
         raise ValueError(f"unknown report form {form!r}; choose from {', '.join(REPORT_FORMS)}")
-    reports = REPORT_FORMS[form]
+    campaign_report, channel_report = REPORT_FORMS[form]
     outputs = [campaigns_path, channels_path]
     for path in outputs:
-        check_target(spark, path, save_mode)
+        check_target(spark, path, save_mode, quoting)
     _check_apart(spark, [clickstream_path, purchases_path], [*outputs, load_path] if load_path else outputs)
 
     clicks, purchases = _load_inputs(spark, clickstream_path, purchases_path, load_path, same_header)
-    projection = materialize(reports.project(purchases, attribute(clicks)))
-    campaigns, channels = reports.campaigns(projection, max_rate), reports.channels(projection)
-    write_report(campaigns, campaigns_path, save_mode)
-    write_report(channels, channels_path, save_mode)
-    return Reports(
-        read_report(spark, campaigns_path, campaigns.schema), read_report(spark, channels_path, channels.schema)
-    )
+    projection = materialize(folded_projection(purchases, attribute(clicks)))
+    reports = dict(zip(outputs, (campaign_report(projection, max_rate), channel_report(projection))))
+    for path, report in reports.items():
+        write_report(report, path, save_mode, quoting)
+    return Reports(*(read_report(spark, path, report.schema, quoting) for path, report in reports.items()))
 
 
 def _check_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
@@ -116,12 +104,18 @@ def _check_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) ->
 
 
 def _load_inputs(
-    spark: SparkSession, clickstream_path: str, purchases_path: str, load_path: str | None, same_header: bool
+    spark: SparkSession,
+    clickstream_path: str,
+    purchases_path: str,
+    load_path: str | None,
+    same_header: bool,
+    keep_extra: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse both feeds once and store what attribution needs of them, along with the rejected records."""
+    feeds = (clickstream_path, CLICKSTREAM_FEED, False), (purchases_path, PURCHASES_FEED, keep_extra)
     events, ledger = (
-        sort_out(read_records(spark, path, feed, same_header=same_header), feed)
-        for path, feed in ((clickstream_path, CLICKSTREAM_FEED), (purchases_path, PURCHASES_FEED))
+        sort_out(read_records(spark, path, feed, same_header=same_header, keep_extra=extra), feed)
+        for path, feed, extra in feeds
     )
     needed = events.where(is_attribution_event() | F.isnotnull("rejection"))
     clicks = prepare_clicks(needed, keep_extra=True).drop("attributes")

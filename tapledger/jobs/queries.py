@@ -18,15 +18,19 @@ from tapledger.jobs.incremental import IncrementalProjection
 from tapledger.jobs.ledger_table import LedgerTable
 from tapledger.jobs.marketing_report import build_projection, run_marketing_report
 from tapledger.jobs.report_runs import ReportArchive
+from tapledger.jobs.retention import RetainedTables
 from tapledger.jobs.sampling import sample_sizes, write_user_sample
 from tapledger.operators.attribution.projection import purchase_projection
+from tapledger.operators.attribution.queries import folded_projection
 from tapledger.operators.attribution.sequence import attribute_by_sequence
 from tapledger.operators.events.prepare import prepare_clicks
-from tapledger.operators.reports.combined import stack_reports
+from tapledger.operators.reports.campaigns import top_campaigns
+from tapledger.operators.reports.channels import top_channels
+from tapledger.operators.reports.combined import BOTH_REPORTS, stack_reports
 from tapledger.operators.reports.queries import channel_engagement
 from tapledger.plans.lineage import materialize, work_folder
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, PURCHASES_FEED, Feed
-from tapledger.sources.csv_reports import read_report, write_report
+from tapledger.sources.csv_reports import QUOTINGS, read_report, read_report_as_written, write_report
 from tapledger.sources.replay import delivery_ranges, restore_csv_files
 from tapledger.sources.tables import (
     read_archived_lines,
@@ -36,12 +40,13 @@ from tapledger.sources.tables import (
 )
 
 FIRST_RUN_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
+RETENTION_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 PUBLICATION_CUTOFF = datetime(2025, 5, 5, tzinfo=UTC)
 
 
 def _csv_folder(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     lines = read_archived_lines(spark, data_dir, feed.name)
-    return restore_csv_files(lines, feed, work_folder(spark, f"{feed.name}-csv"))
+    return restore_csv_files(lines, feed.header, work_folder(spark, f"{feed.name}-csv"))
 
 
 def _csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
@@ -115,6 +120,26 @@ def report_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(republish, ("overwrite", "append", "ignore", "error")))
 
 
+def report_csv_quoting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports as published under each quoting: the ids that they read back as, and as they stand in the files."""
+    projection = materialize(folded_projection(spark, data_dir))
+
+    def publish(report: DataFrame, quoting: str) -> DataFrame:
+        folder = work_folder(spark, f"report-{quoting}")
+        write_report(report, folder, quoting=quoting)
+        held = read_report_as_written(spark, folder, report.schema, quoting)
+        ids = (name for name in ("campaign", "channel") if f"{name}Id" in report.columns)
+        texts = (F.col(f"written.{name}Id").alias(f"{name}Text") for name in ids)
+        return held.select(F.lit(quoting).alias("quoting"), *report.columns, *texts)
+
+    campaigns, channels = (
+        reduce(DataFrame.union, (publish(report(projection), quoting) for quoting in QUOTINGS))
+        for report in (top_campaigns, top_channels)
+    )
+    texts = ("campaignText", "channelText")
+    return stack_reports(campaigns, channels, "quoting", *texts).select("quoting", *BOTH_REPORTS.names, *texts)
+
+
 def report_job_restart(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF) -> DataFrame:
     """A recovery drill for the report archive, which must end up as after two undisturbed runs.
 
@@ -181,3 +206,11 @@ def user_history_sample(spark: SparkSession, data_dir: str, share: float = 0.1,
     """Write a repeatable share of the users with all their events and ledger rows, and count both per user."""
     events, purchases = read_clickstream(spark, data_dir), read_purchases(spark, data_dir)
     return sample_sizes(write_user_sample(events, purchases, work_folder(spark, "user-sample"), share, seed))
+
+
+def dormant_user_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Publish the tables without the users last heard of before ``cutoff``, and report what is archived and left."""
+    events, purchases = read_clickstream(spark, data_dir), read_purchases(spark, data_dir)
+    tables = RetainedTables(work_folder(spark, "retained"), events, purchases)
+    tables.erase_dormant(cutoff)
+    return tables.figures()

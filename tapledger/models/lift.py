@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
-from tapledger.functions.money import confirmed_amount, revenue_or_zero
+from tapledger.functions.money import confirmed_amount, revenue_or_zero, total
 from tapledger.functions.ordering import first_per_group, nulls_last
 from tapledger.operators.ledger.versions import starting_rows
 from tapledger.plans.lineage import materialize
@@ -80,14 +80,14 @@ def _study_users(clicks: DataFrame, purchases: DataFrame, start: datetime, end:
     during, is_open = F.col("eventTime") >= start, F.col(SOURCE) == "opens"
     stratum = F.struct(
         _magnitude(F.count_if(is_open & ~during), 3).alias("opensBefore"),
-        _magnitude(revenue_or_zero(F.sum(F.when(~during, F.col("amount")))), 4).alias("spendBefore"),
+        _magnitude(revenue_or_zero(total(F.when(~during, F.col("amount")))), 4).alias("spendBefore"),
         _magnitude(F.count_if(is_open & during), 1.25).alias("opensDuring"),
     )
     return (
         activity.groupBy("userId")
         .agg(
             stratum.alias("stratum"),
-            revenue_or_zero(F.sum(F.when(during, F.col("amount")))).alias("spend"),
+            revenue_or_zero(total(F.when(during, F.col("amount")))).alias("spend"),
             F.collect_set(F.when(during, F.col("campaignId"))).alias("campaigns"),
         )
         .where(F.col("stratum.opensDuring") > 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import is_boundary, is_type
 from tapledger.operators.events.prepare import attribution_events
 from tapledger.operators.sessions.frames import interleaved_order
+from tapledger.plans.joins import pair_join
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import LastSeen, RunningCount, Total
 from tapledger.plans.scans import Scan, by_key
@@ -19,28 +20,23 @@ def attribute_by_interval(clicks: DataFrame) -> DataFrame:
 
     Returns ``userId``, ``eventTime`` and ``purchaseId`` of the event, and ``sessionId``, ``campaignId``
     and ``channelId`` of the frame. A frame without a user, an id, a start or an end contains nothing.
-    """
-    return purchases_in_frames(clicks, sized_by=clicks).drop("startTime")
-
-
-def interval_events(clicks: DataFrame) -> DataFrame:
-    """The events that can affect the policy. A boundary without a time does, by shifting the numbering."""
-    return attribution_events(clicks).where(F.isnotnull("userId") & (is_boundary() | F.isnotnull("eventTime")))
-
-
-def purchases_in_frames(clicks: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """``attribute_by_interval`` with each frame's ``startTime``. Hot users are looked up in ``sized_by``.
 
     A range join would compare each of a user's purchases with each of their frames. Frames never overlap,
     though, they only touch. So a purchase lies in the one frame that is open as its instant begins, which
     a scan finds, and in the frames that start at that very instant, which an equi-join finds.
     """
-    marked = materialize(by_key(interval_events(clicks), "userId", _mark_open_frames, sized_by=sized_by))
+    marked = materialize(by_key(interval_events(clicks), "userId", _mark_open_frames, sized_by=clicks))
     purchases = marked.where("isPurchase")
     starting = marked.where(~F.col("isPurchase")).select("userId", "eventTime", "frame")
     already_open = purchases.where(F.col("frame").isNotNull())
-    just_opened = purchases.drop("frame").join(starting, ["userId", "eventTime"])
-    return already_open.unionByName(just_opened).select("userId", "eventTime", "purchaseId", "frame.*")
+    just_opened = pair_join(starting, purchases.drop("frame"), ["userId", "eventTime"])
+    credited = already_open.unionByName(just_opened)
+    return credited.select("userId", "eventTime", "purchaseId", "frame.*").drop("startTime")
+
+
+def interval_events(clicks: DataFrame) -> DataFrame:
+    """The events that can affect the policy. A boundary without a time does, by shifting the numbering."""
+    return attribution_events(clicks).where(F.isnotnull("userId") & (is_boundary() | F.isnotnull("eventTime")))
 
 
 def _mark_open_frames(events: DataFrame, scan: Scan) -> DataFrame:

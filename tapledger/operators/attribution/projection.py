@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.money import amount
+from tapledger.functions.money import amount, times, total
 from tapledger.functions.times import utc_date
 from tapledger.operators.attribution.interval import attribute_by_interval
 from tapledger.operators.attribution.sequence import attribute_by_sequence
-from tapledger.plans.joins import spread_join
+from tapledger.plans.joins import pair_join, spread_join
 from tapledger.schemas import CREDIT, PURCHASES, conform
 
 Policy = Callable[[DataFrame], DataFrame]
@@ -37,7 +37,7 @@ def purchase_projection(
     full cost. ``keep_extra`` passes the ledger's undeclared columns through.
     """
     ledger = conform(purchases, PURCHASES, keep_extra=keep_extra)
-    return ledger.join(attributions.select("purchaseId", *CREDIT.names), "purchaseId")
+    return pair_join(ledger, attributions.select("purchaseId", *CREDIT.names), ["purchaseId"])
 
 
 def folded_projection(purchases: DataFrame, attributions: DataFrame, *keep: str) -> DataFrame:
@@ -53,7 +53,7 @@ def folded_projection(purchases: DataFrame, attributions: DataFrame, *keep: str)
     ledger = (
         conform(purchases, PURCHASES)
         .groupBy("purchaseId", "isConfirmed", *day)
-        .agg(F.count("*").alias("copies"), F.sum(amount()).alias("amount"))
+        .agg(F.count("*").alias("copies"), total(amount()).alias("amount"))
     )
     details = [name for name in keep if name != "purchaseDate"]
     credited = attributions.groupBy("purchaseId", "campaignId", "channelId", *details).agg(
@@ -62,7 +62,7 @@ def folded_projection(purchases: DataFrame, attributions: DataFrame, *keep: str)
     weights = {
         "purchaseRows": F.col("copies") * F.col("credits"),
         "sessionRows": F.col("copies") * F.col("sessions"),
-        "amount": F.col("amount") * F.col("credits"),
+        "amount": times("amount", F.col("credits")),
     }
     # Folding bounds an id's rows by the campaigns and channels, unless users or sessions are told apart.
     pairs = (

@@ -35,9 +35,13 @@ def attribute_by_sequence(clicks: DataFrame) -> DataFrame:
     return by_key(timed_events(clicks), "userId", walk_sequence)
 
 
-def walk_sequence(events: DataFrame, scan: Scan) -> DataFrame:
-    """``attribute_by_sequence`` as a walk for ``by_key``, to which a caller can add further per-user steps."""
-    return credit_purchases(stretch_levels(collapse_simultaneous_events(events), scan), scan)
+def walk_sequence(events: DataFrame, scan: Scan, *, every_user: bool = False) -> DataFrame:
+    """``attribute_by_sequence`` as a walk for ``by_key``, to which a caller can add further per-user steps.
+
+    With ``every_user``, users without an attributed purchase also get rows, in which ``purchaseId`` is null.
+    """
+    levels = stretch_levels(collapse_simultaneous_events(events), scan, every_user=every_user)
+    return credit_purchases(levels, scan, every_user=every_user)
 
 
 def attribute_without_losses(events: DataFrame) -> DataFrame:
@@ -54,17 +58,19 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
     return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit)
 
 
-def stretch_levels(events: DataFrame, scan: Scan) -> DataFrame:
+def stretch_levels(events: DataFrame, scan: Scan, *, every_user: bool = False) -> DataFrame:
     """One row per user, ``stretch`` and ``depth`` at which timed events begin a session or make a purchase.
 
     ``holder`` is the event whose session a purchase at that level would join, if there is one.
     ``purchase`` is the purchase that ends the stretch, if it lies at that level. ``lastStretch`` and
-    ``lastDepth`` tell where the user's history ends.
+    ``lastDepth`` tell where the user's history ends. With ``every_user``, a user's first event always
+    gives a row, if need be one with neither.
     """
-    is_purchase = is_type(PURCHASE).cast("int")
+    has_id = is_type(PURCHASE) & F.col("purchaseId").isNotNull()
+    is_purchase = has_id.cast("int")
     depth_change = F.when(is_type(APP_OPEN), 1).when(is_type(APP_CLOSE), -1).otherwise(0)
     placed = scan(
-        events.where(is_boundary() | F.col("purchaseId").isNotNull()),
+        events.where(is_boundary() | has_id | every_user),
         ["eventTime", *nulls_last(*EVENT_TIES)],
         step=RunningCount(),
         purchases=RunningSum(is_purchase),
@@ -76,9 +82,9 @@ def stretch_levels(events: DataFrame, scan: Scan) -> DataFrame:
     placeholder = is_type(APP_CLOSE) & (stretch == 0) & (F.col("depth") % 2 != 0)
     # Later opens outrank earlier ones, any open outranks a placeholder, and earlier placeholders win.
     claim = F.when(is_type(APP_OPEN), F.col("step")).when(placeholder, -F.col("step"))
-    purchase = F.when(is_type(PURCHASE), F.struct("eventId", "eventTime", "purchaseId"))
+    purchase = F.when(has_id, F.struct("eventId", "eventTime", "purchaseId"))
     return (
-        placed.where(~is_type(APP_CLOSE) | placeholder)
+        placed.where(~is_type(APP_CLOSE) | placeholder | ((F.col("step") == 1) & every_user))
         .groupBy("userId", stretch.alias("stretch"), "depth", "lastStretch", "lastDepth")
         .agg(
             F.max_by(F.struct("eventId", "eventTime", "campaignId", "channelId"), claim).alias("holder"),
@@ -87,8 +93,8 @@ def stretch_levels(events: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
-def credit_purchases(levels: DataFrame, scan: Scan) -> DataFrame:
-    """The attribution of each purchase in ``stretch_levels``.
+def credit_purchases(levels: DataFrame, scan: Scan, *, every_user: bool = False) -> DataFrame:
+    """The attribution of each purchase in ``stretch_levels``; ``every_user`` is as in ``walk_sequence``.
 
     A session travels as one struct, so that a null campaign is never filled in from an older session.
     """
@@ -102,7 +108,8 @@ def credit_purchases(levels: DataFrame, scan: Scan) -> DataFrame:
     # spares it all users who never buy.
     bought = (F.col("stretch") < F.col("lastStretch")) & F.col("purchase").isNotNull()
     own_session = F.when(held | (F.col("stretch") == 0), session)
-    credited = scan(levels.where(bought), ["stretch"], session=LastSeen(own_session))
+    kept = bought | ((F.col("lastStretch") == 0) & every_user)
+    credited = scan(levels.where(kept), ["stretch"], session=LastSeen(own_session))
     return credited.select("userId", "purchase.eventTime", "purchase.purchaseId", "session.*")
 
 

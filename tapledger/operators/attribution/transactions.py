@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,7 @@ def transaction_pages(clicks: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     Nearly every buyer has the one ``page`` 0. This is the form to store: no row outgrows a task, however
     much a shared account buys.
     """
-
-    def paginate(events: DataFrame, scan: Scan) -> DataFrame:
-        numbered = scan(walk_sequence(events, scan), [F.desc("eventTime")], place=RunningCount())
-        page = F.floor((F.col("place") - 1) / page_size).alias("page")
-        transactions = ordered_list(F.struct("purchaseId", *CREDIT.names), by="place")
-        return numbered.groupBy("userId", page).agg(transactions.alias("transactions"))
-
-    return by_key(timed_events(clicks), "userId", paginate)
+    return by_key(timed_events(clicks), "userId", partial(_paginate, page_size=page_size, every_user=False))
 
 
 def user_transactions(clicks: DataFrame) -> DataFrame:
@@ -37,13 +32,15 @@ def user_transactions(clicks: DataFrame) -> DataFrame:
     The pages are built and sorted in parallel and only joined end to end here. The result still has to
     hold a user's list in one row; where that is too much, use ``transaction_pages``.
     """
-    users = timed_events(clicks).select("userId").distinct()
-    return (
-        transaction_pages(clicks)
-        .unionByName(users, allowMissingColumns=True)
-        .groupBy("userId")
-        .agg(F.flatten(ordered_list(F.col("transactions"), by="page")).alias("transactions"))
-    )
+    pages = by_key(timed_events(clicks), "userId", partial(_paginate, page_size=PAGE_SIZE, every_user=True))
+    return pages.groupBy("userId").agg(F.flatten(ordered_list(F.col("transactions"), by="page")).alias("transactions"))
+
+
+def _paginate(events: DataFrame, scan: Scan, page_size: int, every_user: bool) -> DataFrame:
+    numbered = scan(walk_sequence(events, scan, every_user=every_user), [F.desc("eventTime")], place=RunningCount())
+    page = F.floor((F.col("place") - 1) / page_size).alias("page")
+    transaction = F.when(F.isnotnull("purchaseId"), F.struct("purchaseId", *CREDIT.names))
+    return numbered.groupBy("userId", page).agg(ordered_list(transaction, by="place").alias("transactions"))
 
 
 def flatten_transactions(nested: DataFrame) -> DataFrame:

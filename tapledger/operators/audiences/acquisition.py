@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import is_type
 from tapledger.functions.filters import not_null
-from tapledger.functions.money import revenue_or_zero
+from tapledger.functions.money import revenue_or_zero, total
 from tapledger.functions.ordering import OPEN_TIES, sortable
 from tapledger.functions.times import utc_week
 from tapledger.operators.audiences.value import buyer_totals
@@ -52,7 +52,7 @@ def acquisition_value(clicks: DataFrame, projection: DataFrame) -> DataFrame:
             F.count("*").alias("userCount"),
             F.count("orderCount").alias("buyerCount"),
             F.count_if(F.col("orderCount") > 1).alias("repeatBuyers"),
-            revenue_or_zero(F.sum("amount")).alias("revenue"),
+            revenue_or_zero(total()).alias("revenue"),
         )
         .withColumn("revenuePerUser", F.col("revenue") / F.col("userCount"))
     )

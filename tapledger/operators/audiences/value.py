@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.functions.money import AMOUNT
+from tapledger.functions.money import EXACT, revenue_or_zero, size_order, total
 from tapledger.operators.attribution.projection import confirmed_purchases, weighted
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import RunningSum, Total
@@ -25,7 +25,7 @@ def buyer_totals(projection: DataFrame) -> DataFrame:
         .agg(
             F.max("eventTime").alias("lastPurchase"),
             F.count_distinct("purchaseId").alias("orderCount"),
-            F.zeroifnull(F.sum("amount")).alias("amount"),
+            total().alias("amount"),
         )
     )
 
@@ -38,22 +38,27 @@ def user_value_scores(projection: DataFrame) -> DataFrame:
     """
     buyers = materialize(buyer_totals(projection))
     measures = {
-        "recencyScore": F.unix_micros("lastPurchase").cast(AMOUNT),
-        "frequencyScore": F.col("orderCount").cast(AMOUNT),
-        "spendScore": F.col("amount"),
+        "recencyScore": _measure(F.lit(0), F.unix_micros("lastPurchase")),
+        "frequencyScore": _measure(F.lit(0), F.col("orderCount")),
+        "spendScore": _measure(*size_order()),
     }
     scores = dict.fromkeys(measures, F.lit(1))
     for name, score, floor in sorted(_score_floors(buyers, measures).collect()):
-        scores[name] = F.when(measures[name] >= F.lit(floor), score).otherwise(scores[name])
+        scores[name] = F.when(measures[name] >= _measure(*map(F.lit, floor)), score).otherwise(scores[name])
     return buyers.select(
         "userId",
         "lastPurchase",
         "orderCount",
-        F.col("amount").cast("double").alias("revenue"),
+        revenue_or_zero().alias("revenue"),
         *(score.alias(name) for name, score in scores.items()),
     )
 
 
+def _measure(coarse: Column, fine: Column) -> Column:
+    """A common type in which all three measures compare exactly."""
+    return F.struct(F.zeroifnull(coarse).cast("double").alias("coarse"), fine.cast(EXACT).alias("fine"))
+
+
 def _score_floors(buyers: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """For each measure and each score above 1 that occurs, the least value that earns it."""
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.operators.attribution.interval import attribute_by_interval
+from tapledger.operators.attribution.queries import folded_projection
 from tapledger.operators.attribution.sequence import attribute_by_sequence
-from tapledger.operators.audits import attributes, delivery, reconciliation, traffic
+from tapledger.operators.audits import attributes, delivery, holdouts, reconciliation, traffic
 from tapledger.operators.events.queries import prepare_clicks
 from tapledger.operators.sessions.queries import session_boundaries
-from tapledger.sources.tables import read_clickstream, read_purchases
+from tapledger.sources.tables import read_campaign_holdout, read_clickstream, read_purchases
 
 
 def session_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,9 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a campaign drew far more opens than in the two weeks before."""
     return traffic.campaign_traffic_anomalies(prepare_clicks(spark, data_dir))
+
+
+def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout test's users in both groups, withheld users reached anyway, and difference between its groups."""
+    sales = folded_projection(spark, data_dir, "userId", "eventTime")
+    return holdouts.holdout_audit(read_campaign_holdout(spark, data_dir), prepare_clicks(spark, data_dir), sales)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.attributes import having_id
 from tapledger.functions.filters import not_null
-from tapledger.functions.money import amount, confirmed_amount, revenue_difference, revenue_or_zero
+from tapledger.functions.money import amount, confirmed_amount, revenue_difference, revenue_or_zero, total
 from tapledger.functions.ordering import first_per_group, nulls_last
 from tapledger.functions.times import seconds_between, utc_date
 from tapledger.operators.attribution.projection import folded_projection
@@ -64,9 +64,9 @@ def double_counted_revenue(purchases: DataFrame, attributions: DataFrame) -> Dat
         stack(reported=reported, once=once.select("campaignId", confirmed_amount().alias("once")))
         .groupBy("campaignId")
         .agg(
-            revenue_or_zero(F.sum("reported")).alias("reportedRevenue"),
-            revenue_or_zero(F.sum("once")).alias("onceRevenue"),
-            revenue_difference(F.sum("reported"), F.sum("once")).alias("excessRevenue"),
+            revenue_or_zero(total("reported")).alias("reportedRevenue"),
+            revenue_or_zero(total("once")).alias("onceRevenue"),
+            revenue_difference(total("reported"), total("once")).alias("excessRevenue"),
         )
     )
 
@@ -111,7 +111,7 @@ def attribution_coverage(purchases: DataFrame, by_interval: DataFrame, by_sequen
         .groupBy("purchaseId")
         .agg(
             utc_date(F.max("purchaseTime")).alias("purchaseDate"),
-            F.max("amount").alias("amount"),
+            total().alias("amount"),
             *((_rows_from(source) > 0).alias(source) for source in ("ledger", "interval", "sequence")),
         )
     )
@@ -120,8 +120,8 @@ def attribution_coverage(purchases: DataFrame, by_interval: DataFrame, by_sequen
         .groupBy("purchaseDate")
         .agg(
             F.count("*").alias("orderCount"),
-            revenue_or_zero(F.sum("amount")).alias("revenue"),
-            revenue_or_zero(F.sum(F.when(F.col("interval"), F.col("amount")))).alias("intervalRevenue"),
-            revenue_or_zero(F.sum(F.when(F.col("sequence"), F.col("amount")))).alias("sequenceRevenue"),
+            revenue_or_zero(total("amount")).alias("revenue"),
+            revenue_or_zero(total(F.when(F.col("interval"), F.col("amount")))).alias("intervalRevenue"),
+            revenue_or_zero(total(F.when(F.col("sequence"), F.col("amount")))).alias("sequenceRevenue"),
         )
     )

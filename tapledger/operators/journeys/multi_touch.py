@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.money import confirmed_amount, revenue_or_zero
+from tapledger.functions.money import confirmed_amount, revenue, revenue_or_zero, times, total
 from tapledger.functions.times import micros, period_number
 from tapledger.operators.journeys.paths import is_touch
 
@@ -20,15 +20,18 @@ def multi_touch_attribution(
     A converted journey is worth all confirmed ledger rows of its purchase id, so the four columns have the
     same total. Under time decay a touch's weight halves with each ``half_life`` before the conversion.
     """
-    values = purchases.groupBy("purchaseId").agg(F.sum(confirmed_amount()).alias("value"))
-    credits = ("firstTouch", "lastTouch", "linearCredit", "decayCredit")
+    values = purchases.groupBy("purchaseId").agg(total(confirmed_amount()).alias("value"))
+    whole, split = ("firstTouch", "lastTouch"), ("linearCredit", "decayCredit")
     return (
         _journey_shares(steps, half_life)
         .groupBy("purchaseId", "campaignId", "channelId")
-        .agg(*(F.sum(name).alias(name) for name in credits))
+        .agg(*(F.sum(name).alias(name) for name in whole + split))
         .join(values, "purchaseId", "left")
         .groupBy("campaignId", "channelId")
-        .agg(*(revenue_or_zero(F.sum(F.col("value") * F.col(name))).alias(name) for name in credits))
+        .agg(
+            *(revenue_or_zero(total(times("value", F.col(name)))).alias(name) for name in whole),
+            *(F.zeroifnull(F.sum(revenue("value") * F.col(name))).alias(name) for name in split),
+        )
     )
 
 

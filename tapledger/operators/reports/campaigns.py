@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from tapledger.functions.money import revenue_difference, revenue_or_zero
+from tapledger.functions.money import revenue, revenue_difference, revenue_or_zero, size_order, total
 from tapledger.operators.attribution.projection import confirmed_purchases, weighted
 
 TOP_RATE = 10
@@ -16,17 +17,21 @@ def confirmed_totals(projection: DataFrame, *group: Column | str) -> DataFrame:
     return (
         confirmed_purchases(weighted(projection))
         .groupBy(*group)
-        .agg(F.sum("purchaseRows").alias("purchaseRows"), F.sum("amount").alias("amount"))
+        .agg(F.sum("purchaseRows").alias("purchaseRows"), total().alias("amount"))
     )
 
 
 def revenue_rate(*group: str) -> Column:
     """The rank by ``amount`` within a group. Ties share a rank and leave gaps; null ranks last."""
-    return F.rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_last("amount")))
+    return F.rank().over(_by_amount(*group))
+
+
+def _by_amount(*group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*(key.desc_nulls_last() for key in size_order()))
 
 
 def _revenue() -> Column:
-    return F.col("amount").cast("double").alias("revenue")
+    return revenue().alias("revenue")
 
 
 def campaign_revenue(projection: DataFrame) -> DataFrame:
@@ -45,16 +50,15 @@ def top_campaigns(projection: DataFrame, max_rate: int = TOP_RATE) -> DataFrame:
 
 def campaign_revenue_rank(projection: DataFrame) -> DataFrame:
     """All campaigns ranked, with their share of revenue and that of all campaigns ranked as high."""
-    ranked = Window.orderBy(F.desc_nulls_last("amount"))
-    total = F.sum("amount").over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    down_to_here = F.when(F.col("amount").isNotNull(), F.sum("amount").over(ranked))
+    overall = revenue(total(over=_by_amount().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    down_to_here = F.when(revenue().isNotNull(), revenue(total(over=_by_amount())))
     return confirmed_totals(projection, "campaignId").select(
         "campaignId",
         "purchaseRows",
         _revenue(),
         revenue_rate().alias("rate"),
-        F.try_divide(F.col("amount").cast("double"), total.cast("double")).alias("revenueShare"),
-        F.try_divide(down_to_here.cast("double"), total.cast("double")).alias("cumulativeShare"),
+        F.try_divide(revenue(), overall).alias("revenueShare"),
+        F.try_divide(down_to_here, overall).alias("cumulativeShare"),
     )
 
 
@@ -69,8 +73,8 @@ def daily_campaign_revenue(projection: DataFrame) -> DataFrame:
             "purchaseDate",
             "purchaseRows",
             revenue_or_zero("amount").alias("revenue"),
-            revenue_or_zero(F.sum("amount").over(days.rangeBetween(-6, 0))).alias("revenue7d"),
-            revenue_or_zero(F.sum("amount").over(days)).alias("revenueToDate"),
+            revenue_or_zero(total(over=days.rangeBetween(-6, 0))).alias("revenue7d"),
+            revenue_or_zero(total(over=days)).alias("revenueToDate"),
         )
     )
 
@@ -100,9 +104,9 @@ def restated_campaign_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("restated") == restated, F.col(column)))
 
     return totals.groupBy("campaignId").agg(
-        side("amount", False).cast("double").alias("revenueBefore"),
+        revenue(side("amount", False)).alias("revenueBefore"),
         side("rate", False).alias("rateBefore"),
-        side("amount", True).cast("double").alias("revenueAfter"),
+        revenue(side("amount", True)).alias("revenueAfter"),
         side("rate", True).alias("rateAfter"),
         revenue_difference(side("amount", True), side("amount", False)).alias("revenueChange"),
     )

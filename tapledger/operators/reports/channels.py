@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.functions.money import revenue_or_zero
+from tapledger.functions.money import revenue_or_zero, total
 from tapledger.operators.attribution.projection import weighted
 
 # Named in the order of Spark's grouping id over (campaignId, channelId).
@@ -61,7 +61,7 @@ def campaign_channel_totals(projection: DataFrame) -> DataFrame:
             F.sum("purchaseRows").alias("purchaseRows"),
             F.count_distinct("purchaseId").alias("orderCount"),
             (confirmed_rows / F.sum("purchaseRows")).alias("confirmedShare"),
-            revenue_or_zero(F.sum(F.when(confirmed, F.col("amount")))).alias("revenue"),
+            revenue_or_zero(total(F.when(confirmed, F.col("amount")))).alias("revenue"),
         )
         .select("grain", "campaignId", "channelId", "purchaseRows", "orderCount", "confirmedShare", "revenue")
     )

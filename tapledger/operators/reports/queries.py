@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapledger.operators.attribution.queries import folded_projection, purchase_projection
-from tapledger.operators.reports import campaigns, channels, stability, statements
-from tapledger.sources.tables import read_clickstream, read_purchases
+from tapledger.operators.attribution.queries import folded_projection
+from tapledger.operators.reports import campaigns, channels, spend, stability, statements
+from tapledger.sources.tables import read_campaign_spend, read_clickstream, read_purchases
 
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_channels_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel report in SQL over the purchase projection."""
-    return statements.top_channels_sql(purchase_projection(spark, data_dir))
+    return statements.top_channels_sql(folded_projection(spark, data_dir))
 
 
 def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,9 @@ def top_channels_by_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, confirmation rate and revenue by campaign and channel, with subtotals and a grand total."""
     return channels.campaign_channel_totals(folded_projection(spark, data_dir))
+
+
+def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue per unit of advertising spend for each campaign, channel and day."""
+    sales = folded_projection(spark, data_dir, "purchaseDate")
+    return spend.return_on_spend(sales, read_campaign_spend(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.hashing import poisson_of, uniform
-from tapledger.functions.money import AMOUNT
+from tapledger.functions.money import EXACT, revenue
 from tapledger.functions.ordering import ordered_list
 from tapledger.operators.reports.campaigns import TOP_RATE, confirmed_totals, revenue_rate
 from tapledger.plans.hot_keys import spread
@@ -24,23 +24,23 @@ def top_campaigns_stability(projection: DataFrame, replicates: int = 256, seed:
     resampled = F.col("replicate") != _OBSERVED
     weight = F.when(resampled, poisson_of(F.col("draw"))).otherwise(1)
     # Whole units and millionths add up exactly as plain numbers, and far faster than wide decimals do.
-    units = F.floor("amount")
+    units = F.floor("amount.exact")
     orders = confirmed_totals(projection, "campaignId", "purchaseId").withColumns(
-        {"units": units.cast("double"), "millionths": ((F.col("amount") - units) * 10**6).cast("bigint")}
+        {"units": units.cast("double"), "millionths": ((F.col("amount.exact") - units) * 10**6).cast("bigint")}
     )
-    total = F.sum(F.col("units") * weight).cast(AMOUNT) + F.sum(F.col("millionths") * weight).cast(AMOUNT) / 10**6
+    exact = F.sum(F.col("units") * weight).cast(EXACT) + F.sum(F.col("millionths") * weight).cast(EXACT) / 10**6
+    total = F.struct(F.zeroifnull(exact).alias("exact"), F.sum(F.col("amount.vast") * weight).alias("vast"))
     totals = (
         spread(orders, "purchaseId")
         .withColumn("replicate", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(replicates))))
         .withColumn("draw", uniform(seed, "purchaseId", "replicate"))
         .groupBy("campaignId", "replicate")
-        .agg(F.zeroifnull(total).alias("amount"))
+        .agg(total.alias("amount"))
         .withColumn("inTopTen", revenue_rate("replicate") <= TOP_RATE)
     )
-    revenue = F.col("amount").cast("double")
-    resampled_revenues = ordered_list(F.when(resampled, revenue), by="replicate")
+    resampled_revenues = ordered_list(F.when(resampled, revenue()), by="replicate")
     return totals.groupBy("campaignId").agg(
-        F.max(F.when(~resampled, revenue)).alias("revenue"),
+        F.max(F.when(~resampled, revenue())).alias("revenue"),
         _standard_deviation(resampled_revenues, replicates).alias("standardError"),
         (F.count_if(resampled & F.col("inTopTen")) / replicates).alias("topTenShare"),
     )

@@ -6,26 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tapledger.operators.attribution.projection import Policy, attribution_policy, purchase_projection
+from tapledger.operators.attribution.projection import (
+    Policy,
+    attribution_policy,
+    folded_projection,
+    purchase_projection,
+    weighted,
+)
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.operators.reports.campaigns import TOP_RATE
 
 TOP_CAMPAIGNS_STATEMENT = """
 WITH takings AS (
-    SELECT campaignId,
-           sum(if(abs(billingCost) < double('infinity'), billingCost::decimal(38, 6), NULL)) AS amount
-    FROM ProjectedPurchases
+    SELECT campaignId, sum(amount.exact) AS exact, sum(amount.vast) AS vast
+    FROM FoldedPurchases
     WHERE isConfirmed
     GROUP BY campaignId
+), priced AS (
+    SELECT campaignId, exact, coalesce(exact::double + zeroifnull(vast), vast) AS revenue FROM takings
 ), ranked AS (
-    SELECT *, rank() OVER (ORDER BY amount DESC NULLS LAST) AS rate FROM takings
+    SELECT *, rank() OVER (ORDER BY revenue DESC NULLS LAST, zeroifnull(exact) DESC) AS rate FROM priced
 )
-SELECT rate, campaignId, amount::double AS revenue FROM ranked WHERE rate <= :max_rate
+SELECT rate, campaignId, revenue FROM ranked WHERE rate <= :max_rate
 """
 
 TOP_CHANNELS_STATEMENT = """
 WITH engagement AS (
-    SELECT campaignId, channelId, count(sessionId) AS purchaseRows FROM ProjectedPurchases GROUP BY ALL
+    SELECT campaignId, channelId, sum(sessionRows) AS purchaseRows FROM FoldedPurchases GROUP BY ALL
 )
 SELECT 1 AS channelRate,
        min_by(channelId, struct(-purchaseRows, channelId IS NULL, channelId)) AS channelId,
@@ -41,7 +48,8 @@ def job_stages(
     """The stages of the job under the names by which analysts know them.
 
     ``Source`` holds the prepared clicks, ``Sessions`` the attributed purchase events, ``Purchases`` the
-    ledger and ``ProjectedPurchases`` the projection.
+    ledger and ``ProjectedPurchases`` the projection. ``FoldedPurchases`` is the ``folded_projection``, which suits
+    any statement that only counts and sums, because it never multiplies out a replayed id.
     """
     clicks = prepare_clicks(events)
     attributions = attribution_policy(policy)(clicks)
@@ -50,9 +58,15 @@ def job_stages(
         "Sessions": attributions,
         "Purchases": purchases,
         "ProjectedPurchases": purchase_projection(purchases, attributions),
+        "FoldedPurchases": folded_projection(purchases, attributions),
     }
 
 
+def projection_relations(projection: DataFrame) -> dict[str, DataFrame]:
+    """A caller's projection as ``ProjectedPurchases``, and with the columns of a folded one as ``FoldedPurchases``."""
+    return {"ProjectedPurchases": projection, "FoldedPurchases": weighted(projection)}
+
+
 def run_sql(statement: str, relations: Mapping[str, DataFrame], **parameters: object) -> DataFrame:
     """Run one query over named relations, binding its ``:name`` markers to ``parameters``.
 
@@ -68,10 +82,10 @@ def run_sql(statement: str, relations: Mapping[str, DataFrame], **parameters: ob
 
 
 def top_campaigns_sql(projection: DataFrame, max_rate: int = TOP_RATE) -> DataFrame:
-    """The campaign report through SQL over a plain projection, with ``rate`` as its first column."""
-    return run_sql(TOP_CAMPAIGNS_STATEMENT, {"ProjectedPurchases": projection}, max_rate=max_rate)
+    """The campaign report through SQL over a plain or folded projection, with ``rate`` as its first column."""
+    return run_sql(TOP_CAMPAIGNS_STATEMENT, projection_relations(projection), max_rate=max_rate)
 
 
 def top_channels_sql(projection: DataFrame) -> DataFrame:
-    """The channel report through SQL over a plain projection, with ``channelRate`` as its first column."""
-    return run_sql(TOP_CHANNELS_STATEMENT, {"ProjectedPurchases": projection})
+    """The channel report through SQL over a plain or folded projection, with ``channelRate`` as its first column."""
+    return run_sql(TOP_CHANNELS_STATEMENT, projection_relations(projection))

@@ -1,15 +1,18 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number
-of edges never grows, and a chain takes a logarithmic number of passes rather than one pass per link.
+of edges never grows, and a chain takes a logarithmic number of passes rather than one pass per link. A node's
+links are only ever aggregated map-side or joined, so those of a hub never meet in one task.
 """
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.plans.joins import with_group_values
+from tapledger.plans.joins import Lookup
 from tapledger.plans.lineage import materialize
 
 
@@ -24,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
         .distinct()
     )
-    # Once neither kind of step moves a link, every component is a star around its least node.
-    large, idle_steps = True, 0
-    while idle_steps < 2:
-        links, moved = _star_step(_both_ways(links) if large else links, large=large)
-        large, idle_steps = not large, 0 if moved else idle_steps + 1
+    for step in cycle((_large_star, _small_star)):
+        unsettled = Lookup(_unsettled(links), "hub")
+        if unsettled.is_empty:
+            break
+        links = materialize(step(links, unsettled).toDF("node", "other").distinct())
     return _both_ways(links).select("node", F.least("node", "other").alias("component")).distinct()
 
 
@@ -37,18 +40,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
 
 
-def _star_step(neighbours: DataFrame, *, large: bool) -> tuple[DataFrame, bool]:
-    """Hand each node's larger (or smaller) neighbours over to the least node that it knows of.
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that are neither the centre nor a leaf of a star around a least node, with their least neighbour."""
+    ends = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("links"))
+    return ends.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).drop("links").toDF("hub", "least")
 
-    Returns the new links, each from a larger to a smaller node, and whether any moved.
-    """
-    known = with_group_values(neighbours, "node", least=F.min(F.least("node", "other")))
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    if large:
-        known, moves, source = known.where(other > node), least != node, other
-    else:
-        moves = other != least
-        source = F.when(moves, other).otherwise(node)
-    relinked = known.select(source.alias("node"), least.alias("other"), moves.alias("moved"))
-    links = materialize(relinked.groupBy("node", "other").agg(F.bool_or("moved").alias("moved")))
-    return links.drop("moved"), bool(links.agg(F.bool_or("moved")).first()[0])
+
+def _large_star(links: DataFrame, unsettled: Lookup) -> DataFrame:
+    """Hand each node's larger neighbours over to its least one."""
+    return unsettled.join(links.toDF("node", "hub"), "left").select("node", F.coalesce("least", "hub"))
+
+
+def _small_star(links: DataFrame, unsettled: Lookup) -> DataFrame:
+    """Hand each node's other smaller neighbours over to its least one."""
+    source = F.when(F.col("least") < F.col("other"), F.col("other")).otherwise(F.col("hub"))
+    return unsettled.join(links.toDF("hub", "other"), "left").select(source, F.coalesce("least", "other"))

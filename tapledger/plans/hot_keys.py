@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.filters import is_one_of
@@ -31,12 +31,14 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 class HotKeys:
     """A filter for the rows of the keys with more than ``limit`` rows.
 
-    Beyond ``MAX_LISTED_KEYS`` such keys they are not ``listed``, and all rows match.
+    Beyond ``MAX_LISTED_KEYS`` such keys they are not ``listed``, and all rows match. ``crowded`` is a filter for
+    the values of a second column that by themselves have more rows of one key than the limit, if there are any.
     """
 
     matches: Column
     listed: bool
     limit: float
+    crowded: Column | None = None
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -44,10 +46,10 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(MIN_HOT_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, key: str, limit: float | None = None) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: str, limit: float | None = None, within: str | None = None) -> HotKeys | None:
     """The values of ``key`` with more than ``limit`` rows, by default the hot ones; ``None`` if there are none.
 
-    Sizes are estimated from a sample of that one column.
+    Sizes are estimated from one pass over a sample, which also finds the crowded values of the column ``within``.
     """
     spark = rows.sparkSession
     is_relative = limit is None and spark.conf.get(HOT_KEY_ROWS, None) is None
@@ -55,21 +57,28 @@ def find_hot_keys(rows: DataFrame, key: str, limit: float | None = None) -> HotK
         return None
     limit = limit or min_hot_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    total_and_largest = (
-        rows.select(key)
+    columns = [key, within] if within else [key]
+    depth = len(columns) - F.bit_count(F.grouping_id())
+    largest = (
+        rows.select(*columns)
         .sample(fraction=fraction, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / fraction).alias("rows"), F.grouping_id().alias("isTotal"))
-        .orderBy(F.desc("isTotal"), F.desc("rows"))
-        .take(MAX_LISTED_KEYS + 2)
+        .rollup(*columns)
+        .agg((F.count("*") / fraction).alias("rows"), depth.alias("depth"))
+        .where(F.col("rows") > limit)
+        .orderBy(F.desc("rows"), "depth")
+        .take(2 * MAX_LISTED_KEYS + 2)
     )
-    if total_and_largest and is_relative:
-        limit = max(limit, total_and_largest[0].rows * min(0.2, 2 / _shuffle_partitions(spark)))
-    values = [size[key] for size in total_and_largest[1:] if size.rows > limit]
-    if not values:
+    if largest and is_relative:
+        limit = max(limit, largest[0].rows * min(0.2, 2 / shuffle_partitions(spark)))
+    keys, crowded = ([size for size in largest if size.depth == level and size.rows > limit] for level in (1, 2))
+    if not keys:
         return None
-    listed = len(values) <= MAX_LISTED_KEYS
-    return HotKeys(is_one_of(key, values) if listed else F.lit(True), listed, limit)
+    is_listed = len(keys) <= MAX_LISTED_KEYS
+    return HotKeys(_filter(key, keys), is_listed, limit, _filter(within, crowded) if crowded else None)
+
+
+def _filter(column: str, sizes: list[Row]) -> Column:
+    return is_one_of(column, {size[column] for size in sizes}) if len(sizes) <= MAX_LISTED_KEYS else F.lit(True)
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -78,7 +87,8 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session's shuffles begin."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -88,4 +98,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge the partitions by their small size before the multiplication.
     """
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

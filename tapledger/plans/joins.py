@@ -1,4 +1,4 @@
-"""Joining large, skewed rows to a table that has only a few rows for each key.
+"""Joins that keep a hot key spread over many tasks.
 
 Adaptive execution splits a skewed join by itself in simple plans, but by default not where a grouping before
 or after the join shares its partitioning. The joins here do not depend on it.
@@ -6,14 +6,21 @@ or after the join shares its partitioning. The joins here do not depend on it.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import HotKeys, find_hot_keys
+from tapledger.plans.hot_keys import HotKeys, find_hot_keys, shuffle_partitions, spread
 from tapledger.plans.lineage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# With at most this many rows of a key on one side, a join is no more skewed than its other side.
+MAX_PLAIN_COPIES = 1_000
+
 
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, sized_by: DataFrame | None = None
@@ -43,23 +50,62 @@ def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFr
     return rows.where(~hot.matches).withColumns(windowed).unionByName(_join_hot(rows, values, key, "inner", hot))
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may repeat on both sides, whose pairs are made by many tasks.
+
+    The keys that ``left`` repeats more than ``MAX_PLAIN_COPIES`` times are looked up at once.
+    """
+    keyed = [rows.withColumn("_keys", F.xxhash64(*keys)) for rows in (left, right)]
+    crowded = find_hot_keys(keyed[0].dropna(subset=keys), "_keys", MAX_PLAIN_COPIES)
+    if crowded is None:
+        return left.join(right, list(keys))
+    plain = [rows.where(~crowded.matches).drop("_keys") for rows in keyed]
+    # Each pair meets in one cell of a grid: the row of its left part and the column of its right part.
+    cell = [*keys, "_row", "_column"]
+    rows, columns = (
+        spread(_in_all_lanes(_in_one_lane(side.where(crowded.matches).drop("_keys"), own), other), *cell)
+        for side, (own, other) in zip(keyed, permutations(cell[-2:]))
+    )
+    return plain[0].join(plain[1], list(keys)).union(rows.join(columns, cell).drop(*cell[-2:]))
+
+
 def _join_hot(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
-    """The list of hot keys bounds the broadcast. Beyond it, a fresh shuffle lets Spark split the join."""
-    partners = table.where(hot.matches)
-    return rows.where(hot.matches).join(F.broadcast(partners) if hot.listed else partners.hint("rebalance"), key, how)
+    """Broadcast the hot keys' partners if they are measured to be small, and salt the join otherwise."""
+    if not hot.listed:
+        # With that many hot keys none stands out far, and a fresh shuffle lets Spark split the join by itself.
+        return rows.join(table.hint("rebalance"), key, how)
+    partners = Lookup(table.where(hot.matches), key)
+    if partners.is_small:
+        return partners.join(rows.where(hot.matches), how)
+    salted = _in_one_lane(rows.where(hot.matches), "_lane")
+    return salted.join(_in_all_lanes(partners.table, "_lane"), [key, "_lane"], how).drop("_lane")
+
+
+def _lanes(rows: DataFrame) -> int:
+    return math.isqrt(4 * shuffle_partitions(rows.sparkSession))
+
+
+def _in_one_lane(rows: DataFrame, lane: str) -> DataFrame:
+    """Deal rows out in turn, which parts even identical ones and gives the same lanes when a task is retried."""
+    return rows.repartition(_lanes(rows) ** 2).withColumn(lane, F.spark_partition_id() % _lanes(rows))
+
+
+def _in_all_lanes(rows: DataFrame, lane: str) -> DataFrame:
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), F.lit(_lanes(rows) - 1))))
 
 
 class Lookup:
-    """A table with one row per ``key`` that is usually small, stored and measured once for several joins."""
+    """A table with few rows per ``key`` that is usually small, stored and measured once for several joins."""
 
     def __init__(self, table: DataFrame, key: str) -> None:
         self.table = materialize(table)
         self._key = key
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        self.is_empty = size is None
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: without any shuffle if it is small, and by ``spread_join`` otherwise."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._key, how)
         return spread_join(rows, self.table, self._key, how)

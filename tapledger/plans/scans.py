@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tapledger.plans.hot_keys import find_hot_keys, min_hot_rows
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import POSITION, Running
-from tapledger.plans.slices import SLICE, Order, Slicer
+from tapledger.plans.slices import SLICE, Order, Slicer, with_minute
 
 _KEY = "_key"
 
@@ -56,12 +56,12 @@ def by_key(
     Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
     """
     sized = rows if sized_by is None else sized_by
-    hot = find_hot_keys(sized, key)
+    hot = find_hot_keys(with_minute(sized, time), key, within=SLICE) if time else find_hot_keys(sized, key)
     ordinary = rows if hot is None else rows.where(~hot.matches)
     result = walk(ordinary.repartition(key), partial(_scan_whole, [key]))
     if hot is None:
         return result
-    slicer = Slicer.by_time(key, time, sized.where(hot.matches), hot.limit) if time else Slicer([key])
+    slicer = Slicer([key], time, hot.crowded)
     return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, slicer)))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.times import period_number
-from tapledger.plans.hot_keys import HotKeys, find_hot_keys
 from tapledger.plans.lineage import materialize
 
 Order = Sequence[Column | str]
@@ -33,22 +32,17 @@ class Slicer:
 
     keys: Sequence[str]
     time: str | None = None
-    crowded: HotKeys | None = None
-
-    @classmethod
-    def by_time(cls, key: str, time: str, hot_rows: DataFrame, limit: float) -> Slicer:
-        """A slicer that knows the minutes in which ``hot_rows`` number more than ``limit``."""
-        return cls([key], time, find_hot_keys(_with_minute(hot_rows, time), SLICE, limit))
+    crowded: Column | None = None
 
     def label(self, rows: DataFrame, order: Order) -> DataFrame:
         """``rows`` with their ``SLICE``."""
         if not (isinstance(order[0], str) and order[0] == self.time):
             return self._split_by_range(rows.withColumn(SLICE, F.lit(0)), order)
-        by_minute = _with_minute(rows, self.time)
+        by_minute = with_minute(rows, self.time)
         if self.crowded is None:
             return by_minute
-        split = self._split_by_range(by_minute.where(self.crowded.matches), order)
-        return by_minute.where(~self.crowded.matches).unionByName(split)
+        split = self._split_by_range(by_minute.where(self.crowded), order)
+        return by_minute.where(~self.crowded).unionByName(split)
 
     def _split_by_range(self, rows: DataFrame, order: Order) -> DataFrame:
         """Add each row's range partition to its slice number.
@@ -60,7 +54,7 @@ class Slicer:
         return materialize(ranged.drop("_source").withColumn(SLICE, F.col(SLICE) + F.spark_partition_id()))
 
 
-def _with_minute(rows: DataFrame, time: str) -> DataFrame:
-    """Rows without a time sort first."""
+def with_minute(rows: DataFrame, time: str) -> DataFrame:
+    """``rows`` with the ``SLICE`` of their minute. Rows without a time sort first."""
     minute = period_number(time, timedelta(minutes=1)) * _SLICES_PER_MINUTE
     return rows.withColumn(SLICE, F.coalesce(minute, F.lit(_BEFORE_ALL_MINUTES)))

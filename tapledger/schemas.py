@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -52,6 +53,12 @@ PURCHASES = layout(
 DELIVERED_EVENTS = layout(EVENTS, receivedAt=TimestampType())
 DELIVERED_PURCHASES = layout(PURCHASES, receivedAt=TimestampType())
 PURCHASE_UPDATES = layout(PURCHASES, isDeleted=BooleanType(), updatedAt=TimestampType(), updateId=LongType())
+CAMPAIGN_SPEND = layout(
+    spendId=LongType(), campaignId=StringType(), channelId=StringType(), spendDate=DateType(), cost=DoubleType()
+)
+CAMPAIGN_HOLDOUT = layout(
+    userId=StringType(), campaignId=StringType(), withheld=BooleanType(), assignedAt=TimestampType()
+)
 
 # An event with the ids from its attributes, and the same without the attribute text.
 CLICKS = layout(EVENTS, campaignId=StringType(), channelId=StringType(), purchaseId=StringType())
@@ -79,10 +86,15 @@ def conform(rows: DataFrame, schema: StructType, *, keep_extra: bool = False) ->
     require_columns(rows.columns, schema.names, "the table")
     found = {field.name.lower(): field for field in rows.schema}
     declared = [_bind(found.pop(field.name.lower()), field) for field in schema]
-    extra = ["`" + field.name.replace("`", "``") + "`" for field in found.values()] if keep_extra else []
+    extra = [quoted(field.name) for field in found.values()] if keep_extra else []
     return rows.select(*declared, *extra)
 
 
+def quoted(name: str) -> str:
+    """A reference to the column ``name``, whatever characters that holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _bind(found: StructField, declared: StructField) -> Column | str:
     if (found.name, found.dataType) == (declared.name, declared.dataType):
         return found.name

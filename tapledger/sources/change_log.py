@@ -1,39 +1,57 @@
 """Parquet tables that change batch by batch, where a batch counts only once all its writes are done.
 
-A batch adds one new folder to each table that it changes, holding rows with a signed ``weight``: how many
-copies it inserts or, if negative, withdraws. So a batch writes as much as it changes, whatever the size of
-the table, and no file is ever rewritten or removed. One writer at a time is assumed.
+A batch adds rows with a signed ``weight``: how many copies it inserts or, if negative, withdraws. Each table is
+partitioned by its key, and the manifest lists the folders of each partition. So a batch writes as much as it
+changes and reads only the partitions of the keys that it touches, whatever the size of the table.
 
-    path/TABLE/ATTEMPT/                     the changes that one attempt at a batch made
-    path/_finished/GENERATION+ATTEMPT+ID    the marker by which that attempt became batch ID
-
-A generation begins with a snapshot of the net tables, and reads use the newest generation only. The folders
-of older generations and of stopped attempts can be expired.
+``snapshot`` merges the folders of each partition into one. It is a job of its own, to be run between batches
+now and then; the folders that it replaces can then be expired.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
+from tapledger.functions.times import utc_date
+from tapledger.plans.hot_keys import shuffle_partitions, spread
 from tapledger.schemas import conform, layout
 from tapledger.sources import filesystem
-from tapledger.sources.parquet import read_folders, store
+from tapledger.sources.manifest import Manifest, partitions_of
 
 WEIGHT = "weight"
-SNAPSHOT_EVERY = 64
 
-# Quoting never leaves an "@" in a batch id, so no caller's batch can pass for a snapshot.
-_SNAPSHOT = "@snapshot"
+# The number of hash buckets of a new log. By default it is the number of shuffle partitions.
+BUCKETS = "spark.tapledger.buckets"
+
 _COPIES_PER_BLOCK = 100_000
 
 
+class Table(NamedTuple):
+    """A table's layout, and the column by which it is looked up: by its day if that is a time, else by a hash."""
+
+    schema: StructType
+    key: str | None = None
+
+    def partition(self, buckets: int) -> Column:
+        """The partition that a row belongs to."""
+        if self.key is None:
+            return F.lit(0)
+        if self.schema[self.key].dataType == TimestampType():
+            return utc_date(self.key)
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets))
+
+    def weighted(self) -> StructType:
+        """The layout of the table's changes."""
+        return layout(self.schema, weight=LongType())
+
+
 def inserted(rows: DataFrame) -> DataFrame:
     """Plain rows as changes that add them."""
     return rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
@@ -51,45 +69,44 @@ def net(changes: DataFrame) -> DataFrame:
 
 
 def expand(changes: DataFrame) -> DataFrame:
-    """Each row as often as its positive weight says, made in blocks so that no array grows with the weight."""
-    blocks = F.sequence(F.col(WEIGHT), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
-    copies = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_BLOCK)))
-    return (
-        changes.withColumn("_remaining", F.explode(blocks))
-        .withColumn("_copy", F.explode(copies))
-        .drop(WEIGHT, "_remaining", "_copy")
-    )
+    """Each row as often as its positive weight says. A large weight is made in blocks, by many tasks."""
+    blocks = changes.withColumn("_left", F.explode(F.sequence(F.col(WEIGHT), F.lit(1), F.lit(-_COPIES_PER_BLOCK))))
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
+    return spread(blocks, *blocks.columns).withColumn("_copy", F.explode(copies)).drop(WEIGHT, "_left", "_copy")
 
 
 class ChangeLog:
     """The tables below ``path``, named and laid out as in ``tables``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, StructType], snapshot_every: int = SNAPSHOT_EVERY
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
         self._spark = spark
         self._path = path
-        self._tables = {name: layout(schema, weight=LongType()) for name, schema in tables.items()}
-        self._snapshot_every = snapshot_every
+        self._tables = tables
+        self._manifest = Manifest(spark, path)
 
-    def changes(self, table: str) -> DataFrame:
-        """The changes that finished batches made to ``table``. Filter them before taking the ``net``."""
-        attempts = [marker.split("+")[1] for marker in self._markers(generation=self._generation())]
-        folder = f"{self._path}/{table}"
-        written = filesystem.matching_names(self._spark, folder, "{" + ",".join(attempts) + "}")
-        return read_folders(self._spark, [f"{folder}/{attempt}" for attempt in written], self._tables[table])
+    def changes(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The changes that finished batches made to ``table``.
+
+        With ``keys``, which must have the table's key among its columns, only those changes that equal one of
+        its rows in all its columns. No other partitions than theirs are read.
+        """
+        state, spec = self._state(), self._tables[table]
+        stored = state["tables"].get(table, {})
+        is_narrowed = keys is not None and bool(stored)
+        touched = partitions_of(keys, spec.partition(state["buckets"])) if is_narrowed else stored
+        changes = self._manifest.read([folder for name in touched for folder in stored.get(name, [])], spec.weighted())
+        if not is_narrowed:
+            return changes
+        wanted = keys.distinct().select(F.struct(*keys.columns).alias("wanted"))
+        return changes.join(wanted, F.struct(*keys.columns) == F.col("wanted"), "left_semi")
 
     def rows(self, table: str, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of ``table``; with ``keys``, only those that equal one of its rows in its columns."""
-        changes = self.changes(table)
-        if keys is not None:
-            wanted = keys.distinct().select(F.struct(*keys.columns).alias("wanted"))
-            changes = changes.join(wanted, F.struct(*keys.columns) == F.col("wanted"), "left_semi")
-        return expand(net(changes))
+        """The current rows of ``table``, or those of some ``keys`` as in ``changes``."""
+        return expand(net(self.changes(table, keys)))
 
     def is_finished(self, batch_id: int | str) -> bool:
         """Whether a batch has been applied in full, and so must not be applied again."""
-        return bool(self._markers(label=_label(batch_id)))
+        return self._state()["batch"] == str(batch_id) or filesystem.exists(self._spark, self._marker(batch_id))
 
     @contextmanager
     def batch(self, batch_id: int | str | None = None) -> Iterator[Batch]:
@@ -99,46 +116,47 @@ class ChangeLog:
         """
         if batch_id is not None and self.is_finished(batch_id):
             raise ValueError(f"batch {batch_id!r} is finished already")
-        batch = Batch(self._path, self._tables)
-        yield batch
-        generation = self._generation()
-        self._finish(batch, generation, batch.attempt if batch_id is None else _label(batch_id))
-        if len(self._markers(generation=generation)) >= self._snapshot_every:
-            self.snapshot()
-
-    def snapshot(self) -> None:
-        """Begin a new generation in which each table is one folder with one row per distinct current row."""
-        batch = Batch(self._path, self._tables)
-        for table in self._tables:
-            batch.write(table, net(self.changes(table)))
-        self._finish(batch, self._generation() + 1, _SNAPSHOT)
-
-    def _markers(self, generation: int | str = "*", label: str = "*") -> list[str]:
-        return filesystem.matching_names(self._spark, f"{self._path}/_finished", f"{generation}+*+{label}")
-
-    def _generation(self) -> int:
-        return len(self._markers(label=_SNAPSHOT))
-
-    def _finish(self, batch: Batch, generation: int, label: str) -> None:
-        filesystem.touch(self._spark, f"{self._path}/_finished/{generation}+{batch.attempt}+{label}")
+        state = self._state()
+        yield Batch(self._manifest, self._tables, state)
+        # The manifest names only the newest batch, so its predecessor gets a lasting marker first.
+        if state["batch"] is not None:
+            filesystem.touch(self._spark, self._marker(state["batch"]))
+        self._manifest.commit(state | {"batch": None if batch_id is None else str(batch_id)})
+
+    def snapshot(self, min_folders: int = 2) -> None:
+        """Rewrite each partition that has ``min_folders`` or more as one folder with one row per distinct row."""
+        state = self._state()
+        for table, stored in state["tables"].items():
+            crowded = [name for name, folders in stored.items() if len(folders) >= min_folders]
+            if folders := [folder for name in crowded for folder in stored.pop(name)]:
+                merged = net(self._manifest.read(folders, self._tables[table].weighted()))
+                Batch(self._manifest, self._tables, state).write(table, merged)
+        self._manifest.commit(state)
+
+    def _state(self) -> dict:
+        buckets = int(self._spark.conf.get(BUCKETS, None) or shuffle_partitions(self._spark))
+        return self._manifest.state() or {"buckets": buckets, "batch": None, "tables": {}}
+
+    def _marker(self, batch_id: int | str) -> str:
+        return f"{self._path}/_finished/batch-{quote(str(batch_id), safe='')}"
 
 
 class Batch:
-    """One attempt at changing the tables of a ``ChangeLog``. It may write each table once."""
+    """One attempt at changing the tables of a ``ChangeLog``. It adds its folders to the next ``state``."""
 
-    def __init__(self, path: str, tables: Mapping[str, StructType]) -> None:
-        self.attempt = uuid.uuid4().hex
-        self._path = path
+    def __init__(self, manifest: Manifest, tables: Mapping[str, Table], state: dict) -> None:
+        self._manifest = manifest
         self._tables = tables
+        self._state = state
 
     def write(self, table: str, changes: DataFrame) -> DataFrame:
         """Store weighted changes and return them as stored."""
-        return store(conform(changes, self._tables[table]), f"{self._path}/{table}/{self.attempt}")
+        spec = self._tables[table]
+        written = self._manifest.write(table, conform(changes, spec.weighted()), spec.partition(self._state["buckets"]))
+        for name, folder in written.items():
+            self._state["tables"].setdefault(table, {}).setdefault(name, []).append(folder)
+        return self._manifest.read(list(written.values()), spec.weighted())
 
     def replace(self, table: str, old: DataFrame, new: DataFrame) -> DataFrame:
         """Store and return the changes that put the rows ``new`` in place of the current rows ``old``."""
         return self.write(table, net(inserted(new).unionByName(withdrawn(inserted(old)))))
-
-
-def _label(batch_id: int | str) -> str:
-    return quote(str(batch_id), safe="")

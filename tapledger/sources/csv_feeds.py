@@ -7,19 +7,16 @@ the values and a bad value costs one record rather than the job.
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tapledger.schemas import EVENTS, PURCHASES, require_columns
-from tapledger.sources import filesystem
+from tapledger.plans.joins import Lookup
+from tapledger.schemas import CREDIT, EVENTS, PURCHASES, quoted, require_columns
 from tapledger.sources.parquet import empty_table
 
 # Commas separate fields, a quote inside a quoted field is doubled, and a backslash is an ordinary
@@ -35,7 +32,17 @@ VALUE_PATTERNS = {
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
-_FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
+MAX_HEADERS = 1_000
+
+# Whole lines as one column, with Spark checking each file's header against that column's name.
+_CHECKED_LINES = {"sep": "\uffff", "quote": "", "header": True, "enforceSchema": False, "recursiveFileLookup": True}
+
+# The parser fails on a line with more fields than this, so a line that could have them is cut down first.
+_MAX_FIELDS = 20_480
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+
+# Names that a load or the projection adds. An extra column with such a name gets an underscore at its end.
+_ADDED_NAMES = ("fileName", "typed", "rejection", "badColumn", "badValue", "outcome", *CREDIT.names)
 
 
 @dataclass(frozen=True)
@@ -55,21 +62,36 @@ CLICKSTREAM_FEED = Feed("clickstream", EVENTS)
 PURCHASES_FEED = Feed("purchases", PURCHASES)
 
 
-def read_records(spark: SparkSession, path: str, feed: Feed, *, same_header: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, feed: Feed, *, same_header: bool = False, keep_extra: bool = False
+) -> DataFrame:
     """The records of a CSV file or folder as text columns, with the ``fileName`` of each.
 
     Each file's columns are bound by the names in its own header, and a missing path or column raises at once.
-    With ``same_header`` only one header is looked at beforehand, which saves time over millions of files;
-    a file that departs from it then fails when it is read.
+    The executors find the headers in one pass over the text. ``same_header`` saves that pass by looking at one
+    header only; a file that departs from it then fails when it is read. With ``keep_extra``, columns that the
+    feed does not declare stay too, all in the order of the headers, and are null for files that lack them.
     """
-    parts = []
-    for header, paths in _paths_by_header(spark, path, same_header).items():
-        names = next(csv.reader([header]))
-        require_columns(names, feed.schema.names, paths[0])
-        parts.append(_records(spark.read.options(**_FILE_OPTIONS).csv(paths, _text_layout(names)), feed))
-    if not parts:
-        return empty_table(spark, _text_layout(["fileName", *feed.schema.names]))
-    return reduce(DataFrame.unionByName, parts)
+    text = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    if same_header:
+        headers = {row.value: path for row in text.take(1)}
+    else:
+        headers = dict(_file_headers(text, feed).groupBy("header").agg(F.min("file")).take(MAX_HEADERS + 1))
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"the files in {path} have more than {MAX_HEADERS} different headers")
+    layouts = {header: _column_names(header, feed, headers[header]) for header in sorted(headers, key=headers.get)}
+    found = {name.lower(): name for names in layouts.values() for name in names}
+    wanted = list(found.values()) if keep_extra and found else feed.schema.names
+    if not layouts:
+        return empty_table(spark, _text_layout(["fileName", *wanted]))
+
+    lines = text.select(_file_name(), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    if len(layouts) > 1:
+        lines = Lookup(_file_headers(text, feed), "file").join(lines)
+    else:
+        (header,) = layouts
+        lines = (_checked_lines(spark.read, path, header) if same_header else lines).withColumn("header", F.lit(header))
+    return _records(lines, layouts, wanted, "fileName")
 
 
 def stream_records(spark: SparkSession, path: str, feed: Feed, header: Sequence[str] = ()) -> DataFrame:
@@ -77,36 +99,39 @@ def stream_records(spark: SparkSession, path: str, feed: Feed, header: Sequence[
 
     A file with another header stops the stream rather than being bound to the wrong columns.
     """
-    names = header or feed.schema.names
-    require_columns(names, feed.schema.names, "the declared header")
-    return _records(spark.readStream.options(**_FILE_OPTIONS).csv(path, _text_layout(names)), feed)
+    line = ",".join(header) or feed.header
+    layouts = {line: _column_names(line, feed, "the declared header")}
+    lines = _checked_lines(spark.readStream, path, line).withColumn("header", F.lit(line))
+    return _records(lines, layouts, feed.schema.names, "fileName")
 
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the fields, in their usual order, to each ``line`` that is neither blank nor the header."""
-    fields = F.from_csv("line", _text_layout(feed.schema.names).simpleString(), DIALECT)
-    return lines.where((F.trim("line") != "") & (F.col("line") != feed.header)).select(
-        "*", F.inline(F.array(fields))
-    )
+    names = feed.schema.names
+    return _records(lines.withColumn("header", F.lit(feed.header)), {feed.header: names}, names, *lines.columns)
 
 
 def sort_out(records: DataFrame, feed: Feed) -> DataFrame:
     """The typed fields of each text record and its ``outcome``, ``ACCEPTED`` or ``REJECTED``.
 
     A rejected record also has a ``rejection``: its columns as they came, its first ``badColumn`` and that
-    column's ``badValue``. An empty field is null and never a reason for rejection.
+    column's ``badValue``. An empty field is null and never a reason for rejection, and neither is
+    an undeclared column, which stays text.
     """
+    names = [name for name in records.columns if name != "fileName"]
+    values = (f"typed.{name}" if name in feed.schema.names else quoted(name) for name in names)
+    as_sent = [quoted(name) for name in records.columns]
     faults = (
         F.when(
             F.isnotnull(field.name) & F.isnull(f"typed.{field.name}"),
-            F.struct(*records.columns, F.lit(field.name).alias("badColumn"), F.col(field.name).alias("badValue")),
+            F.struct(*as_sent, F.lit(field.name).alias("badColumn"), F.col(field.name).alias("badValue")),
         )
         for field in feed.schema
         if field.dataType != StringType()
     )
     return (
         records.withColumn("typed", F.struct(*(_typed(field).alias(field.name) for field in feed.schema)))
-        .select("typed.*", F.coalesce(*faults).alias("rejection"))
+        .select(*values, F.coalesce(*faults).alias("rejection"))
         .withColumn("outcome", F.when(F.isnull("rejection"), ACCEPTED).otherwise(REJECTED))
     )
 
@@ -133,22 +158,60 @@ def _text_layout(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _records(fields: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns and the file name, without the headers that concatenated files repeat."""
-    names = feed.schema.names
-    spelling = {name.lower(): name for name in fields.columns}
-    is_header = reduce(and_, (F.col(name).eqNullSafe(spelling[name.lower()]) for name in names))
-    return fields.where(~is_header).select(F.col("_metadata.file_name").alias("fileName"), *names)
+def _file_name() -> Column:
+    return F.col("_metadata.file_name").alias("fileName")
 
 
-def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
-    """Each distinct header line with the paths to read under it. Only the start of each file is read."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    if same_header:
-        return {row.value: [path] for row in lines.where(F.trim("value") != "").take(1)}
-    files = [unquote(uri) for uri in lines.inputFiles()]
-    paths = defaultdict(list)
-    for file, header in zip(files, filesystem.first_lines(spark, files)):
-        if header is not None:
-            paths[header].append(filesystem.escape_glob(file))
-    return dict.fromkeys(paths, [path]) if len(paths) == 1 else paths
+def _checked_lines(reader: DataFrameReader | DataStreamReader, path: str, header: str) -> DataFrame:
+    lines = reader.options(**_CHECKED_LINES).csv(path, _text_layout([header]))
+    return lines.select(_file_name(), F.col(quoted(header)).alias("line"))
+
+
+def _file_headers(text: DataFrame, feed: Feed) -> DataFrame:
+    """Each ``file`` with its first line as ``header``, or with null if that line cannot be the feed's header.
+
+    All lines that cannot be are one group, so a task keeps and shuffles only a row or two for each file.
+    """
+    plausible = F.when(F.col("value").rlike(f"(?i){feed.schema.names[0]}"), F.col("value"))
+    return (
+        text.where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", plausible, F.monotonically_increasing_id())
+        .toDF("file", "header", "place")
+        .groupBy("file", "header")
+        .agg(F.min("place").alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("header", "place").alias("header"))
+    )
+
+
+def _column_names(header: str | None, feed: Feed, source: str) -> list[str]:
+    """A header's names, the declared ones spelled as declared and the others made unique."""
+    names = next(csv.reader([header or ""]))
+    require_columns(names, feed.schema.names, source)
+    declared, taken = {name.lower(): name for name in feed.schema.names}, {"", *map(str.lower, _ADDED_NAMES)}
+    for place, name in enumerate(names):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[place] = declared.get(name.lower(), name)
+    return names
+
+
+def _records(lines: DataFrame, layouts: dict[str, list[str]], wanted: Sequence[str], *keep: str) -> DataFrame:
+    """The ``wanted`` fields of each ``line`` that is neither blank nor equal to its ``header``."""
+    width = max(map(len, layouts.values()))
+    leading = F.regexp_extract("line", f"^(?:{_FIELD},?){{{width}}}", 0)
+    line = F.when(F.octet_length("line") < _MAX_FIELDS - 1, F.col("line")).otherwise(leading)
+    fields = F.from_csv(line, ", ".join(f"field{place} string" for place in range(width)), DIALECT)
+
+    def value(name: str) -> Column:
+        options = (
+            F.when(F.col("header") == header, F.col(f"field{place}"))
+            for header, names in layouts.items()
+            for place, own in enumerate(names)
+            if own.lower() == name.lower()
+        )
+        return F.coalesce(*options).alias(name)
+
+    records = lines.where((F.trim("line") != "") & (F.col("line") != F.col("header")))
+    return records.select("*", F.inline(F.array(fields))).select(*keep, *map(value, wanted))

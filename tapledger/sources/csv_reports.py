@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.sources import filesystem
@@ -10,30 +11,55 @@ from tapledger.sources import filesystem
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 _REFUSING_MODES = ("error", "errorifexists")
 
-# Quotes are doubled, as in the feeds, and values keep their outer spaces.
+# What precedes a quote inside a quoted value: a backslash, which then also precedes backslashes, or a second quote.
+QUOTINGS = {"backslash": "\\", "doubled": '"'}
+_QUOTED_TEXT = {"backslash": r'(?:[^"\\]++|\\.)*+', "doubled": r'(?:[^"]++|"")*+'}
+
+# Values keep their outer spaces.
 _OPTIONS = {
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def check_target(spark: SparkSession, path: str, mode: str) -> None:
-    """Raise what ``write_report`` would, without writing: for an unknown mode or a refused folder."""
+def check_target(spark: SparkSession, path: str, mode: str, quoting: str) -> None:
+    """Raise what ``write_report`` would, without writing: for an unknown choice or a refused folder."""
     if mode.lower() not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
+    if quoting not in QUOTINGS:
+        raise ValueError(f"unknown quoting {quoting!r}; choose from {', '.join(QUOTINGS)}")
     if mode.lower() in _REFUSING_MODES and filesystem.exists(spark, path):
         raise FileExistsError(f"{path} already exists and the save mode is {mode!r}")
 
 
-def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_report(report: DataFrame, path: str, mode: str = "overwrite", quoting: str = "backslash") -> None:
     """Write ``report`` to a folder. If that exists, ``mode`` says to replace, add to, keep or refuse it."""
-    check_target(report.sparkSession, path, mode)
-    report.write.mode(mode).options(**_OPTIONS).csv(path)
+    check_target(report.sparkSession, path, mode, quoting)
+    report.write.mode(mode).options(**_OPTIONS).csv(path, escape=QUOTINGS[quoting])
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_report(spark: SparkSession, path: str, schema: StructType, quoting: str = "backslash") -> DataFrame:
     """Read a report back. Each file's header must match ``schema``; null and empty ids both become null."""
-    return spark.read.options(**_OPTIONS).csv(path, schema, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_OPTIONS)
+    return reader.csv(path, schema, escape=QUOTINGS[quoting], multiLine=True, enforceSchema=False)
+
+
+def read_report_as_written(spark: SparkSession, path: str, schema: StructType, quoting: str) -> DataFrame:
+    """A report's rows with the struct ``written``: each value as a consumer sees it, escapes included.
+
+    Enclosing quotes are left out, and an empty value is null. Each file is read in one piece.
+    """
+    field = f'(?:"({_QUOTED_TEXT[quoting]})"|([^,\\n]*+))'
+    record = "(?s)" + ",".join([field] * len(schema))
+    body = F.substring("value", len(",".join(schema.names)) + 2, F.length("value"))
+    lines = F.regexp_extract_all(body, F.lit(rf"{record}(?=\n)"), 0)
+    records = spark.read.text(path, wholetext=True).select(F.explode(lines))
+
+    def as_written(place: int) -> Column:
+        text = F.concat(*(F.regexp_extract("col", record, 2 * place + group) for group in (1, 2)))
+        return F.nullif(text, F.lit("")).alias(schema.names[place])
+
+    values = F.from_csv("col", schema.simpleString(), {"escape": QUOTINGS[quoting]})
+    return records.select(F.inline(F.array(values)), F.struct(*map(as_written, range(len(schema)))).alias("written"))

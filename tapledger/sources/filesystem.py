@@ -5,17 +5,13 @@ Nothing here removes anything.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Mapping
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_PARALLEL_READS = 32
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().newHadoopConf()
@@ -56,37 +52,38 @@ def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list
     return sorted(status.getPath().getName() for status in matches)
 
 
-def folders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """The names of the subfolders of ``folder`` that hold a file called ``marker``."""
-    system, pattern = _resolve(spark, f"{escape_glob(folder)}/*/{marker}")
-    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its parent folders, unless it is there already."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
-def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
-    """The first line that is not blank of each text file, compressed or not; ``None`` if there is none."""
-    settings, jvm = _hadoop_settings(spark), spark._jvm
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-    to_path = jvm.org.apache.hadoop.fs.Path
-    decoded, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that this job has just written its final name, which must be free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{path} cannot be published; is another writer at work?")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with its whole content or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
 
-    def first_line(file: str) -> str | None:
-        location = to_path(file)
-        codec = codecs.getCodec(location)
-        with closing(location.getFileSystem(settings).open(location)) as stream:
-            reader = buffered(decoded(stream if codec is None else codec.createInputStream(stream), "UTF-8"))
-            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
-            return next(filter(str.strip, lines), None)
 
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        return list(pool.map(first_line, files))
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def escape_glob(path: str) -> str:
-    """``path`` in the form in which a reader takes it literally rather than as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def set_times(spark: SparkSession, folder: str, milliseconds: Mapping[str, int]) -> None:
+    """Set the time of the last change of the named files in ``folder``."""
+    system, location = _resolve(spark, folder)
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    for name, time in milliseconds.items():
+        system.setTimes(to_path(location, name), time, -1)

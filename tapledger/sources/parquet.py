@@ -1,4 +1,4 @@
-"""Plain Parquet tables, written whole or one partition at a time."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapledger.schemas import quoted
 from tapledger.sources import filesystem
 
 
@@ -19,7 +20,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with its columns in the order of ``schema``; empty if not yet written."""
-    return read_folders(spark, [path] if filesystem.exists(spark, path) else [], schema).select(*schema.names)
+    folders = [path] if filesystem.exists(spark, path) else []
+    return read_folders(spark, folders, schema).select(*map(quoted, schema.names))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -31,14 +33,3 @@ def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` to ``path`` and return the stored table."""
     rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions that ``rows`` has rows for, and leave the files of all others alone.
-
-    Spark stages the new files and swaps them in when every task has succeeded, so ``rows`` may be computed
-    from the table itself and a lost executor costs only a retry. Rebalancing gives a small partition one
-    file and splits a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -12,20 +12,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.sources.csv_feeds import Feed
-
 LINES_PER_FILE = 1_000_000
 
 
-def restore_csv_files(lines: DataFrame, feed: Feed, folder: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Add archived lines to ``folder`` as CSV files, each starting with the feed's header; returns ``folder``.
+def restore_csv_files(lines: DataFrame, header: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> str:
+    """Add archived lines to ``folder`` as CSV files, each starting with ``header``; returns ``folder``.
 
     A long file comes back in pieces of ``lines_per_file``, so that no one task has to write all of it.
     """
-    records = lines.where(F.col("line") != feed.header).withColumn(
+    records = lines.where(F.col("line") != header).withColumn(
         "piece", F.floor(F.col("lineNo") / lines_per_file)
     )
-    headers = records.select("fileName", "piece").distinct().withColumn("line", F.lit(feed.header))
+    headers = records.select("fileName", "piece").distinct().withColumn("line", F.lit(header))
     (
         headers.unionByName(records, allowMissingColumns=True)
         .repartition("fileName", "piece")

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, PURCHASE_UPDATES, conform, layout
+from tapledger.schemas import (
+    CAMPAIGN_HOLDOUT,
+    CAMPAIGN_SPEND,
+    DELIVERED_EVENTS,
+    DELIVERED_PURCHASES,
+    PURCHASE_UPDATES,
+    conform,
+    layout,
+)
 
 ARCHIVED_LINES = layout(fileName=StringType(), lineNo=LongType(), line=StringType())
 
@@ -25,6 +33,16 @@ def read_purchase_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "purchase_updates", PURCHASE_UPDATES)
 
 
+def read_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered advertising charge or refund."""
+    return _read(spark, data_dir, "campaign_spend", CAMPAIGN_SPEND)
+
+
+def read_campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered enrolment of a user in a campaign's holdout test."""
+    return _read(spark, data_dir, "campaign_holdout", CAMPAIGN_HOLDOUT)
+
+
 def read_archived_lines(spark: SparkSession, data_dir: str, feed_name: str) -> DataFrame:
     """One row per line of the CSV files that a feed delivered."""
     return _read(spark, data_dir, f"{feed_name}_csv", ARCHIVED_LINES)

@@ -7,34 +7,63 @@ hours, so a watermark that far behind bounds a job's state without dropping a si
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from time import time_ns
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tapledger.functions.times import micros, micros_between
+from tapledger.sources import filesystem
+from tapledger.sources.parquet import store
 
 TIMELY_WITHIN = timedelta(hours=24)
 
-# The files of one delivery become visible one by one, which can reorder arrivals by up to this much.
-DELIVERY_SLACK = timedelta(hours=1)
+FILES_PER_BATCH = 1_000
+
+# Spark drops a row that lies exactly on the watermark, and keeps watermarks to the millisecond.
+_WATERMARK_MARGIN = timedelta(seconds=1)
 
 # The time of the marker that ends a feed. It carries every watermark past all real rows.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 class DeliveryFolder:
-    """A watched folder to which rows are delivered as Parquet files."""
+    """A watched folder to which rows are delivered as Parquet files, in the order of the time ``arrival``.
+
+    A delivery is cut into files by ranges of that time and appears in one step. Spark takes files in the order of
+    their last change, which is set to follow those ranges, so a batch may end after any file.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, arrival: str = "receivedAt") -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows that were received no earlier than those delivered before."""
-        rows.select(*self._schema.names).write.mode("append").parquet(self._path)
+        self._arrival = arrival
+
+    def deliver(self, rows: DataFrame, files: int | None = None) -> None:
+        """Add rows, in at most ``files`` files. Rows that arrived before some already delivered are refused."""
+        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
+        # The source partition lets even rows of one instant be spread over several files.
+        sourced = rows.select(*self._schema.names, F.spark_partition_id().alias("_source"))
+        ranged = sourced.repartitionByRange(*([files] if files else []), self._arrival, "_source").drop("_source")
+        arrival = F.unix_micros(self._arrival)
+        first, last = store(ranged, draft).agg(F.min(arrival), F.max(arrival)).first()
+        if first is None:
+            return
+        # A delivery is named after the change time of its last file and the arrival of its last row.
+        earlier = filesystem.matching_names(self._spark, self._path, "[0-9]*_*")
+        stamp, delivered_until = map(int, earlier[-1].split("_")) if earlier else (0, first)
+        if first < delivered_until:
+            raise ValueError(f"the rows go back before the last {self._arrival} that was delivered to {self._path}")
+        names = filesystem.matching_names(self._spark, draft, "part-*")
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        stamps = dict(zip(names, count(max(stamp + 1, time_ns() // 10**6))))
+        filesystem.set_times(self._spark, draft, stamps)
+        filesystem.publish(self._spark, draft, f"{self._path}/{stamps[names[-1]]:015d}_{last}")
 
     def close(self) -> None:
         """Announce that nothing more will come, so that jobs emit all that they still hold back."""
@@ -44,9 +73,10 @@ class DeliveryFolder:
         )
         self.deliver(self._spark.range(1, numPartitions=1).select(*marker).toDF(*self._schema.names))
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The delivered rows as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self._path)
+        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._path, recursiveFileLookup=True)
 
 
 def is_timely(time: str) -> Column:
@@ -66,7 +96,7 @@ def timely_rows(stream: DataFrame, time: str, wanted: Column | None = None) -> D
     would hide the end marker.
     """
     kept = is_timely(time) if wanted is None else is_timely(time) & wanted
-    delay = 2 * TIMELY_WITHIN + DELIVERY_SLACK
+    delay = 2 * TIMELY_WITHIN + _WATERMARK_MARGIN
     return (
         stream.where(kept | is_end_marker())
         .withWatermark(time, f"{delay.total_seconds():.0f} seconds")

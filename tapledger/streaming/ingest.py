@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
@@ -37,27 +36,10 @@ class CsvIngest(StreamJob):
 
 
 class EventDeduplication(TimelyEventsJob):
-    """Appends each timely event once, as it arrives, and forgets it as soon as no timely copy can follow.
-
-    ``dropDuplicates`` would shuffle every copy of an event to one task. An aggregate that remembers the batch
-    in which each event first came does the same job, and merges a flood of copies map-side.
-    """
+    """Appends each timely event once, as it arrives, and forgets it as soon as no timely copy can follow."""
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        # In a stream this is the time of the batch, which stays the same when the batch is replayed.
-        this_batch = F.current_timestamp()
-        new_events = (
-            timely_rows(events, "eventTime")
-            .withColumn("batchTime", this_batch)
-            .groupBy(*EVENTS.names)
-            .agg(F.min("batchTime").alias("firstBatch"))
-            .where(F.col("firstBatch") == this_batch)
-            .drop("firstBatch")
-        )
-        return new_events.writeStream.outputMode("update").foreachBatch(self._append)
+        return self._append_to("events", timely_rows(events, "eventTime").select(*EVENTS.names).dropDuplicates())
 
     def result(self) -> DataFrame:
         return self._read("events", EVENTS)
-
-    def _append(self, events: DataFrame, batch_id: int) -> None:
-        events.write.mode("overwrite").parquet(f"{self.path}/events/batch={batch_id}")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from contextlib import ExitStack
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tapledger.schemas import DELIVERED_EVENTS
 from tapledger.session import default_settings
+from tapledger.sources.change_log import ChangeLog, Table
 from tapledger.sources.parquet import read_table
 from tapledger.streaming.feeds import is_timely
 
@@ -25,6 +28,12 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_WATCH_SECONDS = 1
+
+
+class LateRowsError(RuntimeError):
+    """A source broke the order of arrival, so timely rows came after the watermark had passed them."""
+
 
 class StreamJob(ABC):
     """One or more streaming queries with their tables and checkpoints below ``path``.
@@ -44,8 +53,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start all queries or none. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def _start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start all queries or none."""
         queries = []
         with default_settings(self.spark, STREAM_SETTINGS), ExitStack() as on_failure:
             for name, writer in self.writers(*streams).items():
@@ -55,16 +64,25 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived, and stop."""
-        queries = self.start(*streams, availableNow=True)
+    def run(self, *streams: DataFrame, **trigger: str | bool) -> None:
+        """Run until the queries end or one fails. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        If a watermark drops a row, which only a source out of arrival order can cause, ``LateRowsError`` is raised.
+        """
+        queries = self._start(*streams, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+                _check_none_dropped(queries)
         finally:
             for query in queries:
                 query.stop()
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has arrived, and stop."""
+        self.run(*streams, availableNow=True)
+
     def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", f"{self.path}/{table}")
 
@@ -72,6 +90,26 @@ class StreamJob(ABC):
         return read_table(self.spark, f"{self.path}/{table}", schema)
 
 
+def _check_none_dropped(queries: list[StreamingQuery]) -> None:
+    for progress in (progress for query in queries for progress in query.recentProgress):
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise LateRowsError(f"batch {progress.batchId} got {dropped} row(s) too late to count them")
+
+
+class ChangeLogJob(StreamJob):
+    """A job that keeps its ``tables`` in a change log."""
+
+    tables: ClassVar[Mapping[str, Table]]
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._log = ChangeLog(spark, path, self.tables)
+
+    def compact(self) -> None:
+        """Merge the small files that batches have left. Run this now and then while the job is stopped."""
+        self._log.snapshot()
+
+
 class TimelyEventsJob(StreamJob):
     """A job over the timely part of the clickstream that keeps all other rows in a side table."""
 

@@ -17,6 +17,9 @@ from tapledger.streaming.job import StreamJob
 
 MATCH_WITHIN = timedelta(hours=1)
 
+# The events of one order and period are dealt over this many tasks, each of which gets the order's ledger rows.
+LANES = 4
+
 MATCHES = layout(layout(userId=StringType(), eventTime=TimestampType()), PURCHASES, isMatched=BooleanType())
 
 
@@ -33,7 +36,11 @@ class PurchaseMatching(StreamJob):
         period = 2 * MATCH_WITHIN
         earliest, latest = F.col("purchaseTime") - MATCH_WITHIN, F.col("purchaseTime") + MATCH_WITHIN
         reported = timely_rows(prepare_clicks(events, keep_extra=True), "eventTime", has_id).select(
-            "userId", "eventTime", "purchaseId", period_number("eventTime", period).alias("period")
+            "userId",
+            "eventTime",
+            "purchaseId",
+            period_number("eventTime", period).alias("period"),
+            (F.spark_partition_id() % LANES).alias("lane"),
         )
         billed = timely_rows(purchases, "purchaseTime", has_id).select(
             F.col("purchaseId").alias("billedId"),
@@ -42,8 +49,10 @@ class PurchaseMatching(StreamJob):
             "isConfirmed",
             F.explode(F.array(period_number(earliest, period), period_number(latest, period))).alias("near"),
         )
+        billed = billed.withColumn("anyLane", F.explode(F.lit(list(range(LANES)))))
         # From a plain equality Spark would infer a not-null filter that hides the ledger's end marker.
         same_order = F.col("purchaseId").eqNullSafe(F.col("billedId")) & (F.col("period") == F.col("near"))
+        same_order &= F.col("lane") == F.col("anyLane")
         matches = (
             reported.join(billed, same_order & F.col("eventTime").between(earliest, latest), "left")
             .withColumn("isMatched", F.col("billedId").isNotNull())

@@ -18,7 +18,7 @@ from tapledger.sources.tables import (
     read_purchase_updates,
     read_purchases,
 )
-from tapledger.streaming.feeds import DeliveryFolder
+from tapledger.streaming.feeds import FILES_PER_BATCH, DeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
 from tapledger.streaming.job import StreamJob
 from tapledger.streaming.matching import PurchaseMatching
@@ -29,15 +29,22 @@ from tapledger.streaming.windows import AbandonedVisits, CampaignTraffic
 WAVES = 2
 
 
-def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, time: str = "receivedAt") -> DataFrame:
+def replay(
+    job: StreamJob,
+    *tables: DataFrame,
+    waves: int = WAVES,
+    time: str = "receivedAt",
+    files_per_wave: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream whole tables through ``job`` in the order of ``time``, end their feeds, and return its result."""
-    folders = [DeliveryFolder(job.spark, work_folder(job.spark, "deliveries"), rows.schema) for rows in tables]
+    folders = [DeliveryFolder(job.spark, work_folder(job.spark, "deliveries"), rows.schema, time) for rows in tables]
     for wave, received in enumerate(delivery_ranges(waves, *tables, time=time), start=1):
         for folder, rows in zip(folders, tables):
-            folder.deliver(rows.where(received))
+            folder.deliver(rows.where(received), files_per_wave)
             if wave == waves:
                 folder.close()
-        job.catch_up(*(folder.stream() for folder in folders))
+        job.catch_up(*(folder.stream(files_per_batch) for folder in folders))
     return job.result()
 
 
@@ -46,7 +53,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_archived_lines(spark, data_dir, CLICKSTREAM_FEED.name)
     inbox, job = work_folder(spark, "inbox"), CsvIngest(spark, work_folder(spark, "ingest"))
     for wave in consecutive_ranges(WAVES, F.col("lineNo"), lines):
-        restore_csv_files(lines.where(wave), CLICKSTREAM_FEED, inbox)
+        restore_csv_files(lines.where(wave), CLICKSTREAM_FEED.header, inbox)
         job.catch_up(stream_records(spark, inbox, CLICKSTREAM_FEED))
     return job.result()
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
-from tapledger.functions.money import AMOUNT, amount, confirmed_amount, revenue_or_zero
+from tapledger.functions.money import AMOUNT, amount, confirmed_amount, revenue, revenue_or_zero, times, total
 from tapledger.functions.times import utc_date
 from tapledger.jobs.incremental import PROJECTION_TABLES, write_projection_changes
 from tapledger.jobs.ledger_table import LEDGER_TABLES, write_ledger_changes
@@ -18,9 +18,9 @@ from tapledger.operators.reports.combined import BOTH_REPORTS, stack_reports
 from tapledger.plans.lineage import materialize
 from tapledger.plans.stacking import SOURCE, stack
 from tapledger.schemas import layout
-from tapledger.sources.change_log import WEIGHT, ChangeLog
+from tapledger.sources.change_log import WEIGHT, Table
 from tapledger.streaming.feeds import is_end_marker
-from tapledger.streaming.job import StreamJob
+from tapledger.streaming.job import ChangeLogJob
 
 _CHANNEL_TOTALS = layout(
     campaignId=StringType(),
@@ -34,21 +34,18 @@ _DAILY_TOTALS = layout(purchaseDate=DateType(), orderCount=LongType(), confirmed
 
 
 def _added_up(totals: DataFrame, increments: DataFrame, *group: str) -> DataFrame:
-    measures = (F.sum(name).alias(name) for name in totals.columns if name not in group)
-    return totals.unionByName(increments).groupBy(*group).agg(*measures)
+    counts = (F.sum(name).alias(name) for name in totals.columns if name not in (*group, "amount"))
+    return totals.unionByName(increments).groupBy(*group).agg(*counts, total().alias("amount"))
 
 
-class LiveMarketingReports(StreamJob):
+class LiveMarketingReports(ChangeLogJob):
     """Top campaigns and top channels over all events and ledger rows read so far.
 
     A batch updates the incremental projection, adds its changes to small totals per campaign and channel,
     and ranks those. History, totals and both reports become visible in one step.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        tables = {**PROJECTION_TABLES, "totals": _CHANNEL_TOTALS, "reports": BOTH_REPORTS}
-        self._log = ChangeLog(spark, path, tables)
+    tables = {**PROJECTION_TABLES, "totals": Table(_CHANNEL_TOTALS), "reports": Table(BOTH_REPORTS)}
 
     def writers(self, events: DataFrame, purchases: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stack(events=events, purchases=purchases).where(~is_end_marker())
@@ -74,8 +71,8 @@ def _channel_totals(before: DataFrame, projection_changes: DataFrame) -> DataFra
     increments = projection_changes.select(
         *group,
         F.col(WEIGHT).alias("purchaseRows"),
-        F.when(amount().isNotNull(), F.col(WEIGHT)).alias("costRows"),
-        (amount() * F.col(WEIGHT)).alias("amount"),
+        F.when(revenue(amount()).isNotNull(), F.col(WEIGHT)).alias("costRows"),
+        times(amount(), F.col(WEIGHT)).alias("amount"),
     )
     return _added_up(before, increments, *group).where(F.col("purchaseRows") > 0)
 
@@ -86,12 +83,10 @@ def _both_reports(totals: DataFrame) -> DataFrame:
     return stack_reports(top_campaigns(priced), top_channels(totals.withColumn("sessionRows", F.col("purchaseRows"))))
 
 
-class LiveLedgerTotals(StreamJob):
+class LiveLedgerTotals(ChangeLogJob):
     """Orders and confirmed revenue per day, as a stream of corrections is merged into a stored ledger."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._log = ChangeLog(spark, path, {**LEDGER_TABLES, "totals": _DAILY_TOTALS})
+    tables = {**LEDGER_TABLES, "totals": Table(_DAILY_TOTALS)}
 
     def load(self, purchases: DataFrame) -> None:
         """Store the starting rows of a delivered ledger, while the stream is not running."""
@@ -121,6 +116,6 @@ def _daily_totals(before: DataFrame, ledger_changes: DataFrame) -> DataFrame:
         utc_date("purchaseTime").alias("purchaseDate"),
         F.col(WEIGHT).alias("orderCount"),
         F.when(F.col("isConfirmed"), F.col(WEIGHT)).otherwise(0).alias("confirmedCount"),
-        (confirmed_amount() * F.col(WEIGHT)).alias("amount"),
+        times(confirmed_amount(), F.col(WEIGHT)).alias("amount"),
     )
     return _added_up(before, increments, "purchaseDate").where(F.col("orderCount") > 0)

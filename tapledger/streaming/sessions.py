@@ -12,10 +12,9 @@ account's traffic into one task, so the work is split in two:
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
@@ -28,9 +27,9 @@ from tapledger.operators.sessions.frames import BOUNDARY_COLUMNS, frames_of, ses
 from tapledger.plans.lineage import materialize
 from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_CLOSE, APP_OPEN, BARE_CLICKS, CREDIT, PURCHASE, layout
-from tapledger.sources.change_log import WEIGHT, Batch, ChangeLog, expand, inserted, withdrawn
+from tapledger.sources.change_log import WEIGHT, Batch, Table, expand, inserted, withdrawn
 from tapledger.streaming.feeds import timely_rows
-from tapledger.streaming.job import TimelyEventsJob
+from tapledger.streaming.job import ChangeLogJob, TimelyEventsJob
 
 FRAMES = layout(
     layout(userId=StringType(), num=IntegerType()), CREDIT, startTime=TimestampType(), endTime=TimestampType()
@@ -39,15 +38,10 @@ ATTRIBUTIONS = layout(layout(userId=StringType(), eventTime=TimestampType(), pur
 _NUMBERED_BOUNDARIES = layout(StructType([BARE_CLICKS[name] for name in BOUNDARY_COLUMNS]), num=LongType())
 
 
-class _SettledEventsJob(TimelyEventsJob):
+class _SettledEventsJob(TimelyEventsJob, ChangeLogJob):
     """Feeds settled events of ``event_types``, with their users' rows of the table ``carry``, to ``_advance``."""
 
     event_types: ClassVar[tuple[str, ...]]
-    tables: ClassVar[Mapping[str, StructType]]
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._log = ChangeLog(spark, path, self.tables)
 
     @abstractmethod
     def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
@@ -77,7 +71,7 @@ class LiveSessionFrames(_SettledEventsJob):
     """
 
     event_types = (APP_OPEN, APP_CLOSE)
-    tables = {"sessions": FRAMES, "carry": _NUMBERED_BOUNDARIES}
+    tables = {"sessions": Table(FRAMES), "carry": Table(_NUMBERED_BOUNDARIES, "userId")}
 
     def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
         continued = expand(settled).unionByName(carried, allowMissingColumns=True)
@@ -98,7 +92,7 @@ class LiveSequenceAttribution(_SettledEventsJob):
     """
 
     event_types = (APP_OPEN, PURCHASE, APP_CLOSE)
-    tables = {"attributions": ATTRIBUTIONS, "carry": ATTRIBUTIONS}
+    tables = {"attributions": Table(ATTRIBUTIONS), "carry": Table(ATTRIBUTIONS, "userId")}
 
     def _advance(self, batch: Batch, settled: DataFrame, carried: DataFrame) -> DataFrame:
         is_paid = F.col("purchaseId").isNotNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, TimestampType
@@ -12,9 +12,9 @@ from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.operators.sessions.visits import VISIT_GAP
 from tapledger.plans.lineage import materialize
 from tapledger.schemas import APP_OPEN, PURCHASE, VIEW_PRODUCT_DETAILS, layout
-from tapledger.sources.change_log import ChangeLog
+from tapledger.sources.change_log import Table
 from tapledger.streaming.feeds import timely_rows
-from tapledger.streaming.job import StreamJob
+from tapledger.streaming.job import ChangeLogJob, StreamJob
 
 WINDOW_COUNTS = layout(
     windowStart=TimestampType(), windowEnd=TimestampType(), campaignId=StringType(), openCount=LongType()
@@ -28,12 +28,10 @@ VISITS = layout(
 )
 
 
-class CampaignTraffic(StreamJob):
+class CampaignTraffic(ChangeLogJob):
     """Timely opens per campaign in one-hour windows that start every half hour, open windows included."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._log = ChangeLog(spark, path, {"windows": WINDOW_COUNTS})
+    tables = {"windows": Table(WINDOW_COUNTS, "windowStart")}
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (

@@ -14,16 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapledger.definitions import definition_sql
 
-TABLES = ("clickstream", "purchases", "purchase_updates", "clickstream_csv", "purchases_csv")
-
 
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables that a data folder has."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

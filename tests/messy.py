@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, EVENTS, PURCHASE_UPDATES, PURCHASES
+from tapledger.schemas import (
+    CAMPAIGN_HOLDOUT,
+    CAMPAIGN_SPEND,
+    DELIVERED_EVENTS,
+    DELIVERED_PURCHASES,
+    EVENTS,
+    PURCHASE_UPDATES,
+    PURCHASES,
+)
 from tapledger.sources.tables import ARCHIVED_LINES
 
 FIRST_DAY = datetime(2025, 4, 7, tzinfo=UTC)
@@ -35,7 +43,7 @@ def write_table(folder: Path, name: str, schema: StructType, rows: list[tuple])
 
 
 def write_messy_tables(folder: Path, seed: int, size: int = 1200) -> str:
-    """Write all five tables, with about ``size`` events, and return the folder."""
+    """Write all tables, with about ``size`` events, and return the folder."""
     draw = random.Random(seed)
     orders = [f"p{number}" for number in range(size // 8)]
     events = _with_resends(draw, [_event(draw, orders) for _ in range(size)] + _robot(size))
@@ -46,9 +54,22 @@ def write_messy_tables(folder: Path, seed: int, size: int = 1200) -> str:
     write_table(folder, "purchase_updates", PURCHASE_UPDATES, updates + updates[::7])
     write_table(folder, "clickstream_csv", ARCHIVED_LINES, _csv_lines(draw, EVENTS, events))
     write_table(folder, "purchases_csv", ARCHIVED_LINES, _csv_lines(draw, PURCHASES, purchases))
+    charges = [_charge(draw, number) for number in range(size // 4)]
+    write_table(folder, "campaign_spend", CAMPAIGN_SPEND, charges + charges[::7])
+    write_table(folder, "campaign_holdout", CAMPAIGN_HOLDOUT, [_enrolment(draw) for _ in range(size // 5)] * 2)
     return str(folder)
 
 
+def _charge(draw: random.Random, number: int) -> tuple:
+    campaign, day = draw.choice(CAMPAIGNS), _rarely(draw, _time(draw).date(), None)
+    return number, campaign and str(campaign), draw.choice(CHANNELS), day, draw.choice(COSTS)
+
+
+def _enrolment(draw: random.Random) -> tuple:
+    campaign = draw.choice(CAMPAIGNS)
+    return draw.choice(USERS[7:]), campaign and str(campaign), _rarely(draw, draw.random() < 0.5, None), _time(draw)
+
+
 def _time(draw: random.Random) -> datetime:
     day = draw.choice([*range(10), 6, 6, 7, 13, 13, 13, 13, 14, 27, 28, 29])
     return FIRST_DAY + timedelta(days=day, seconds=draw.choice(SECONDS))

@@ -7,10 +7,10 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
-from tapledger.jobs.csv_load import load_feed
+from tapledger.jobs.csv_load import load_feed, quarantine_lines
 from tapledger.schemas import PURCHASES, MissingColumnError
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, PURCHASES_FEED, read_records
-from tapledger.sources.csv_reports import read_report, write_report
+from tapledger.sources.csv_reports import QUOTINGS, read_report, read_report_as_written, write_report
 from tapledger.sources.replay import restore_csv_files
 from tapledger.sources.tables import ARCHIVED_LINES
 from tests.compare import assert_rows
@@ -54,6 +54,20 @@ def test_a_bad_value_costs_only_its_record_and_types_do_not_follow_the_values(sp
     )
 
 
+def test_skipped_accepted_and_rejected_lines_add_up_however_wide_or_like_the_header(spark, tmp_path):
+    header = CLICKSTREAM_FEED.header
+    wide = ['"a,""b",e1,,,' + "," * 300_000, "bo,e2,soon" + ',"x"' * 30_000, f'cy,e3,,,"{"," * 30_000}"']
+    lines = [header, *wide, header + ",x", header.replace("userId", '"userId"'), header, "  "]
+    folder = write_files(tmp_path / "in", a=lines)
+    loaded = load_feed(spark, folder, CLICKSTREAM_FEED, str(tmp_path / "out"))
+    assert_rows(loaded.accepted.select("userId", "attributes"), [('a,"b', None), ("cy", "," * 30_000)])
+    assert_rows(loaded.rejected.select("badValue"), [("soon",), ("eventTime",), ("eventTime",)])
+    assert_rows(*(read_records(spark, folder, CLICKSTREAM_FEED, same_header=same) for same in (True, False)))
+    archive = table(spark, ARCHIVED_LINES, [("a.csv", *line) for line in enumerate(lines, start=1)])
+    quarantined = quarantine_lines(archive, CLICKSTREAM_FEED, str(tmp_path / "quarantine"))
+    assert_rows(quarantined.select("badValue"), loaded.rejected.select("badValue"))
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     reordered = ["", '"isConfirmed",shop,BILLINGCOST,purchaseTime,purchaseId', "false,north,2,,p2"]
     folder = write_files(tmp_path, a=["﻿" + PURCHASES_FEED.header, "p1,,1,true"], **{"b [50%]": reordered}, c=[])
@@ -87,17 +101,25 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 def test_a_long_archived_file_is_restored_in_pieces_with_headers(spark, tmp_path):
     records = [f"p{number},,1,true" for number in range(2, 9)]
     archive = [("a.csv", number, line) for number, line in enumerate([PURCHASES_FEED.header, *records], start=1)]
-    restore_csv_files(table(spark, ARCHIVED_LINES, archive), PURCHASES_FEED, str(tmp_path), lines_per_file=4)
+    restore_csv_files(table(spark, ARCHIVED_LINES, archive), PURCHASES_FEED.header, str(tmp_path), lines_per_file=4)
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("**/part-*"))]
     assert [piece[0] for piece in pieces] == [PURCHASES_FEED.header] * 3
     assert [line for piece in pieces for line in piece[1:]] == records
 
 
-def test_ids_survive_a_report(spark, tmp_path):
-    ids = [" a ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#1", "two\nlines", "cr\r\nlf", "é", "id", " "]
+@pytest.mark.parametrize(("options", "line"), [({}, r'"a\\\"b"'), ({"quoting": "doubled"}, r'"a\""b"')])
+def test_how_a_quote_is_written(spark, tmp_path, options, line):
+    write_report(table(spark, "id string", [('a\\"b',)]), str(tmp_path / "report"), **options)
+    assert [path.read_text() for path in (tmp_path / "report").glob("part-*")] == [f"id\n{line}\n"]
+
+
+@pytest.mark.parametrize("quoting", QUOTINGS)
+def test_ids_survive_a_report(spark, tmp_path, quoting):
+    ids = [" a ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#1", "two\nlines", "cr\r\nlf", "é", "id", " ", ",\\"]
     report = table(spark, "id string, revenue double", [(name, 12345678.125) for name in [*ids, "", None]])
-    write_report(report, str(tmp_path / "report"))
-    held = read_report(spark, str(tmp_path / "report"), report.schema)
+    write_report(report, str(tmp_path / "report"), quoting=quoting)
+    held = read_report(spark, str(tmp_path / "report"), report.schema, quoting)
+    assert_rows(read_report_as_written(spark, str(tmp_path / "report"), report.schema, quoting).drop("written"), held)
     assert_rows(held, [(name, 12345678.125) for name in [*ids, None, None]])
     assert all(path.read_text().startswith("id,revenue\n") for path in (tmp_path / "report").glob("part-*"))
 

@@ -77,6 +77,24 @@ def test_the_sql_form_puts_the_rank_first(spark, paths):
     assert written(paths["channels_path"]) == {"channelRate,channelId,campaignId", "1,email,tents", "1,push , tea"}
 
 
+@pytest.mark.parametrize("form", ["dataframe", "sql"])
+def test_vast_costs_and_a_flood_of_one_order_do_not_stop_the_job(spark, paths, tmp_path, form):
+    opened, _, bought, closed = session("di", 2, "flood", "push", "o6")
+    write_files(tmp_path / "clicks", c=[CLICKSTREAM_FEED.header, opened, *[bought] * 200_000, closed])
+    ledger = [PURCHASES_FEED.header, "zz,,1E40,FALSE", "o1,,1E40,TRUE", *["o6,,0.5,TRUE"] * 200_000]
+    write_files(tmp_path / "ledger", a=ledger)
+    campaigns = run_marketing_report(spark, **paths, form=form).campaigns.select("campaignId", "revenue")
+    assert_rows(campaigns, [("tents", 1e40), ("flood", 0.5 * 200_000**2)])
+
+
+def test_extra_ledger_columns_are_carried_along_in_header_order(spark, paths, tmp_path):
+    header = f"shop.name,{PURCHASES_FEED.header},outcome"
+    ledger = write_files(tmp_path / "wide", a=[header, '" n,1",o2,,1,true,,x'], b=[PURCHASES_FEED.header, "o4,,2,true"])
+    projection = build_projection(spark, paths["clickstream_path"], ledger, keep_extra=True)
+    assert ",".join(projection.columns) == f"{header}_,sessionId,campaignId,channelId"
+    assert_rows(projection.select("`shop.name`", "billingCost", "outcome_"), [(" n,1", 1.0, None), (None, 2.0, None)])
+
+
 def test_a_bad_request_fails_before_anything_is_written(spark, paths, tmp_path):
     taken = write_files(tmp_path / "taken", a=["purchaseId,billingCost"])
     before = snapshot(tmp_path)
@@ -84,6 +102,7 @@ def test_a_bad_request_fails_before_anything_is_written(spark, paths, tmp_path):
         (AnalysisException, {"purchases_path": str(tmp_path / "absent")}),
         (MissingColumnError, {"purchases_path": taken}),
         (ValueError, {"save_mode": "upsert"}),
+        (ValueError, {"quoting": "none"}),
         (ValueError, {"policy": "latest"}),
         (ValueError, {"form": "excel"}),
         (ValueError, {"channels_path": paths["campaigns_path"] + "/"}),

@@ -64,7 +64,7 @@ def test_the_campaign_report_prunes_its_scans_and_limits_its_ranking_before_the_
     plan = plan_of(reports.top_campaigns, "formatted")
     assert re.search(r"PushedFilters: .*In\(eventType", plan) and re.search(r"PushedFilters: .*isConfirmed", plan)
     assert not re.search("ReadSchema: .*(receivedAt|purchaseTime)", plan)
-    assert re.search(r"rank\(amount#\d+\), 10, Partial", plan)
+    assert re.search(r"rank\(\w+#\d+, \w+#\d+\), 10, Partial", plan)
 
 
 def test_the_rows_and_the_summaries_of_hot_users_share_one_shuffle(spark, small_data, capsys):

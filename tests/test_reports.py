@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tapledger.operators.attribution import queries as attribution
 from tapledger.operators.attribution.projection import folded_projection
 from tapledger.operators.reports import campaigns, channels
-from tapledger.operators.reports.statements import job_stages, run_sql, top_campaigns_sql, top_channels_sql
+from tapledger.operators.reports.statements import (
+    TOP_CAMPAIGNS_STATEMENT,
+    job_stages,
+    run_sql,
+    top_campaigns_sql,
+    top_channels_sql,
+)
 from tapledger.schemas import CREDIT, PROJECTION
 from tests.compare import assert_rows, rows_of
 from tests.stories import START, events_table, ledger_table, story, table
@@ -86,8 +92,21 @@ def test_an_id_replayed_on_both_sides_is_counted_without_being_multiplied_out(sp
     copies = spark.range(200_000).withColumn("purchaseId", F.lit("p"))
     ledger = copies.withColumns({"purchaseTime": F.lit(START), "billingCost": F.lit(0.5), "isConfirmed": F.lit(True)})
     attributions = copies.withColumns({name: F.lit("c") for name in CREDIT.names})
-    report = campaigns.top_campaigns(folded_projection(ledger, attributions))
-    assert_rows(report, [("c", 0.5 * 200_000**2, 1)])
+    projection = folded_projection(ledger, attributions)
+    assert_rows(campaigns.top_campaigns(projection), [("c", 0.5 * 200_000**2, 1)])
+    assert_rows(top_channels_sql(projection), [(1, "c", "c")])
+    stages = job_stages(events_table(spark, []), ledger, policy=lambda _: attributions)
+    assert_rows(run_sql(TOP_CAMPAIGNS_STATEMENT, stages, max_rate=10), [(1, "c", 0.5 * 200_000**2)])
+
+
+@both_campaign_forms
+def test_costs_beyond_any_decimal_are_counted(spark, report):
+    costs = {"vast": [1e40], "a cent more": [1e40, 0.01], "refunded": [1e300, 0.3, -1e300], "plain": [0.1, 0.2]}
+    projection = projection_of(spark, *(sale(name, cost) for name in costs for cost in costs[name]))
+    assert_rows(
+        report(projection).select("campaignId", "revenue", "rate"),
+        [("a cent more", 1e40, 1), ("vast", 1e40, 2), ("refunded", 0.3, 3), ("plain", 0.3, 3)],
+    )
 
 
 def test_a_statement_sees_all_four_stages_and_keeps_its_own_syntax(spark):

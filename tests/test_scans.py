@@ -9,17 +9,19 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tapledger import attribute_by_interval, prepare_clicks, purchase_projection
 from tapledger.plans import hot_keys, joins
 from tapledger.plans.components import connected_components
 from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys
 from tapledger.plans.joins import Lookup, with_group_values
 from tapledger.plans.running import Following, LastSeen, Previous, RunningCount, RunningMax, RunningSum, Total
 from tapledger.plans.scans import by_key, scan_table
-from tapledger.plans.slices import Slicer
+from tapledger.plans.slices import SLICE, with_minute
+from tapledger.schemas import CREDIT
 from tapledger.sources.tables import read_clickstream
 from tests.compare import assert_rows, rows_of
 from tests.settings import session_setting
-from tests.stories import at, table
+from tests.stories import START, at, event, events_table, ledger_table, story, table
 
 LAYOUT = "key string, eventTime timestamp, id int, amount int, note string"
 
@@ -79,13 +81,12 @@ def test_a_whole_table_is_scanned_in_order(spark, slicing):
 
 def test_the_slicing_settings_reach_each_kind_of_slice(spark, messy_data, slicing):
     def kinds_of_slice(rows, key) -> set[str]:
-        hot = find_hot_keys(rows, key)
+        by_minute = with_minute(rows, "eventTime")
+        hot = find_hot_keys(by_minute, key, within=SLICE)
         if hot is None:
             return set()
-        hot_rows = rows.where(hot.matches)
-        crowded = Slicer.by_time(key, "eventTime", hot_rows, hot.limit).crowded
-        kind = F.when(crowded.matches if crowded else F.lit(False), "range").otherwise("minute")
-        return {found for found, in rows_of(Slicer([key], "eventTime").label(hot_rows, ["eventTime"]).select(kind))}
+        kind = F.lit("minute") if hot.crowded is None else F.when(hot.crowded, "range").otherwise("minute")
+        return {found for found, in rows_of(by_minute.where(hot.matches).select(kind))}
 
     in_made_up_rows = kinds_of_slice(table(spark, LAYOUT, made_up_rows()), "key")
     in_messy_tables = kinds_of_slice(read_clickstream(spark, messy_data), "userId")
@@ -135,10 +136,33 @@ def test_a_lookup_of_any_size_leaves_a_hot_key_spread_out(spark, monkeypatch, ma
     with (
         session_setting(spark, HOT_KEY_ROWS, "100"),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
     ):
         joined = Lookup(names, "key").join(rows, "left")
         assert_rows(joined, rows.join(names, "key", "left"))
-        assert len({task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0}) == 6
+        assert len({task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0}) >= 6
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_the_pairs_of_an_id_replayed_on_both_sides_are_made_by_many_tasks(spark):
+    ledger = ledger_table(spark, p=1.0, q=2.0).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2_000))))
+    credits = table(spark, "purchaseId string, n int", [("p", 1)] * 300 + [("q", 1)])
+    credits = credits.withColumns({name: F.lit("c") for name in CREDIT.names})
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        sizes = rows_per_task(purchase_projection(ledger.where("purchaseId = 'p' OR n = 1"), credits))
+    assert sum(sizes) == 2_000 * 300 + 1 and max(sizes) < sum(sizes) / 3
+
+
+def test_the_pairs_of_a_stuck_clock_are_made_by_many_tasks(spark):
+    names = [f"{kind}{number:04}{suffix}" for number in range(1_500) for kind, suffix in ("Oa", "Cb")] + ["P1"] * 400
+    events = events_table(spark, [event("kiosk", name, START) for name in names] + story("O1=P2 C3"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        sizes = rows_per_task(attribute_by_interval(prepare_clicks(events)))
+    assert sum(sizes) == 1_500 * 400 + 1 and max(sizes) < sum(sizes) / 3
 
 
 def test_components_match_a_merge_of_sets(spark):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tapledger import attribute_by_interval, prepare_clicks, purchase_projection
@@ -13,19 +15,22 @@ from tapledger.jobs.compaction import EventTable
 from tapledger.jobs.incremental import IncrementalProjection
 from tapledger.jobs.ledger_table import LedgerTable
 from tapledger.jobs.report_runs import ReportArchive
+from tapledger.jobs.retention import RetainedTables
 from tapledger.schemas import PROJECTION, PURCHASE_UPDATES
-from tapledger.sources import filesystem
-from tapledger.sources.change_log import WEIGHT, ChangeLog, expand, inserted, withdrawn
+from tapledger.sources import filesystem, manifest
+from tapledger.sources.change_log import BUCKETS, WEIGHT, ChangeLog, Table, expand, inserted, withdrawn
+from tapledger.sources.parquet import read_folders
 from tapledger.sources.replay import delivery_ranges
 from tapledger.sources.tables import read_clickstream, read_purchases
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.files import crash, snapshot
+from tests.settings import session_setting
 from tests.stories import START, at, event, events_table, ledger_table, story, table
 
 
 def test_a_change_log_shows_only_finished_batches_also_across_snapshots(spark, tmp_path):
     def reopened() -> ChangeLog:
-        return ChangeLog(spark, str(tmp_path), {"numbers": spark.range(0).schema}, snapshot_every=2)
+        return ChangeLog(spark, str(tmp_path), {"numbers": Table(spark.range(0).schema, "id")})
 
     with pytest.raises(RuntimeError), reopened().batch("day 1/2") as batch:
         batch.write("numbers", inserted(spark.range(100, 103)))
@@ -39,6 +44,7 @@ def test_a_change_log_shows_only_finished_batches_also_across_snapshots(spark, t
     for batch_id, changes in batches.items():
         with reopened().batch(batch_id) as batch:
             batch.write("numbers", changes)
+        reopened().snapshot()
     assert_rows(reopened().rows("numbers"), [(1,), (2,), (2,), (3,)])
     assert_rows(reopened().rows("numbers", keys=spark.range(2, 3)), [(2,), (2,)])
     assert_rows(reopened().changes("numbers"), [(1, 1), (2, 2), (3, 1)])
@@ -46,8 +52,30 @@ def test_a_change_log_shows_only_finished_batches_also_across_snapshots(spark, t
         pass
 
 
-def test_a_weight_beyond_one_block_is_expanded_in_full(spark):
-    assert expand(spark.range(1).withColumn(WEIGHT, F.lit(250_001))).count() == 250_001
+def test_a_large_weight_is_expanded_in_full_by_several_tasks(spark):
+    copies = expand(spark.range(1).withColumn(WEIGHT, F.lit(2_500_001)))
+    sizes = [size for _, size in rows_of(copies.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2_500_001 and max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize(("day", "reads_history"), [(1, False), (-1, True)], ids=["in order", "late"])
+def test_a_batch_of_one_user_reads_one_partition_of_each_table(spark, tmp_path, monkeypatch, day, reads_history):
+    stored = IncrementalProjection(spark, str(tmp_path))
+    history = [row for user in range(40) for row in story(f"O1 P{user} C99", f"user{user}")]
+    with session_setting(spark, BUCKETS, "5"):
+        stored.apply(0, events_table(spark, history), ledger_table(spark, **{f"P{user}": 1.0 for user in range(40)}))
+    earlier, read = {str(folder) for folder in tmp_path.glob("_data/*/*/*=*")}, set()
+
+    def recording(session, folders, schema):
+        read.update(earlier.intersection(folders))
+        return read_folders(session, folders, schema)
+
+    monkeypatch.setattr(manifest, "read_folders", recording)
+    session = [event("user7", name, at(days=day)) for name in ("O5", "P100", "C6")]
+    stored.apply(1, events_table(spark, session), ledger_table(spark, P100=2.0))
+    tables = sorted(Path(folder).parts[-3] for folder in read)
+    assert tables == ["attributions", *["events"] * reads_history, "ledger", "tails"]
+    assert stored.projection().count() == 41
 
 
 def test_the_incremental_projection_is_right_after_every_batch(spark, messy_data, tmp_path):
@@ -67,7 +95,7 @@ def test_a_stopped_batch_is_invisible_and_a_late_boundary_withdraws_rows(spark,
     opened, bought, closed = story("O1 P2 C3")
     stored.apply("a", events_table(spark, [opened, bought]), ledger_table(spark, P2=5.0))
     with monkeypatch.context() as broken, pytest.raises(RuntimeError):
-        broken.setattr(filesystem, "touch", crash)
+        broken.setattr(filesystem, "publish_text", crash)
         stored.apply("b", events_table(spark, [closed]), no_ledger)
     assert stored.projection().isEmpty()
 
@@ -86,7 +114,7 @@ def test_a_merge_rewrites_only_its_days_and_leaves_one_file_in_each(spark, tmp_p
     stored = EventTable(spark, str(tmp_path / "events"))
     sent = [event("ann", "S1", START), event("ann", "S2", at(days=1)), event("bo", "S3", None)]
     stored.merge(events_table(spark, sent))
-    first_day = snapshot(tmp_path / "events" / "eventDate=2025-03-03")
+    first_day = snapshot(Path(stored.table.folders()["2025-03-03"]))
     later = at(days=9)
     resent = [event("ann", "S2", at(days=1), later), event("bo", "S3", None, later), event("cy", "S2", at(days=1))]
     stored.merge(events_table(spark, resent).repartition(3))
@@ -94,8 +122,34 @@ def test_a_merge_rewrites_only_its_days_and_leaves_one_file_in_each(spark, tmp_p
         stored.events().select("userId", "firstReceived", "lastReceived"),
         [("ann", START, START), ("ann", at(days=1), later), ("bo", START, later), ("cy", at(days=1), at(days=1))],
     )
-    assert snapshot(tmp_path / "events" / "eventDate=2025-03-03") == first_day
-    assert len(list(tmp_path.glob("events/*/part-*"))) == 3
+    assert snapshot(Path(stored.table.folders()["2025-03-03"])) == first_day
+    assert [len(list(Path(day).glob("part-*"))) for day in stored.table.folders().values()] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("step", ["matching_names", "publish_text", "publish"])
+def test_a_merge_that_stops_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
+    first, second = (events_table(spark, [row]) for row in story("S1 S2"))
+    EventTable(spark, str(tmp_path)).merge(first)
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(filesystem, step, crash)
+        EventTable(spark, str(tmp_path)).merge(second)
+    reopened = EventTable(spark, str(tmp_path))
+    assert_rows(reopened.events().select("eventId"), [("1",)])
+    reopened.merge(second)
+    assert_rows(reopened.events().select("eventId"), [("1",), ("2",)])
+
+
+def test_erasure_survives_a_stop_and_adds_up_over_later_cutoffs(spark, tmp_path, monkeypatch):
+    rows = story("O1 P2 P3 C4") + story("O1 P3 C4", "bo") + story("S1", None) + [event("bo", "S5", None, at(days=1))]
+    tables = RetainedTables(str(tmp_path), events_table(spark, rows), ledger_table(spark, P2=1.0, P3=2.0, P9=9.0))
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(filesystem, "publish", crash)
+        tables.erase_dormant(at(days=1))
+    for _ in range(2):
+        tables.erase_dormant(at(days=1))
+    assert_rows(tables.figures(), [("campaign O1", "channel O1", 2, 3.0, 1, 2.0, 5, 2)])
+    tables.erase_dormant(at(days=2))
+    assert_rows(tables.figures(), [("campaign O1", "channel O1", 3, 5.0, 0, 0.0, 1, 1)])
 
 
 def test_an_older_update_never_undoes_a_newer_one_or_a_deletion(spark, tmp_path):
@@ -116,13 +170,13 @@ def test_an_older_update_never_undoes_a_newer_one_or_a_deletion(spark, tmp_path)
     )
 
 
-def test_a_backfill_replaces_changed_days_withdraws_emptied_ones_and_spares_the_rest(spark, tmp_path):
+def test_a_backfill_replaces_changed_days_removes_emptied_ones_and_spares_the_rest(spark, tmp_path):
     def projection(*days):
         return table(spark, PROJECTION, [("p", at(days=day), 2.0, True, None, None, None) for day in days])
 
     daily = DailyProjection(spark, str(tmp_path / "daily"))
     daily.publish(projection(0, 1, 2))
-    unchanged = snapshot(tmp_path / "daily" / "purchaseDate=2025-03-03")
+    unchanged = snapshot(Path(daily.table.folders()["2025-03-03"]))
     assert_rows(
         daily.backfill(projection(0, 1, 1, 3)),
         [
@@ -133,9 +187,12 @@ def test_a_backfill_replaces_changed_days_withdraws_emptied_ones_and_spares_the_
         ],
     )
     assert_rows(DailyProjection(spark, str(tmp_path / "daily")).rows().drop("purchaseDate"), projection(0, 1, 1, 3))
+    assert "2025-03-05" not in daily.table.folders()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path / "daily"), recursiveFileLookup=True)
     daily.backfill(projection(0, 2, 2))
     assert_rows(daily.rows().drop("purchaseDate"), projection(0, 2, 2))
-    assert snapshot(tmp_path / "daily" / "purchaseDate=2025-03-03") == unchanged
+    assert snapshot(Path(daily.table.folders()["2025-03-03"])) == unchanged
 
 
 def test_a_stopped_run_stays_hidden_until_its_restart_completes_it(spark, tmp_path):

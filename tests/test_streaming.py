@@ -8,14 +8,15 @@ from itertools import product
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tapledger import attribute_by_sequence, prepare_clicks
-from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, PURCHASE_UPDATES
+from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, PURCHASE_UPDATES, layout
 from tapledger.sources import filesystem
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, stream_records
 from tapledger.streaming.feeds import DeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
-from tapledger.streaming.job import STREAM_SETTINGS
+from tapledger.streaming.job import STREAM_SETTINGS, LateRowsError
 from tapledger.streaming.matching import PurchaseMatching
 from tapledger.streaming.queries import replay
 from tapledger.streaming.reports import LiveLedgerTotals, LiveMarketingReports
@@ -30,10 +31,10 @@ from tests.stories import START, at, event, events_table, ledger_table, story, t
 def live(spark, tmp_path):
     """Makes a job and a function that delivers rows to each of its feeds and lets it catch up."""
 
-    def make(job_class, *schemas):
+    def make(job_class, *schemas, **options):
         job = job_class(spark, str(tmp_path / "job"))
         layouts = schemas or (DELIVERED_EVENTS,)
-        folders = [DeliveryFolder(spark, str(tmp_path / f"feed{n}"), schema) for n, schema in enumerate(layouts)]
+        folders = [DeliveryFolder(spark, f"{tmp_path}/feed{n}", schema, **options) for n, schema in enumerate(layouts)]
 
         def deliver(*batches):
             for folder, schema, rows in zip(folders, layouts, batches):
@@ -49,9 +50,9 @@ def state_rows(job) -> int:
     return job.spark.read.format("statestore").load(f"{job.path}/checkpoints/main").count()
 
 
-def touch_and_crash(spark, path: str, touch=filesystem.touch) -> None:
+def commit_and_crash(spark, path: str, text: str, commit=filesystem.publish_text) -> None:
     """Dies when a batch is stored but Spark has not yet recorded it, so that Spark replays the batch."""
-    touch(spark, path)
+    commit(spark, path, text)
     crash()
 
 
@@ -76,6 +77,16 @@ def test_deduplication_remembers_events_for_as_long_as_a_timely_copy_can_come(li
     assert all(job.spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
+def test_rows_out_of_arrival_order_are_never_dropped_in_silence(spark, live, tmp_path):
+    job, deliver = live(EventDeduplication)
+    deliver([event("ann", "S1", at(days=9))])
+    with pytest.raises(ValueError, match="go back before"):
+        deliver([event("ann", "S2", START)])
+    events_table(spark, [event("ann", "S2", START)]).write.parquet(f"{tmp_path}/feed0/smuggled")
+    with pytest.raises(LateRowsError):
+        deliver()
+
+
 def test_window_counts_are_current_at_once_and_old_windows_are_forgotten(live):
     job, deliver = live(CampaignTraffic)
     deliver([event("ann", "O1", at(minutes=30))])
@@ -105,13 +116,13 @@ def test_an_event_is_reported_unmatched_only_once_no_match_can_arrive(live):
     assert_rows(job.result().select("purchaseId", "isMatched"), [("P1", True), ("P2", False), ("P3", True)])
 
 
-@pytest.mark.parametrize(("failing", "end_seen"), [(crash, None), (touch_and_crash, at(days=4, hours=1))])
+@pytest.mark.parametrize(("failing", "end_seen"), [(crash, None), (commit_and_crash, at(days=4, hours=1))])
 def test_a_session_is_carried_across_batches_and_a_crash(live, monkeypatch, failing, end_seen):
     job, deliver = live(LiveSessionFrames)
     deliver([event("ann", "O1", START), event("ann", "O3", at(days=5))])
     assert_rows(job.result().select("sessionId", "endTime"), [("1", None)])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
-        broken.setattr(filesystem, "touch", failing)
+        broken.setattr(filesystem, "publish_text", failing)
         deliver([event("ann", "C2", at(days=4, hours=1), at(days=5)), event("bo", "C9", at(days=9))])
     assert_rows(job.result().where("num = 1").select("endTime"), [(end_seen,)])
     deliver()
@@ -138,11 +149,12 @@ def test_a_late_boundary_takes_a_campaign_out_of_both_reports(live):
 
 
 def test_ledger_totals_count_a_replayed_batch_once(spark, live, monkeypatch):
-    job, deliver = live(LiveLedgerTotals, PURCHASE_UPDATES)
+    job, deliver = live(LiveLedgerTotals, layout(PURCHASE_UPDATES, receivedAt=TimestampType()))
     job.load(ledger_table(spark, a=1.0, b=2.0))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
-        broken.setattr(filesystem, "touch", touch_and_crash)
-        deliver([("a", at(days=1), 10.0, True, False, at(days=9), 2)])
-    deliver([("a", START, 99.0, True, False, at(days=8), 1), ("b", None, None, None, True, at(days=9), 3)])
+        broken.setattr(filesystem, "publish_text", commit_and_crash)
+        deliver([("a", at(days=1), 10.0, True, False, at(days=9), 2, at(days=9))])
+    later = [("a", START, 99.0, True, False, at(days=8), 1), ("b", None, None, None, True, at(days=9), 3)]
+    deliver([(*update, at(days=10)) for update in later])
     assert_rows(job.result(), [(at(days=1).date(), 1, 1, 10.0)])
     assert_rows(job.purchases().select("purchaseId", "updateId"), [("a", 2)])

@@ -13,7 +13,7 @@ from tapledger.plans.hot_keys import HOT_KEY_ROWS
 # In the last case small range partitions stay apart, as large ones would.
 SLICING_SETTINGS = {
     "whole": {},
-    "by_minute": {HOT_KEY_ROWS: "70"},
+    "by_minute": {HOT_KEY_ROWS: "54"},
     "by_range": {HOT_KEY_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
 }
 

@@ -15,19 +15,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.arrays import distinct_in_runs, find, list_array, owners, ranges, running_sums
+from tapledger.functions.ordering import first_per_group
+from tapledger.llm.arrays import find, list_array, mix, owners, ranges, running_sums
 from tapledger.llm.block_max import BlockMaxIndex
 from tapledger.llm.frames import bounded_sample, over_texts, stored, text_chunks, with_fields
 from tapledger.llm.words import Words, letters_and_digits
 
 _FIELDS = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic: double>>"
 _STEM_LENGTHS = (4, 5, 6, 7)
-_OTHER_WORDS_WEIGHT = 0.5
+_OTHER_WORDS_WEIGHT = 0.7
 
-# A term is telling if its G statistic is this high, which chance gives once in 100,000 terms, and if it
-# is this many times as common in toxic examples as in clean ones.
-_MIN_G_STATISTIC = 19.5
+# A term is telling if it is this many times as common in toxic examples as in clean ones, and if its G statistic
+# is this many times the logarithm of the number of examples, since more examples give chance more terms to pick from.
 _MIN_RATE_RATIO = 8
+_G_PER_LOG_EXAMPLE = 2.6
+
+# One example counts for a stem with at most this many different words.
+_MAX_FORMS = 4
 
 _LEAST_DISTANCE = 0.01
 _EVIDENCE = 3
@@ -153,31 +157,44 @@ def _terms(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that go with the toxic label most significantly."""
+    """The hashes of the terms that go with the toxic label most significantly, and in more than one example."""
 
     def describe(texts: list[str]) -> list:
         words = Words(texts, letters_and_digits)
-        having, hashes = map(np.concatenate, zip(*_terms(words, np.arange(len(words.hashes)))))
-        order = np.argsort(having, kind="stable")
-        terms, bounds = distinct_in_runs(hashes[order].view(np.int64), np.searchsorted(having[order], words.bounds))
+        text = owners(words.counts)
+        chosen = np.sort(np.unique(words.hashes + mix(text), return_index=True)[1])
+        having, hashes = map(np.concatenate, zip(*_terms(words, chosen)))
+        holder = text[chosen[having]]
+        _, first, forms = np.unique(hashes + mix(holder), return_index=True, return_counts=True)
+        order = np.argsort(holder[first], kind="stable")
+        terms = pa.StructArray.from_arrays([hashes[first[order]].view(np.int64), forms[order]], ["term", "forms"])
+        bounds = running_sums(np.bincount(holder[first], minlength=len(texts)))
         shingles, cuts = words.shingles(3, keep_short=True)
         fingerprints = [part.min(initial=2**63 - 1) for part in np.split(shingles.view(np.int64), cuts[1:-1])]
-        return [fingerprints, list_array(terms, bounds)]
+        return [fingerprints, np.bincount(text[chosen], minlength=len(texts)), list_array(terms, bounds)]
 
     # Near copies mostly share their least shingle. Counting them once keeps their other words from seeming telling.
-    described = with_fields(examples, over_texts(describe, "fingerprint bigint, terms array<bigint>"))
-    distinct = stored(described.groupBy("fingerprint", "toxic").agg(F.min("terms").alias("terms")), "terms")
-    tallies = F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")
-    all_toxic, all_clean = distinct.agg(*tallies).first()
-    counts = distinct.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(*tallies)
-
-    def fit(ones: Column, zeros: Column) -> Column:
-        """The best log likelihood of so many ones and zeros."""
-        return sum(F.when(n > 0, n * F.log(n / (ones + zeros))).otherwise(0.0) for n in (ones, zeros))
-
+    fields = "fingerprint bigint, words bigint, terms array<struct<term: bigint, forms: bigint>>"
+    described = with_fields(examples, over_texts(describe, fields)).drop("text")
+    distinct = stored(first_per_group(described, ["fingerprint", "toxic"], [F.col("doc_id")]), "terms")
+
+    def by_label(amount: Column) -> list[Column]:
+        return [F.zeroifnull(F.sum(F.when(F.col("toxic") == label, amount))) for label in (1, 0)]
+
+    size, all_toxic, all_clean = distinct.agg(F.count("*"), *by_label(F.col("words"))).first()
+    if not (all_toxic and all_clean):
+        return np.empty(0, np.int64)
+    tallies = F.sum("toxic"), *by_label(F.least("forms", F.lit(_MAX_FORMS)))
+    counts = distinct.select("toxic", F.inline("terms")).groupBy("term").agg(*tallies)
     toxic, clean = F.col("toxic"), F.col("clean")
-    gain = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(F.lit(all_toxic), F.lit(all_clean)))
-    telling = counts.where((gain >= _MIN_G_STATISTIC) & (toxic * all_clean >= _MIN_RATE_RATIO * clean * all_toxic))
+    rate = (toxic + clean) / (all_toxic + all_clean)
+    cells = (toxic, all_toxic), (clean, all_clean)
+    gain = 2 * sum(F.when(seen > 0, seen * F.log(seen / (rate * words))).otherwise(0.0) for seen, words in cells)
+    telling = counts.toDF("term", "examples", "toxic", "clean").where(
+        (F.col("examples") > 1)
+        & (toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean)
+        & (gain >= _G_PER_LOG_EXAMPLE * math.log(size))
+    )
     return np.array([row.term for row in telling.orderBy(gain.desc(), "term").take(max_terms)], np.int64)
 
 

@@ -74,3 +74,11 @@ def test_held_out_accuracy_and_calibration(spark, large_data):
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.9
     assert np.mean([row.toxic for row in rows if row.predicted]) >= 0.98
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) <= 0.01
+
+
+def test_a_few_examples_teach_a_family_of_insults(spark):
+    forms = [f"blargf{ending}" for ending in invented_words(1, 11)]
+    docs = [(doc, " ".join([remark(doc, 80, 0), *forms[3 * doc : 9][:3]])) for doc in range(60)]
+    few = fit_toxicity_model(table(spark, docs), table(spark, [(doc, int(doc < 3)) for doc in range(60)], LABELS))
+    scores, _ = few.score([" ".join([remark(99, 60, 0), *forms[9:]]), remark(99, 60, 0)])
+    assert scores[0] >= 0.7 > scores[1]

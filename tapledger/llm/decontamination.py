@@ -21,6 +21,10 @@ from tapledger.plans.joins import Lookup
 # A seed sets three bits, chosen by these shifts, in one word of a Bloom filter of at most 32 MiB.
 _FILTER_SHIFTS = (40, 46, 52)
 _MAX_FILTER_WORDS = 2**22
+
+# A seed that the items use more often than this is a stock phrase. That decides only the size of the join.
+_STOCK_USES = 4
+
 _TILE = pa.struct({name: pa.int32() for name in ("start", "end", "item_word", "words")})
 
 
@@ -38,8 +42,7 @@ def find_benchmark_matches(
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("item")).distinct()
     items = Lookup(items.withColumn("item_key", F.xxhash64("item_id", "item")), "item_key")
-    seeded = with_fields(items.table, _item_seeds(min_match)).withColumn("seed", F.explode("seeds"))
-    seeds = Lookup(seeded.groupBy("seed", "item_key", "words").count(), "seed")
+    seeds = Lookup(_item_seeds(items.table, min_match, min_coverage), "seed")
 
     # The filter has no false negatives, so it only spares the join seeds and documents that cannot match.
     screened = with_fields(docs.select("doc_id", "text"), _screened_seeds(seeds.table, min_match))
@@ -47,8 +50,8 @@ def find_benchmark_matches(
     suspects = stored(keyed.where(F.size("seeds") > 0), "suspects")
 
     shared = seeds.join(suspects.select("doc_key", F.explode("seeds").alias("seed")))
-    totals = shared.groupBy("doc_key", "item_key", "words").agg(F.sum("count").alias("seeds"))
-    pairs = totals.where(F.col("seeds") * min_match / F.col("words") >= min_coverage)
+    totals = shared.groupBy("doc_key", "item_key", "words", "stock").agg(F.sum("count").alias("seeds"))
+    pairs = totals.where((F.col("stock") + F.col("seeds") * min_match) / F.col("words") >= min_coverage)
     texts = suspects.select("doc_key", "doc_id", "text").distinct()
     tiled = with_fields(items.join(spread(pairs.join(texts, "doc_key"), "doc_key", "item_key")), _tiles(min_match))
     coverage = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["words"]) / F.col("words")
@@ -60,13 +63,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return match_ids(docs, find_benchmark_matches(docs, benchmark, **options), listed=False)
 
 
-def _item_seeds(min_match: int) -> Column:
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds by which each item is found, with their ``count`` in it and its number of ``words``.
+
+    A stock phrase that many items share would pair them all with every document that uses it. Where such phrases
+    cover too few of an item's words (``stock``) to make a match by themselves, its other seeds are enough.
+    """
+
     def seeds_of(texts: list[str]) -> list:
         words = Words(texts, letters_and_digits)
         seeds, bounds = words.shingles(min_match)
         return [words.counts, list_array(seeds.view(np.int64), bounds)]
 
-    return over_texts(seeds_of, "words bigint, seeds array<bigint>", "item")
+    seeded = with_fields(items, over_texts(seeds_of, "words bigint, seeds array<bigint>", "item"))
+    placed = stored(seeded.select("item_key", "words", F.posexplode("seeds").alias("place", "seed")), "seeds")
+    common = Lookup(placed.groupBy("seed").agg(F.count("*").alias("uses")).where(F.col("uses") > _STOCK_USES), "seed")
+    covered = F.explode(F.sequence("place", F.col("place") + min_match - 1))
+    stock = common.join(placed).withColumn("word", covered).groupBy("item_key", "words")
+    spared = stock.agg(F.count_distinct("word").alias("stock")).where(F.col("stock") / F.col("words") < min_coverage)
+    marked = common.join(placed, "left").join(spared.drop("words"), "item_key", "left")
+    needed = marked.where(F.isnull("uses") | F.isnull("stock")).fillna({"stock": 0})
+    return needed.groupBy("seed", "item_key", "words", "stock").count()
 
 
 def _screened_seeds(item_seeds: DataFrame, min_match: int) -> Column:

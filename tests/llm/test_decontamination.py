@@ -72,7 +72,8 @@ def test_items_that_share_a_template(spark):
     def compose(count: int) -> str:
         return " ".join(phrases[min(number, 11)] for number in source.geometric(0.25, count) - 1)
 
-    items, texts = [compose(4) for _ in range(12)], [compose(3) for _ in range(25)]
+    items = [f"{compose(3)} {prose(100 + number, 3 * number)}" for number in range(12)]
+    texts = [f"{compose(3)} {prose(100 + number % 12, number)}" for number in range(25)]
     expected = [
         (doc, item, coverage)
         for doc, text in enumerate(texts)

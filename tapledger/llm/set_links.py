@@ -1,9 +1,10 @@
 """Exact connected components by Jaccard similarity within groups of candidates of any size.
 
 A group is cut into blocks that fit a task, and each block finds its components on full shingle sets. All blocks
-of a group also hold the group's pivots, through which a mass of near copies joins up in linear work. What
-remains outside the group's largest component is then compared with every other block, unless it has too few
-shingles in common with the whole group to link with anything. Tasks return one label for each document, never pairs.
+of a group also hold the group's pivots, its most typical documents and its shortest, through which a mass of near
+copies joins up in linear work. What remains outside the group's largest component is then compared with every
+block, unless it has too few shingles in common with the whole group to link with anything. Tasks return one label
+for each document, never pairs.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.ordering import first_per_group
 from tapledger.llm.arrays import least_connected, owners, running_sums
 from tapledger.llm.frames import stored, text_chunks
 from tapledger.llm.lsh_forest import shingle_sets
@@ -24,6 +26,7 @@ from tapledger.plans.joins import Lookup
 
 _SHINGLES_PER_DOCUMENT = 1_000
 _COLUMNS_PER_SLAB = 1_024
+_TYPICAL_PIVOTS = 3
 
 
 class SetLinker:
@@ -38,29 +41,23 @@ class SetLinker:
 
         ``members`` has those two columns and ``n_shingles``; ``texts`` has ``doc_id`` and ``text``.
         """
-        pivots = F.array("group", F.min(F.struct("n_shingles", "doc_id"))["doc_id"]).alias("pivots")
-        groups = Lookup(members.groupBy("group").agg(self._load().alias("load"), pivots), "group")
+        groups = Lookup(members.groupBy("group").agg(self._load().alias("load")), "group")
         total, largest = groups.table.agg(F.sum("load"), F.max("load")).first()
-        placed = groups.join(members).select(
-            "doc_id",
-            "group",
-            F.ceil("load").alias("blocks"),
-            F.array_contains("pivots", F.col("doc_id")).alias("is_pivot"),
-            "n_shingles",
-        )
+        placed = groups.join(members).withColumn("blocks", F.ceil("load")).drop("load")
         docs = stored(Lookup(placed, "doc_id").join(texts).dropDuplicates(["doc_id"]), "candidates")
 
-        blocks = F.when(F.col("is_pivot"), _every("blocks")).otherwise(F.array(_one_of("blocks")))
         # Small groups share a tile, since a call into Python for each would cost more than its work.
         bundle = F.pmod(F.xxhash64("group"), F.lit(int(8 * (total or 0)) + 1))
-        tile = F.when(F.col("blocks") == 1, bundle).otherwise(F.xxhash64("group", "block"))
-        tiles = docs.withColumn("block", F.explode(blocks)).withColumn("tile", tile)
-        labels = stored(self._label(tiles), "labels")
+        tiles = docs.where(F.col("blocks") == 1).withColumn("tile", bundle)
         if (largest or 0) <= 1:
-            return labels.select("doc_id", "component_id")
+            return self._label(tiles)
 
         split = docs.where(F.col("blocks") > 1)
-        labels = _merge(labels, labels.where("is_pivot"))
+        pivots = Lookup(self._pivots(split).withColumn("is_pivot", F.lit(True)), "doc_id")
+        blocks = F.explode(F.when(F.col("is_pivot"), _every("blocks")).otherwise(F.array(_one_of("blocks"))))
+        parts = pivots.join(split, "left").withColumn("block", blocks).withColumn("tile", F.xxhash64("group", "block"))
+        labels = stored(self._label(tiles.unionByName(parts, allowMissingColumns=True)), "labels")
+        labels = _merge(labels, pivots.join(labels))
         rest = stored(self._linkable(split, _outside_largest(split, labels)), "rest")
         if rest.isEmpty():
             return labels
@@ -78,18 +75,24 @@ class SetLinker:
         return weight / (_SHINGLES_PER_DOCUMENT * self._block_size)
 
     def _label(self, tiles: DataFrame) -> DataFrame:
-        rows = spread(tiles.select("tile", "group", "doc_id", "is_pivot", "text"), "tile")
+        judge, rows = self._judge, spread(tiles.select("tile", "group", "doc_id", "text"), "tile")
+        return rows.groupBy("tile").applyInArrow(lambda tile: judge.label(tile), "doc_id bigint, component_id bigint")
+
+    def _pivots(self, split: DataFrame) -> DataFrame:
+        """Copies may link only with their original, and the pages of a template only with the shortest of them."""
         judge = self._judge
-        return rows.groupBy("tile").applyInArrow(
-            lambda tile: judge.label(tile), "doc_id bigint, component_id bigint, is_pivot boolean"
-        )
+        fields = "group bigint, doc_id bigint, typicality double"
+        typical = _blocks(split).applyInArrow(lambda block: judge.most_typical(block), fields)
+        place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("typicality"), "doc_id"))
+        best = typical.withColumn("place", place).where(F.col("place") <= _TYPICAL_PIVOTS)
+        shortest = first_per_group(split, ["group"], [F.col("n_shingles"), F.col("doc_id")])
+        return best.select("doc_id").union(shortest.select("doc_id")).distinct()
 
     def _linkable(self, split: DataFrame, outsiders: DataFrame) -> DataFrame:
         """The outsiders that share enough shingles with their group to link with even its shortest document."""
         judge, (top, bottom) = self._judge, self._judge.similarity.as_integer_ratio()
         affected = Lookup(outsiders.select("group").distinct(), "group").join(split)
-        blocks = spread(affected.withColumn("block", _one_of("blocks")), "group", "block").groupBy("group", "block")
-        holders = blocks.applyInArrow(lambda block: judge.holders(block), "shingle bigint, doc_id bigint")
+        holders = _blocks(affected).applyInArrow(lambda block: judge.holders(block), "shingle bigint, doc_id bigint")
         sole = holders.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("blocks"))
         private = sole.where("blocks = 1 AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("private"))
         shortest = Lookup(split.groupBy("group").agg(F.min("n_shingles").alias("shortest")), "group")
@@ -116,7 +119,15 @@ class _Judge:
             common = _intersections(shingles[bounds[start] : bounds[end]], size)
             linked = self.similarity.denominator * common >= self.similarity.numerator * (size + size[:, None] - common)
             least[start:end] = ids[start + least_connected(end - start, *np.nonzero(np.triu(linked, 1)))]
-        return pa.table({"doc_id": ids, "component_id": least, "is_pivot": tile["is_pivot"]})
+        return pa.table({"doc_id": ids, "component_id": least})
+
+    def most_typical(self, block: pa.Table) -> pa.Table:
+        """The document that is most similar to an average one of its block."""
+        shingles, sizes = self._sets(block)
+        _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        common = np.bincount(owners(sizes), counts[kinds] - 1, len(sizes)) / len(sizes)
+        typicality = common / (sizes + sizes.mean() - common)
+        return block.select(["group", "doc_id"]).append_column("typicality", [typicality]).take([typicality.argmax()])
 
     def holders(self, block: pa.Table) -> pa.Table:
         """Each distinct shingle of a block, keyed by its group, with its document if only one holds it."""
@@ -151,6 +162,10 @@ def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
 
+def _blocks(split: DataFrame) -> GroupedData:
+    return spread(split.withColumn("block", _one_of("blocks")), "group", "block").groupBy("group", "block")
+
+
 def _every(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 

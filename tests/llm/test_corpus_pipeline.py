@@ -24,7 +24,8 @@ def write_folder(spark, folder, texts: list[tuple], labels: list[tuple], items:
 def test_each_stage_takes_effect(spark, tmp_path):
     texts = {doc: prose(doc, 40) + " dweeb" * 3 * (doc < 30) for doc in range(90)}
     texts |= {100: texts[40], 101: texts[41] + " more", 102: f"{prose(102, 30)} {prose(999, 20)}"}
-    texts |= {103: "my password = 'made-up' here", 104: None, 105: "", 106: (prose(106, 100) + "\n") * 900, None: "no id"}
+    texts |= {103: "my password = 'made-up' here", 104: None, 105: "", None: "no id"}
+    texts[106] = (prose(106, 100) + "\n") * 900
     labels = [(doc, int(doc < 30)) for doc in range(90)]
     folder = write_folder(spark, tmp_path, [*texts.items(), (50, texts[50])], labels, [(1, prose(999, 20))])
 

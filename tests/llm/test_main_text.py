@@ -89,7 +89,8 @@ def test_an_empty_table(spark):
 
 
 def test_a_whole_crawl(spark, large_data):
-    for row in page_texts(spark, large_data).join(spark.read.parquet(f"{large_data}/pages.parquet"), "page_id").collect():
+    pages = spark.read.parquet(f"{large_data}/pages.parquet")
+    for row in page_texts(spark, large_data).join(pages, "page_id").collect():
         blocks = re.split("</?(?:h1|p|br)>", row.html.split("<article>")[1].split("</article>")[0].replace("<b>", ""))
         assert row.text == "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         assert row.n_chars == len(row.text)

@@ -10,6 +10,7 @@ import pytest
 
 from tapledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tapledger.llm.queries import duplicate_classes
+from tapledger.llm.set_links import SetLinker
 from tests.llm.corpus import invented_words, prose, sorted_rows, table
 
 
@@ -41,9 +42,23 @@ def test_crowds_chains_and_templates(spark, block_size):
     assert sorted_rows(classes.collect()) == compare_all_pairs(texts)
 
 
+def test_copies_that_link_only_with_their_original_join_up_without_a_second_pass(spark, monkeypatch):
+    original = invented_words(8, 100)
+    texts = {1_000: " ".join(original)}
+    for number in range(120):
+        words = list(original)
+        words[number % 90 : number % 90 + 7] = invented_words(2_000 + number, 7)
+        texts[number] = " ".join(words)
+    passes, label = [], SetLinker._label
+    monkeypatch.setattr(SetLinker, "_label", lambda linker, tiles: passes.append(tiles) or label(linker, tiles))
+    classes = near_duplicate_classes(table(spark, texts.items()), block_size=20)
+    assert {row.component_id for row in classes.collect()} == {0} and len(passes) == 1
+
+
 def test_limits_and_odd_texts(spark):
     long = invented_words(9, 120_000)
-    texts = [None, None, "", " \t\n", "One two", "one\x0bTWO", "one\xa0two", "É", "é", "a a a a a a a", "a a a a a", "\0"]
+    texts = [None, None, "", " \t\n", "One two", "one\x0bTWO", "one\xa0two", "É", "é"]
+    texts += ["a a a a a a a", "a a a a a", "\0"]
     # 30 of 40 shingles are exactly on the limit, and 29 of 39 just below it.
     texts += [prose(5, 34), prose(5, 44), prose(6, 33), prose(6, 43), " ".join(long), " ".join(long[20_000:])]
     rows = [(number, text, 0, "x") for number, text in enumerate(texts)]

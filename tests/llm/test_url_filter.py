@@ -78,7 +78,8 @@ def test_verdicts(spark, mined):
 def test_a_long_shared_path_does_not_explode(spark):
     path = "/".join(invented_words(1, 60))
     rows = [(f"http://{host}.test/{path}/{number}", host == "bad") for host in ("bad", "good") for number in range(5)]
-    assert [rule.tokens for rule in mine_block_rules(table(spark, rows, LABELS), basket_size=6).collect()] == [["host:bad"]]
+    rules = mine_block_rules(table(spark, rows, LABELS), basket_size=6)
+    assert [rule.tokens for rule in rules.collect()] == [["host:bad"]]
 
 
 def test_empty_tables(spark):

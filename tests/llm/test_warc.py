@@ -37,7 +37,8 @@ def test_a_frame_is_read_without_the_others():
 
 def test_round_trip_of_odd_rows(spark, tmp_path):
     on_limit, below, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n\0😀"
-    htmls = {1: on_limit, 9: on_limit, None: on_limit, 2: below, 3: below, 4: None, 5: "", 6: tricky, 7: "z" * 3_000_000}
+    htmls = {1: on_limit, 9: on_limit, None: on_limit, 2: below, 3: below, 4: None, 5: "", 6: tricky}
+    htmls[7] = "z" * 3_000_000
     urls = {1: None, 2: "", 3: "http://a.test/b c\r\nX: y"}
     rows = [(page, urls.get(page, f"http://a.test/{page}?q=%20"), html, 0) for page, html in htmls.items()]
     path = str(tmp_path / "an archive")
@@ -63,7 +64,8 @@ def test_bundles_roll_over_and_only_indexed_ones_count(spark, tmp_path):
     Path(tmp_path, "bundles", "lost.warc.zst").write_bytes(bundles[0].read_bytes()[:500])
     assert read_archive(spark, str(tmp_path)).count() == 600
     wanted = archive_index(spark, str(tmp_path)).where("page_id = 444")
-    assert [record.payload for record in read_archive(spark, str(tmp_path), wanted).collect()] == [prose(444, 50).encode()]
+    (record,) = read_archive(spark, str(tmp_path), wanted).collect()
+    assert record.payload == prose(444, 50).encode()
 
 
 def test_an_empty_table(spark, tmp_path):

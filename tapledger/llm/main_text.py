@@ -119,7 +119,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 def _content_nodes(page: PageTree, main_text: str | None) -> list[bool]:
     """The runs of main text, and the elements between them and the lowest element that holds them all."""
     if main_text is None:
-        runs = [int(bool(node.text) and node.is_article and not node.is_furniture) for node in page.nodes]
+        runs = list(map(int, page.marked_runs()))
     else:
         wanted, lines = set(main_text.split("\n")), page.lines([True] * len(page.nodes))
         runs = [int(lines.get(node.block) in wanted) for node in page.nodes]

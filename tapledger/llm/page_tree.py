@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import groupby
 
+from tapledger.llm.markup import END, START, events
+
 # Tags by their part in the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
@@ -26,10 +27,10 @@ _ARTICLE_TAGS = {"article", "main"}
 _ARTICLE_WORDS = set("article content entry main post story".split())
 _FURNITURE_TAGS = set("aside button dialog footer form header label menu nav".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright discussion foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr header masthead menu meta "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses share side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,46 +55,82 @@ MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article")
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a run of ``text`` that belongs to the line ``block``. Parents come before their children."""
+    """An element, or a run of ``text`` that belongs to the line ``block``. Parents come before their children.
+
+    ``plain_chars`` leaves out links, headlines and furniture, and ``is_titled`` means a headline outside furniture.
+    """
 
     parent: int
     tag: str
     is_furniture: bool = False
+    marks_article: bool = False
     is_article: bool = False
-    text: str = ""
+    text: list[str] | None = None
     block: int = -1
     chars: int = 0
     link_chars: int = 0
     holds_headline: bool = False
     holds_main: bool = False
+    plain_chars: int = 0
+    is_titled: bool = False
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """Reads any markup, however broken, supplying the end tags that HTML lets authors leave out."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.nodes = [Node(-1, "body")]
         # The tag of each open element, the node that its text goes to, and whether that text is unseen.
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._open_tags: Counter[str] = Counter()
         self._block = 0
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in events(html):
+            if kind == START:
+                self._start(value, attributes)
+            elif kind == END:
+                self._end(value)
+            else:
+                self._add_text(value)
         self._settle_marks()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def lines(self, kept: Iterable[bool]) -> dict[int, str]:
+        """The text of the kept nodes by block, with each run of white space as one space."""
+        runs = (node for node, keep in zip(self.nodes, kept) if keep and node.text)
+        blocks = groupby(runs, lambda run: run.block)
+        texts = ((block, "".join(part for run in own for part in run.text)) for block, own in blocks)
+        return {block: line for block, text in texts if (line := " ".join(text.split()))}
+
+    def features(self) -> list[tuple[bool, ...]]:
+        """The features of each node, in the order of ``PRIOR_WEIGHTS``."""
+        article = self._article()
+        is_marked, in_article = article is not None, self._within(article)
+        in_core = self._within(self._core(in_article if is_marked else self._within(0)))
+        rows = []
+        for number, node in enumerate(self.nodes):
+            is_text = bool(node.text)
+            marks = node.is_furniture, in_article[number], is_marked and not in_article[number]
+            tags = is_text and node.tag in _PROSE, is_text and node.tag == "h1"
+            sizes = is_text and node.chars < _SHORT_CHARS, is_text and node.chars > _LONG_CHARS
+            is_links = is_text and 5 * node.link_chars > 4 * node.chars
+            rows.append((not is_text, is_text, *marks, in_core[number], is_links, *tags, *sizes))
+        return rows
+
+    def marked_runs(self) -> list[bool]:
+        """Which nodes are text that the author has marked as part of the article."""
+        inside = self._within(self._article())
+        return [bool(node.text) and is_inside and not node.is_furniture for node, is_inside in zip(self.nodes, inside)]
+
+    def _start(self, tag: str, values: dict[str, str]) -> None:
         if tag in _BLOCKS and not self._open[-1][2]:
             self._block += 1
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS and not any(self._open_tags[name] for name in _UNSEEN & self._open_tags.keys()):
-            self.handle_endtag("p")
+            self._end("p")
             while (current := self.nodes[self._open[-1][1]].tag) in _ENDED_BY_NEXT.get(tag, ()):
-                self.handle_endtag(current)
+                self._end(current)
         _, node, is_unseen = self._open[-1]
-        values = dict(attrs)
-        is_unseen |= tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
+        is_unseen |= tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
         words = {word.lower() for word in _NAME_WORDS.findall(names)} if not self._open_tags["pre"] else set()
         is_furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
@@ -103,81 +140,79 @@ class PageTree(HTMLParser):
         self._open.append((tag, node, is_unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed, _, is_unseen = self._open.pop()
             self._open_tags[closed] -= 1
             self._block += closed in _BLOCKS and not is_unseen
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         _, parent, is_unseen = self._open[-1]
         run = self.nodes[-1]
         if is_unseen or (run.block != self._block and not data.strip()):
             return
         if run.block != self._block or run.parent != parent:
-            self.nodes.append(run := Node(parent, self.nodes[parent].tag, block=self._block))
-        run.text += data
+            self.nodes.append(run := Node(parent, self.nodes[parent].tag, text=[], block=self._block))
+        run.text.append(data)
         run.chars += len(data.strip())
         run.link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """HTML has no marked sections, and takes what looks like one as a comment."""
-        return self.parse_bogus_comment(start)
-
-    def lines(self, kept: Iterable[bool]) -> dict[int, str]:
-        """The text of the kept nodes by block, with each run of white space as one space."""
-        runs = (node for node, keep in zip(self.nodes, kept) if keep and node.text)
-        blocks = groupby(runs, lambda run: run.block)
-        return {block: line for block, parts in blocks if (line := " ".join("".join(p.text for p in parts).split()))}
-
-    def features(self) -> list[tuple[bool, ...]]:
-        """The features of each node, in the order of ``PRIOR_WEIGHTS``."""
-        is_marked = any(node.text and node.is_article and not node.is_furniture for node in self.nodes)
-        core = self._core(is_marked)
-        in_core, in_article = self._within(core), self._within(self._article(core) if is_marked else None)
-        rows = []
-        for number, node in enumerate(self.nodes):
-            is_text = bool(node.text)
-            marks = node.is_furniture, in_article[number], is_marked and not in_article[number]
-            tags = is_text and node.tag in _PROSE, is_text and node.tag == "h1"
-            sizes = is_text and node.chars < _SHORT_CHARS, is_text and node.chars > _LONG_CHARS
-            is_links = is_text and 5 * node.link_chars > 4 * node.chars
-            rows.append((not is_text, is_text, *marks, in_core[number], is_links, *tags, *sizes))
-        return rows
-
     def _settle_marks(self) -> None:
-        """Pass the authors' marks down the tree. A wrapper of the article is no furniture, whatever its name."""
+        """Pass furniture marks down the tree. A wrapper of the article is no furniture, whatever its name."""
         for node in self.nodes[:0:-1]:
             parent = self.nodes[node.parent]
             parent.chars += node.chars
             parent.holds_headline |= node.holds_headline or node.tag == "h1"
-            parent.holds_main |= node.holds_main or node.tag == "main"
+            is_main = node.tag == "main" or (node.tag == "article" and node.holds_headline)
+            parent.holds_main |= node.holds_main or is_main
         for node in self.nodes[1:]:
             parent = self.nodes[node.parent]
-            is_most = node.tag != "header" and 2 * node.chars > self.nodes[0].chars
+            is_most = node.tag == "article" or (node.tag != "header" and 2 * node.chars > self.nodes[0].chars)
             is_wrapper = node.holds_main or (node.holds_headline and (is_most or parent.is_article))
             node.is_furniture = parent.is_furniture or (node.is_furniture and not is_wrapper)
-            node.is_article |= parent.is_article
-
-    def _core(self, is_marked: bool) -> int:
-        """The container with the most plain text, counting that of its child containers at two thirds."""
-        container, mass = [0] * len(self.nodes), [0] * len(self.nodes)
+            node.is_article = node.marks_article or parent.is_article
+        for node in self.nodes[:0:-1]:
+            if node.text and not node.is_furniture:
+                node.is_titled = node.tag == "h1"
+                node.plain_chars = 0 if node.is_titled else node.chars - node.link_chars
+            self.nodes[node.parent].plain_chars += node.plain_chars
+            self.nodes[node.parent].is_titled |= node.is_titled
+
+    def _article(self) -> int | None:
+        """The marked element that is likeliest to be the article, if there is any."""
+        nodes = self.nodes
+
+        def standing(number: int) -> tuple:
+            node = nodes[number]
+            return node.is_titled and node.tag == "article", node.is_titled and node.plain_chars > 0, node.plain_chars
+
+        marked = (number for number, node in enumerate(nodes) if node.marks_article and any(standing(number)))
+        best = max(marked, key=standing, default=None)
+        if best is None or nodes[best].tag == "article":
+            return best
+        # Looser marks often take in the surroundings too. A part with the headline and most of the text is meant.
+        inside, half = self._within(best), nodes[best].plain_chars / 2
+        parts = (n for n, node in enumerate(nodes) if inside[n] and node.plain_chars > half and node.tag != "section")
+        return max((n for n in parts if nodes[n].is_titled or nodes[n].tag == "article"), default=best)
+
+    def _core(self, is_eligible: list[bool]) -> int:
+        """The container with the most plain text, counting that of deeper containers less and less.
+
+        The innermost container with a headline and a body counts double.
+        """
+        container, mass = [0] * len(self.nodes), [0.0] * len(self.nodes)
         for number, node in enumerate(self.nodes[1:], 1):
-            container[number] = home = container[node.parent] if node.text or node.tag in _PROSE else number
-            if node.text and not node.is_furniture and node.is_article == is_marked:
-                mass[home] += 3 * (node.chars - node.link_chars)
-                mass[container[self.nodes[home].parent]] += 2 * (node.chars - node.link_chars) if home else 0
+            is_part = node.text or node.tag in _PROSE or (node.tag == "section" and node.parent > 0)
+            container[number] = container[node.parent] if is_part else number
+            mass[container[number]] += node.plain_chars if node.text and is_eligible[number] else 0
+        own = list(mass)
+        for number in range(len(mass) - 1, 0, -1):
+            mass[container[self.nodes[number].parent]] += (own[number] + mass[number]) / 3
+        titled = [number for number, node in enumerate(self.nodes) if node.is_titled and node.plain_chars]
+        mass[container[max(titled, default=0)]] *= 2 if any(titled) else 1
         return mass.index(max(mass))
 
-    def _article(self, core: int) -> int:
-        """Of the marked elements around the core, the nearest ``article``, else the nearest with a headline."""
-        around = [core]
-        while self.nodes[parent := max(self.nodes[around[-1]].parent, 0)].is_article:
-            around.append(parent)
-        tagged = [number for number in around if self.nodes[number].tag == "article"]
-        return (tagged or [number for number in around if self.nodes[number].holds_headline] or around[-1:])[0]
-
     def _within(self, top: int | None) -> list[bool]:
         inside = [False] * (len(self.nodes) + 1)
         for number, node in enumerate(self.nodes):

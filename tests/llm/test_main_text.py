@@ -29,6 +29,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "bare": STORY,
     "teasers": f"<main><article>{STORY}</article><div><h3>Read on</h3><p>{NOISE}</p></div></main>",
+    "long replies": f"<main><article class=has-comments>{STORY}</article>{f'<article><p>{NOISE * 4}</article>' * 5}",
+    "unmarked replies": f"<div><div>{STORY}</div><div>{f'<div><b>Al</b><p>{NOISE}</div>' * 4}</div></div>",
+    "split title": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>Terms apply.</div>",
+    "sections": f"<div>{LINKS}</div><div><section>{STORY.replace('<h2>', '</section><section><h2>')}</div><p>Imprint",
+    "only divisions": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>We use cookies.</div>",
     "outer main": f"<div id=main><div class=k1><p>{NOISE}</p></div><div class=k2>{STORY}</div></div>",
 }
 
@@ -76,6 +81,9 @@ def test_odd_rows_and_clashing_columns(spark, model):
         None: "",
         "": "",
         f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>": "",
+        "<article><h1>Only a title</h1></article><div>Other words</div>": "Only a title",
+        "<p>Cut off" + "<a " * 100_000: "Cut off",
+        "<p title='>'>a < b &#" + "9" * 5_000 + ";" + "<!--" * 100_000: "a < b \ufffd",
         "<div>" * 5_000 + FIRST: FIRST,
         "<article>" + f"<p>{FIRST}" * 4_000: "\n".join([FIRST] * 4_000),
     }

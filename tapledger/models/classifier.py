@@ -49,15 +49,17 @@ def train_classifier(
 def _encoders(training: DataFrame, features: Sequence[str], max_categories: int) -> list:
     """The stages that turn ``features`` into one vector."""
     texts = [name for name in features if dict(training.dtypes)[name] == "string"]
-    numbers = [f", zeroifnull({name}) AS {name}Encoded" for name in features if name not in texts]
-    stages = [SQLTransformer(statement=f"SELECT *{''.join(numbers)} FROM __THIS__")]
-    if texts:
-        counts = (training.dropna(subset=name).groupBy(name).agg(F.sum("count").alias("count")) for name in texts)
-        ranked = (values.orderBy(F.desc("count"), name).take(max_categories) for name, values in zip(texts, counts))
-        vocabularies = [[value for value, _ in values] or [""] for values in ranked]
-        indexes = [f"{name}Index" for name in texts]
-        stages.append(StringIndexerModel.from_arrays_of_labels(vocabularies, texts, indexes, handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=[f"{name}Encoded" for name in texts], dropLast=False))
+    # Spark refuses an empty text as the name of a category, so every value gets a prefix.
+    columns = (
+        f"concat('=', {name}) AS {name}Value" if name in texts else f"zeroifnull({name}) AS {name}Encoded"
+        for name in features
+    )
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")]
+    for name in texts:
+        counts = training.dropna(subset=name).groupBy(name).agg(F.sum("count").alias("count"))
+        values = [f"={value}" for value, _ in counts.orderBy(F.desc("count"), name).take(max_categories)] or ["="]
+        stages.append(StringIndexerModel.from_labels(values, f"{name}Value", f"{name}Index", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{name}Index", outputCol=f"{name}Encoded", dropLast=False))
     return [*stages, VectorAssembler(inputCols=[f"{name}Encoded" for name in features], outputCol="features")]
 
 

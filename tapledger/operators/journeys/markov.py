@@ -90,4 +90,5 @@ def _doubled(arrivals: DataFrame) -> DataFrame:
     pairs = leads.join(arrivals.withColumnRenamed("origin", "via"), "via")
     longer = pairs.select("origin", "target", *((F.col("lead") * F.col(name)).alias(name) for name in measures))
     totals = (F.sum(name).alias(name) for name in measures)
-    return materialize(arrivals.unionByName(longer).groupBy("origin", "target").agg(*totals))
+    shorter = arrivals.withColumn("longest", F.lit(0.0))
+    return materialize(shorter.unionByName(longer).groupBy("origin", "target").agg(*totals))

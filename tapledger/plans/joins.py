@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import permutations
+from itertools import count, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +56,9 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     The keys that ``left`` repeats more than ``MAX_PLAIN_COPIES`` times are looked up at once.
     """
     keyed = [rows.withColumn("_keys", F.xxhash64(*keys)) for rows in (left, right)]
-    crowded = find_hot_keys(keyed[0].dropna(subset=keys), "_keys", MAX_PLAIN_COPIES)
+    # The grid copies its rows many times over, so if too many keys qualify it takes only the most repeated.
+    searches = (find_hot_keys(keyed[0].dropna(subset=keys), "_keys", MAX_PLAIN_COPIES * 30**n) for n in count())
+    crowded = next(found for found in searches if found is None or found.listed)
     if crowded is None:
         return left.join(right, list(keys))
     plain = [rows.where(~crowded.matches).drop("_keys") for rows in keyed]

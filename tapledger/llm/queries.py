@@ -74,10 +74,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the counts and a digest of the base rules' findings, and the spans of all findings."""
+    """For every document, the counts and a digest of the base rules' findings, and the spans of all findings.
 
-    def listing(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    A span covers the secret itself. ``match_sha256`` is the digest of the whole matches, key words included.
+    """
+
+    def listing(findings: Column, start: str = "start") -> Column:
+        spans = F.transform(findings, lambda f: F.struct(f[start], f["rule"], f["kind"], f["end"]))
+        ordered = F.sort_array(spans.cast("array<struct<start: int, rule: int, kind: string, end: int>>"))
+        return F.array_join(F.transform(ordered, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda finding: finding["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -88,6 +93,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(rule.kind) for rule in BASE_RULES),
         F.sha2(listing(base), 256).alias("base_sha256"),
         listing(F.col("secrets")).alias("spans"),
+        F.sha2(listing(base, "match_start"), 256).alias("match_sha256"),
     )
 
 

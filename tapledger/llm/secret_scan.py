@@ -56,10 +56,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``, the findings in the whole ``text``, to each row with an integer ``doc_id``.
 
-    A finding has the ``start`` and exclusive ``end`` of the match in code points, the number of its ``rule``,
-    its ``kind``, and ``secret_start``, where the secret itself begins. Findings are sorted by start and then
-    by rule; those of different rules may overlap. A null or empty text has none. Every row stays, whether its id
-    is repeated or null, and a column named ``secrets`` is replaced. ``index`` may be a stored ``trigram_index``
+    A finding has the ``start`` and exclusive ``end`` of the secret in code points, the number of its ``rule``, its
+    ``kind``, and ``match_start``, where any words that lead up to the secret begin. Findings are sorted by start and
+    then by rule; those of different rules may overlap. A null or empty text has none. Every row stays, whether its
+    id is repeated or null, and a column named ``secrets`` is replaced. ``index`` may be a stored ``trigram_index``
     of the same documents.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -92,7 +92,7 @@ def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
     parts = F.struct(
         F.split("text", "").alias("characters"),
-        F.sort_array(secrets["secret_start"]).alias("starts"),
+        F.sort_array(secrets["start"]).alias("starts"),
         F.sort_array(secrets["end"]).alias("ends"),
     )
     return scanned.withColumn("text", F.when(F.size(secrets) > 0, bind(parts, masked)).otherwise(F.col("text")))
@@ -106,10 +106,10 @@ def _findings(text: Column, rule: SecretRule, number: int) -> Column:
 
     def finding(match: Column) -> Column:
         return F.struct(
-            (match["end"] - match["size"]).alias("start"),
+            (match["end"] - match["secret"]).alias("start"),
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
-            (match["end"] - match["secret"]).alias("secret_start"),
+            (match["end"] - match["size"]).alias("match_start"),
             match["end"].alias("end"),
         )
 

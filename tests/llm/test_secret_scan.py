@@ -24,7 +24,7 @@ FRAGMENTS = [
 
 def plain_scan(text: str | None, rules=BASE_RULES + FORMAT_RULES) -> list[tuple]:
     return sorted(
-        (match.start(), number, rule.kind, match.start(rule.group), match.end())
+        (match.start(rule.group), number, rule.kind, match.start(), match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -45,7 +45,7 @@ def test_findings_and_masks_equal_a_plain_scan(spark):
         assert list(map(tuple, row.secrets)) == plain_scan(row.before)
         characters = list(row.before or "")
         for finding in row.secrets:
-            characters[finding.secret_start : finding.end] = "\0" * (finding.end - finding.secret_start)
+            characters[finding.start : finding.end] = "\0" * (finding.end - finding.start)
         assert row.text == (row.before and re.sub("\0+", "[SECRET]", "".join(characters)))
 
 
@@ -64,7 +64,7 @@ def test_a_stored_index_serves_new_rules(spark, tmp_path):
     docs = table(spark, [(1, "pin 1234"), (2, "none")])
     trigram_index(docs).write.parquet(str(tmp_path / "index"))
     scanned = scan_secrets(docs, [SecretRule("pin", r"pin (\d+)", 1)], index=spark.read.parquet(f"{tmp_path}/index"))
-    assert {row.doc_id: row.secrets for row in scanned.collect()} == {1: [(0, 0, "pin", 4, 8)], 2: []}
+    assert {row.doc_id: row.secrets for row in scanned.collect()} == {1: [(4, 0, "pin", 0, 8)], 2: []}
 
 
 def test_an_empty_table(spark):
@@ -77,4 +77,7 @@ def test_a_whole_corpus_without_python(spark, medium_data):
     for row in report.join(spark.read.parquet(f"{medium_data}/documents.parquet"), "doc_id").collect():
         listing = ",".join(f"{kind}:{start}:{end}" for start, _, kind, _, end in plain_scan(row.text, BASE_RULES))
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
+        matches = sorted((start, kind, end) for _, _, kind, start, end in plain_scan(row.text, BASE_RULES))
+        whole = ",".join(f"{kind}:{start}:{end}" for start, kind, end in matches)
+        assert row.match_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(listing.count(rule.kind) for rule in BASE_RULES)

@@ -23,6 +23,10 @@ _WORD_BITS = 64
 _MIN_SEGMENT_BITS = 4
 _NEIGHBOURS = "array<struct<distance: int, id: bigint>>"
 
+# A probe is a row to be made and shuffled, whereas a code is verified by one bit count inside the join. Segments are
+# therefore shorter than in the paper, so that a probe finds about this many codes.
+_CODES_PER_BUCKET = 16
+
 
 def sign_code(vector: Column, bits: int) -> Column:
     """One bit for each positive component, in words of 64. Null unless the vector has ``bits`` components."""
@@ -50,7 +54,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10)
     # Of the items that share a code, only the k smallest ids can be among anyone's neighbours.
     codes = stored(_least(items.distinct(), code, F.col("id"), k), "codes")
     size = codes.count()
-    segments = _segments(bits, max(_MIN_SEGMENT_BITS, math.ceil(math.log2(size + 1))))
+    segments = _segments(bits, max(_MIN_SEGMENT_BITS, math.ceil(math.log2(size / _CODES_PER_BUCKET + 1))))
     index = _by_segment(codes.withColumnRenamed("least", "ids"), code, segments).drop("width")
     if size * len(segments) * 8 * (words + k + 2) <= MAX_BROADCAST_BYTES:
         index = F.broadcast(index)

@@ -100,10 +100,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the ten of all vectors whose signs differ least from its own.
 
-    Vectors that are null, or shorter than the table's longest, take no part.
+    Vectors that are null, or not of the table's usual length, take no part.
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    bits = vectors.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0] or 1
     codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
     codes = stored(codes, "codes")
     return nearest_codes(codes, codes.where(F.col("id") % QUERY_ID_STEP == 0), bits).withColumnRenamed("id", "vec_id")

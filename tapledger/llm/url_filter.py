@@ -6,6 +6,9 @@ token. A URL looks up its host's suffixes and its tokens, and only the rules fou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,31 +55,22 @@ def mine_block_rules(
 
     A rule's ``support`` is the number of blocked URLs that hold its tokens. It is at least ``min_count`` and at
     least the share ``min_support`` of all URLs. Its ``confidence`` is the blocked share of the URLs that hold them.
-    Rows with a null teach nothing, and repeated rows count once. A basket of ``n`` frequent tokens has ``2**n``
-    frequent subsets, so a URL with more than ``basket_size`` of them enters FP-growth with its most telling ones;
-    support and confidence are then counted again over all tokens of all URLs.
+    Rows with a null teach nothing, and repeated rows count once. Every such rule is found, from all tokens of all
+    URLs. ``basket_size`` decides only how: ``n`` frequent tokens have ``2**n`` subsets, all of which FP-growth would
+    list, so the combinations in URLs with more than that many are grown only while a token rules out a clean URL.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    baskets = stored(examples.select("url", "blocked", url_tokens(F.col("url")).alias("held")), "baskets")
-    total, blocked = baskets.agg(F.count("*"), F.count_if("blocked")).first()
+    examples = stored(examples.withColumn("held", url_tokens(F.col("url"))), "examples")
+    total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
     least = max(min_count, min_support * total)
     if blocked < least:
         return labelled.sparkSession.range(0).select(F.inline(F.array().cast(_RULES)))
 
-    occurrences = baskets.withColumn("key", F.explode("held"))
-    counts = occurrences.groupBy("key").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support"))
-    frequent = Lookup(counts.where(F.col("support") >= least), "key")
-    telling = F.sort_array(F.collect_list(F.struct(F.col("urls") / F.col("support"), "key")))["key"]
-    by_url = frequent.join(occurrences.where("blocked")).groupBy("url")
-    items = stored(by_url.agg(F.slice(telling, 1, basket_size).alias("items")).drop("url"), "baskets")
-    # Half a URL of slack keeps rounding from losing a combination that is exactly on the limit.
-    itemsets = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(items.count(), 1))).fit(items).freqItemsets
-
-    members = frequent.join(itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("key")))
-    index = Lookup(members.groupBy("tokens").agg(F.min(F.struct("urls", "key"))["key"].alias("key")), "key")
-    measures = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
-    measured = index.join(occurrences).where(_holds_tokens()).groupBy("key", "tokens").agg(*measures)
-    strong = Lookup(measured.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)), "key")
+    baskets = _Baskets(examples, least)
+    is_short = F.size("held") <= basket_size
+    found = [baskets.frequent_combinations(is_short), *baskets.narrowing_combinations(~is_short, min_confidence)]
+    confident = reduce(DataFrame.unionByName, found).where(F.col("confidence") >= min_confidence)
+    strong = Lookup(confident.select("key", "tokens", "support", "confidence").distinct(), "key")
 
     # A rule adds nothing if a shorter rule matches its tokens.
     as_urls = strong.table.select(F.col("tokens").alias("held"), F.explode("tokens").alias("key"))
@@ -119,6 +113,62 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame)
     return best.select(*parsed.columns, F.col("site.name").alias("rule"), verdict.alias("verdict"), mined_rule)
 
 
+class _Baskets:
+    """The labelled URLs as the tokens that they hold, of those that at least ``least`` blocked URLs hold."""
+
+    def __init__(self, examples: DataFrame, least: float) -> None:
+        self._least = least
+        occurrences = examples.select("url", "blocked", F.explode("held").alias("key"))
+        tallies = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("clean")
+        frequent = occurrences.groupBy("key").agg(*tallies).where(F.col("support") >= least)
+        self._tokens = Lookup(frequent.select("key", (F.col("support") + F.col("clean")).alias("urls")), "key")
+        by_url = self._tokens.join(occurrences).groupBy("url", "blocked")
+        self._each = stored(by_url.agg(F.sort_array(F.collect_list("key")).alias("held")).drop("url"), "baskets")
+        self._distinct = stored(self._each.groupBy("held").agg(*tallies), "baskets")
+
+    def frequent_combinations(self, chosen: Column) -> DataFrame:
+        """The combinations that FP-growth finds in enough of the ``chosen`` blocked URLs, measured on all URLs."""
+        items = self._each.where(chosen & F.col("blocked")).select("held")
+        # Half a URL of slack keeps rounding from losing a combination that is exactly on the limit.
+        share = min(1.0, (self._least - 0.5) / max(items.count(), 1))
+        itemsets = FPGrowth(itemsCol="held", minSupport=share).fit(items).freqItemsets
+        return self._measured(itemsets.select(F.sort_array("items").alias("tokens")))
+
+    def narrowing_combinations(self, chosen: Column, min_confidence: float) -> Iterator[DataFrame]:
+        """Length by length, the combinations in any ``chosen`` blocked URL that can be part of a smallest rule.
+
+        In such a rule each token rules out some clean URL, or the rule would be as confident without it. The same
+        then holds for every part of the rule, so a combination that fails this test need not be extended.
+        """
+        sources = self._distinct.where(chosen & (F.col("support") > 0)).select("held")
+        singles = sources.select(F.explode("held").alias("token")).distinct()
+        candidates = singles.select(F.array("token").alias("tokens"), F.lit(2**63 - 1).alias("clean_before"))
+        while not candidates.isEmpty():
+            level = stored(self._measured(candidates).where("clean < clean_before").drop("clean_before"), "level")
+            yield level
+            weak = Lookup(level.where(F.col("confidence") < min_confidence).select("key", "tokens", "clean"), "key")
+            added = F.explode(F.array_except("held", "tokens")).alias("token")
+            steps = _holders(weak, sources).select("tokens", "clean", added).distinct()
+            longer = steps.groupBy(F.sort_array(F.concat("tokens", F.array("token"))).alias("tokens"))
+            reached = longer.agg(F.count("*").alias("weak_parts"), F.min("clean").alias("clean_before"))
+            candidates = stored(reached.where(F.col("weak_parts") == F.size("tokens")).drop("weak_parts"), "candidates")
+
+    def _measured(self, combinations: DataFrame) -> DataFrame:
+        """The frequent ``combinations``, with their rarest token as ``key`` and their counts over all URLs."""
+        members = self._tokens.join(combinations.withColumn("key", F.explode("tokens")))
+        rarest = F.min(F.struct("urls", "key"))["key"].alias("key")
+        index = Lookup(members.groupBy(*combinations.columns).agg(rarest), "key")
+        sums = (F.sum(name).alias(name) for name in ("support", "clean"))
+        counted = _holders(index, self._distinct).groupBy(*index.table.columns).agg(*sums)
+        confidence = F.col("support") / (F.col("support") + F.col("clean"))
+        return counted.where(F.col("support") >= self._least).withColumn("confidence", confidence)
+
+
+def _holders(index: Lookup, baskets: DataFrame) -> DataFrame:
+    """Each basket beside every indexed combination that it holds."""
+    return index.join(baskets.withColumn("key", F.explode("held"))).where(_holds_tokens())
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 

@@ -82,6 +82,20 @@ def test_a_long_shared_path_does_not_explode(spark):
     assert [rule.tokens for rule in rules.collect()] == [["host:bad"]]
 
 
+def test_the_basket_size_changes_no_rule(spark, labelled, mined):
+    grown = mine_block_rules(table(spark, labelled, LABELS), basket_size=1)
+    assert sorted_rows(grown.collect()) == sorted_rows(mined.collect())
+
+
+def test_a_rule_among_the_least_telling_tokens_of_long_urls_is_found(spark):
+    filler = "/".join(invented_words(2, 20))
+    rows = [(f"http://a.b/{filler}/free/prize/now/{number}", True) for number in range(5)]
+    for pair in ("free/prize", "free/now", "prize/now"):
+        rows += [(f"http://a.b/{filler}/{pair}", False), *((f"http://a.b/{pair}/{n}", False) for n in range(9))]
+    rules = mine_block_rules(table(spark, rows, LABELS)).select("tokens", "support", "confidence")
+    assert sorted_rows(rules.collect()) == [(["path:free", "path:now", "path:prize"], 5, 1.0)]
+
+
 def test_empty_tables(spark):
     rules, sites = mine_block_rules(table(spark, [], LABELS)), table(spark, [], SITES)
     pages = table(spark, [(1, "http://a.b/")], "page_id bigint, url string")

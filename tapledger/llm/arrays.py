@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,6 +63,26 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def pack_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run of non-negative numbers: seven bits to a byte, so small numbers are short."""
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), numbers, "right")
+    ends = running_sums(sizes)
+    digits = (np.repeat(numbers, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes)).astype(np.uint8) | np.uint8(128)
+    digits[ends[1:] - 1] &= 127
+    packed = digits.tobytes()
+    return pa.array([packed[start:end] for start, end in pairwise(ends[bounds].tolist())], pa.binary())
+
+
+def unpack_varints(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds that ``pack_varints`` was given."""
+    digits = np.frombuffer(b"".join(packed), np.uint8)
+    ends = np.r_[0, np.flatnonzero(digits < 128) + 1]
+    sizes = np.diff(ends)
+    values = (digits & 127).astype(np.int64) << 7 * ranges(np.zeros_like(sizes), sizes)
+    bounds = np.searchsorted(ends, running_sums(np.array([len(run) for run in packed], np.int64)))
+    return np.diff(running_sums(values)[ends]), bounds
+
+
 class RollingHash:
     """Karp-Rabin hashes of any windows of a sequence, each in constant time."""
 

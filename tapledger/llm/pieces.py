@@ -2,11 +2,14 @@
 
 Each distinct word of the corpus goes through the lattice once, into a stored lexicon. Texts are then encoded
 where they lie, from the most frequent words of the lexicon, which are broadcast up to a size limit. Words
-beyond that limit reach their texts through a join; being rare, none of them is a hot key.
+beyond that limit reach their texts through a join; being rare, none of them is a hot key. A text goes into that
+join as a draft, the ranks of its words at about two bytes each, and is itself shuffled only if the caller selects it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import operator
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,19 +19,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.arrays import distinct_in_runs, find, list_array, ranges, running_sums
+from tapledger.llm.arrays import find, list_array, pack_varints, ranges, running_sums, unpack_varints
 from tapledger.llm.frames import chunk_ranges, over_texts, private_name, stored, text_chunks, with_fields
 from tapledger.llm.piece_lattice import segment_words
 from tapledger.llm.piece_model import PieceModel, WordSplitter
 from tapledger.plans.hot_keys import spread
-from tapledger.plans.joins import MAX_BROADCAST_BYTES
+from tapledger.plans.joins import MAX_BROADCAST_BYTES, spread_join
 from tapledger.session import default_settings
 
-# Sorted word keys, the bounds of each word's ids, and all ids end to end.
-Lexicon = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Sorted word keys, their ranks by frequency, the bounds of each rank's ids, and all ids end to end.
+Lexicon = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Decoder = Callable[[pa.Array], list[str]]
 
-_ENTRY_BYTES = 12
+# The rank of every word that is too rare to be broadcast. It has no ids of its own.
+_RARE = 0
+
+_ENTRY_BYTES = 16
 _WORDS_PER_TALLY = 2**19
+_DRAFT_CHUNK_BYTES = 2**17
+_ENCODING = "piece_ids array<int>, round_trip boolean"
 
 # With millions of small groups, Spark's hash aggregation of lists falls back to sorting anyway, only more slowly.
 _GROUP_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
@@ -44,32 +53,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, broadcast_bytes: int =
     A null text gives null ids and an empty text none. Every row stays, whether its id is repeated or null, and
     columns with the two names are replaced. ``broadcast_bytes`` decides only how words reach their texts.
     """
-    splitter, id_type, text = model.splitter(), model.id_type, F.col("text").cast("string")
-    lexicon = _build_lexicon(docs.select(text), model, splitter)
+    splitter = model.splitter()
+    lexicon = _build_lexicon(docs.select(F.col("text").cast("string")), model, splitter)
     least_count = _least_count_within(lexicon, _ENTRY_BYTES + F.length("code"), broadcast_bytes)
     is_frequent = F.col("count") >= least_count
-    entries = lexicon.where(is_frequent).select("key", "code")
-    frequent = docs.sparkSession.sparkContext.broadcast(_pack(*entries.toArrow().columns, id_type))
-
-    rare = private_name("rare")
+    frequent = docs.sparkSession.sparkContext.broadcast(_pack(lexicon.where(is_frequent).toArrow(), model.id_type))
     if least_count > 1:
-        docs = _with_rare_words(docs, lexicon.where(~is_frequent), splitter, frequent, rare)
-    else:
-        docs = docs.withColumn(rare, F.lit(None).cast("array<struct<key: bigint, code: binary>>"))
-
-    decode = _decoder(model)
-
-    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, rare_words in batches:
-            for rows, chunk in text_chunks(texts):
-                joined = _pack(*rare_words[rows].flatten().flatten(), id_type)
-                ids = _splice(chunk, splitter, [frequent.value, joined])
-                restored = [before == after for before, after in zip(chunk, decode(ids))]
-                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts[rows].is_null())
-                yield pa.StructArray.from_arrays([ids, restored], ["piece_ids", "round_trip"])
-
-    return with_fields(docs, encode(text, rare)).drop(rare)
+        return _encode_by_join(docs, lexicon.where(~is_frequent), frequent, splitter, _decoder(model))
+    return _encode_in_place(docs, frequent, splitter, _decoder(model))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -89,7 +80,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", F.when(ids.isNotNull(), decode(ids)))
 
 
-def _decoder(model: PieceModel) -> Callable[[pa.Array], list[str]]:
+def _decoder(model: PieceModel) -> Decoder:
     surfaces, size, prefix = pa.array([*model.surfaces(), b""], pa.binary()), model.size, model.prefix
 
     def spell(lists: pa.Array) -> list[str]:
@@ -147,47 +138,102 @@ def _least_count_within(lexicon: DataFrame, size: Column, limit: int) -> int:
     return 1
 
 
-def _with_rare_words(
-    docs: DataFrame, rare: DataFrame, splitter: WordSplitter, frequent: Broadcast[Lexicon], name: str
+def _encode_in_place(
+    docs: DataFrame, frequent: Broadcast[Lexicon], splitter: WordSplitter, decode: Decoder
 ) -> DataFrame:
-    """Add the lexicon entries that a row's text needs besides the frequent ones."""
+    """Encode texts whose words are all ``frequent``."""
 
-    def missing(texts: list[str]) -> list[pa.Array]:
-        _, _, keys, bounds = splitter.split(texts)
-        distinct, kinds = np.unique(keys, return_inverse=True)
-        is_rare = (find(frequent.value[0], distinct) < 0)[kinds]
-        return [list_array(*distinct_in_runs(keys[is_rare], running_sums(is_rare)[bounds]))]
+    @F.arrow_udf(_ENCODING)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows, chunk in text_chunks(texts):
+                ranks, bounds, _ = _rank_words(chunk, splitter, frequent.value)
+                ids = _splice(ranks, bounds, frequent.value, pa.array([], pa.binary()))
+                yield _encoding(ids, texts[rows].is_null(), map(operator.eq, chunk, decode(ids)))
 
-    row = private_name("row")
-    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
-    wanted = keyed.select(row, F.explode(over_texts(missing, "keys array<bigint>")["keys"]).alias("key"))
-    found = wanted.join(rare, "key").groupBy(row).agg(F.collect_set(F.struct("key", "code")).alias(name))
-    return keyed.join(found, row, "left").drop(row)
+    return with_fields(docs, encode(F.col("text").cast("string")))
 
 
-def _splice(texts: list[str], splitter: WordSplitter, lexicons: list[Lexicon]) -> pa.Array:
-    """Each text's ids, put together from those of its words."""
+def _encode_by_join(
+    docs: DataFrame, rare: DataFrame, frequent: Broadcast[Lexicon], splitter: WordSplitter, decode: Decoder
+) -> DataFrame:
+    """Encode texts from their drafts and the codes of their ``rare`` words."""
+
+    def rare_keys(texts: list[str]) -> list[pa.Array]:
+        ranks, bounds, keys = _rank_words(texts, splitter, frequent.value)
+        return [list_array(keys[ranks == _RARE], running_sums(ranks == _RARE)[bounds])]
+
+    def drafts(texts: list[str]) -> list:
+        ranks, bounds, _ = _rank_words(texts, splitter, frequent.value)
+        return [pack_varints(ranks, bounds), [_digest(text) for text in texts]]
+
+    @F.arrow_udf(_ENCODING)
+    def complete(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for packed, digests, rare_codes in batches:
+            runs, digests = packed.fill_null(b"").to_pylist(), digests.fill_null(_digest("")).to_pylist()
+            for rows in chunk_ranges([len(run) for run in runs], _DRAFT_CHUNK_BYTES):
+                ids = _splice(*unpack_varints(runs[rows]), frequent.value, rare_codes[rows].flatten())
+                restored = map(operator.eq, digests[rows], map(_digest, decode(ids)))
+                yield _encoding(ids, packed[rows].is_null(), restored)
+
+    row, draft, codes = private_name("row"), private_name("draft"), private_name("codes")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    wanted = keyed.select(row, F.posexplode(over_texts(rare_keys, "keys array<bigint>")["keys"]).alias("place", "key"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "code")))["code"].alias(codes)
+    # A text's words leave the join in different tasks, so lists that were gathered there would only be larger.
+    found = wanted.join(rare, "key").repartition(row).groupBy(row).agg(in_order)
+    drafted = keyed.withColumn(draft, F.when(F.isnotnull("text"), over_texts(drafts, "ranks binary, digest binary")))
+    joined = spread_join(drafted, found, row, "left", sized_by=keyed)
+    return with_fields(joined, complete(f"{draft}.ranks", f"{draft}.digest", codes)).drop(row, draft, codes)
+
+
+def _rank_words(texts: list[str], splitter: WordSplitter, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
+    """The rank of each word, each text's bounds among the words, and the words' keys."""
+    known, known_ranks, _, _ = lexicon
     _, _, keys, bounds = splitter.split(texts)
     distinct, kinds = np.unique(keys, return_inverse=True)
-    starts, lengths, ids = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64), np.empty(0, np.int32)
-    for known, id_bounds, known_ids in lexicons:
-        places = find(known, distinct)
-        listed, places = places >= 0, places[places >= 0]
-        lengths[listed] = id_bounds[places + 1] - id_bounds[places]
-        starts[listed] = len(ids) + running_sums(lengths[listed])[:-1]
-        ids = np.r_[ids, known_ids[ranges(id_bounds[places], lengths[listed])].astype(np.int32)]
-    if not lengths.all():
+    places, ranks = find(known, distinct), np.full(len(distinct), _RARE)
+    ranks[places >= 0] = known_ranks[places[places >= 0]]
+    return ranks[kinds], bounds, keys
+
+
+def _splice(ranks: np.ndarray, bounds: np.ndarray, lexicon: Lexicon, rare_codes: pa.Array) -> pa.Array:
+    """Each text's ids, put together from those of its words. The rare words take ``rare_codes`` in turn."""
+    _, _, id_bounds, known_ids = lexicon
+    is_rare, starts = ranks == _RARE, id_bounds[ranks]
+    if is_rare.sum() != len(rare_codes):
         raise RuntimeError("a word is missing from the lexicon: the texts changed between two reads")
-    return list_array(ids[ranges(starts[kinds], lengths[kinds])], running_sums(lengths[kinds])[bounds])
+    lengths = id_bounds[ranks + 1] - starts
+    ids = known_ids[ranges(starts, lengths)].astype(np.int32)
+    if len(rare_codes):
+        rare_ids, rare_lengths = _ids_of_codes(rare_codes, known_ids.dtype)
+        ids = np.insert(ids, np.repeat(running_sums(lengths)[:-1][is_rare], rare_lengths), rare_ids)
+        lengths[is_rare] = rare_lengths
+    return list_array(ids, running_sums(lengths)[bounds])
+
+
+def _pack(entries: pa.Table, id_type: np.dtype) -> Lexicon:
+    by_count = np.argsort(-entries["count"].to_numpy())
+    keys = entries["key"].to_numpy()[by_count]
+    by_key = np.argsort(keys)
+    ids, lengths = _ids_of_codes(entries["code"].take(by_count).combine_chunks(), id_type)
+    return keys[by_key], by_key.astype(np.int32) + 1, np.r_[0, running_sums(lengths)].astype(np.int32), ids
 
 
-def _pack(keys: pa.Array | pa.ChunkedArray, codes: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> Lexicon:
-    keys = keys.to_numpy()
-    order = np.argsort(keys)
-    codes = pa.chunked_array(codes).take(order).combine_chunks()
-    bounds = running_sums(pc.binary_length(codes).to_numpy() // id_type.itemsize).astype(np.int32)
+def _ids_of_codes(codes: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all codes end to end, and how many each code holds."""
     joined = pc.binary_join(list_array(codes, [0, len(codes)]), b"")[0]
-    return keys[order], bounds, np.frombuffer(joined.as_buffer(), id_type)
+    ids = np.frombuffer(joined.as_buffer(), id_type.newbyteorder(">"))
+    return ids, pc.binary_length(codes).to_numpy() // id_type.itemsize
+
+
+def _encoding(ids: pa.ListArray, is_null: pa.Array, restored: Iterator[bool]) -> pa.Array:
+    masked = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)
+    return pa.StructArray.from_arrays([masked, list(restored)], ["piece_ids", "round_trip"])
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode(), digest_size=16).digest()
 
 
 def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

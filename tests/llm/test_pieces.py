@@ -7,14 +7,18 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tapledger.llm.arrays import pack_varints, unpack_varints
 from tapledger.llm.piece_model import MAX_WORD_CHARS, PieceModel
 from tapledger.llm.pieces import decode_pieces, encode_pieces
 from tapledger.llm.queries import document_pieces
 from tapledger.llm.tables import PIECE_MODEL_FILE, default_piece_model
+from tapledger.plans.hot_keys import HOT_KEY_ROWS
 from tests.llm.corpus import prose, table
+from tests.settings import session_setting
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", " " * 47 + "x", "a\tb\r\nc);\r", "😀漢字\U000e0001é\0", "a" * 301, "<s>"]
 
@@ -68,6 +72,26 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
     assert all(row.piece_ids == own.encode(row.text) for row in encode_pieces(docs, PieceModel(path)).collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 30])
+def test_rare_words_reach_long_texts_and_a_hot_group_of_equal_rows(spark, tmp_path, broadcast_bytes):
+    source = random.Random(3)
+    path = unigram_model_file(tmp_path / "small.model", {"▁": -1, "a": -2, "b": -2, "ab": -3, "▁a": -2})
+    long_text = "".join(source.choices("aab é", k=300_000))
+    docs = table(spark, [(None, "ab aab ab")] * 200 + [(1, long_text), (2, None), (3, ""), (4, "bab é")])
+    with session_setting(spark, HOT_KEY_ROWS, "50"):
+        coded = encode_pieces(docs, PieceModel(path), broadcast_bytes=broadcast_bytes).collect()
+    own = SentencePieceProcessor(model_file=path)
+    assert len(coded) == 204 and all(row.round_trip for row in coded)
+    assert all(row.piece_ids == (None if row.text is None else own.encode(row.text)) for row in coded)
+
+
+def test_packed_numbers_are_short_and_come_back():
+    numbers, bounds = np.array([0, 127, 128, 2**14 - 1, 2**14, 2**31]), np.array([0, 0, 2, 4, 4, 6])
+    packed = pack_varints(numbers, bounds).to_pylist()
+    assert [len(run) for run in packed] == [0, 2, 4, 0, 8]
+    assert [part.tolist() for part in unpack_varints(packed)] == [numbers.tolist(), bounds.tolist()]
+
+
 def test_a_lossy_model_is_refused(tmp_path):
     with pytest.raises(ValueError, match="not lossless"):
         PieceModel(unigram_model_file(tmp_path / "lossy.model", {"a": -1}, byte_fallback=False))

@@ -32,7 +32,7 @@ def attribute_by_sequence(clicks: DataFrame) -> DataFrame:
     Returns ``userId``, ``eventTime`` and ``purchaseId`` of the event, and the ``sessionId``, ``campaignId``
     and ``channelId`` that it is credited to. A null user is one user.
     """
-    return by_key(timed_events(clicks), "userId", walk_sequence)
+    return by_key(timed_events(clicks), "userId", walk_sequence, sized_by=clicks)
 
 
 def walk_sequence(events: DataFrame, scan: Scan, *, every_user: bool = False) -> DataFrame:

@@ -10,11 +10,13 @@ partitions or a fifth of the table. The setting ``HOT_KEY_ROWS`` replaces that r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.filters import is_one_of
+from tapledger.plans.slices import SLICE, with_minute
 
 HOT_KEY_ROWS = "spark.tapledger.hotKeyRows"
 MIN_HOT_ROWS = 100_000
@@ -41,11 +43,26 @@ class HotKeys:
     crowded: Column | None = None
 
 
+# What the searches in each DataFrame found, for as long as its caller holds on to it.
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys | None]] = WeakKeyDictionary()
+
+
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows that one task may always be given."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(MIN_HOT_ROWS)))
 
 
+def hot_keys_of(rows: DataFrame, key: str, time: str | None = None) -> HotKeys | None:
+    """The hot values of ``key`` and their crowded minutes of ``time``, found once for all operators on ``rows``."""
+    spark = rows.sparkSession
+    search = key, spark.conf.get(HOT_KEY_ROWS, None), shuffle_partitions(spark)
+    found = _FOUND.setdefault(rows, {})
+    if (search, time) not in found:
+        hot = find_hot_keys(with_minute(rows, time), key, within=SLICE) if time else find_hot_keys(rows, key)
+        found[search, time] = found[search, None] = hot
+    return found[search, time]
+
+
 def find_hot_keys(rows: DataFrame, key: str, limit: float | None = None, within: str | None = None) -> HotKeys | None:
     """The values of ``key`` with more than ``limit`` rows, by default the hot ones; ``None`` if there are none.
 

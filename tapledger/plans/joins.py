@@ -13,7 +13,7 @@ from itertools import count, permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import HotKeys, find_hot_keys, shuffle_partitions, spread
+from tapledger.plans.hot_keys import HotKeys, find_hot_keys, hot_keys_of, shuffle_partitions, spread
 from tapledger.plans.lineage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -29,7 +29,7 @@ def spread_join(
 
     Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, key)
+    hot = hot_keys_of(rows if sized_by is None else sized_by, key)
     if hot is None:
         return rows.join(table, key, how)
     return rows.where(~hot.matches).join(table, key, how).unionByName(_join_hot(rows, table, key, how, hot))

@@ -25,10 +25,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import find_hot_keys, min_hot_rows
+from tapledger.plans.hot_keys import hot_keys_of, min_hot_rows
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import POSITION, Running
-from tapledger.plans.slices import SLICE, Order, Slicer, with_minute
+from tapledger.plans.slices import SLICE, Order, Slicer
 
 _KEY = "_key"
 
@@ -55,8 +55,7 @@ def by_key(
 
     Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
     """
-    sized = rows if sized_by is None else sized_by
-    hot = find_hot_keys(with_minute(sized, time), key, within=SLICE) if time else find_hot_keys(sized, key)
+    hot = hot_keys_of(rows if sized_by is None else sized_by, key, time)
     ordinary = rows if hot is None else rows.where(~hot.matches)
     result = walk(ordinary.repartition(key), partial(_scan_whole, [key]))
     if hot is None:

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tapledger import attribute_by_interval, prepare_clicks, purchase_projection
+from tapledger import attribute_by_interval, attribute_by_sequence, prepare_clicks, purchase_projection
 from tapledger.plans import hot_keys, joins
 from tapledger.plans.components import connected_components
 from tapledger.plans.hot_keys import HOT_KEY_ROWS, find_hot_keys
@@ -144,6 +144,23 @@ def test_a_lookup_of_any_size_leaves_a_hot_key_spread_out(spark, monkeypatch, ma
         assert len({task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0}) >= 6
 
 
+def test_operators_on_one_input_share_their_search_for_hot_keys(spark, monkeypatch):
+    searched = []
+
+    def search(rows, key, **options):
+        searched.append(key)
+        return find_hot_keys(rows, key, **options)
+
+    monkeypatch.setattr(hot_keys, "find_hot_keys", search)
+    clicks = prepare_clicks(events_table(spark, story("O1 P2 C3")))
+    with session_setting(spark, HOT_KEY_ROWS, "50"):
+        attribute_by_interval(clicks)
+        attribute_by_sequence(clicks)
+        assert hot_keys.hot_keys_of(clicks, "userId") is None and searched == ["userId"]
+    with session_setting(spark, HOT_KEY_ROWS, "2"):
+        assert hot_keys.hot_keys_of(clicks, "userId") is not None
+
+
 def rows_per_task(rows) -> list[int]:
     return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 

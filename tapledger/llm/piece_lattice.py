@@ -24,7 +24,7 @@ _SIGNS = -(2**63) + 2**31
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Replace each non-empty ``word``, in the model's spelling, by the ``code`` of its best path: its ids as bytes.
+    """Add to each non-empty ``word``, in the model's spelling, the ``code`` of its best path: its ids as bytes.
 
     The other columns must tell the rows apart. Rows that are partitioned by one of them are not shuffled again.
     """
@@ -40,10 +40,12 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .where(F.col("score").isNotNull() | (end - start == 1))
         .withColumn("code", F.coalesce("code", _byte_codes(F.col("piece"), model)))
         .fillna({"score": _FALLBACK_SCORE})
+        # Only the first edge carries the word on, or a lattice would grow with the square of its length.
+        .withColumn("word", F.when(end == 1, word))
     )
     edge = F.struct(end, start, "score", "tail", "head", "low", "high", "code")
-    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*keys, _viterbi(F.col("edges"), model.longest).alias("code"))
+    lattices = edges.groupBy(*keys).agg(F.max(word).alias("word"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    return lattices.select(*keys, word, _viterbi(F.col("edges"), model.longest).alias("code"))
 
 
 def _byte_codes(character: Column, model: PieceModel) -> Column:

@@ -158,8 +158,16 @@ class WordSplitter:
         for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
             is_cut[cuts[word] : cuts[word + 1] : MAX_WORD_CHARS] = True
         cuts = np.flatnonzero(is_cut)
-        keys = np.diff(word_sums(codes + np.uint32(1), cuts[:-1])[cuts]).view(np.int64)
-        return whole, cuts, keys, np.searchsorted(cuts, origins)
+        return whole, cuts, _keys(codes, cuts), np.searchsorted(cuts, origins)
+
+
+def word_keys(words: list[str]) -> np.ndarray:
+    """The key that ``WordSplitter.split`` gives each of these words, wherever it stands."""
+    return _keys(code_points("".join(words)), running_sums(np.array([len(word) for word in words])))
+
+
+def _keys(codes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.diff(word_sums(codes + np.uint32(1), cuts[:-1])[cuts]).view(np.int64)
 
 
 def _pair_slots(codes: np.ndarray) -> np.ndarray:

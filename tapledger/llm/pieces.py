@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tapledger.llm.arrays import find, list_array, pack_varints, ranges, running_sums, unpack_varints
 from tapledger.llm.frames import chunk_ranges, over_texts, private_name, stored, text_chunks, with_fields
 from tapledger.llm.piece_lattice import segment_words
-from tapledger.llm.piece_model import PieceModel, WordSplitter
+from tapledger.llm.piece_model import PieceModel, WordSplitter, word_keys
 from tapledger.plans.hot_keys import spread
 from tapledger.plans.joins import MAX_BROADCAST_BYTES, spread_join
 from tapledger.session import default_settings
@@ -94,11 +94,20 @@ def _decoder(model: PieceModel) -> Decoder:
 
 def _build_lexicon(texts: DataFrame, model: PieceModel, splitter: WordSplitter) -> DataFrame:
     """The ``key``, ``count`` and ``code`` of every distinct word."""
-    tallies = texts.mapInArrow(lambda batches: _tally(batches, splitter), "key bigint, word string, count bigint")
+    tallies = texts.mapInArrow(lambda batches: _tally(batches, splitter), "word string, count bigint")
+    # Hashes do not compress, so words are shuffled bare and hashed again afterwards.
+    slot, check = F.xxhash64("word"), F.crc32("word")
     # Partitioning by hand keeps Spark from merging partitions that are small only until the lattice multiplies them.
-    words = spread(tallies, "key").groupBy("key", "word").agg(F.sum("count").alias("count"))
+    words = spread(tallies, slot).groupBy(slot.alias("slot"), "word").agg(F.sum("count").alias("count"))
+    coded = segment_words(words.withColumn("check", check), model).select("word", "count", "code")
     with default_settings(texts.sparkSession, _GROUP_BY_SORTING):
-        return stored(segment_words(words, model), "lexicon")
+        return stored(coded.mapInArrow(_key_words, "key bigint, count bigint, code binary"), "lexicon")
+
+
+def _key_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, words in text_chunks(batch["word"]):
+            yield batch[rows].set_column(0, "key", pa.array(word_keys(words)))
 
 
 def _tally(batches: Iterator[pa.RecordBatch], splitter: WordSplitter) -> Iterator[pa.RecordBatch]:
@@ -106,7 +115,10 @@ def _tally(batches: Iterator[pa.RecordBatch], splitter: WordSplitter) -> Iterato
     known, counts, spellings = np.empty(0, np.int64), np.empty(0, np.int64), []
 
     def flush() -> list[pa.RecordBatch]:
-        return pa.concat_tables(spellings).sort_by("key").append_column("count", pa.array(counts)).to_batches(2**16)
+        spelled = pa.concat_tables(spellings).sort_by("key")["word"]
+        # Rows of one count and length differ only in their letters, and compress best side by side.
+        alike = np.lexsort([pc.binary_length(spelled).to_numpy(), counts])
+        return pa.table({"word": spelled, "count": counts}).take(alike).to_batches(2**16)
 
     for batch in batches:
         for _, texts in text_chunks(batch.column(0)):

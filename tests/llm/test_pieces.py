@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tapledger.llm.arrays import pack_varints, unpack_varints
-from tapledger.llm.piece_model import MAX_WORD_CHARS, PieceModel
+from tapledger.llm.piece_model import MAX_WORD_CHARS, PieceModel, word_keys
 from tapledger.llm.pieces import decode_pieces, encode_pieces
 from tapledger.llm.queries import document_pieces
 from tapledger.llm.tables import PIECE_MODEL_FILE, default_piece_model
@@ -85,6 +85,12 @@ def test_rare_words_reach_long_texts_and_a_hot_group_of_equal_rows(spark, tmp_pa
     assert all(row.piece_ids == (None if row.text is None else own.encode(row.text)) for row in coded)
 
 
+def test_a_word_has_the_same_key_alone_as_in_a_text(model):
+    whole, cuts, keys, _ = model.splitter().split([*ODD_TEXTS[1:], "ab" * MAX_WORD_CHARS, prose(1, 50)])
+    words = [whole[start:end] for start, end in zip(cuts, cuts[1:])]
+    assert word_keys(words[::-1])[::-1].tolist() == [word_keys([word])[0] for word in words] == keys.tolist()
+
+
 def test_packed_numbers_are_short_and_come_back():
     numbers, bounds = np.array([0, 127, 128, 2**14 - 1, 2**14, 2**31]), np.array([0, 0, 2, 4, 4, 6])
     packed = pack_varints(numbers, bounds).to_pylist()

@@ -110,7 +110,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions.
 
     Adaptive execution would merge the partitions by their small size before the multiplication.

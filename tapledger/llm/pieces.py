@@ -57,7 +57,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, broadcast_bytes: int =
     lexicon = _build_lexicon(docs.select(F.col("text").cast("string")), model, splitter)
     least_count = _least_count_within(lexicon, _ENTRY_BYTES + F.length("code"), broadcast_bytes)
     is_frequent = F.col("count") >= least_count
-    frequent = docs.sparkSession.sparkContext.broadcast(_pack(lexicon.where(is_frequent).toArrow(), model.id_type))
+    frequent = docs.sparkSession.sparkContext.broadcast(_pack(lexicon.where(is_frequent), model.id_type))
     if least_count > 1:
         return _encode_by_join(docs, lexicon.where(~is_frequent), frequent, splitter, _decoder(model))
     return _encode_in_place(docs, frequent, splitter, _decoder(model))
@@ -140,9 +140,13 @@ def _tally(batches: Iterator[pa.RecordBatch], splitter: WordSplitter) -> Iterato
         yield from flush()
 
 
+def _count_digits() -> Column:
+    return F.length(F.bin("count")).cast("byte").alias("digits")
+
+
 def _least_count_within(lexicon: DataFrame, size: Column, limit: int) -> int:
     """The lowest power of two such that all words with at least that count fit into ``limit`` bytes."""
-    levels = lexicon.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.sum(size)).collect()
+    levels = lexicon.groupBy(_count_digits()).agg(F.sum(size)).collect()
     for digits, level_bytes in sorted(levels, reverse=True):
         limit -= level_bytes
         if limit < 0:
@@ -224,12 +228,31 @@ def _splice(ranks: np.ndarray, bounds: np.ndarray, lexicon: Lexicon, rare_codes:
     return list_array(ids, running_sums(lengths)[bounds])
 
 
-def _pack(entries: pa.Table, id_type: np.dtype) -> Lexicon:
-    by_count = np.argsort(-entries["count"].to_numpy())
-    keys = entries["key"].to_numpy()[by_count]
-    by_key = np.argsort(keys)
-    ids, lengths = _ids_of_codes(entries["code"].take(by_count).combine_chunks(), id_type)
-    return keys[by_key], by_key.astype(np.int32) + 1, np.r_[0, running_sums(lengths)].astype(np.int32), ids
+def _pack(entries: DataFrame, id_type: np.dtype) -> Lexicon:
+    """Gather entries of a measured size, ranked by the magnitude of their counts.
+
+    Tasks pack their entries into runs of one magnitude, so gathering needs little more memory than the result.
+    """
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digits in batch["digits"].unique().to_pylist():
+                run = batch.filter(pc.equal(batch["digits"], digits))
+                ids, lengths = _ids_of_codes(run["code"], id_type)
+                arrays = {"keys": run["key"].to_numpy(), "lengths": lengths.astype(np.int32), "ids": ids}
+                yield pa.record_batch({"digits": [digits]} | {name: [part.tobytes()] for name, part in arrays.items()})
+
+    fields = "digits bigint, keys binary, lengths binary, ids binary"
+    packed = entries.select(_count_digits(), "key", "code").mapInArrow(runs_of, fields)
+    runs = sorted((run.asDict() for run in packed.toLocalIterator(True)), key=lambda run: -run["digits"])
+
+    def joined(name: str, kind: np.dtype | type) -> np.ndarray:
+        return np.frombuffer(b"".join(run.pop(name) for run in runs), kind)
+
+    keys = joined("keys", np.int64)
+    by_key = np.argsort(keys).astype(np.int32)
+    id_bounds = np.pad(joined("lengths", np.int32), (2, 0)).cumsum(dtype=np.int32)
+    return keys[by_key], by_key + 1, id_bounds, joined("ids", id_type)
 
 
 def _ids_of_codes(codes: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

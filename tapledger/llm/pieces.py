@@ -35,6 +35,7 @@ Decoder = Callable[[pa.Array], list[str]]
 _RARE = 0
 
 _ENTRY_BYTES = 16
+_GATHERED_PARTS = 16
 _WORDS_PER_TALLY = 2**19
 _DRAFT_CHUNK_BYTES = 2**17
 _ENCODING = "piece_ids array<int>, round_trip boolean"
@@ -243,7 +244,8 @@ def _pack(entries: DataFrame, id_type: np.dtype) -> Lexicon:
                 yield pa.record_batch({"digits": [digits]} | {name: [part.tobytes()] for name, part in arrays.items()})
 
     fields = "digits bigint, keys binary, lengths binary, ids binary"
-    packed = entries.select(_count_digits(), "key", "code").mapInArrow(runs_of, fields)
+    # Parts are fetched one after the other. The shuffle keeps them few and lets the scan before it run in parallel.
+    packed = entries.select(_count_digits(), "key", "code").mapInArrow(runs_of, fields).repartition(_GATHERED_PARTS)
     runs = sorted((run.asDict() for run in packed.toLocalIterator(True)), key=lambda run: -run["digits"])
 
     def joined(name: str, kind: np.dtype | type) -> np.ndarray:

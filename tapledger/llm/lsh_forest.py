@@ -1,9 +1,10 @@
 """MinHash signatures of word shingles, and candidate pairs from an LSH forest over them.
 
-The method is from Bawa et al., "LSH Forest: Self-Tuning Indexes for Similarity Search" (WWW 2005). A tree is
-the documents sorted by eight of their MinHash values. A document's candidates are its neighbours with the
-longest common prefix: the denser its region of the tree, the deeper they must agree. All trees are one range
-sort, so a prefix that millions of documents share is spread over tasks like any other stretch of the order.
+The trees follow Bawa et al., "LSH Forest: Self-Tuning Indexes for Similarity Search" (WWW 2005). A tree is the
+documents sorted by four of their MinHash values, and all documents in a run of equal values are candidates for each
+other. A crowded run is not split by further MinHash values, each of which could part two near copies: its documents
+are handed on to an exact search. All trees are one range sort, so a prefix that millions of documents share is spread
+over tasks like any other stretch of the order.
 """
 
 from __future__ import annotations
@@ -15,21 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.arrays import distinct_in_runs, least_connected, list_array, mix, running_sums
+from tapledger.llm.arrays import distinct_in_runs, least_connected, list_array, mix, owners, ranges, running_sums
 from tapledger.llm.frames import over_texts, stored
 from tapledger.llm.words import Words, all_but_blanks
 
-TREES, DEPTH, MIN_DEPTH = 32, 8, 4
+TREES, DEPTH, VALUES_PER_TREE = 32, 4, 8
 
-# A document looks at this many neighbours on either side, and takes at least as many of those as candidates.
-_REACH = 2
+# A run of up to this many documents is compared pair by pair. A longer one is crowded.
+_SHORT_RUN = 32
 
 # One bit of each MinHash value estimates a similarity of 0.75 with a standard error of 0.04.
-_SKETCH_BITS = TREES * DEPTH
+_SKETCH_BITS = TREES * VALUES_PER_TREE
 _SKETCH_SLACK = 0.2
 _SKETCH = [f"sketch{word}" for word in range(_SKETCH_BITS // 64)]
-_LEVEL_BITS = 8
-_ORDER = ["root", "path", "doc_id"]
+_ORDER = ["root", "doc_id"]
 
 
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,28 +40,29 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
 def signature(shingle_words: int) -> Column:
     """A struct with the size and a 128-bit ``digest`` of the text's shingle set, and its place in each tree.
 
-    A tree's ``root`` hashes its first ``MIN_DEPTH`` MinHash values and its ``path`` holds a byte of each other.
+    A tree's ``root`` hashes its first ``DEPTH`` MinHash values. The sketch holds a bit of every value.
     """
 
     def sign(texts: list[str]) -> list:
         shingles, bounds = shingle_sets(texts, shingle_words)
         sizes, rows = np.diff(bounds), np.arange(len(texts) + 1)
         digests = np.stack([np.diff(running_sums(values)[bounds]) for values in (shingles, mix(shingles))], axis=1)
-        values = mix(_min_hashes(shingles, bounds) + (np.arange(TREES * DEPTH, dtype=np.uint64) << np.uint64(32)))
-        trees = values.reshape(-1, TREES, DEPTH)
-        roots = trees[:, :, :MIN_DEPTH].sum(2).view(np.int64)
-        paths = trees[:, :, MIN_DEPTH:].astype(np.uint8).ravel().view(">i4").astype(np.int32)
+        values = mix(_min_hashes(shingles, bounds) + (np.arange(_SKETCH_BITS, dtype=np.uint64) << np.uint64(32)))
+        roots = values.reshape(-1, TREES, VALUES_PER_TREE)[:, :, :DEPTH].sum(2).view(np.int64)
         sketches = np.packbits(values >> np.uint64(63), axis=1).ravel().view(np.int64).reshape(len(texts), -1)
-        labels = list_array(roots.ravel(), rows * TREES), list_array(paths, rows * TREES)
-        return [sizes, [digest.tobytes().hex() for digest in digests], *labels, *sketches.T]
+        labels = list_array(roots.ravel(), rows * TREES)
+        return [sizes, [digest.tobytes().hex() for digest in digests], labels, *sketches.T]
 
-    fields = "n_shingles bigint, digest string, root array<bigint>, path array<int>"
+    fields = "n_shingles bigint, digest string, root array<bigint>"
     return over_texts(sign, ", ".join([fields, *(f"{name} bigint" for name in _SKETCH)]))
 
 
-def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(doc_id, other)`` that connect all forest neighbours whose sketches allow ``similarity``."""
-    entries = signed.select(F.inline(F.arrays_zip("root", "path")), "doc_id", *_SKETCH)
+def search_forest(signed: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``(doc_id, other)`` within the short runs, and the ``doc_id`` of each document in a crowded run.
+
+    The links connect any two documents of a short run whose sketches allow ``similarity``.
+    """
+    entries = signed.select(F.explode("root").alias("root"), "doc_id", *_SKETCH)
     max_differing = _SKETCH_BITS * (1 - similarity + _SKETCH_SLACK) / 2
     layout = entries.withColumn("other", F.col("doc_id")).schema.toNullable()
 
@@ -69,54 +70,55 @@ def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
         return ordered.sortWithinPartitions(*_ORDER).mapInArrow(lambda rows: _walk(rows, max_differing), layout)
 
     within = stored(walk(entries.repartitionByRange(*_ORDER)), "forest")
-    # Each range also hands on its few outermost entries, whose neighbours lie in the next range.
-    across = walk(within.where(F.col("other").isNull()).drop("other").repartition(1))
-    return within.unionByName(across).select("doc_id", "other").dropna()
+    # Each range also hands on its few outermost entries, whose runs may go on in the next range.
+    across = walk(within.where(F.col("root").isNotNull()).drop("other").repartition(1))
+    found = within.unionByName(across).where(F.col("root").isNull()).select("doc_id", "other")
+    return found.dropna(), found.where(F.col("other").isNull()).select("doc_id").distinct()
 
 
 def _min_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text, the least of its shingles under each of many multiplicative permutations."""
     filled = np.flatnonzero(np.diff(bounds))
     short, starts = shingles.astype(np.uint32) | np.uint32(1), bounds[filled]
-    least, permuted = np.zeros((len(bounds) - 1, TREES * DEPTH), np.uint64), np.empty_like(short)
-    factors = mix(np.arange(TREES * DEPTH)).astype(np.uint32) | np.uint32(1)
+    least, permuted = np.zeros((len(bounds) - 1, _SKETCH_BITS), np.uint64), np.empty_like(short)
+    factors = mix(np.arange(_SKETCH_BITS)).astype(np.uint32) | np.uint32(1)
     least[filled] = np.array([np.minimum.reduceat(np.multiply(short, f, out=permuted), starts) for f in factors]).T
     return least
 
 
 def _walk(batches: Iterator[pa.RecordBatch], max_differing: float) -> Iterator[pa.RecordBatch]:
-    """Stream one range of the sorted forest, yielding its links and, without ``other``, its outermost entries."""
-    head = tail = None
+    """Stream one range of the sorted forest.
+
+    Yields its links, its crowded documents with only their ``doc_id``, and its outermost entries with their ``root``.
+    """
+
+    def padded(columns: dict) -> pa.RecordBatch:
+        fields = [*entries.schema, pa.field("other", pa.int64())]
+        return pa.record_batch({field.name: pa.nulls(len(columns["doc_id"]), field.type) for field in fields} | columns)
+
+    head, tail, seen = None, None, 0
     for batch in batches:
         entries = batch if tail is None else pa.concat_batches([tail, batch])
-        head, tail = entries[:_REACH] if head is None or len(head) < _REACH else head, entries[-2 * _REACH :]
-        links = dict(zip(("doc_id", "other"), _neighbour_links(entries, max_differing)))
-        nulls = {field.name: pa.nulls(len(links["other"]), field.type) for field in entries.schema}
-        yield pa.record_batch(nulls | links)
-    if head is not None:
-        ends = pa.concat_batches([head, tail[-_REACH:]])
-        yield pa.record_batch([*ends.columns, pa.nulls(len(ends), pa.int64())], [*ends.schema.names, "other"])
-
-
-def _neighbour_links(entries: pa.RecordBatch, max_differing: float) -> tuple[np.ndarray, np.ndarray]:
-    """The candidate pairs among sorted entries, reduced to one link from each document to the least it reaches."""
-    roots, paths, ids = (entries[name].to_numpy() for name in _ORDER)
-    differing = (paths[1:] ^ paths[:-1]).view(np.uint32)
-    deeper = sum(differing < 2 ** (_LEVEL_BITS * level) for level in range(DEPTH - MIN_DEPTH))
-    adjacent = np.pad(np.where(roots[1:] == roots[:-1], MIN_DEPTH + deeper, 0), _REACH)
-    shared = np.flatnonzero(adjacent[_REACH - 1 : -_REACH] + adjacent[_REACH : len(ids) + _REACH])
-
-    # The common prefix with a farther neighbour is the least of those between adjacent entries on the way.
-    steps = np.arange(_REACH)
-    ahead = np.minimum.accumulate(adjacent[shared[:, None] + _REACH + steps], axis=1)
-    behind = np.minimum.accumulate(adjacent[shared[:, None] + _REACH - 1 - steps], axis=1)
-    depth = np.full(len(ids) + _REACH, MIN_DEPTH)
-    depth[shared] = np.maximum(MIN_DEPTH, np.sort(np.hstack([ahead, behind]))[:, -_REACH])
-    row, step = np.nonzero(ahead >= np.minimum(depth[shared, None], depth[shared[:, None] + 1 + steps]))
-    pairs = np.array([shared[row], shared[row] + 1 + step])
+        head, tail = entries[:_SHORT_RUN] if seen < _SHORT_RUN else head, entries[-_SHORT_RUN:]
+        seen += len(batch)
+        lengths = np.unique(entries["root"].to_numpy(), return_counts=True)[1]
+        yield padded(dict(zip(("doc_id", "other"), _short_run_links(entries, lengths, max_differing))))
+        yield padded({"doc_id": np.unique(entries["doc_id"].to_numpy()[np.repeat(lengths > _SHORT_RUN, lengths)])})
+    if seen:
+        ends = pa.concat_batches([head, tail[max(len(head) + len(tail) - seen, 0) :]])
+        yield padded(dict(zip(ends.schema.names, ends.columns)))
+
+
+def _short_run_links(
+    entries: pa.RecordBatch, lengths: np.ndarray, max_differing: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate pairs in the short runs, reduced to one link from each document to the least it reaches."""
+    following = np.arange(len(entries)) + 1
+    later = (np.repeat(np.cumsum(lengths), lengths) - following) * np.repeat(lengths <= _SHORT_RUN, lengths)
+    pairs = np.array([owners(later), ranges(following, later)])
 
     sketches = np.array([entries[name].to_numpy().view(np.uint64)[pairs] for name in _SKETCH])
     pairs = pairs[:, np.bitwise_count(sketches[:, 0] ^ sketches[:, 1]).sum(0) <= max_differing]
-    nodes, numbers = np.unique(ids[pairs].ravel(), return_inverse=True)
+    nodes, numbers = np.unique(entries["doc_id"].to_numpy()[pairs].ravel(), return_inverse=True)
     least = nodes[least_connected(len(nodes), *numbers.reshape(2, -1))]
     return nodes[least != nodes], least[least != nodes]

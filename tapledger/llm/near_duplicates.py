@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.llm.frames import match_ids, stored, with_fields
-from tapledger.llm.lsh_forest import candidate_links, signature
+from tapledger.llm.lsh_forest import search_forest, signature
+from tapledger.llm.rare_shingles import rare_shingle_links
 from tapledger.llm.set_links import SetLinker
 from tapledger.plans.components import connected_components
 from tapledger.plans.joins import Lookup
@@ -21,7 +22,8 @@ def near_duplicate_classes(
     of ``shingle_words`` words, or all its words as one run if it has fewer. Two documents are linked if the Jaccard
     similarity of their sets is ``similarity`` or more, equality included. ``component_id`` is the least id that a
     document reaches, and that document is ``kept``. No link is false. A pair at exactly 0.75 meets in no tree of
-    the forest five times in a million; the forest is tuned for similarities from about 0.7 up.
+    the forest five times in a million; the forest is tuned for similarities from about 0.7 up. Documents that
+    meet in a crowd, such as the holders of one licence text, are searched exactly, however many they are.
 
     A null text, or one without words, has an empty set and links with nothing. Neither does a row with a null
     id, which is kept and has a null component. An id stands for one text: repeated rows get repeated results.
@@ -37,7 +39,12 @@ def near_duplicate_classes(
     original = F.when(F.col("doc_id").isNotNull(), F.coalesce("original", "doc_id"))
     originals = copies.join(linkable, "left").where(original == F.col("doc_id"))
 
-    groups = connected_components(candidate_links(originals, similarity)).toDF("doc_id", "group")
+    links, crowded_ids = search_forest(originals, similarity)
+    crowded = Lookup(crowded_ids, "doc_id")
+    if not crowded.is_empty:
+        links = links.union(rare_shingle_links(crowded.join(docs), shingle_words, similarity))
+
+    groups = connected_components(links).toDF("doc_id", "group")
     members = stored(groups.join(signed.select("doc_id", "n_shingles").distinct(), "doc_id"), "groups")
     components = SetLinker(shingle_words, similarity, block_size).components(members, docs)
 

@@ -55,6 +55,14 @@ def test_copies_that_link_only_with_their_original_join_up_without_a_second_pass
     assert {row.component_id for row in classes.collect()} == {0} and len(passes) == 1
 
 
+def test_near_copies_find_each_other_among_many_longer_holders_of_their_passage(spark):
+    # The first and the last text have a similarity of 0.78 to each other and of 0.51 to all between them.
+    passage, last = prose(10, 40), 30_001
+    endings = [prose(1, 5), *(prose(10_000 + doc, 30) for doc in range(1, last)), prose(2, 5)]
+    classes = near_duplicate_classes(table(spark, enumerate(f"{passage} {ending}" for ending in endings)))
+    assert sorted_rows(classes.where("NOT kept").select("doc_id", "component_id").collect()) == [(last, 0)]
+
+
 def test_limits_and_odd_texts(spark):
     long = invented_words(9, 120_000)
     texts = [None, None, "", " \t\n", "One two", "one\x0bTWO", "one\xa0two", "É", "é"]

@@ -26,22 +26,25 @@ class BlockMaxIndex:
         blocks = -(-self._size // _BLOCK)
         order = np.lexsort((entries, terms))
         self._entries, self._weights = entries[order], weights[order]
+        # Only the blocks in which a term occurs get a cell, so a large vocabulary costs no more than its postings.
         cells = (terms * blocks + entries // _BLOCK)[order]
-        bounds = np.searchsorted(cells, np.arange(term_count * blocks + 1)).astype(np.int32)
-        self._starts, self._lengths = (values.reshape(term_count, blocks) for values in (bounds[:-1], np.diff(bounds)))
-        self._maxima = np.zeros((term_count, blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, self._weights)
+        cells, self._starts, self._lengths = np.unique(cells, return_index=True, return_counts=True)
+        self._blocks, self._maxima = cells % blocks, np.maximum.reduceat(self._weights, self._starts)
+        self._bounds = np.searchsorted(cells, np.arange(term_count + 1) * blocks)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries with the largest positive scores and those scores, best first. Earlier entries win ties."""
-        ceilings = weights @ self._maxima[terms]
+        spans = self._bounds[terms + 1] - self._bounds[terms]
+        cells, factors = ranges(self._bounds[terms], spans), np.repeat(weights, spans)
+        blocks = self._blocks[cells]
+        ceilings = np.bincount(blocks, factors * self._maxima[cells])
         waiting = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
         scores, best, count = np.zeros(self._size), np.empty(0, np.int64), _FIRST_BLOCKS
         while len(waiting):
-            cells = np.ix_(terms, waiting[:count])
-            lengths = self._lengths[cells]
-            postings = ranges(self._starts[cells].ravel(), lengths.ravel())
-            products = self._weights[postings] * np.repeat(weights, lengths.sum(1))
+            opened = np.flatnonzero(np.bincount(waiting[:count], minlength=len(ceilings))[blocks])
+            lengths = self._lengths[cells[opened]]
+            postings = ranges(self._starts[cells[opened]], lengths)
+            products = self._weights[postings] * np.repeat(factors[opened], lengths)
             scores += np.bincount(self._entries[postings], products, self._size).round(_DECIMALS)
             scored = np.flatnonzero(scores)
             best = scored[np.argsort(-scores[scored], kind="stable")[:k]]

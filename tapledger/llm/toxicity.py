@@ -114,19 +114,19 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, examples_per_label: int = 2_500, max_terms: int = 2_000, neighbours: int = 10
+    docs: DataFrame, labels: DataFrame, *, examples_per_label: int = 2_500, neighbours: int = 10
 ) -> ToxicityModel:
     """Index a sample of about ``examples_per_label`` toxic and as many clean documents.
 
     ``docs`` has ``doc_id`` and ``text``, and all its rows count towards the inverse document frequencies.
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null or without a document are ignored, and
     repeated rows are one example. Votes are calibrated on the examples, each left out of its own vote in turn.
-    Without examples, every text scores near 0 and has no evidence.
+    Every telling term of the sample is kept. Without examples, every text scores near 0 and has no evidence.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int")).dropna()
     sample = F.broadcast(bounded_sample(marks, "toxic", "doc_id", examples_per_label))
     examples = stored(docs.select("doc_id", "text").join(sample, "doc_id").distinct(), "examples")
-    vocabulary = Vocabulary(_telling_terms(examples, max_terms))
+    vocabulary = Vocabulary(_telling_terms(examples))
 
     def vectors(texts: list[str]) -> list[pa.Array]:
         terms, counts, bounds = vocabulary.count(texts)
@@ -156,8 +156,8 @@ def _terms(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
         yield having, words.stems(chosen[having], length)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that go with the toxic label most significantly, and in more than one example."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The hashes of all terms that go with the toxic label significantly, and in more than one example."""
 
     def describe(texts: list[str]) -> list:
         words = Words(texts, letters_and_digits)
@@ -195,7 +195,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         & (toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean)
         & (gain >= _G_PER_LOG_EXAMPLE * math.log(size))
     )
-    return np.array([row.term for row in telling.orderBy(gain.desc(), "term").take(max_terms)], np.int64)
+    return telling.select("term").toArrow()["term"].to_numpy()
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:

@@ -82,3 +82,15 @@ def test_a_few_examples_teach_a_family_of_insults(spark):
     few = fit_toxicity_model(table(spark, docs), table(spark, [(doc, int(doc < 3)) for doc in range(60)], LABELS))
     scores, _ = few.score([" ".join([remark(99, 60, 0), *forms[9:]]), remark(99, 60, 0)])
     assert scores[0] >= 0.7 > scores[1]
+
+
+def test_every_insult_of_a_large_vocabulary_counts(spark):
+    # 1,000 unrelated insults made up for the test, in sets of ten that 20 examples each use.
+    insults = [" ".join(invented_words(100 + kind, 10)) for kind in range(100)]
+    docs = [(doc, f"{remark(doc, 100, 0)} {insults[doc % 100] * (doc < 2_000)}") for doc in range(4_400)]
+    # Shuffled, the examples of one set share no phrase that would make them count as near copies.
+    docs = [(doc, " ".join(np.random.default_rng(doc).permutation(text.split()))) for doc, text in docs]
+    labels = [(doc, int(doc < 2_000)) for doc, _ in docs]
+    wide = fit_toxicity_model(table(spark, docs), table(spark, labels, LABELS))
+    scores, _ = wide.score([f"{remark(9_999, 100, 0)} {abuse}" for abuse in ["", *insults]])
+    assert scores[0] < 0.7 and np.count_nonzero(scores[1:] >= 0.7) == len(insults)

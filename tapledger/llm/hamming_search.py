@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.frames import stored
 from tapledger.plans.hot_keys import spread
-from tapledger.plans.joins import MAX_BROADCAST_BYTES
 
 _WORD_BITS = 64
 _MIN_SEGMENT_BITS = 4
@@ -55,9 +54,10 @@ def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10)
     codes = stored(_least(items.distinct(), code, F.col("id"), k), "codes")
     size = codes.count()
     segments = _segments(bits, max(_MIN_SEGMENT_BITS, math.ceil(math.log2(size / _CODES_PER_BUCKET + 1))))
-    index = _by_segment(codes.withColumnRenamed("least", "ids"), code, segments).drop("width")
-    if size * len(segments) * 8 * (words + k + 2) <= MAX_BROADCAST_BYTES:
-        index = F.broadcast(index)
+    bucket = (F.col("value") * len(segments) + F.col("segment")).alias("bucket")
+    # Spark sizes index and probes by the small files that they are made from, and would gather either on the driver
+    # for a broadcast. Merge joins keep all rows on the executors, and can spill.
+    index = _by_segment(codes, code, segments).select(bucket, *code, F.col("least").alias("ids")).hint("merge")
 
     distance = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(code, query))
     limit = F.coalesce(F.get("best", k - 1)["distance"], F.lit(bits))
@@ -67,9 +67,9 @@ def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10)
         probes = _by_segment(spread(waiting.select(*query, limit.alias("limit")), *query), query, segments)
         # The first s + 1 segments at this radius already cover all distances up to covered + s.
         probes = _flip_bits(probes.where(F.col("segment") + covered <= F.col("limit")), radius)
-        verified = probes.join(index, ["segment", "value"]).where(distance <= F.col("limit"))
+        verified = probes.select(bucket, *query, "limit").join(index, "bucket").where(distance <= F.col("limit"))
         found = verified.select(*query, distance.alias("distance"), F.explode("ids").alias("id")).distinct()
-        nearest = _least(found, query, F.struct("distance", "id"), k)
+        nearest = _least(found, query, F.struct("distance", "id"), k).hint("merge")
         best = F.slice(F.sort_array(F.array_union("best", F.coalesce("least", "best"))), 1, k)
         state = stored(waiting.join(nearest, query, "left").select(*query, best.alias("best")), "neighbours")
         is_proven = limit < covered + len(segments)
@@ -77,7 +77,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10)
         waiting = state.where(~is_proven)
         if waiting.isEmpty():
             break
-    answers = queries.distinct().join(reduce(DataFrame.unionByName, finished), query)
+    answers = queries.distinct().join(reduce(DataFrame.unionByName, finished).hint("merge"), query)
     ranked = answers.select("query_id", F.posexplode("best"))
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.id", "col.distance")
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tapledger.llm import frames, hamming_search
 from tapledger.llm.hamming_search import nearest_codes, sign_code
 from tapledger.llm.queries import nearest_embeddings
 from tests.llm.corpus import sorted_rows, table
@@ -48,6 +49,20 @@ def test_an_empty_table(spark):
     assert search(spark, [], 64, 1, 3) == []
 
 
+def test_neither_index_nor_probes_pass_through_a_broadcast(spark, monkeypatch):
+    steps = []
+
+    def record(rows, purpose):
+        steps.append(rows)
+        return frames.stored(rows, purpose)
+
+    monkeypatch.setattr(hamming_search, "stored", record)
+    codes = spark.range(300).select("id", F.array(F.pmod(F.xxhash64("id"), 2**16)).alias("code"))
+    steps.append(nearest_codes(codes, codes.where(F.col("id") % 50 == 0), 16))
+    assert steps[-1].count() == 60
+    assert not any("Broadcast" in rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
+
+
 def test_a_whole_table(spark, small_data):
     stored = pq.read_table(f"{small_data}/embeddings.parquet").to_pydict()
     expected = scan_all(dict(zip(stored["vec_id"], stored["embedding"])), 50, 10)

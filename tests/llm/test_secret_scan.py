@@ -71,13 +71,26 @@ def test_an_empty_table(spark):
     assert mask_secrets(scan_secrets(table(spark, []), BASE_RULES)).collect() == []
 
 
+def test_the_reported_span_of_an_assignment_starts_at_its_key_word(spark, tmp_path):
+    spans = {
+        f'😀 Token = "{HEX}"': "assign:2:35,hex:11:35",
+        f"api_key:{ACCESS} secret=abcde": "assign:0:28,access:8:28",
+        f"{HEX}apikey=abcdef": "hex:0:25,assign:24:37",
+        None: "",
+    }
+    table(spark, enumerate(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, listing in zip(sorted(document_secrets(spark, str(tmp_path)).collect()), spans.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (listing, hashlib.sha256(listing.encode()).hexdigest())
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(listing.count(rule.kind) for rule in BASE_RULES)
+
+
 def test_a_whole_corpus_without_python(spark, medium_data):
     report = document_secrets(spark, medium_data)
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
     for row in report.join(spark.read.parquet(f"{medium_data}/documents.parquet"), "doc_id").collect():
         listing = ",".join(f"{kind}:{start}:{end}" for start, _, kind, _, end in plain_scan(row.text, BASE_RULES))
-        assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
+        assert row.secret_sha256 == hashlib.sha256(listing.encode()).hexdigest()
         matches = sorted((start, kind, end) for _, _, kind, start, end in plain_scan(row.text, BASE_RULES))
         whole = ",".join(f"{kind}:{start}:{end}" for start, kind, end in matches)
-        assert row.match_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert row.base_sha256 == row.match_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(listing.count(rule.kind) for rule in BASE_RULES)

@@ -25,7 +25,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import hot_keys_of, min_hot_rows
+from tapledger.plans.hot_keys import hot_keys_of, min_hot_rows, sampled_size, shuffle_by
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import POSITION, Running
 from tapledger.plans.slices import SLICE, Order, Slicer
@@ -53,23 +53,26 @@ def by_key(
     for ordinary keys that needs no further shuffle, and for hot keys it is aggregated map-side. Scans whose
     order starts with the column name ``time`` can be sliced by the minute.
 
-    Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``.
+    Hot keys are looked up at once, in ``sized_by`` if that table is cheaper to read than ``rows``. The same pass
+    measures the table, and the number of tasks grows with it.
     """
-    hot = hot_keys_of(rows if sized_by is None else sized_by, key, time)
-    ordinary = rows if hot is None else rows.where(~hot.matches)
-    result = walk(ordinary.repartition(key), partial(_scan_whole, [key]))
+    measured = rows if sized_by is None else sized_by
+    hot = hot_keys_of(measured, key, time)
+    ordinary, hot_size = (rows, 0) if hot is None else (rows.where(~hot.matches), hot.size)
+    result = walk(shuffle_by(ordinary, sampled_size(measured) - hot_size, key), partial(_scan_whole, [key]))
     if hot is None:
         return result
     slicer = Slicer([key], time, hot.crowded)
-    return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, slicer)))
+    return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, slicer, hot_size)))
 
 
 def scan_table(rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
     """Add running columns over a whole table, in slices unless it is counted and found small."""
     stored = materialize(rows)
-    if stored.count() <= min_hot_rows(rows.sparkSession):
+    size = stored.count()
+    if size <= min_hot_rows(rows.sparkSession):
         return _scan_whole([], stored, order, **columns)
-    return _scan_sliced(Slicer([]), stored, order, **columns)
+    return _scan_sliced(Slicer([]), size, stored, order, **columns)
 
 
 def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
@@ -77,12 +80,12 @@ def _scan_whole(keys: list[str], rows: DataFrame, order: Order, /, **columns: Ru
     return rows.withColumns({name: running.within(window) for name, running in columns.items()})
 
 
-def _scan_sliced(slicer: Slicer, rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
+def _scan_sliced(slicer: Slicer, size: float, rows: DataFrame, order: Order, /, **columns: Running) -> DataFrame:
     # Wrapped in a struct, a null key equals itself in a plain equi-join.
     labelled = slicer.label(rows, order).withColumn(_KEY, F.struct(*slicer.keys))
     # With every column in the order, the summaries and the rows need the same columns and share one shuffle.
     order = [*order, *rows.columns]
-    sliced = labelled.repartition(SLICE, _KEY).sortWithinPartitions(SLICE, _KEY, *order)
+    sliced = shuffle_by(labelled, size, SLICE, _KEY).sortWithinPartitions(SLICE, _KEY, *order)
 
     summaries = (
         sliced.withColumn(POSITION, F.monotonically_increasing_id())

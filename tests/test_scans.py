@@ -118,6 +118,19 @@ def test_a_large_key_is_not_hot_while_it_fits_its_share_of_the_shuffle(spark):
         assert rows.where(find_hot_keys(rows, "key").matches).count() == 200_001
 
 
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark):
+    rows = spark.range(9_000_000).select(F.greatest("id", F.lit(900_000)).alias("key"))
+    assert rows.where(find_hot_keys(rows, "key").matches).count() == 900_001
+
+
+def test_a_larger_table_is_scanned_by_more_tasks_not_by_larger_ones(spark):
+    rows = spark.range(2_400_000).select((F.col("id") % 9_973).alias("key"), F.col("id").alias("step"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        numbered = by_key(rows, "key", lambda part, scan: scan(part, ["step"], place=RunningCount()), time=None)
+        sizes = rows_per_task(numbered.where(F.col("place") == F.floor(F.col("step") / 9_973) + 1))
+    assert sum(sizes) == 2_400_000 and max(sizes) <= 500_000
+
+
 @pytest.mark.parametrize("max_listed", [10, 2])
 def test_group_values_reach_every_row_also_beyond_the_list_of_hot_keys(spark, monkeypatch, max_listed):
     monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", max_listed)

@@ -17,6 +17,7 @@ from tapledger.operators.sessions.frames import session_frames
 from tapledger.schemas import DELIVERED_EVENTS, PROJECTION
 from tests.compare import assert_rows, defined_rows, rows_of
 from tests.messy import write_table
+from tests.settings import session_setting
 from tests.stories import START, at, event, events_table, ledger_table, story
 
 # Each story with its credits under the interval and under the sequence policy, as "purchase>session".
@@ -129,3 +130,16 @@ def test_a_list_longer_than_a_page_stays_whole_and_in_order(spark):
 def test_an_unknown_policy_is_refused():
     with pytest.raises(ValueError, match="interval, sequence"):
         attribution_policy("latest")
+
+
+def test_lossless_attribution_takes_more_tasks_than_the_session_has_shuffle_partitions(spark):
+    events = spark.range(700_000).select(
+        (F.col("id") % 9_973).alias("userId"),
+        F.col("id").alias("eventId"),
+        F.timestamp_seconds("id").alias("eventTime"),
+        F.lit("purchase").alias("eventType"),
+        F.lit('{{"purchase_id": "p"}}').alias("attributes"),
+    )
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        tasks = dict(rows_of(attribute_without_losses(events).groupBy(F.spark_partition_id()).count()))
+    assert sum(tasks.values()) == 700_000 and max(tasks.values()) <= 500_000

@@ -26,6 +26,7 @@ FILES_PER_BATCH = 1_000
 
 # Spark drops a row that lies exactly on the watermark, and keeps watermarks to the millisecond.
 _WATERMARK_MARGIN = timedelta(seconds=1)
+WATERMARK_DELAY = 2 * TIMELY_WITHIN + _WATERMARK_MARGIN
 
 # The time of the marker that ends a feed. It carries every watermark past all real rows.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
@@ -96,9 +97,8 @@ def timely_rows(stream: DataFrame, time: str, wanted: Column | None = None) -> D
     would hide the end marker.
     """
     kept = is_timely(time) if wanted is None else is_timely(time) & wanted
-    delay = 2 * TIMELY_WITHIN + _WATERMARK_MARGIN
     return (
         stream.where(kept | is_end_marker())
-        .withWatermark(time, f"{delay.total_seconds():.0f} seconds")
+        .withWatermark(time, f"{WATERMARK_DELAY.total_seconds():.0f} seconds")
         .where(F.col(time) < END_OF_FEED)
     )

@@ -129,6 +129,34 @@ def test_a_session_is_carried_across_batches_and_a_crash(live, monkeypatch, fail
     assert_rows(job.result().select("num", "endTime"), [(1, at(days=4, hours=1)), (3, None)])
 
 
+def waiting_ids(job):
+    """The ids of all events that the job has ever held back."""
+    return job.spark.read.parquet(f"{job.path}/_data/waiting", recursiveFileLookup=True).select("eventId")
+
+
+def test_of_a_backlog_only_the_last_two_days_of_boundaries_are_held_back(live):
+    job, deliver = live(LiveSessionFrames)
+    deliver(story("O1 C2 O3 C4 O5=O5=O5", pace=timedelta(days=3)))
+    assert_rows(job.result().select("num", "endTime"), [(1, at(days=3)), (3, at(days=9))])
+    assert_rows(waiting_ids(job), [("5",)] * 3)
+    deliver([event("ann", "C6", at(days=12, hours=5))])
+    job.compact()
+    for hours in (1, 6):
+        deliver([event("bo", "C7", at(days=14, hours=hours))])
+    ends = [(1, at(days=3)), (3, at(days=9)), (5, at(days=12)), (7, at(days=12, hours=5))]
+    assert_rows(job.result().select("num", "endTime"), ends)
+
+
+def test_a_boundary_behind_the_watermark_stops_the_job_once(spark, live, tmp_path):
+    job, deliver = live(LiveSessionFrames)
+    deliver([event("ann", "O1", at(days=9))])
+    events_table(spark, [event("ann", "O2", START)]).write.parquet(f"{tmp_path}/feed0/smuggled")
+    with pytest.raises(LateRowsError, match="1 row"):
+        deliver()
+    deliver([event("bo", "C3", at(days=20))])
+    assert_rows(job.result().select("num", "sessionId"), [(1, "1")])
+
+
 def test_every_history_of_seven_events_is_attributed_as_in_one_batch(spark, tmp_path):
     texts = [" ".join(f"{kind}{n}" for n, kind in enumerate((*kinds, "P"))) for kinds in product("OPC", repeat=6)]
     events = events_table(spark, [row for text in texts for row in story(text, text, pace=timedelta(days=3))])

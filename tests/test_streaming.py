@@ -186,3 +186,11 @@ def test_ledger_totals_count_a_replayed_batch_once(spark, live, monkeypatch):
     deliver([(*update, at(days=10)) for update in later])
     assert_rows(job.result(), [(at(days=1).date(), 1, 1, 10.0)])
     assert_rows(job.purchases().select("purchaseId", "updateId"), [("a", 2)])
+
+
+def test_a_backlog_of_purchases_is_attributed_without_being_held_back(live):
+    job, deliver = live(LiveSequenceAttribution)
+    deliver(story("O1 P2 C3 P4 P6", pace=timedelta(days=3)))
+    assert_rows(waiting_ids(job), [("6",)])
+    deliver([event("ann", "P5", at(days=12), at(days=13)), event("bo", "C7", at(days=20))])
+    assert_rows(job.result().select("purchaseId", "sessionId"), [("P2", "1"), ("P4", "1"), ("P5", "1")])

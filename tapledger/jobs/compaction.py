@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from tapledger.functions.times import utc_date
+from tapledger.plans.hot_keys import find_hot_keys, task_count
 from tapledger.schemas import DELIVERED_EVENTS, EVENTS, conform, layout
 from tapledger.sources.daily_table import DailyTable
 
 STORED_EVENTS = layout(EVENTS, firstReceived=TimestampType(), lastReceived=TimestampType(), eventDate=DateType())
 
+ROWS_PER_FILE = 1_000_000
+
 
 class EventTable:
     """A Parquet table partitioned by ``eventDate`` that holds each distinct event once."""
@@ -23,7 +29,8 @@ class EventTable:
         """Merge delivered events into the days they belong to; merging them again changes nothing.
 
         Only those days are read and rewritten, and each comes out as a few well-sized files, so small files
-        never pile up. A merge that stops at any point leaves the table as it was.
+        never pile up. One shuffle both brings an event's copies together and forms the files. A merge that stops
+        at any point leaves the table as it was.
         """
         arrivals = conform(delivery, DELIVERED_EVENTS).select(
             *EVENTS.names,
@@ -32,14 +39,38 @@ class EventTable:
             utc_date("eventTime").alias("eventDate"),
         )
         stored = self.table.rows(self.table.days_of(arrivals))
-        self.table.replace(_one_row_per_event(stored.unionByName(arrivals)))
+        placed = _by_file(stored.unionByName(_without_floods(arrivals)))
+        self.table.replace(_one_row_per_event(placed, "file"), rebalance=False)
 
     def events(self) -> DataFrame:
         """The stored events, each with the first and the last time that it was received."""
         return self.table.rows()
 
 
-def _one_row_per_event(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*EVENTS.names, "eventDate").agg(
+def _without_floods(arrivals: DataFrame) -> DataFrame:
+    """Fold map-side the events that have too many copies for the one task that writes them."""
+    hashed = arrivals.withColumn("event", F.xxhash64(*EVENTS.names))
+    hot = find_hot_keys(hashed, "event")
+    if hot is None:
+        return arrivals
+    return hashed.where(~hot.matches).drop("event").unionByName(_one_row_per_event(hashed.where(hot.matches)))
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Deal rows out to tasks by the number of their ``file``: one for a small day, several for a large one."""
+    day = F.zeroifnull(F.unix_date("eventDate"))
+    sizes = dict(rows.groupBy(day).count().collect())
+    files = {number: math.ceil(size / ROWS_PER_FILE) for number, size in sizes.items() if size > ROWS_PER_FILE}
+
+    def of_large_day(values: dict[int, int]) -> Column:
+        return F.create_map(*(F.lit(part) for entry in values.items() for part in entry)).cast("map<int, int>")[day]
+
+    first = of_large_day(dict(zip(files, accumulate(files.values(), initial=0))))
+    file = F.coalesce(first + F.pmod(F.hash(*EVENTS.names), of_large_day(files)), day)
+    return rows.withColumn("file", file).repartitionById(task_count(rows.sparkSession, sum(sizes.values())), "file")
+
+
+def _one_row_per_event(arrivals: DataFrame, *placed_by: str) -> DataFrame:
+    return arrivals.groupBy(*EVENTS.names, "eventDate", *placed_by).agg(
         F.min("firstReceived").alias("firstReceived"), F.max("lastReceived").alias("lastReceived")
     )

@@ -33,7 +33,11 @@ class DailyTable:
         """The current folder of each day, for other readers. Any folder not among these can be expired."""
         return {day: self._manifest.location(folder) for day, folder in self._manifest.state().items()}
 
-    def replace(self, rows: DataFrame, days: Collection[str] = ()) -> None:
-        """Replace the days that ``rows`` cover, remove the other ``days``, and leave the rest untouched."""
+    def replace(self, rows: DataFrame, days: Collection[str] = (), *, rebalance: bool = True) -> None:
+        """Replace the days that ``rows`` cover, remove the other ``days``, and leave the rest untouched.
+
+        Without ``rebalance``, each task writes one file for each day of which it holds rows.
+        """
         kept = {day: folder for day, folder in self._manifest.state().items() if day not in days}
-        self._manifest.commit(kept | self._manifest.write(self._day, conform(rows, self._schema), F.col(self._day)))
+        written = self._manifest.write(self._day, conform(rows, self._schema), F.col(self._day), rebalance=rebalance)
+        self._manifest.commit(kept | written)

@@ -46,13 +46,16 @@ class Manifest:
         """Make ``state`` the successor of the one last read. Fails if another writer has come in between."""
         filesystem.publish_text(self._spark, self._file(self._version + 1), json.dumps(state))
 
-    def write(self, table: str, rows: DataFrame, partition: Column) -> dict[str, str]:
+    def write(self, table: str, rows: DataFrame, partition: Column, *, rebalance: bool = True) -> dict[str, str]:
         """Write rows to new folders that no state names yet, and return each partition's folder.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
+        Rebalancing gives a small partition one file and splits a large one over many tasks. Rows that already
+        lie that way can do without its shuffle.
         """
         attempt = f"{table}/{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, partition_name(partition)).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, partition_name(partition))
+        if rebalance:
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(self.location(attempt))
         names = filesystem.matching_names(self._spark, self.location(attempt), f"{_PARTITION}=*")
         return {name.removeprefix(f"{_PARTITION}="): f"{attempt}/{name}" for name in names}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tapledger import attribute_by_interval, prepare_clicks, purchase_projection
+from tapledger.jobs import compaction
 from tapledger.jobs.backfill import DailyProjection
 from tapledger.jobs.compaction import EventTable
 from tapledger.jobs.incremental import IncrementalProjection
@@ -126,6 +128,49 @@ def test_a_merge_rewrites_only_its_days_and_leaves_one_file_in_each(spark, tmp_p
     assert [len(list(Path(day).glob("part-*"))) for day in stored.table.folders().values()] == [1, 1, 1]
 
 
+def searches(spark, count: int, number=None):
+    """Events of one day, each with the id ``number``; by default all differ."""
+    sent = events_table(spark, [event("ann", "S1", START)])
+    return spark.range(count).crossJoin(sent).withColumn("eventId", F.col("id") if number is None else F.lit(number))
+
+
+def rows_shuffled_by_merge(stored: EventTable, delivery) -> int:
+    context, group = delivery.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        stored.merge(delivery)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statistics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session may forget a skipped stage at once.
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(statistics.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def test_a_merge_shuffles_each_event_once(spark, tmp_path):
+    stored = EventTable(spark, str(tmp_path))
+    assert 5_000 <= rows_shuffled_by_merge(stored, searches(spark, 5_000)) < 6_000
+    assert stored.events().count() == 5_000
+
+
+def test_a_flood_of_copies_is_folded_before_it_is_shuffled(spark, tmp_path):
+    stored = EventTable(spark, str(tmp_path))
+    assert 11 <= rows_shuffled_by_merge(stored, searches(spark, 400_000, 7).union(searches(spark, 10))) < 1_000
+    assert_rows(stored.events().select("eventId"), [(str(number),) for number in range(10)])
+
+
+def test_a_large_day_is_merged_into_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_FILE", 100)
+    stored = EventTable(spark, str(tmp_path))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        for count in (150, 200):
+            stored.merge(searches(spark, count))
+    assert_rows(stored.events().select("eventId"), [(str(number),) for number in range(200)])
+    assert len(stored.events().inputFiles()) == 2
+
+
 @pytest.mark.parametrize("step", ["matching_names", "publish_text", "publish"])
 def test_a_merge_that_stops_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
     first, second = (events_table(spark, [row]) for row in story("S1 S2"))

@@ -113,6 +113,16 @@ def credit_purchases(levels: DataFrame, scan: Scan, *, every_user: bool = False)
     return credited.select("userId", "purchase.eventTime", "purchase.purchaseId", "session.*")
 
 
+def lasting_levels(levels: DataFrame) -> DataFrame:
+    """The ``stretch_levels`` that ``credit_purchases`` or ``unpaid_sessions`` can use.
+
+    Spark applies the first filter before it aggregates the levels, which spares it all closed sessions of users who
+    buy nothing more.
+    """
+    is_ended = F.col("stretch") < F.col("lastStretch")
+    return levels.where(is_ended | (F.col("depth") <= F.col("lastDepth"))).where(~is_ended | F.isnotnull("purchase"))
+
+
 def unpaid_sessions(levels: DataFrame) -> DataFrame:
     """From ``stretch_levels``, the sessions begun since each user's last purchase that no close has cancelled."""
     standing = (F.col("stretch") == F.col("lastStretch")) & (F.col("depth") <= F.col("lastDepth"))

@@ -8,6 +8,7 @@ hours, so a watermark that far behind bounds a job's state without dropping a si
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from time import time_ns
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tapledger.functions.times import micros, micros_between
+from tapledger.session import default_settings
 from tapledger.sources import filesystem
-from tapledger.sources.parquet import store
+from tapledger.sources.parquet import read_table
 
 TIMELY_WITHIN = timedelta(hours=24)
 
 FILES_PER_BATCH = 1_000
 
+# Small row groups let all cores read a delivery, however few tasks wrote it.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 # Spark drops a row that lies exactly on the watermark, and keeps watermarks to the millisecond.
 _WATERMARK_MARGIN = timedelta(seconds=1)
 WATERMARK_DELAY = 2 * TIMELY_WITHIN + _WATERMARK_MARGIN
@@ -47,12 +52,22 @@ class DeliveryFolder:
 
     def deliver(self, rows: DataFrame, files: int | None = None) -> None:
         """Add rows, in at most ``files`` files. Rows that arrived before some already delivered are refused."""
-        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-        # The source partition lets even rows of one instant be spread over several files.
-        sourced = rows.select(*self._schema.names, F.spark_partition_id().alias("_source"))
-        ranged = sourced.repartitionByRange(*([files] if files else []), self._arrival, "_source").drop("_source")
+        self.publish(*self.draft(rows, [F.lit(True)], files))
+
+    def draft(self, rows: DataFrame, deliveries: Sequence[Column], files: int | None = None) -> list[str]:
+        """Store the rows that meet each of some disjoint filters where no stream sees them, and return the folders."""
+        drafts = [self._new_draft() for _ in deliveries]
+        for draft, belongs in zip(drafts, deliveries):
+            # The source partition lets even rows of one instant be spread over several files.
+            sourced = rows.where(belongs).select(*self._schema.names, F.spark_partition_id().alias("_source"))
+            ranged = sourced.repartitionByRange(*([files] if files else []), self._arrival, "_source")
+            ranged.drop("_source").write.parquet(draft)
+        return drafts
+
+    def publish(self, draft: str) -> None:
+        """Let a draft appear as the next delivery."""
         arrival = F.unix_micros(self._arrival)
-        first, last = store(ranged, draft).agg(F.min(arrival), F.max(arrival)).first()
+        first, last = read_table(self._spark, draft, self._schema).agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return
         # A delivery is named after the change time of its last file and the arrival of its last row.
@@ -79,6 +94,37 @@ class DeliveryFolder:
         reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self._path, recursiveFileLookup=True)
 
+    def _new_draft(self) -> str:
+        return f"{self._path}/_draft-{uuid.uuid4().hex}"
+
+
+class WholeDeliveryFolder(DeliveryFolder):
+    """A ``DeliveryFolder`` whose batches end only between deliveries.
+
+    The deliveries follow each other in the order of ``arrival``. The rows within a batch have no order, so one pass
+    drafts any number of deliveries, and nothing is shuffled or sorted.
+    """
+
+    def draft(self, rows: DataFrame, deliveries: Sequence[Column], files: int | None = None) -> list[str]:
+        number = F.coalesce(*(F.when(belongs, place) for place, belongs in enumerate(deliveries)))
+        numbered = rows.select(*self._schema.names, number.alias("_delivery")).where(F.isnotnull("_delivery"))
+        settings = {
+            # A task starts to sort its rows as soon as it has this many files open.
+            "spark.sql.maxConcurrentOutputFileWriters": str(len(deliveries) + 1),
+            # By default a time is stored as twelve bytes, which are slower to write and to read than a number.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        }
+        folder, writer = self._new_draft(), (numbered.coalesce(files) if files else numbered).write
+        with default_settings(rows.sparkSession, settings):
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("_delivery").parquet(folder)
+        return [f"{folder}/_delivery={place}" for place in range(len(deliveries))]
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The delivered rows as a stream, in which a batch takes all deliveries that have appeared."""
+        if files_per_batch is not None:
+            raise ValueError("a batch cannot end within a delivery whose files are not in the order of arrival")
+        return self._spark.readStream.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
 
 def is_timely(time: str) -> Column:
     """Whether a row has a ``time`` and that is within ``TIMELY_WITHIN`` of its ``receivedAt``."""

@@ -18,7 +18,7 @@ from tapledger.sources.tables import (
     read_purchase_updates,
     read_purchases,
 )
-from tapledger.streaming.feeds import FILES_PER_BATCH, DeliveryFolder
+from tapledger.streaming.feeds import FILES_PER_BATCH, DeliveryFolder, WholeDeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
 from tapledger.streaming.job import StreamJob
 from tapledger.streaming.matching import PurchaseMatching
@@ -35,13 +35,22 @@ def replay(
     waves: int = WAVES,
     time: str = "receivedAt",
     files_per_wave: int | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream whole tables through ``job`` in the order of ``time``, end their feeds, and return its result."""
-    folders = [DeliveryFolder(job.spark, work_folder(job.spark, "deliveries"), rows.schema, time) for rows in tables]
-    for wave, received in enumerate(delivery_ranges(waves, *tables, time=time), start=1):
-        for folder, rows in zip(folders, tables):
-            folder.deliver(rows.where(received), files_per_wave)
+    """Stream whole tables through ``job`` in the order of ``time``, end their feeds, and return its result.
+
+    Each wave is one batch. Only if a number of files is given are its rows sorted into files, after any of which a
+    batch may end.
+    """
+    if files_per_wave and not files_per_batch:
+        files_per_batch = FILES_PER_BATCH
+    folder_type = DeliveryFolder if files_per_batch else WholeDeliveryFolder
+    folders = [folder_type(job.spark, work_folder(job.spark, "deliveries"), rows.schema, time) for rows in tables]
+    received = delivery_ranges(waves, *tables, time=time)
+    drafts = [folder.draft(rows, received, files_per_wave) for folder, rows in zip(folders, tables)]
+    for wave, due in enumerate(zip(*drafts), start=1):
+        for folder, draft in zip(folders, due):
+            folder.publish(draft)
             if wave == waves:
                 folder.close()
         job.catch_up(*(folder.stream(files_per_batch) for folder in folders))

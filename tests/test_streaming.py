@@ -14,7 +14,7 @@ from tapledger import attribute_by_sequence, prepare_clicks
 from tapledger.schemas import DELIVERED_EVENTS, DELIVERED_PURCHASES, PURCHASE_UPDATES, layout
 from tapledger.sources import filesystem
 from tapledger.sources.csv_feeds import CLICKSTREAM_FEED, stream_records
-from tapledger.streaming.feeds import DeliveryFolder
+from tapledger.streaming.feeds import DeliveryFolder, WholeDeliveryFolder
 from tapledger.streaming.ingest import CsvIngest, EventDeduplication
 from tapledger.streaming.job import STREAM_SETTINGS, LateRowsError
 from tapledger.streaming.matching import PurchaseMatching
@@ -24,6 +24,7 @@ from tapledger.streaming.sessions import LiveSequenceAttribution, LiveSessionFra
 from tapledger.streaming.windows import AbandonedVisits, CampaignTraffic
 from tests.compare import assert_rows
 from tests.files import crash, write_files
+from tests.stages import recorded_stages
 from tests.stories import START, at, event, events_table, ledger_table, story, table
 
 
@@ -194,3 +195,35 @@ def test_a_backlog_of_purchases_is_attributed_without_being_held_back(live):
     assert_rows(waiting_ids(job), [("6",)])
     deliver([event("ann", "P5", at(days=12), at(days=13)), event("bo", "C7", at(days=20))])
     assert_rows(job.result().select("purchaseId", "sessionId"), [("P2", "1"), ("P4", "1"), ("P5", "1")])
+
+
+def test_a_replay_does_not_shuffle_the_events_that_its_job_ignores(spark, tmp_path):
+    searches = spark.range(50_000).select(
+        F.lit("bo").alias("userId"),
+        F.col("id").cast("string").alias("eventId"),
+        F.lit(START).alias("eventTime"),
+        F.lit("search_product").alias("eventType"),
+        F.lit(START).alias("receivedAt"),
+    )
+    history = events_table(spark, [*story("O1 P2 C3 P4", pace=timedelta(days=3)), event("bo", "S5", None, START)])
+    job = LiveSequenceAttribution(spark, str(tmp_path))
+    with recorded_stages(spark) as stages:
+        credited = replay(job, history.unionByName(searches, allowMissingColumns=True))
+    assert_rows(credited.select("purchaseId", "sessionId"), [("P2", "1"), ("P4", "1")])
+    assert_rows(job.untimely().select("eventId"), [("5",)])
+    assert 0 < sum(stage.rows_shuffled for stage in stages) < 5_000
+
+
+def test_whole_deliveries_appear_one_by_one_and_only_in_the_order_of_arrival(spark, tmp_path):
+    job = EventDeduplication(spark, f"{tmp_path}/job")
+    folder = WholeDeliveryFolder(spark, f"{tmp_path}/feed", DELIVERED_EVENTS)
+    events = events_table(spark, story("S1 S2 S3 S4", pace=timedelta(days=3))[::-1])
+    early, empty, late = folder.draft(events, [F.col("eventId").isin(*ids) for ids in ("1", "9", "23")])
+    folder.publish(empty)
+    folder.publish(late)
+    with pytest.raises(ValueError, match="go back before"):
+        folder.publish(early)
+    with pytest.raises(ValueError, match="within a delivery"):
+        folder.stream(1)
+    job.catch_up(folder.stream())
+    assert_rows(job.result().select("eventId"), [("2",), ("3",)])

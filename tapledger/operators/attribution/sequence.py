@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.attributes import is_attribution_event, is_boundary, is_type, repaired_if_needed, with_ids
 from tapledger.functions.ordering import EVENT_TIES, nulls_last
 from tapledger.operators.events.prepare import collapse_simultaneous_events, timed_events
-from tapledger.plans.running import LastSeen, RunningCount, RunningSum, Total
+from tapledger.plans.running import LastSeen, Previous, RunningCount, RunningSum, Total
 from tapledger.plans.scans import Scan, by_key
 from tapledger.schemas import APP_CLOSE, APP_OPEN, EVENTS, PURCHASE, conform
 
@@ -52,12 +52,23 @@ def attribute_without_losses(events: DataFrame) -> DataFrame:
     """
 
     def credit(clicks: DataFrame, scan: Scan) -> DataFrame:
-        return credit_purchases(stretch_levels(clicks.distinct().drop("attributes"), scan), scan)
+        return credit_purchases(stretch_levels(_without_resends(clicks, scan), scan), scan)
 
     timed = conform(events, EVENTS).where(is_attribution_event() & F.col("eventTime").isNotNull())
     return by_key(with_ids(timed, repaired_if_needed("attributes")), "userId", credit)
 
 
+def _without_resends(clicks: DataFrame, scan: Scan) -> DataFrame:
+    """The distinct events, without their attribute text.
+
+    Copies are neighbours in an order that refines that of ``stretch_levels``, so one sort serves both steps. Unlike
+    ``distinct``, a scan keeps no hash table of a task's events and gives a larger account more tasks.
+    """
+    sent = F.struct("eventTime", "eventId", "eventType", "attributes")
+    compared = scan(clicks, ["eventTime", *nulls_last(*EVENT_TIES, "attributes")], previous=Previous(sent))
+    return compared.where(~sent.eqNullSafe(F.col("previous"))).drop("attributes", "previous")
+
+
 def stretch_levels(events: DataFrame, scan: Scan, *, every_user: bool = False) -> DataFrame:
     """One row per user, ``stretch`` and ``depth`` at which timed events begin a session or make a purchase.
 

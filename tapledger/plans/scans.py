@@ -25,7 +25,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapledger.plans.hot_keys import hot_keys_of, min_hot_rows, sampled_size, shuffle_by
+from tapledger.plans.hot_keys import hot_keys_of, min_hot_rows, range_count, sampled_size, shuffle_by
 from tapledger.plans.lineage import materialize
 from tapledger.plans.running import POSITION, Running
 from tapledger.plans.slices import SLICE, Order, Slicer
@@ -62,7 +62,7 @@ def by_key(
     result = walk(shuffle_by(ordinary, sampled_size(measured) - hot_size, key), partial(_scan_whole, [key]))
     if hot is None:
         return result
-    slicer = Slicer([key], time, hot.crowded)
+    slicer = Slicer([key], time, hot.crowded, range_count(rows.sparkSession, hot_size))
     return result.unionByName(walk(rows.where(hot.matches), partial(_scan_sliced, slicer, hot_size)))
 
 

@@ -14,10 +14,13 @@ from tapledger.operators.attribution.sequence import attribute_by_sequence, attr
 from tapledger.operators.attribution.transactions import flatten_transactions, transaction_pages, user_transactions
 from tapledger.operators.events.prepare import prepare_clicks
 from tapledger.operators.sessions.frames import session_frames
+from tapledger.plans import hot_keys
 from tapledger.schemas import DELIVERED_EVENTS, PROJECTION
+from tapledger.sources.parquet import store
 from tests.compare import assert_rows, defined_rows, rows_of
 from tests.messy import write_table
 from tests.settings import session_setting
+from tests.stages import recorded_stages
 from tests.stories import START, at, event, events_table, ledger_table, story
 
 # Each story with its credits under the interval and under the sequence policy, as "purchase>session".
@@ -143,3 +146,35 @@ def test_lossless_attribution_takes_more_tasks_than_the_session_has_shuffle_part
     with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
         tasks = dict(rows_of(attribute_without_losses(events).groupBy(F.spark_partition_id()).count()))
     assert sum(tasks.values()) == 700_000 and max(tasks.values()) <= 500_000
+
+
+def test_only_exact_copies_count_as_resends(spark, slicing):
+    texts = ['{"purchase_id": "p"}', '{{"purchase_id": "p"}}', '{{"purchase_id": "p", "coupon": 1}}']
+    purchases = [(user, None, START, "purchase", text) for user in ("ann", None) for text in texts]
+    resent = [(*purchase, at(hours=hours)) for hours in range(3) for purchase in purchases]
+    opened = [event("ann", name, at(minutes=minute)) for minute, name in enumerate(["O1", "O2", "C3"], start=-3)]
+    credited = attribute_without_losses(events_table(spark, opened + resent + opened[-1:]))
+    assert_rows(credited.select("userId", "sessionId"), [("ann", "1"), (None, None)] * 3)
+
+
+def test_the_resends_of_a_shared_account_are_removed_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 5_000)
+    number = F.col("id") % 40_000
+    boundary = F.when(number % 2 == 0, "app_open").otherwise("app_close")
+    events = spark.range(45_000).select(
+        F.lit("guest").alias("userId"),
+        number.alias("eventId"),
+        F.timestamp_seconds(number).alias("eventTime"),
+        F.when(number % 100 == 1, "purchase").otherwise(boundary).alias("eventType"),
+        F.lit('{{"purchase_id": "p"}}').alias("attributes"),
+    )
+    # Spark would fold a constant user into the plan, which it cannot do with a stored table.
+    events = store(events, str(tmp_path / "events"))
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "1"),
+        session_setting(spark, hot_keys.HOT_KEY_ROWS, "1000"),
+        recorded_stages(spark) as stages,
+    ):
+        credited = attribute_without_losses(events).select("sessionId")
+        assert_rows(credited, [(str(opened),) for opened in range(0, 40_000, 100)])
+    assert 0 < max(stage.rows_received / stage.tasks for stage in stages) <= 10_000

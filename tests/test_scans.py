@@ -131,6 +131,15 @@ def test_a_larger_table_is_scanned_by_more_tasks_not_by_larger_ones(spark):
     assert sum(sizes) == 2_400_000 and max(sizes) <= 500_000
 
 
+def test_a_larger_hot_key_is_cut_into_more_ranges_not_into_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 5_000)
+    rows = spark.range(40_000).select(F.lit("guest").alias("key"), F.col("id").alias("step"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"), session_setting(spark, HOT_KEY_ROWS, "1000"):
+        numbered = by_key(rows, "key", lambda part, scan: scan(part, ["step"], place=RunningCount()), time=None)
+        sizes = rows_per_task(numbered.where(F.col("place") == F.col("step") + 1))
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+
+
 @pytest.mark.parametrize("max_listed", [10, 2])
 def test_group_values_reach_every_row_also_beyond_the_list_of_hot_keys(spark, monkeypatch, max_listed):
     monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", max_listed)
